@@ -118,6 +118,18 @@ def _mirror_reload(warehouse: Warehouse, given: Namespace) -> None:
     mirror.reload_day(warehouse, _landed(warehouse, given), given.day)
 
 
+@command("mirror-top-up", *_FEED)
+def _mirror_top_up(warehouse: Warehouse, given: Namespace) -> None:
+    """Append late records to the days that are already mirrored."""
+    mirror.top_up_mirror(warehouse, _landed(warehouse, given))
+
+
+@command("mirror-compact")
+def _mirror_compact(warehouse: Warehouse, given: Namespace) -> None:
+    """Rewrite the days that were written in several parts."""
+    warehouse.store.compact()
+
+
 @command("mirror-repair", *_CALENDAR)
 def _mirror_repair(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Rebuild the index from what the store holds."""
@@ -181,6 +193,13 @@ def _nightly(warehouse: Warehouse, given: Namespace) -> DataFrame:
     return _mirror_check(warehouse, given)
 
 
+@command("retired")
+def _retired(warehouse: Warehouse, given: Namespace) -> None:
+    """List the folders that are no longer read. Nothing is deleted."""
+    for folder in warehouse.retired_folders():
+        print(folder)
+
+
 @command("compare", *_COHORT)
 def _compare(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Score two category encoders with two online regressors."""

@@ -10,6 +10,7 @@ from shelfcast.features.encoding import CodeIndicators, Encoding, feature_name
 from shelfcast.functions.text import HASH_BUCKETS, term_bucket, terms
 from shelfcast.operators.numbering import number_rows
 from shelfcast.operators.skew import lookup_join
+from shelfcast.runtime import task_count
 from shelfcast.schemas import CODES
 from shelfcast.sources.scratch import stage
 
@@ -111,7 +112,7 @@ def _terms_by_field(items: DataFrame, keys: Sequence[str], fields: Sequence[str]
 def _term_counts(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     # Shuffling the items, before they fan out into terms, serves every later per-item step too.
     return (
-        _terms_by_field(items.repartition(*keys), keys, fields)
+        _terms_by_field(items.repartition(task_count(items), *keys), keys, fields)
         .select(*keys, "field", F.explode("terms").alias("term"))
         .groupBy(*keys, "field", "term")
         .agg(F.count("*").alias("term_count"))

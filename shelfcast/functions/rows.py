@@ -14,12 +14,13 @@ def _with_null_flags(columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def least_row(columns: Sequence[str]) -> Column:
-    """Aggregate to a struct of the group's least row: nulls last, text by code point.
+def ordered_row(columns: Sequence[str]) -> Column:
+    """A struct of the columns that compares with nulls last, and text by code point.
 
-    Unlike a ranking window, this is combined before the shuffle, so a huge group is harmless.
+    Its ``min`` picks a group's first row. Unlike a ranking window, that is combined before the
+    shuffle, so a huge group is harmless.
     """
-    return F.min(F.struct(*_with_null_flags(columns)))
+    return F.struct(*_with_null_flags(columns))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.dates import is_among, parse_day
+from shelfcast.jobs.mirror import mirrored_days
 from shelfcast.operators.events import accepted_events, refused_events, shape_events
 from shelfcast.operators.index import Calendar
 from shelfcast.runtime import cached
@@ -40,20 +41,20 @@ def load_events(
 def rebuild_events(warehouse: Warehouse) -> DataFrame:
     """Drop the event table, create it empty, and fill it from every mirrored day."""
     warehouse.events.recreate(store_load=0, store_days=[])
-    days = _mirrored_days(warehouse, F.lit(True))
-    return _load_folders(warehouse, is_among("folder_day", days))
+    return _load_folders(warehouse, is_among("folder_day", mirrored_days(warehouse)))
 
 
 def backfill_events(warehouse: Warehouse, since: date | str) -> DataFrame:
     """Load the mirrored days on or after a day, given as a date or as YYYY-MM-DD."""
-    days = _mirrored_days(warehouse, F.col("index_day") >= parse_day(since))
+    first_day = parse_day(since)
+    days = [day for day in mirrored_days(warehouse) if day >= first_day]
     return _load_folders(warehouse, is_among("folder_day", days))
 
 
 def catch_up_events(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Load all mirrored days, reading only the folders written or flagged since the last time."""
     notes = warehouse.events.versions.notes()
-    days = _mirrored_days(warehouse, calendar.covers(F.col("index_day")))
+    days = [day for day in mirrored_days(warehouse) if calendar.first_day <= day < calendar.today]
     seen_days = map(date.fromisoformat, notes.get("store_days", []))
     seen = is_among("folder_day", seen_days) & (F.col("load") <= notes.get("store_load", 0))
     return _load_folders(
@@ -73,10 +74,5 @@ def bulk_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         return load_events(warehouse, parsed.where(~bad), ["line_no"])
 
 
-def _mirrored_days(warehouse: Warehouse, wanted: Column) -> list[date]:
-    flagged = warehouse.index.read().where(F.col("mirrored") & wanted)
-    return sorted(row.index_day for row in flagged.select("index_day").collect())
-
-
 def _load_folders(warehouse: Warehouse, wanted: Column, **notes) -> DataFrame:
     return load_events(warehouse, shape_events(warehouse.store.read().where(wanted)), **notes)

@@ -23,21 +23,26 @@ UPDATE_ORDER = ("batch_no", "update_no")
 
 
 def init_feature_tables(warehouse: Warehouse) -> None:
-    """Build the checkouts table and then the catalog, leaving one that exists as it is."""
+    """Build the checkouts table and then the catalog, leaving one that exists as it is.
+
+    The first events may come from elsewhere, so each table only counts if its key is unique.
+    """
     if not warehouse.checkouts.exists():
-        build_checkouts(warehouse)
+        build_checkouts(warehouse, before_commit=partial(require_unique_key, key="event_id"))
     if not warehouse.catalog.exists():
-        build_catalog(warehouse)
+        build_catalog(warehouse, before_commit=partial(require_unique_key, key=TITLE_ID))
 
 
-def build_checkouts(warehouse: Warehouse) -> DataFrame:
-    """Write the checkouts table from all events, provided that its key holds."""
-    return _build(warehouse, warehouse.checkouts, warehouse.events.read(), "event_id")
+def build_checkouts(warehouse: Warehouse, **options) -> DataFrame:
+    """Write the checkouts table from all events, with the options of ``Table.replace``."""
+    newest, events = _event_parts(warehouse)[-1], warehouse.events.read()
+    return warehouse.checkouts.replace(events, event_part=newest, **options)
 
 
-def build_catalog(warehouse: Warehouse) -> DataFrame:
-    """Write the catalog from all events, provided that its key holds."""
-    return _build(warehouse, warehouse.catalog, title_catalog(warehouse.events.read()), TITLE_ID)
+def build_catalog(warehouse: Warehouse, **options) -> DataFrame:
+    """Write the catalog from all events, with the options of ``Table.replace``."""
+    newest, events = _event_parts(warehouse)[-1], warehouse.events.read()
+    return warehouse.catalog.replace(title_catalog(events), event_part=newest, **options)
 
 
 def fold_updates(
@@ -81,14 +86,6 @@ def publish_catalog(catalog: DataFrame, name: str, folder: str) -> None:
     catalog.write.format("parquet").option("path", folder).saveAsTable(name)
 
 
-def _build(warehouse: Warehouse, table: Table, rows: DataFrame, key: str) -> DataFrame:
-    return table.replace(
-        rows,
-        before_commit=partial(require_unique_key, key=key),
-        event_part=_event_parts(warehouse)[-1],
-    )
-
-
 def _event_parts(warehouse: Warehouse) -> list[int]:
     parts = warehouse.events.parts()
     if not parts:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_among, parse_day
-from shelfcast.operators import feed, index
+from shelfcast.operators import audits, feed, index
 from shelfcast.operators.index import Calendar
 from shelfcast.runtime import cached
 from shelfcast.sources.scratch import stage
@@ -50,6 +50,11 @@ def oldest_gaps(warehouse: Warehouse, calendar: Calendar, limit: int | None = No
     return sorted(row.index_day for row in gaps.collect())[:limit]
 
 
+def mirrored_days(warehouse: Warehouse) -> list[date]:
+    """The days that the saved index flags, oldest first."""
+    return sorted(row.index_day for row in warehouse.index.read().where("mirrored").collect())
+
+
 def write_days(warehouse: Warehouse, landed: DataFrame, days: Sequence[date]) -> None:
     """Replace these days' folders by the feed's good records, and quarantine its bad ones."""
     if not days:
@@ -70,6 +75,20 @@ def reload_day(warehouse: Warehouse, landed: DataFrame, day: date | str) -> None
         warehouse.store.replace_days(records, [day])
 
 
+def top_up_mirror(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Append the late records of days already mirrored, and return them.
+
+    An update skips such days, and a reload would keep nothing but what the landed feed holds.
+    """
+    mirrored = is_among("checkout_day", mirrored_days(warehouse))
+    with cached(feed.good_records(feed.type_feed(landed)).where(mirrored)) as records:
+        days = [row.checkout_day for row in records.select("checkout_day").distinct().collect()]
+        stored = warehouse.store.read().where(is_among("folder_day", days))
+        late = stage(audits.missing_records(records, stored))
+    warehouse.store.append(late)
+    return late
+
+
 def quarantine_feed(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Quarantine the records that cannot be typed, and return those that were new there."""
     bad = feed.bad_records(feed.type_feed(landed))

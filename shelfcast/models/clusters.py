@@ -42,7 +42,7 @@ class ClusterModel(Artifact):
         return measured.select(key, F.col("nearest").alias("cluster"), distance)
 
     def measure(self, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The keys, the ``vector``, its squared distances to the means and the ``nearest``."""
+        """The keys with each vector's ``squares`` of distances to the means, and the ``nearest``."""
         # An entry of zero on the row of squared lengths keeps even a zero vector in the join.
         lengths = F.array(F.struct(F.lit(INTERCEPT).alias("feature"), F.lit(0.0).alias("value")))
         entries = vectors.select(*keys, F.inline(F.concat("vector", lengths)))
@@ -54,14 +54,10 @@ class ClusterModel(Artifact):
             F.expr(f"greatest(0D, sum(bigint({term.format(INTERCEPT, c)} * {_UNIT}D)) / {_UNIT}D)")
             for c in range(self.count)
         )
-        entry = F.when(F.col("feature") != INTERCEPT, F.struct("feature", "value"))
         nearest = F.array_position("squares", F.array_min("squares")) - 1
         return (
             matched.groupBy(*keys)
-            .agg(
-                F.collect_list(entry).alias("vector"),
-                F.array(*squares).cast("array<double>").alias("squares"),
-            )
+            .agg(F.array(*squares).cast("array<double>").alias("squares"))
             .withColumn("nearest", nearest.cast("int"))
         )
 
@@ -77,7 +73,8 @@ class Clustering(Artifact):
 def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
     """Group a stored catalog into at most ``clusters`` clusters, by Lloyd's algorithm."""
     encoding = TfIdfEncoding.fit(catalog, ("item_type", "subjects"))
-    members = _first_grouping(stage(_vectors(encoding, catalog, TITLE_ID)), clusters)
+    vectors = stage(_vectors(encoding, catalog, TITLE_ID))
+    members = _first_grouping(vectors, clusters)
     sizes = dict(members.groupBy("cluster").count().collect())
     for _ in range(MAX_STEPS):
         numbers = sorted(sizes)
@@ -86,11 +83,8 @@ def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
         means = _means(members, [sizes[number] for number in numbers])
         model = ClusterModel(encoding, means, len(numbers))
         distance = F.sqrt(F.get("squares", "cluster")).alias("distance")
-        placed = stage(
-            model.measure(members, [TITLE_ID, "cluster"]).select(
-                TITLE_ID, "vector", "cluster", "nearest", distance
-            )
-        )
+        measured = model.measure(members, [TITLE_ID, "cluster"])
+        placed = stage(measured.select(TITLE_ID, "cluster", "nearest", distance))
         moves = placed.groupBy("nearest").agg(
             F.count("*").alias("size"), F.count_if(placed.nearest != placed.cluster).alias("new")
         )
@@ -98,7 +92,7 @@ def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
         if sum(row.new for row in arrivals) <= RESTLESS_SHARE * sum(sizes.values()):
             break
         sizes = {row.nearest: row.size for row in arrivals}
-        members = placed.select(TITLE_ID, "vector", placed.nearest.alias("cluster"))
+        members = vectors.join(placed.select(TITLE_ID, placed.nearest.alias("cluster")), TITLE_ID)
     return Clustering(model, placed.select(TITLE_ID, "cluster", "distance"))
 
 

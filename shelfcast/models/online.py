@@ -70,23 +70,15 @@ class OnlineRegressor(Regressor):
         shard_titles = max(1, math.ceil(count / shards))
         passes = self.passes or math.ceil(MIN_SHARD_STEPS / shard_titles)
 
-        entries = encoding.with_intercept(titles, [TITLE_ID, "label"])
-        if start:
-            entries = lookup_join(
-                entries, start.weights, ["feature"], "left", popularity="titles", spread_by=[TITLE_ID]
-            ).drop("titles")
-        else:
-            entries = entries.withColumn("weight", F.lit(0.0))
+        entries = _with_start_weights(encoding.with_intercept(titles, [TITLE_ID, "label"]), start)
         rule = self.rule(steps_taken)
-        count_weighted = stable_sum(F.col("weight") * F.col("titles")) / F.sum("titles")
-        weights = (
-            entries.groupBy(F.pmod(F.xxhash64(TITLE_ID), F.lit(shards)))
+        learned = (
+            entries.withColumn("shard", F.pmod(F.xxhash64(TITLE_ID), F.lit(shards)).cast("int"))
+            .repartitionById(shards, "shard")
+            .groupBy("shard")
             .applyInArrow(lambda shard: _learn_shard(shard, rule, passes), WEIGHTS)
-            .groupBy("feature")
-            .agg(count_weighted.alias("weight"), F.sum("titles").alias("titles"))
         )
-        if start:
-            weights = _continued(start.weights, weights)
+        weights = _averaged(learned, start)
         return OnlineModel(encoding, weights, steps_taken + passes * shard_titles)
 
 
@@ -179,9 +171,20 @@ def _learn_shard(shard: pa.Table, rule: Rule, passes: int) -> pa.Table:
     return pa.table({"feature": list(positions), "weight": learned, "titles": titles})
 
 
-def _continued(before: DataFrame, learned: DataFrame) -> DataFrame:
-    """Keep the weights of features that the new titles lack, and add up the title counts."""
-    both = before.withColumn("new", F.lit(False)).unionByName(learned.withColumn("new", F.lit(True)))
-    return both.groupBy("feature").agg(
-        F.max_by("weight", "new").alias("weight"), F.sum("titles").alias("titles")
+def _with_start_weights(entries: DataFrame, start: LinearModel | None) -> DataFrame:
+    if start is None:
+        return entries.withColumn("weight", F.lit(0.0))
+    return lookup_join(
+        entries, start.weights, ["feature"], "left", popularity="titles", spread_by=[TITLE_ID]
+    ).drop("titles")
+
+
+def _averaged(learned: DataFrame, start: LinearModel | None) -> DataFrame:
+    """Weigh each shard by its titles with the feature. Features that none has keep their weight."""
+    weights = learned.withColumn("votes", learned.titles)
+    if start:
+        weights = weights.unionByName(start.weights.withColumn("votes", F.lit(0)))
+    mean = F.try_divide(stable_sum(F.col("weight") * F.col("votes")), F.sum("votes"))
+    return weights.groupBy("feature").agg(
+        F.coalesce(mean, F.max("weight")).alias("weight"), F.sum("titles").alias("titles")
     )

@@ -34,12 +34,11 @@ def titles_like_requests(
     held = _weights(encoding, catalog if candidates is None else candidates, TITLE_ID)
     found = search.between(_weights(encoding, requests, REQUEST_ID), held)
     matches = stage(found.toDF(REQUEST_ID, "match_rank", TITLE_ID, "similarity"))
-    described = catalog.select(TITLE_ID, "item_title", "first_6mo_checkouts").join(
-        matches.groupBy(TITLE_ID).agg(F.count("*").alias("requests")), TITLE_ID
+    facts = ("item_title", "first_6mo_checkouts")
+    described = lookup_join(
+        matches, catalog.select(TITLE_ID, *facts), [TITLE_ID], spread_by=[REQUEST_ID]
     )
-    return lookup_join(
-        matches, described, [TITLE_ID], popularity="requests", spread_by=[REQUEST_ID]
-    ).select(*matches.columns, "item_title", "first_6mo_checkouts")
+    return described.select(*matches.columns, *facts)
 
 
 def neighbour_estimates(matches: DataFrame, requests: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def topic_mix(catalog: DataFrame, topics: int = TOPICS, seed: int = 42) -> DataF
         " ".join(vocabulary["term"].take(row.termIndices).to_pylist())
         for row in sorted(model.describeTopics(LABEL_TERMS).collect())
     ]
-    mixes = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+    mixes = model.transform(in_order).withColumn("shares", vector_to_array("topicDistribution"))
     return _spread(mixes, labels)
 
 

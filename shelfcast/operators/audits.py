@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.rows import fingerprint
 from shelfcast.operators.events import shape_events
+from shelfcast.operators.numbering import top_rows
 
 
 def folder_contents(stored: DataFrame) -> DataFrame:
@@ -64,6 +65,14 @@ def feed_against_store(records: DataFrame, stored: DataFrame, index: DataFrame)
     )
 
 
+def missing_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first feed record of each id that the folder of its checkout day lacks."""
+    keys = ["checkout_day", "id"]
+    first = top_rows(records.where(F.isnotnull("id")), 1, ["record_no"], keys, "place")
+    held = stored.select(F.col("folder_day").alias("checkout_day"), "id").distinct()
+    return first.drop("place").join(held, keys, "left_anti")
+
+
 def store_against_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The ids that only one side has, or for which no stored row equals the event.
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.dates import month_start, six_months_after
-from shelfcast.functions.rows import fingerprint, least_row
+from shelfcast.functions.rows import fingerprint, ordered_row
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import task_count
+from shelfcast.runtime import fits_broadcast, task_count
 from shelfcast.schemas import ATTRIBUTES, TITLE_ID
+from shelfcast.sources.scratch import measured
 
 TIME = "event_datetime"
 
@@ -93,17 +94,15 @@ def upsert_titles(catalog: DataFrame, events: DataFrame, titles: DataFrame) -> D
 
     Counts cannot simply be added to: a late event can move a title's six months, and lower them.
     """
-    recomputed = title_catalog(events.join(titles, TITLE_ID, "left_semi"))
-    return catalog.join(titles, TITLE_ID, "left_anti").unionByName(recomputed)
+    return catalog.join(titles, TITLE_ID, "left_anti").unionByName(_rows_of(titles, events))
 
 
 def catalog_changes(events: DataFrame, added: DataFrame) -> DataFrame:
     """The catalog rows that added events would insert or update, with their old values."""
-    touched = _dated(added).select(TITLE_ID).distinct()
-    history = events.join(touched, TITLE_ID, "left_semi")
+    touched = measured(_dated(added).select(TITLE_ID).distinct())
     row = F.struct(*schemas.CATALOG.names)
-    old = title_catalog(history).select(TITLE_ID, row.alias("old"))
-    new = title_catalog(history.unionByName(added.select(*events.columns)))
+    old = _rows_of(touched, events).select(TITLE_ID, row.alias("old"))
+    new = _rows_of(touched, events.unionByName(added.select(*events.columns)))
     return (
         new.join(old, TITLE_ID, "left")
         .where(~row.eqNullSafe(F.col("old")))
@@ -125,6 +124,13 @@ def in_id_ranges(catalog: DataFrame, ranges: int | None = None) -> DataFrame:
     return ranged.withColumn("range_no", F.spark_partition_id())
 
 
+def _rows_of(titles: DataFrame, events: DataFrame) -> DataFrame:
+    """The catalog rows of some titles. Events are only filtered first if that needs no shuffle."""
+    if fits_broadcast(titles):
+        return title_catalog(events.join(F.broadcast(titles), TITLE_ID, "left_semi"))
+    return title_catalog(events).join(titles, TITLE_ID, "left_semi")
+
+
 def _dated(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull(TITLE_ID) & F.isnotnull(TIME))
 
@@ -134,7 +140,9 @@ def _with_title_start(events: DataFrame) -> DataFrame:
     starts = dated.groupBy(TITLE_ID).agg(
         F.min(TIME).alias("title_start"), F.count("*").alias("title_events")
     )
-    return lookup_join(dated, starts, [TITLE_ID], popularity="title_events", spread_by=["event_id"])
+    return lookup_join(
+        dated, measured(starts), [TITLE_ID], popularity="title_events", spread_by=["event_id"]
+    )
 
 
 def _before_horizon() -> Column:
@@ -147,21 +155,22 @@ def _summarize_titles(events: DataFrame) -> DataFrame:
     is_first = F.col(TIME) == F.col("title_start")
     checkouts = events.select(
         TITLE_ID,
+        "title_start",
         TIME,
-        _before_horizon().alias("early"),
         fingerprint(ATTRIBUTES).alias("variant"),
-        *(F.when(is_first, F.col(name)).alias(name) for name in ATTRIBUTES),
+        F.when(is_first, ordered_row(ATTRIBUTES)).alias("first"),
     ).distinct()
-    titles = checkouts.groupBy(TITLE_ID).agg(
-        F.count_if("early").alias("first_6mo_checkouts"),
+    # As a grouping key, the start lets a caller's filter on first checkouts reach below the join.
+    titles = checkouts.groupBy(TITLE_ID, "title_start").agg(
+        F.count_if(_before_horizon()).alias("first_6mo_checkouts"),
         F.count("*").alias("lifetime_checkouts"),
-        least_row([TIME, *ATTRIBUTES]).alias("first"),
+        F.min("first").alias("first"),
     )
     return titles.select(
         TITLE_ID,
         "first_6mo_checkouts",
         "lifetime_checkouts",
-        F.col(f"first.{TIME}").alias("first_checkout"),
+        F.col("title_start").alias("first_checkout"),
         *(f"first.{name}" for name in ATTRIBUTES),
     )
 

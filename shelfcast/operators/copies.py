@@ -39,13 +39,7 @@ def copies_against_stock(
     loans = stored.select(F.col("bibnumber").alias(TITLE_ID), "itembarcode", "checkoutdatetime")
     time = F.col("checkoutdatetime")
     seen = (
-        lookup_join(
-            loans.dropna(),
-            periods,
-            [TITLE_ID],
-            popularity="first_6mo_checkouts",
-            spread_by=["itembarcode", "checkoutdatetime"],
-        )
+        lookup_join(loans.dropna(), periods, [TITLE_ID], spread_by=loans.columns)
         .where((time >= F.col("first_checkout")) & (time < F.col("horizon")))
         .groupBy(TITLE_ID)
         .agg(F.count_distinct("itembarcode").alias("copies_seen"))

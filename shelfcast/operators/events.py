@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.rows import least_row
+from shelfcast.functions.rows import ordered_row
 from shelfcast.operators.skew import lookup_join
 from shelfcast.runtime import fits_broadcast
+from shelfcast.sources.scratch import measured
 
 
 def shape_events(records: DataFrame, *kept: str) -> DataFrame:
@@ -38,7 +39,7 @@ def accepted_events(offers: DataFrame, held: DataFrame, priority: Sequence[str]
     winners = (
         offers.where(refusal().isNull())
         .groupBy("event_id")
-        .agg(least_row(columns).alias("row"), F.count("*").alias("offered_rows"))
+        .agg(F.min(ordered_row(columns)).alias("row"), F.count("*").alias("offered_rows"))
         .select("event_id", *(f"row.{name}" for name in columns), "offered_rows")
     )
     return winners.join(_held_ids(held, offers), "event_id", "left_anti")
@@ -49,24 +50,24 @@ def refused_events(offers: DataFrame, accepted: DataFrame) -> DataFrame:
 
     Offers of an id that was held before are not listed: repeating a load is no fault.
     """
-    invalid = offers.withColumns({"reason": refusal(), "copies": F.lit(1)})
+    row = F.struct(*offers.columns)
     contested = accepted.where(accepted.offered_rows > 1).select(
-        "event_id", "offered_rows", F.struct(*offers.columns).alias("winner")
+        accepted.event_id.alias("valid_id"), row.alias("winner")
     )
-    rivals = lookup_join(
-        offers.where(refusal().isNull()),
-        contested,
-        ["event_id"],
-        popularity="offered_rows",
-        spread_by=offers.columns,
+    screened = offers.withColumn("reason", refusal()).withColumn(
+        "valid_id", F.when(F.isnull("reason"), F.col("event_id"))
     )
-    won = F.struct(*offers.columns).eqNullSafe(F.col("winner")).cast("int")
-    surplus = (
-        rivals.groupBy(*offers.columns)
-        .agg(F.lit("repeated_event_id").alias("reason"), (F.count("*") - F.max(won)).alias("copies"))
+    matched = lookup_join(
+        screened, measured(contested), ["valid_id"], "left", spread_by=offers.columns
+    )
+    reason = F.when(F.isnotnull("winner"), "repeated_event_id").otherwise(F.col("reason"))
+    won = row.eqNullSafe(F.col("winner")).cast("int")
+    return (
+        matched.where(reason.isNotNull())
+        .groupBy(*offers.columns, reason.alias("reason"))
+        .agg((F.count("*") - F.max(won)).alias("copies"))
         .where(F.col("copies") > 0)
     )
-    return invalid.where(F.isnotnull("reason")).unionByName(surplus)
 
 
 def key_violations(offers: DataFrame, held: DataFrame) -> DataFrame:

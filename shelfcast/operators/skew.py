@@ -18,36 +18,38 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    popularity: str,
     spread_by: Sequence[str],
+    popularity: str | None = None,
     lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """Inner- or left-join ``rows`` to a ``lookup`` table that has one row per key.
 
-    A lookup within the session's broadcast limit is broadcast. Otherwise each key gets a lane for
-    every ``lane_rows`` rows that its ``popularity`` column expects; its lookup row is copied to
-    each lane, and its rows are dealt among them by a hash of ``spread_by``. Only the lane counts
-    of the ``MAX_HOT_KEYS`` busiest keys are broadcast. Any other key uses its first lane, and
-    holds at most 1 / ``MAX_HOT_KEYS`` of the expected rows.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the join is salted: a
+    key gets a lane for every ``lane_rows`` of its rows, its lookup row is copied to each lane, and
+    its rows are dealt among them by a hash of ``spread_by``. Only the lane counts of the
+    ``MAX_HOT_KEYS`` busiest keys are broadcast. Any other key has a single lane, and holds at
+    most 1 / ``MAX_HOT_KEYS`` of the rows.
 
-    Both sides of the salted join are plain shuffles, so adaptive execution can still split a key
-    that turns out busier than expected.
+    The rows of each key are counted first, unless the lookup has a ``popularity`` column that
+    says about how many to expect. Both sides of the salted join are plain shuffles, so adaptive
+    execution can still split a key that turns out busier than that.
     """
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    lanes = F.least(F.floor(F.col(popularity) / lane_rows) + 1, F.lit(MAX_LANES))
-    hot = (
-        lookup.where(F.col(popularity) >= lane_rows)
-        .orderBy(F.desc(popularity), *on)
+    sizes = lookup if popularity else rows.groupBy(*on).count()
+    size = F.col(popularity or "count")
+    hot = F.broadcast(
+        sizes.where(size > lane_rows)
+        .orderBy(size.desc(), *on)
         .limit(MAX_HOT_KEYS)
-        .select(*on, lanes.alias("_lanes"))
+        .select(*on, F.least(F.ceil(size / lane_rows), F.lit(MAX_LANES)).alias("_lanes"))
     )
     # A null key matches nothing, so its rows may go anywhere.
-    row_lanes = F.when(F.isnull(on[-1]), MAX_LANES).otherwise(F.coalesce("_lanes", F.lit(1)))
-    dealt = rows.join(F.broadcast(hot), on, "left").withColumn(
-        "_lane", F.pmod(F.xxhash64(*spread_by), row_lanes)
-    )
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*on, "_lane"], how).drop("_lanes", "_lane")
+    lanes = F.coalesce("_lanes", F.lit(1))
+    lane = F.pmod(F.xxhash64(*spread_by), F.when(F.isnull(on[-1]), MAX_LANES).otherwise(lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    dealt = rows.join(hot, on, "left").withColumn("_lane", lane).drop("_lanes")
+    copied = lookup.join(hot, on, "left").withColumn("_lane", every_lane).drop("_lanes")
+    return dealt.join(copied, [*on, "_lane"], how).drop("_lane")

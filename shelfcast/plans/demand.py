@@ -1,5 +1,6 @@
 """Queries that train, score and apply demand models."""
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +34,26 @@ _SCORED = (TITLE_ID, "side", "label")
 
 
 def demand_model_fit(
-    spark: SparkSession, export_dir: str, cohort: Cohort = COHORT, regressor: Regressor = Ridge()
+    spark: SparkSession,
+    export_dir: str,
+    cohort: Cohort = COHORT,
+    regressor: Regressor | Estimator = Ridge(),
 ) -> DataFrame:
     """Fit and save the demand model on the whole cohort; returns its weights as loaded."""
     titles = cohort_titles(spark, export_dir, cohort)
     return training.train_model(Warehouse.temporary(spark), titles, regressor).weights
 
 
-def model_reload_score(spark: SparkSession, export_dir: str, cohort: Cohort = COHORT) -> DataFrame:
+def model_reload_score(
+    spark: SparkSession,
+    export_dir: str,
+    cohort: Cohort = COHORT,
+    regressor: Regressor | Estimator = Ridge(),
+) -> DataFrame:
     """Save a model of the training titles; returns the loaded copy's scores on both sides."""
     sides = split_titles(stored_cohort_codes(spark, export_dir, cohort))
     warehouse = Warehouse.temporary(spark)
-    training.train_model(warehouse, on_side(sides, "train"))
+    training.train_model(warehouse, on_side(sides, "train"), regressor)
     return forecasts.score_model(warehouse, sides)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import parse_day
-from shelfcast.jobs.events import backfill_events, bulk_load, rebuild_events
+from shelfcast.jobs.events import backfill_events, bulk_load, load_events, rebuild_events
+from shelfcast.jobs.feature_tables import UPDATE_ORDER
 from shelfcast.operators import audits, events
 from shelfcast.plans.inputs import BACKFILL_SINCE, REQUESTED_DAY
 from shelfcast.schemas import EVENT
@@ -55,6 +56,13 @@ def key_violations(spark: SparkSession, export_dir: str) -> DataFrame:
     return events.key_violations(updates, read_table(spark, export_dir, "mirror_events"))
 
 
+def update_refusals(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the waiting updates; returns the rows that went to quarantine, and why."""
+    warehouse = Warehouse.temporary(spark, export_dir)
+    load_events(warehouse, read_table(spark, export_dir, "event_updates"), UPDATE_ORDER)
+    return warehouse.refused_events.read().select("update_no", "batch_no", "event_id", "reason")
+
+
 def length_violations(spark: SparkSession, export_dir: str) -> DataFrame:
     """The stored values that are too long for the event table."""
     return events.length_violations(read_table(spark, export_dir, "day_store"))

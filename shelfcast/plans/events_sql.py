@@ -66,6 +66,18 @@ SELECT * FROM (
     FROM event_updates GROUP BY event_id
 ) WHERE reason IS NOT NULL"""
 
+UPDATE_REFUSALS = f"""
+SELECT update_no, batch_no, event_id,
+       CASE WHEN event_id IS NULL THEN 'null_event_id'
+            WHEN length(event_id) > 32 THEN 'long_event_id'
+            WHEN length(item_callnum) > 64 THEN 'long_item_callnum'
+            WHEN length(item_type) > 16 THEN 'long_item_type'
+            WHEN length(item_collection) > 16 THEN 'long_item_collection'
+            WHEN {IS_NEW} THEN 'repeated_event_id' END AS reason
+FROM event_updates
+WHERE update_no NOT IN (SELECT update_no FROM ({ACCEPTED_UPDATES}))
+  AND (({IS_VALID}) IS NOT TRUE OR {IS_NEW})"""
+
 LENGTH_VIOLATIONS = " UNION ALL ".join(
     f"""SELECT folder_day, id, '{name}' AS column_name, length({name})::INT AS value_length,
                {limit} AS max_length

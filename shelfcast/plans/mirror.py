@@ -117,6 +117,21 @@ def mirror_day_reload(spark: SparkSession, export_dir: str, day: str = REQUESTED
     return folders.select("folder_day", reloaded, *folders.columns[1:])
 
 
+def mirror_top_up(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Append late records to the folders of mirrored days; returns those rows as stored."""
+    warehouse = Warehouse.temporary(spark, export_dir)
+    mirror.top_up_mirror(warehouse, read_table(spark, export_dir, "feed_records"))
+    added = warehouse.store.read().where(F.col("load") == warehouse.store.last_load())
+    return added.select("record_no", "folder_day", *FEED.names)
+
+
+def store_compact(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the exported store into one Parquet folder per day; returns it as read back."""
+    store = Warehouse.temporary(spark, export_dir).store
+    store.compact()
+    return store.read().select("folder_day", *FEED.names)
+
+
 def mirror_repair(spark: SparkSession, export_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Rebuild the index from what the store holds; returns each day's old and new flag."""
     findings, _ = mirror.repair_mirror(Warehouse.temporary(spark, export_dir), calendar)

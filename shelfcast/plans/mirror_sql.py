@@ -127,6 +127,16 @@ SELECT folder_day, folder_day = DATE '2007-06-12' AS reloaded, count(*) AS store
        max(checkoutdatetime) AS last_time
 FROM stored GROUP BY folder_day"""
 
+MIRROR_TOP_UP = f"""
+WITH {TYPED_FEED}
+SELECT record_no, checkout_day AS folder_day, {FEED_COLUMNS} FROM good
+WHERE id IS NOT NULL
+  AND checkout_day IN (SELECT index_day FROM mirror_index WHERE mirrored)
+  AND NOT EXISTS (FROM day_store s WHERE s.folder_day = good.checkout_day AND s.id = good.id)
+QUALIFY row_number() OVER (PARTITION BY checkout_day, id ORDER BY record_no) = 1"""
+
+STORE_COMPACT = f"SELECT folder_day, {FEED_COLUMNS} FROM day_store"
+
 MIRROR_REPAIR = f"""
 WITH {DAYS}
 SELECT index_day, strftime(index_day, '%Y/%-m/%-d') AS folder, i.mirrored AS was_mirrored,

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Measured shuffle sizes are exact, so they can be trusted further than file estimates.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # A job runs many plans with parts in common, more than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -49,8 +49,7 @@ class DayStore:
 
     def read_day(self, day: date) -> DataFrame:
         """One day's rows, without so much as listing the other days' folders."""
-        folder = f"{self.root}/year={day.year}/month={day.month}/day={day.day}"
-        return self._read(folder).where(F.col("folder_day") == day)
+        return self._read(self._folder(day)).where(F.col("folder_day") == day)
 
     def append(self, records: DataFrame, delivery: Delivery | None = None) -> None:
         """Add typed records to the folders of their ``checkout_day``, once per delivery."""
@@ -65,9 +64,31 @@ class DayStore:
             replaced = load.notes.setdefault("replaced", {})
             replaced.update({day.isoformat(): load.number for day in days})
 
+    def compact(self) -> list[date]:
+        """Rewrite as one load each day that lies in several, or in the seed. Returns those days."""
+        stored = self.read()
+        loads = stored.groupBy("folder_day").agg(F.min("load"), F.max("load"))
+        days = sorted(day for day, oldest, newest in loads.collect() if not 0 < oldest == newest)
+        if days:
+            self.replace_days(stored.withColumnRenamed("folder_day", "checkout_day"), days)
+        return days
+
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced and abandoned loads, which a retention job may clear away."""
+        retired = ~_is_current(self._loads.notes()) & (F.col("load") < self.last_load())
+        folders = self._all_loads(self.root).where(retired).select(*PARTITIONS).distinct()
+        return [
+            f"{self._folder(date(year, month, day))}/load={load}"
+            for year, month, day, load in sorted(folders.collect())
+        ]
+
+    def _folder(self, day: date) -> str:
+        return f"{self.root}/year={day.year}/month={day.month}/day={day.day}"
+
     def _write(self, records: DataFrame, load: Version) -> None:
-        # Ranges of time give each task few folders, and split a very busy day among many tasks.
-        ranged = records.repartitionByRange(task_count(records), "checkoutdatetime", "record_no")
+        # Ranges give each task few folders, and still split a very busy day among many tasks.
+        order = "checkout_day", "checkoutdatetime", "record_no", "id"
+        ranged = records.repartitionByRange(task_count(records), *order)
         filed = ranged.select(
             *schemas.FEED.names,
             "record_no",
@@ -79,35 +100,32 @@ class DayStore:
         filed.write.mode("append").partitionBy(*PARTITIONS).parquet(self.root)
         load.notes.setdefault("finished", []).append(load.number)
 
-    def _read(self, folder: str) -> DataFrame:
-        notes = self._loads.notes()
-        replaced = notes.get("replaced", {})
-        if notes and files.exists(self.spark, folder):
+    def _all_loads(self, folder: str) -> DataFrame:
+        if files.exists(self.spark, folder):
             reader = self.spark.read.schema(schemas.DAY_FOLDERS).option("basePath", self.root)
             stored = reader.parquet(folder).select("*", "_metadata.file_name")
         else:
             stored = empty_frame(self.spark, schemas.DAY_FOLDERS).withColumn("file_name", F.lit(""))
-        stored = (
-            stored.withColumn("folder_day", F.make_date("year", "month", "day"))
-            .where(_is_current(notes.get("finished", []), replaced))
-            .drop("year", "month", "day")
-        )
+        return stored.withColumn("folder_day", F.make_date("year", "month", "day"))
+
+    def _read(self, folder: str) -> DataFrame:
+        notes = self._loads.notes()
+        stored = self._all_loads(folder).where(_is_current(notes)).drop("year", "month", "day")
         if not self.seed:
             return stored
         seeded = (
             self.spark.read.schema(schemas.EXPORTED_STORE)
             .parquet(self.seed)
-            .where(~is_among("folder_day", map(date.fromisoformat, replaced)))
+            .where(~is_among("folder_day", map(date.fromisoformat, notes.get("replaced", {}))))
             .withColumns({"load": F.lit(0), "file_name": F.col("file_no").cast("string")})
             .drop("file_no")
         )
         return stored.unionByName(seeded, allowMissingColumns=True)
 
 
-def _is_current(finished: list[int], replaced: dict[str, int]) -> Column:
+def _is_current(notes: dict) -> Column:
     """A filter on partition columns alone: the load finished and no later one replaced the day."""
-    finished_loads = F.from_json(F.lit(json.dumps(finished)), "array<int>")
-    replacing_loads = F.from_json(F.lit(json.dumps(replaced)), "map<string, int>")
-    oldest = F.try_element_at(replacing_loads, F.col("folder_day").cast("string"))
-    load = F.col("load")
-    return F.array_contains(finished_loads, load) & (load >= F.coalesce(oldest, F.lit(0)))
+    finished = F.from_json(F.lit(json.dumps(notes.get("finished", []))), "array<int>")
+    replaced = F.from_json(F.lit(json.dumps(notes.get("replaced", {}))), "map<string, int>")
+    oldest = F.zeroifnull(F.try_element_at(replaced, F.col("folder_day").cast("string")))
+    return F.array_contains(finished, F.col("load")) & (F.col("load") >= oldest)

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.runtime import fits_broadcast
 from shelfcast.sources import files
 
 
@@ -39,3 +40,12 @@ def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     and see its true size when they decide whether to broadcast it.
     """
     return write_and_read(frame, f"{scratch_folder(frame.sparkSession)}/rows", *partition_by)
+
+
+def measured(frame: DataFrame) -> DataFrame:
+    """Stage a frame unless it is plainly small, so that a size check sees its true size.
+
+    Estimates ignore how much a filter or an aggregate removes, and would rule out broadcasts
+    that save shuffling a far larger table.
+    """
+    return frame if fits_broadcast(frame) else stage(frame)

@@ -74,6 +74,12 @@ class Table:
         """Drop whatever the table holds and create it empty, with its declared schema."""
         self.replace(empty_frame(self.versions.spark, self.schema), **notes)
 
+    def retired_folders(self) -> list[str]:
+        """The replaced and abandoned versions, which a retention job may clear away."""
+        parts = self.parts()
+        older = (number for number in self.versions.numbers() if number < max(parts, default=0))
+        return [self.versions.folder(number) for number in sorted(set(older) - set(parts))]
+
     def _write(
         self,
         rows: DataFrame,

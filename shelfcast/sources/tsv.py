@@ -86,4 +86,5 @@ def _unescape(text: Column) -> Column:
     # An escaped backslash waits as "\b" so that it cannot pair up with the letter after it.
     controls = [(escaped, plain) for plain, escaped in ESCAPES.items()]
     pairs = [("\\\\", r"\b"), *controls, (r"\b", "\\")]
-    return _replace_each(F.nullif(text, F.lit(ESCAPED_NULL)), pairs)
+    plain = ~text.contains("\\")
+    return F.when(plain, text).when(text != ESCAPED_NULL, _replace_each(text, pairs))

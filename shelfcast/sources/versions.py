@@ -8,6 +8,7 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,7 @@ class Versions:
 
     def finished(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in sorted(self.numbers(), reverse=True):
             folder = self.folder(number)
             if files.exists(self.spark, marker := f"{folder}/{MARKER}"):
                 yield Version(number, folder, json.loads(files.read_text(self.spark, marker)))
@@ -70,19 +71,23 @@ class Versions:
 
         It inherits the notes of the version before it; the block may change them.
         """
-        notes = self.notes() | notes
+        base = next(self.finished(), None)
+        notes = (deepcopy(base.notes) if base else {}) | notes
         if delivery:
             notes.setdefault("deliveries", {})[delivery.stream] = delivery.batch
-        number = max(self._numbers(), default=0) + 1
+        number = max(self.numbers(), default=0) + 1
         version = Version(number, self.folder(number), notes)
         files.make_folder(self.spark, version.folder)
         yield version
+        if next(self.finished(), None) != base:
+            raise RuntimeError(f"another job wrote under {self.root} in the meantime")
         files.write_text(self.spark, f"{version.folder}/{MARKER}", json.dumps(version.notes))
 
     def folder(self, number: int) -> str:
         """Where a version lies."""
         return f"{self.root}/v{number:06d}"
 
-    def _numbers(self) -> list[int]:
+    def numbers(self) -> list[int]:
+        """The numbers of all versions, finished or not."""
         names = files.list_names(self.spark, self.root)
         return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name)]

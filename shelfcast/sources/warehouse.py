@@ -55,6 +55,11 @@ class Warehouse:
         """A warehouse in a new scratch folder, for trying jobs without touching a real one."""
         return cls(spark, scratch_folder(spark), export_dir)
 
+    def retired_folders(self) -> list[str]:
+        """The folders that no table or day uses any more. Clearing them is left to their owner."""
+        holders = (part for part in vars(self).values() if isinstance(part, Table | DayStore))
+        return [folder for holder in holders for folder in holder.retired_folders()]
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint."""
         return f"{self.root}/progress/{stream}"

@@ -66,6 +66,14 @@ def test_a_restart_clears_leftovers_and_doubles_nothing(spark, warehouse, feed):
     assert mirror.oldest_gaps(warehouse, CALENDAR) == []
 
 
+def test_topping_up_adds_late_records_once_and_removes_nothing(spark, warehouse, feed):
+    mirror.update_mirror(warehouse, feed, CALENDAR, limit=2)
+    later = landed(spark, [on(13, "b"), on(13, "b"), on(14, "b"), on(14, None), on(16, "gap")])
+    assert column(mirror.top_up_mirror(warehouse, later), "record_no") == [0]
+    assert mirror.top_up_mirror(warehouse, later).isEmpty()
+    assert column(warehouse.store.read_day(april(13)), "id") == ["a", "b"]
+
+
 def test_extending_keeps_flags_and_freshness(warehouse):
     save_index(warehouse, day01=True, day16=True)
     for _ in range(2):

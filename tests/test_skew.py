@@ -1,5 +1,6 @@
 """Joins and numbering stay right, and balanced, when one key holds much of the data."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import skew
@@ -14,16 +15,17 @@ def skewed_rows(spark):
     return spark.range(ROWS).selectExpr("id", key)
 
 
-def joined(rows, how):
+def joined(rows, how, popularity="count"):
     sizes = rows.where("key <> '7'").groupBy("key").count()
     result = skew.lookup_join(
-        rows, sizes, ["key"], how, popularity="count", spread_by=["id"], lane_rows=3
+        rows, sizes, ["key"], how, popularity=popularity, spread_by=["id"], lane_rows=3
     )
     return result, rows.join(sizes, "key", how)
 
 
-def test_a_salted_join_spreads_hot_and_null_keys(spark, as_if_large):
-    result, plain = joined(skewed_rows(spark), "left")
+@pytest.mark.parametrize("popularity", ["count", None])
+def test_a_salted_join_spreads_hot_and_null_keys(spark, as_if_large, popularity):
+    result, plain = joined(skewed_rows(spark), "left", popularity)
     assert tuples(result) == tuples(plain)
     assert max(column(result.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 6
 

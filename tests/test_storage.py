@@ -53,6 +53,16 @@ def test_an_unfinished_write_is_never_seen(spark, warehouse):
     assert column(warehouse.events.read(), "event_id") == ["a"]
     warehouse.events.append(events(spark, "b"))
     assert column(warehouse.events.read(), "event_id") == ["a", "b"]
+    assert warehouse.retired_folders() == [f"{warehouse.root}/events/v000002"]
+
+
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, warehouse):
+    def overtake(written):
+        warehouse.events.append(events(spark, "fast"))
+
+    with pytest.raises(RuntimeError, match="another job"):
+        warehouse.events.append(events(spark, "slow"), before_commit=overtake)
+    assert column(warehouse.events.read(), "event_id") == ["fast"]
 
 
 def test_a_replayed_delivery_is_skipped_even_after_other_writes(spark, warehouse):
@@ -72,6 +82,15 @@ def test_replacing_a_day_touches_no_existing_file(spark, warehouse):
     store.replace_days(records(spark), [MAY_1])
     assert column(store.read(), "id") == ["other"]
     assert before.items() <= data_files(store.root).items()
+    day = f"{store.root}/year=2005/month=5/day=1"
+    assert store.retired_folders() == [f"{day}/load={load}" for load in (1, 2, 3)]
+
+
+def test_compacting_rewrites_only_the_days_with_several_loads(spark, warehouse):
+    warehouse.store.append(records(spark, first=MAY_1, other=MAY_10))
+    warehouse.store.append(records(spark, late=MAY_1))
+    assert warehouse.store.compact() == [MAY_1]
+    assert tuples(warehouse.store.read(), "id", "load") == [("first", 3), ("late", 3), ("other", 1)]
 
 
 def test_a_load_that_stops_midway_changes_no_day(spark, warehouse, monkeypatch):
