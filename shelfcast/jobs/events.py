@@ -66,7 +66,7 @@ def catch_up_events(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
 
 
 def bulk_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Load tab-separated bulk lines. Malformed ones are quarantined, and an id's first line wins."""
+    """Load tab-separated bulk lines. Malformed ones are quarantined; an id's first line wins."""
     bad = F.isnotnull("reason")
     parsed = tsv.parse_bulk_lines(lines).withColumn("line_text", F.when(bad, F.col("line_text")))
     with cached(parsed):

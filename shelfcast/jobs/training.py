@@ -53,7 +53,9 @@ def rebuild_model(
     return train_model(warehouse, cohort.titles(warehouse.catalog.read()), regressor)
 
 
-def train_clusters(warehouse: Warehouse, catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
+def train_clusters(
+    warehouse: Warehouse, catalog: DataFrame, clusters: int = CLUSTERS
+) -> Clustering:
     """Cluster a stored catalog, and save the assignments, the means and their encoding."""
     return save_artifact(warehouse.cluster_models, cluster_titles(catalog, clusters))
 

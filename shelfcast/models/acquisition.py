@@ -1,25 +1,35 @@
 """Ranked lists of coming releases, for the staff who buy them."""
 
 from datetime import date
+from functools import partial
+from itertools import product
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.rows import stable_sum
 from shelfcast.models.clusters import cluster_titles
 from shelfcast.models.linear import LinearModel
 from shelfcast.models.recommend import neighbour_estimates, titles_like_requests
 from shelfcast.models.ridge import Ridge
+from shelfcast.operators.cohorts import labelled, on_side, split_titles
 from shelfcast.operators.copies import LoanPolicy
 from shelfcast.operators.numbering import number_rows, top_rows
+from shelfcast.operators.similarity import Search
 from shelfcast.runtime import in_parallel
 from shelfcast.schemas import ATTRIBUTES, REQUEST_ID, TITLE_ID
 from shelfcast.sources.scratch import stage
 
-# How much each source of evidence counts in the blended forecast.
-MODEL_VOTE = 2.0
-CLUSTER_VOTE = 0.5
-VOTE_PER_NEIGHBOUR = 0.4
 BLEND_PENALTY = 1e-3
+# This share of the proven titles is forecast like requests, to learn the blend from.
+TRIAL_SHARE = 0.2
+# Demand counts only up to this quantile in means, or one loan device would outweigh a category.
+OUTLIER_QUANTILE = 0.99
+# The shares that the cluster and the neighbours may each have in the blend. It takes clear
+# evidence from the trials to give one much more than the usual share.
+BLEND_SHARES = [step / 20 for step in range(1, 20)]
+USUAL_SHARE = 0.2
 
 
 def coming_releases(requests: DataFrame, today: date) -> DataFrame:
@@ -30,58 +40,89 @@ def coming_releases(requests: DataFrame, today: date) -> DataFrame:
 
 def shortlist(model: LinearModel, candidates: DataFrame, length: int = 20) -> DataFrame:
     """The ``length`` candidates of each media type with the highest predicted demand."""
-    forecasts = model.predict(candidates, [REQUEST_ID, "item_type", "item_title"])
+    keys = [REQUEST_ID, "item_type", "item_title"]
+    forecasts = model.predict(candidates, keys).dropna(subset="prediction")
     order = [F.desc("prediction"), REQUEST_ID]
-    best = top_rows(forecasts.dropna(subset="prediction"), length, order, ["item_type"], "list_rank")
+    best = top_rows(forecasts, length, order, ["item_type"], "list_rank")
     return best.select("item_type", "list_rank", REQUEST_ID, "item_title", "prediction")
 
 
 def acquisition_list(
-    catalog: DataFrame, observed: DataFrame, candidates: DataFrame, policy: LoanPolicy = LoanPolicy()
+    catalog: DataFrame, proven: DataFrame, candidates: DataFrame, policy: LoanPolicy = LoanPolicy()
 ) -> DataFrame:
     """Rank all candidates by a blend of three forecasts, with the evidence and the copies to buy.
 
-    The forecasts are the regression on codes, the mean demand in the candidate's cluster, and
-    that of the titles most like it, which counts for more the more of them there are. Demand is
-    only ever taken from the ``observed`` titles, whose six months are complete.
+    The regression on codes is drawn towards the mean demand in the candidate's cluster, and
+    towards that of the titles most like it. How far is learned from titles that none of the three
+    has seen. Demand is only ever taken from the ``proven`` titles, whose six months are complete.
     """
+    ceiling = proven.agg(F.percentile_approx("first_6mo_checkouts", OUTLIER_QUANTILE)).scalar()
+    tamed = labelled(proven).withColumn("label", F.least("label", ceiling))
+    sides = stage(split_titles(tamed, TRIAL_SHARE))
+    trials = on_side(sides, "test").select(*ATTRIBUTES, "label")
+    asked = candidates.select(*ATTRIBUTES, F.col(REQUEST_ID).alias("candidate"))
+    # Title ids and request ids may coincide, so everything to forecast gets a new id.
+    both = asked.unionByName(trials, allowMissingColumns=True)
+    items = stage(both.withColumn(REQUEST_ID, F.monotonically_increasing_id()))
+
+    evidence = stage(_evidence(catalog, on_side(sides, "train"), items))
+    blend = _learn_blend(evidence.where(F.isnull("candidate")))
+    listed = evidence.where(F.isnotnull("candidate")).select(
+        F.col("candidate").alias(REQUEST_ID),
+        "item_type",
+        "item_title",
+        blend.alias("expected_checkouts"),
+        policy.copies(blend).alias("copies"),
+        *(name for name in evidence.columns if name not in items.columns),
+    )
+    ranked = number_rows(listed, [F.desc("expected_checkouts"), REQUEST_ID])
+    return ranked.select((ranked.position + 1).alias("list_rank"), *listed.columns)
+
+
+def _evidence(catalog: DataFrame, known: DataFrame, items: DataFrame) -> DataFrame:
+    forecasts = in_parallel(
+        catalog.sparkSession,
+        partial(_by_model, known, items),
+        partial(_by_cluster, catalog, known, items),
+        partial(_by_neighbours, catalog, known, items),
+    )
+    for forecast in forecasts:
+        items = items.join(forecast, REQUEST_ID)
+    return items
+
+
+def _by_model(known: DataFrame, items: DataFrame) -> DataFrame:
+    forecasts = Ridge(BLEND_PENALTY).fit(known).predict(items, [REQUEST_ID])
+    return forecasts.select(REQUEST_ID, F.col("prediction").alias("model_estimate"))
+
 
-    def by_model() -> DataFrame:
-        forecasts = Ridge(BLEND_PENALTY).fit(observed).predict(candidates, [REQUEST_ID])
-        return forecasts.select(REQUEST_ID, F.col("prediction").alias("model_estimate"))
-
-    def by_cluster() -> DataFrame:
-        clustering = cluster_titles(catalog)
-        usual = (
-            observed.join(clustering.assignments, TITLE_ID)
-            .groupBy("cluster")
-            .agg(F.avg("label").alias("cluster_estimate"))
-        )
-        placed = clustering.model.place(candidates, REQUEST_ID).drop("distance")
-        # There is one row per cluster to broadcast.
-        return placed.join(F.broadcast(usual), "cluster", "left")
-
-    def by_neighbours() -> DataFrame:
-        matches = titles_like_requests(catalog, candidates, observed)
-        return neighbour_estimates(matches, candidates).select(
-            REQUEST_ID, "neighbours", F.col("estimate").alias("neighbour_estimate")
-        )
-
-    evidence = candidates.select(REQUEST_ID, "item_type", "item_title")
-    for forecasts in in_parallel(catalog.sparkSession, by_model, by_cluster, by_neighbours):
-        evidence = evidence.join(forecasts, REQUEST_ID)
-
-    votes = {
-        "model_estimate": F.lit(MODEL_VOTE),
-        "cluster_estimate": F.lit(CLUSTER_VOTE),
-        "neighbour_estimate": F.col("neighbours") * VOTE_PER_NEIGHBOUR,
-    }
-    weighted = sum(F.zeroifnull(F.col(name) * vote) for name, vote in votes.items())
-    cast = sum(F.when(F.isnotnull(name), vote).otherwise(0.0) for name, vote in votes.items())
-    blended = evidence.withColumn("expected_checkouts", F.try_divide(weighted, cast))
-    ranked = number_rows(blended, [F.desc("expected_checkouts"), REQUEST_ID])
-    return ranked.select(
-        (ranked.position + 1).alias("list_rank"),
-        *blended.columns,
-        policy.copies(ranked.expected_checkouts).alias("copies"),
+def _by_cluster(catalog: DataFrame, known: DataFrame, items: DataFrame) -> DataFrame:
+    clustering = cluster_titles(catalog)
+    one_row_per_cluster = (
+        known.join(clustering.assignments, TITLE_ID)
+        .groupBy("cluster")
+        .agg(F.avg("label").alias("cluster_estimate"))
     )
+    placed = clustering.model.place(items, REQUEST_ID).drop("distance")
+    return placed.join(F.broadcast(one_row_per_cluster), "cluster", "left")
+
+
+def _by_neighbours(catalog: DataFrame, known: DataFrame, items: DataFrame) -> DataFrame:
+    estimates = neighbour_estimates(titles_like_requests(catalog, items, known), items)
+    return estimates.select(REQUEST_ID, "neighbours", F.col("estimate").alias("neighbour_estimate"))
+
+
+def _learn_blend(trials: DataFrame) -> Column:
+    """The blend with the least squared error on the trials, from one row of their moments."""
+    model = F.col("model_estimate")
+    to_cluster = F.zeroifnull(F.col("cluster_estimate") - model)
+    coverage = F.col("neighbours") / Search.count
+    to_neighbours = F.zeroifnull(F.col("neighbour_estimate") - model) * coverage
+    parts = (model - F.col("label"), to_cluster, to_neighbours)
+    products = (F.zeroifnull(stable_sum(a * b)) for a, b in product(parts, repeat=2))
+    count, *sums = trials.agg(F.count("*"), *products).first()
+    doubt = sums[0] / max(count, 1) / USUAL_SHARE**2
+    moments = np.reshape(sums, (3, 3)) + np.diag([0, doubt, doubt])
+    mixes = (np.array([1, *pair]) for pair in product(BLEND_SHARES, repeat=2) if sum(pair) <= 1)
+    _, cluster_share, neighbour_share = min(mixes, key=lambda mix: mix @ moments @ mix).tolist()
+    return model + cluster_share * to_cluster + neighbour_share * to_neighbours

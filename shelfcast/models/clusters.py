@@ -7,6 +7,7 @@ catalog always gives the same clusters, however it is partitioned.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,19 @@ CLUSTERS = 20
 # The search ends once at most this share of the titles is nearer to another cluster's mean.
 RESTLESS_SHARE = 0.025
 MAX_STEPS = 50
-_UNIT = 2.0**52
+_FIXED_POINT = 2**56
+
+
+class _Split(NamedTuple):
+    """The titles of one kind, or media type, that have one feature: that type or a term.
+
+    The gain is the squared distance that a cluster of their own saves along this feature.
+    """
+
+    gain: float
+    kind: str
+    feature: str
+    titles: int
 
 
 @dataclass(frozen=True)
@@ -42,18 +55,14 @@ class ClusterModel(Artifact):
         return measured.select(key, F.col("nearest").alias("cluster"), distance)
 
     def measure(self, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The keys with each vector's ``squares`` of distances to the means, and the ``nearest``."""
+        """The keys with the ``squares`` of the distances to the means, and the ``nearest``."""
         # An entry of zero on the row of squared lengths keeps even a zero vector in the join.
         lengths = F.array(F.struct(F.lit(INTERCEPT).alias("feature"), F.lit(0.0).alias("value")))
         entries = vectors.select(*keys, F.inline(F.concat("vector", lengths)))
         matched = lookup_join(
             entries, self.means, ["feature"], "left", popularity="titles", spread_by=keys
         )
-        term = "if(feature = '{0}', means[{1}], value * (value - 2 * means[{1}]))"
-        squares = (
-            F.expr(f"greatest(0D, sum(bigint({term.format(INTERCEPT, c)} * {_UNIT}D)) / {_UNIT}D)")
-            for c in range(self.count)
-        )
+        squares = (_squared_distance(cluster) for cluster in range(self.count))
         nearest = F.array_position("squares", F.array_min("squares")) - 1
         return (
             matched.groupBy(*keys)
@@ -127,6 +136,13 @@ def _vectors(encoding: TfIdfEncoding, items: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("vector"))
 
 
+def _squared_distance(cluster: int) -> Column:
+    """Add up x * (x - 2 * mean) over an item's entries, plus the mean's squared length."""
+    mean = f"means[{cluster}]"
+    share = f"if(feature = '{INTERCEPT}', {mean}, value * (value - 2 * {mean}))"
+    return F.expr(f"greatest(0, sum(bigint({share} * {_FIXED_POINT}))) / {_FIXED_POINT}")
+
+
 def _means(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """A row of cluster means per feature. The intercept's row holds their squared lengths."""
     sums = (
@@ -150,32 +166,34 @@ def _means(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _first_grouping(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Start from the splits, by media type or by one term within a type, that gain the most.
-
-    A split's gain is the squared distance that it saves along its own feature.
-    """
+    """Put each title in the narrowest of the best splits that it fits, or else in cluster 0."""
     first = F.get("vector", 0).feature
     typed = vectors.withColumn("kind", F.when(first.startswith("item_type="), first).otherwise(""))
-    counts = typed.groupBy("kind").count().orderBy(F.desc("count"), "kind")
-    sizes = dict(counts.limit(clusters).collect())
+    splits = enumerate(_best_splits(typed, clusters - 1), 1)
+    choices = (
+        F.when((typed.kind == split.kind) & F.array_contains("vector.feature", split.feature), n)
+        for n, split in sorted(splits, key=lambda numbered: numbered[1].titles)
+    )
+    return typed.select(TITLE_ID, "vector", F.coalesce(*choices, F.lit(0)).alias("cluster"))
+
+
+def _best_splits(typed: DataFrame, count: int) -> list[_Split]:
+    largest = typed.groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(count + 1)
+    sizes = dict(largest.collect())
     kind_size = F.create_map(*(F.lit(x) for pair in ({"": 0} | sizes).items() for x in pair))
 
     total, titles = stable_sum(F.col("value")), F.count("*")
-    term_gains = (
+    gain = total * total / titles * (1 - titles / kind_size[F.col("kind")])
+    by_term = (
         typed.where(typed.kind.isin(list(sizes)))
         .select("kind", F.inline("vector"))
         .groupBy("kind", "feature")
-        .agg((total * total / titles * (1 - titles / kind_size[F.col("kind")])).alias("gain"))
+        .agg(titles.alias("titles"), gain.alias("gain"))
         .where(F.col("gain") > 0)
         .orderBy(F.desc("gain"), "kind", "feature")
+        .limit(2 * count)
     )
-    splits = [(size, kind, kind) for kind, size in sizes.items() if kind]
-    splits += [(row.gain, row.kind, row.feature) for row in term_gains.limit(clusters).collect()]
-    chosen = sorted(splits, reverse=True)[: clusters - 1]
-
-    cluster = F.when(F.lit(False), 0)
-    terms_first = sorted(enumerate(chosen, 1), key=lambda split: split[1][1] == split[1][2])
-    for number, (_, kind, feature) in terms_first:
-        matches = (typed.kind == kind) & F.array_contains("vector.feature", feature)
-        cluster = cluster.when(matches, number)
-    return typed.select(TITLE_ID, "vector", cluster.otherwise(0).alias("cluster"))
+    # Terms of one heading, such as "comic books", have equal counts and would split alike.
+    distinct = {(row.kind, row.titles): _Split(**row.asDict()) for row in by_term.collect()[::-1]}
+    by_type = [_Split(size, kind, kind, size) for kind, size in sizes.items() if kind]
+    return sorted([*by_type, *distinct.values()], reverse=True)[:count]

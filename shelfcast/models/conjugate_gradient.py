@@ -25,6 +25,8 @@ MAX_STEPS = 1_000
 MAX_BROADCAST_FEATURES = 2_500_000
 # The heaviest features slow the descent most, so their corner of X'X is inverted exactly.
 HEAVY_FEATURES = 512
+# The sums of this few tasks are not worth a shuffle.
+MAX_UNMERGED_TASKS = 4
 
 
 class _Rows(NamedTuple):
@@ -120,7 +122,8 @@ def _solve_by_joins(
 ) -> DataFrame:
     scaled_penalty = penalty * features.agg(F.max("feature_titles")).first()[0]
     ridge = F.when(F.col("feature") == INTERCEPT, 0.0).otherwise(scaled_penalty)
-    weight, residual, direction, product = map(F.col, ("weight", "residual", "direction", "product"))
+    weight, residual = F.col("weight"), F.col("residual")
+    direction, product = F.col("direction"), F.col("product")
     guess = residual / (F.col("mass") + ridge)
     measures = F.sum(residual * guess), F.sqrt(F.sum(residual * residual))
 
@@ -163,8 +166,8 @@ def _pack_rows(entries: DataFrame, keys: Sequence[str], features: pa.Table) -> D
         "column", pa.array(np.arange(len(features), dtype=np.int32))
     )
     columns = entries.sparkSession.createDataFrame(numbered)
-    matched = lookup_join(entries, columns, ["feature"], popularity="feature_titles", spread_by=keys)
-    packed = matched.groupBy(*keys).agg(F.collect_list(F.struct("column", "value")).alias("row"))
+    placed = lookup_join(entries, columns, ["feature"], popularity="feature_titles", spread_by=keys)
+    packed = placed.groupBy(*keys).agg(F.collect_list(F.struct("column", "value")).alias("row"))
     return stage(packed.select("titles", "row.column", "row.value"))
 
 
@@ -181,7 +184,9 @@ def _add_up(matrix: DataFrame, share: Callable[[_Rows], np.ndarray], size: int)
         yield pa.record_batch({"position": used, "amount": total[used]})
 
     parts = matrix.mapInArrow(per_task, "position bigint, amount double")
-    sums = parts.groupBy("position").agg(F.sum("amount").alias("amount")).toArrow()
+    if matrix.rdd.getNumPartitions() > MAX_UNMERGED_TASKS:
+        parts = parts.groupBy("position").agg(F.sum("amount").alias("amount"))
+    sums = parts.toArrow()
     return np.bincount(sums["position"].to_numpy(), sums["amount"].to_numpy(), size)
 
 

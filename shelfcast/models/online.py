@@ -91,9 +91,8 @@ class Sgd(OnlineRegressor):
     decay: float = 0.25
 
     def rule(self, steps_taken: int) -> Rule:
-        return partial(
-            descend, first_step=steps_taken + 1, penalty=self.penalty, rate=self.rate, decay=self.decay
-        )
+        schedule = {"rate": self.rate, "decay": self.decay, "first_step": steps_taken + 1}
+        return partial(descend, penalty=self.penalty, **schedule)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -152,7 +151,7 @@ def correct(
 
 def _learn_shard(shard: pa.Table, rule: Rule, passes: int) -> pa.Table:
     shard = shard.sort_by([(TITLE_ID, "ascending"), ("feature", "ascending")])
-    columns = (shard[name].to_pylist() for name in (TITLE_ID, "label", "feature", "value", "weight"))
+    columns = shard.select([TITLE_ID, "label", "feature", "value", "weight"]).to_pydict().values()
     positions, weights, titles, by_title = {INTERCEPT: 0}, [0.0], [0], {}
     for title, label, feature, value, weight in zip(*columns):
         position = positions.setdefault(feature, len(positions))

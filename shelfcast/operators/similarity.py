@@ -23,7 +23,7 @@ from shelfcast.operators.block_matches import MILLION, match_blocks
 from shelfcast.operators.numbering import number_rows, top_rows
 from shelfcast.operators.skew import lookup_join
 from shelfcast.runtime import in_parallel, task_count
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import measured, stage
 
 # Bounds are widened by this much, so that no pair is lost that reaches them at six decimals.
 _SLACK = 1 / MILLION
@@ -53,7 +53,8 @@ class Search:
         vectors = self._vectors(weights.where(F.col("title_count") > 1))
         wanted = self.count + 1
         roles = {"probe": F.col("copy") == 1, "held": F.lit(True)}
-        best = self._best_matches(_first_copies(vectors, wanted).withColumns(roles), vectors, wanted)
+        sides = _first_copies(vectors, wanted).withColumns(roles)
+        best = self._best_matches(sides, vectors, wanted)
         return self._ranked(_for_all_copies(best, vectors).where(F.col("id") != F.col("match")))
 
     def between(self, probe_weights: DataFrame, held_weights: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ class Search:
     ) -> DataFrame:
         """Divide each tile's visitors into parties, and let every party meet a copy of the tile."""
         on = ["term", "tile"]
-        demand = visits.groupBy(*on).agg(F.count("*").alias("visitors"))
+        demand = measured(visits.groupBy(*on).agg(F.count("*").alias("visitors")))
         party = F.pmod(F.xxhash64("id"), F.ceil(F.col("visitors") / self.tile_size))
         parties = (
             lookup_join(visits, demand, on, popularity="visitors", spread_by=["id"])
@@ -179,16 +180,12 @@ class Search:
         )
         needed = F.coalesce(F.col("score") / MILLION, F.lit(self.threshold)) - _SLACK
         promising = F.filter("steps", lambda step: step.level * F.col("tail") >= needed)
+        scored = visitors.join(to_beat, "id", "left")
         return (
-            lookup_join(
-                visitors.join(to_beat, "id", "left"),
-                steps,
-                ["term"],
-                popularity="probes",
-                spread_by=["id"],
-            )
-            .select("id", "terms", "weights", "term", F.array_max(promising.tile).alias("last_tile"))
+            lookup_join(scored, measured(steps), ["term"], popularity="probes", spread_by=["id"])
+            .withColumn("last_tile", F.array_max(promising.tile))
             .where(F.col("last_tile") > 0)
+            .select("id", "terms", "weights", "term", "last_tile")
         )
 
     def _without_costliest(

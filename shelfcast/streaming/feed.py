@@ -63,7 +63,9 @@ def track_coverage(
 
 
 @contextmanager
-def _good_records(warehouse: Warehouse, landed: DataFrame, delivery: Delivery) -> Iterator[DataFrame]:
+def _good_records(
+    warehouse: Warehouse, landed: DataFrame, delivery: Delivery
+) -> Iterator[DataFrame]:
     with cached(feed.type_feed(landed)) as typed:
         warehouse.bad_records.append(feed.bad_records(typed), delivery=delivery)
         yield feed.good_records(typed)

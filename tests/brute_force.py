@@ -39,13 +39,9 @@ def tfidf_encoder(titles, codes=CODES, fields=tuple(TEXTS)):
     def encode(item):
         vector = {name: 1.0 for name in indicators(item, codes) if name in seen}
         for field, having in frequency.items():
-            vector |= unit(
-                {
-                    f"{field}={word}": count * (math.log((len(titles) + 1) / (having[word] + 1)) + 1)
-                    for word, count in Counter(words(item.get(TEXTS[field]))).items()
-                    if word in having
-                }
-            )
+            counts = Counter(word for word in words(item.get(TEXTS[field])) if word in having)
+            idf = {word: math.log((len(titles) + 1) / (having[word] + 1)) + 1 for word in counts}
+            vector |= unit({f"{field}={word}": counts[word] * idf[word] for word in counts})
         return vector
 
     return encode

@@ -118,4 +118,4 @@ def _close(a, b, tolerance):
 
 
 def _order(row):
-    return [(value is None, round(value, 5) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 5) if isinstance(cell, float) else cell) for cell in row]

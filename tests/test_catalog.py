@@ -69,7 +69,7 @@ def test_a_title_with_a_third_of_all_events(spark, as_if_large):
 
 
 def test_a_late_event_can_lower_the_count(spark, events):
-    rows = [loan("2017-06-01", 1, "old"), loan("2020-01-01", 2, "film"), loan("2020-01-01", 3, "new")]
+    rows = [loan("2017-06-01", 1, "old"), *(loan("2020-01-01", title, "new") for title in (2, 3))]
     changes = catalog.catalog_changes(events, frame(spark, schemas.EVENT, rows))
     assert tuples(changes, *COUNTS, "change", "old_checkouts") == [
         (1, "old", 1, "update", 3),

@@ -69,8 +69,8 @@ def test_weights_after_a_stream_of_updates(spark, export, updated_model):
 def test_scores_of_the_reloaded_model(spark, export, sides):
     predict = Ridge(sides["train"]).predict
     expected = [
-        {"side": name, "titles": len(titles), "mse": mse(titles, predict), "r2": r2(titles, predict)}
-        for name, titles in sides.items()
+        {"side": name, "titles": len(part), "mse": mse(part, predict), "r2": r2(part, predict)}
+        for name, part in sides.items()
     ]
     assert_same_rows(dicts(demand.model_reload_score(spark, export.folder)), expected, EXACT)
 
@@ -159,7 +159,7 @@ def test_comparison_of_encoders_and_regressors(spark, export, sides):
 
 
 def test_learning_month_by_month(spark, export):
-    rows = sorted(dicts(demand.incremental_fit(spark, export.folder)), key=itemgetter("block_month"))
+    rows = dicts(demand.incremental_fit(spark, export.folder).orderBy("block_month"))
     mature = export.sql(catalog_sql.MATURE_COHORT)
     blocks = grouped(mature, lambda title: month_of(title["first_checkout"]).date())
     assert [row["block_month"] for row in rows] == sorted(blocks)
@@ -260,7 +260,7 @@ def test_cross_validation(spark, export, cohort):
             errors[exponent] += mse(test, model.predict) * len(test) / len(cohort)
     best = min(errors, key=errors.get)
     expected = [
-        {"penalty_exponent": exponent, "titles": len(cohort), "mse": error, "best": exponent == best}
-        for exponent, error in errors.items()
+        {"penalty_exponent": power, "titles": len(cohort), "mse": error, "best": power == best}
+        for power, error in errors.items()
     ]
     assert_same_rows(dicts(demand.penalty_cross_validation(spark, export.folder)), expected, EXACT)

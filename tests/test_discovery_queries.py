@@ -83,3 +83,21 @@ def test_approximate_matches_reach_their_recall(spark, export):
     exact = set(map(pair, export.sql(discovery_sql.SIMILAR_TITLES)))
     found = set(map(pair, dicts(discovery.similar_titles_approx(spark, export.folder))))
     assert len(found & exact) >= int(0.9 * len(exact))
+
+
+def test_every_title_gets_a_whole_mix_of_topics(spark, export):
+    rows = dicts(discovery.subject_topics(spark, export.folder))
+    mixes = brute_force.grouped(rows, itemgetter("item_bibnum"))
+    assert mixes.keys() == {row["item_bibnum"] for row in export.sql(catalog_sql.CATALOG_BY_TITLE)}
+    assert all(sum(row["share"] for row in mix) == pytest.approx(1) for mix in mixes.values())
+    assert len({row["topic_terms"] for row in rows}) == len({row["topic"] for row in rows})
+
+
+def test_every_coming_release_is_ranked_once(spark, export):
+    rows = dicts(discovery.combined_recommender(spark, export.folder).orderBy("list_rank"))
+    coming = export.sql(f"""
+        SELECT min(request_id) AS id FROM new_titles WHERE release_date >= DATE '2007-10-01'
+        GROUP BY {catalog_sql.ATTRIBUTES}""")
+    assert sorted(row["request_id"] for row in rows) == sorted(row["id"] for row in coming)
+    assert [row["list_rank"] for row in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda row: (-row["expected_checkouts"], row["request_id"]))

@@ -18,8 +18,8 @@ def near(count):
 
 def test_active_titles_are_near_the_true_counts(spark, export):
     group = itemgetter("checkout_month", "itemtype")
-    estimates = {group(row): row for row in dicts(mirror.active_titles_approx(spark, export.folder))}
-    assert estimates == {
+    estimates = dicts(mirror.active_titles_approx(spark, export.folder))
+    assert {group(row): row for row in estimates} == {
         group(row): row | {"titles": near(row["titles"]), "copies": near(row["copies"])}
         for row in export.sql(mirror_sql.ACTIVE_TITLES_EXACT)
     }

@@ -101,7 +101,8 @@ def test_the_nightly_job_survives_stops_and_reads_only_new_folders(spark, wareho
         assert column(warehouse.catalog.read(), "item_bibnum") == [1]
     nightly.run_nightly(warehouse, feed, next_night)
     assert column(warehouse.checkouts.read(), "event_id") == ["a", "b", "c"]
-    assert tuples(warehouse.catalog.read(), "item_bibnum", "first_6mo_checkouts") == [(1, 2), (2, 1)]
+    counts = tuples(warehouse.catalog.read(), "item_bibnum", "first_6mo_checkouts")
+    assert counts == [(1, 2), (2, 1)]
 
 
 def test_key_violations_count_rows_and_versions(spark):

@@ -36,7 +36,8 @@ VERDICTS = [
     (body("a", NOON + "\n"), "bad_time"),
     (body("a", NOON + ".1234567"), "bad_time"),
     *((body("a", NOON, bibnumber=n), "bad_number") for n in ("", " 1", "-5", "1\n", 1.0, True)),
-    *((body("a", NOON, checkoutyear=n), "bad_number") for n in ("FY07", 2**63, -1.5, [1], "\u0663")),
+    *((body("a", NOON, checkoutyear=n), "bad_number") for n in ("FY07", 2**63, -1.5, [1])),
+    (body("a", NOON, checkoutyear="\N{ARABIC-INDIC DIGIT THREE}"), "bad_number"),
 ]
 
 

@@ -29,11 +29,14 @@ def save_index(warehouse, **flags):
 
 @pytest.fixture
 def feed(spark):
-    return landed(spark, [on(13, "a"), on(14, "b"), on(14, "b"), on(17, None), on(18, "today"), "{"])
+    """Five good records and a cut-off one, made up for the tests."""
+    good = [on(13, "a"), on(14, "b"), on(14, "b"), on(17, None), on(18, "today")]
+    return landed(spark, [*good, "{"])
 
 
 def test_an_empty_mirror_is_filled_through_yesterday(warehouse, feed):
-    assert tuples(mirror.check_mirror(warehouse, CALENDAR)) == [(0, 0, 0, None, None, "out of date")]
+    report = mirror.check_mirror(warehouse, CALENDAR)
+    assert tuples(report) == [(0, 0, 0, None, None, "out of date")]
     mirror.start_mirror(warehouse, feed, CALENDAR)
     assert column(warehouse.store.read(), "id") == ["a", "b", "b", None]
     assert tuples(warehouse.bad_records.read()) == [(5, "bad_json", "{")]

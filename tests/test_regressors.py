@@ -70,10 +70,11 @@ def test_many_models_at_once(spark, max_direct_categories):
     ("regressor", "encoding"),
     [(Ridge(), CodeIndicators()), (Ridge(), HashedEncoding()), (online.Sgd(), CodeIndicators())],
 )
-def test_without_titles_there_are_no_weights_and_no_forecasts(spark, warehouse, regressor, encoding):
+def test_no_titles_give_no_weights_and_no_forecasts(spark, warehouse, regressor, encoding):
     model = training.train_model(warehouse, frame(spark, SCHEMA, []), regressor, encoding)
     assert model.weights.isEmpty()
-    assert tuples(model.predict(frame(spark, SCHEMA, planted(1)), [ID])) == [(0, False, False, None)]
+    forecast = model.predict(frame(spark, SCHEMA, planted(1)), [ID])
+    assert tuples(forecast) == [(0, False, False, None)]
 
 
 def test_one_step_of_each_online_rule():

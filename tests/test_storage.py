@@ -18,7 +18,8 @@ from tests.support import Stop, body, column, data_files, event, frame, landed,
 MAY_1, MAY_10 = date(2005, 5, 1), date(2005, 5, 10)
 AWKWARD_TEXTS = [
     *(None, "", "None", r"\N", r"\\N", " padded ", "a,b", '"quoted"', "tab\there"),
-    *("line\nfeed", "carriage\rreturn", "both\r\n", "\\", "\\\\n", "\\\n", r"\b\t", r"\357\273\277"),
+    *("line\nfeed", "carriage\rreturn", "both\r\n"),
+    *("\\", "\\\\n", "\\\n", r"\b\t", r"\357\273\277"),
     *("\x00", "\ufeffmark", "Zoe\u0308 📚 タ", "\u2028\x85", "long " * 5_000),
 ]
 

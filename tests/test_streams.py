@@ -26,7 +26,8 @@ def deliver(warehouse, tmp_path, monkeypatch):
 
         rows.write.mode("append").parquet(landing)
         if stop_after:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+            stopped = pytest.raises(StreamingQueryException, match="Stop")
+            with monkeypatch.context() as patch, stopped:
                 patch.setattr(files, "write_text", write_then_stop)
                 stream(warehouse, landing, **options).awaitTermination()
         stream(warehouse, landing, **options).awaitTermination()
@@ -36,6 +37,7 @@ def deliver(warehouse, tmp_path, monkeypatch):
 
 @pytest.fixture
 def first(spark):
+    """Two records of one id and a cut-off one, made up for the tests."""
     bodies = [body("a", "2005-04-17T10:00:00"), body("a", "2005-04-17T09:00:00"), "{"]
     return landed(spark, bodies, first_no=10)
 
@@ -84,8 +86,8 @@ def test_a_late_event_takes_a_category_out_of_the_model(spark, warehouse, delive
 
 
 def test_each_request_is_answered_once(spark, warehouse, deliver):
-    titles = frame(spark, "item_type string, item_collection string, label double", [("a", "b", 30)])
-    training.train_model(warehouse, titles)
+    schema = "item_type string, item_collection string, label double"
+    training.train_model(warehouse, frame(spark, schema, [("book", "fic", 30)]))
     requests = frame(spark, schemas.REQUESTS, [{"request_id": 1}, {"request_id": 2}])
     deliver(upkeep.answer_requests, requests, stop_after="answers")
     assert tuples(warehouse.answers.read(), "request_id", "copies") == [(1, 4), (2, 4)]
