@@ -11,8 +11,8 @@ from shelfcast.functions.dates import is_among, parse_day
 from shelfcast.jobs.mirror import mirrored_days
 from shelfcast.operators.events import accepted_events, refused_events, shape_events
 from shelfcast.operators.index import Calendar
-from shelfcast.runtime import cached
 from shelfcast.sources import tsv
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.versions import Delivery
 from shelfcast.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def load_events(
     offers = offers.select(*schemas.EVENT.names, *priority)
 
     def quarantine(added: DataFrame) -> None:
-        warehouse.refused_events.append(refused_events(offers, added), delivery=delivery)
+        warehouse.refused_events.append_new(refused_events(offers, added))
 
     accepted = accepted_events(offers, warehouse.events.read(), priority)
     return warehouse.events.append(accepted, before_commit=quarantine, delivery=delivery, **notes)
@@ -68,10 +68,10 @@ def catch_up_events(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
 def bulk_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Load tab-separated bulk lines. Malformed ones are quarantined; an id's first line wins."""
     bad = F.isnotnull("reason")
-    parsed = tsv.parse_bulk_lines(lines).withColumn("line_text", F.when(bad, F.col("line_text")))
-    with cached(parsed):
-        warehouse.bad_lines.append(parsed.where(bad))
-        return load_events(warehouse, parsed.where(~bad), ["line_no"])
+    text_if_bad = F.when(bad, F.col("line_text"))
+    parsed = stage(tsv.parse_bulk_lines(lines).withColumn("line_text", text_if_bad))
+    warehouse.bad_lines.append_new(parsed.where(bad))
+    return load_events(warehouse, parsed.where(~bad), ["line_no"])
 
 
 def _load_folders(warehouse: Warehouse, wanted: Column, **notes) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import is_among, parse_day
 from shelfcast.operators import audits, feed, index
 from shelfcast.operators.index import Calendar
-from shelfcast.runtime import cached
+from shelfcast.runtime import in_parallel
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.warehouse import Warehouse
 
@@ -60,9 +60,12 @@ def write_days(warehouse: Warehouse, landed: DataFrame, days: Sequence[date]) ->
     if not days:
         return
     needed = F.isnotnull("reason") | is_among("checkout_day", days)
-    with cached(feed.type_feed(landed).where(needed)) as typed:
-        warehouse.bad_records.append(_not_yet_quarantined(warehouse, feed.bad_records(typed)))
-        warehouse.store.replace_days(feed.good_records(typed), days)
+    typed = stage(feed.type_feed(landed).where(needed))
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.bad_records.append_new(feed.bad_records(typed)),
+        lambda: warehouse.store.replace_days(feed.good_records(typed), days),
+    )
 
 
 def reload_day(warehouse: Warehouse, landed: DataFrame, day: date | str) -> None:
@@ -71,8 +74,7 @@ def reload_day(warehouse: Warehouse, landed: DataFrame, day: date | str) -> None
     The index stays as it is. If the day was a gap, the next update loads it once more.
     """
     day = parse_day(day)
-    with cached(feed.records_of_day(landed, day)) as records:
-        warehouse.store.replace_days(records, [day])
+    warehouse.store.replace_days(stage(feed.records_of_day(landed, day)), [day])
 
 
 def top_up_mirror(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -81,18 +83,17 @@ def top_up_mirror(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     An update skips such days, and a reload would keep nothing but what the landed feed holds.
     """
     mirrored = is_among("checkout_day", mirrored_days(warehouse))
-    with cached(feed.good_records(feed.type_feed(landed)).where(mirrored)) as records:
-        days = [row.checkout_day for row in records.select("checkout_day").distinct().collect()]
-        stored = warehouse.store.read().where(is_among("folder_day", days))
-        late = stage(audits.missing_records(records, stored))
+    records = stage(feed.good_records(feed.type_feed(landed)).where(mirrored))
+    days = [row.checkout_day for row in records.select("checkout_day").distinct().collect()]
+    stored = warehouse.store.read().where(is_among("folder_day", days))
+    late = stage(audits.missing_records(records, stored))
     warehouse.store.append(late)
     return late
 
 
 def quarantine_feed(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Quarantine the records that cannot be typed, and return those that were new there."""
-    bad = feed.bad_records(feed.type_feed(landed))
-    return warehouse.bad_records.append(_not_yet_quarantined(warehouse, bad))
+    return warehouse.bad_records.append_new(feed.bad_records(feed.type_feed(landed)))
 
 
 def extend_mirror_index(warehouse: Warehouse, calendar: Calendar) -> None:
@@ -112,8 +113,3 @@ def repair_mirror(warehouse: Warehouse, calendar: Calendar) -> tuple[DataFrame,
     )
     warehouse.index.replace(findings)
     return findings.drop("last_update"), check_mirror(warehouse, calendar)
-
-
-def _not_yet_quarantined(warehouse: Warehouse, bad: DataFrame) -> DataFrame:
-    """A bad record has no day, so every run over the same landed feed meets it again."""
-    return bad.join(warehouse.bad_records.read(), ["record_no", "body"], "left_anti")

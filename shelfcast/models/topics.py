@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.features.categories import sparse_vector
 from shelfcast.functions.text import terms
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import cached, task_count
+from shelfcast.runtime import task_count
 from shelfcast.schemas import TITLE_ID
 from shelfcast.sources.scratch import stage
 
@@ -37,11 +37,9 @@ def topic_mix(catalog: DataFrame, topics: int = TOPICS, seed: int = 42) -> DataF
 
     documents = _documents(catalog, counts, vocabulary)
     in_order = documents.repartition(task_count(documents), TITLE_ID).sortWithinPartitions(TITLE_ID)
-    with cached(in_order):
-        share_per_step = min(1.0, max(MIN_SHARE_PER_STEP, TITLES_PER_STEP / in_order.count()))
-        model = LDA(
-            k=topics, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=seed
-        ).fit(in_order)
+    share_per_step = min(1.0, max(MIN_SHARE_PER_STEP, TITLES_PER_STEP / documents.count()))
+    lda = LDA(k=topics, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1, seed=seed)
+    model = lda.fit(in_order)
     labels = [
         " ".join(vocabulary["term"].take(row.termIndices).to_pylist())
         for row in sorted(model.describeTopics(LABEL_TERMS).collect())

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from shelfcast import schemas
 from shelfcast.functions.parsing import failed, parse_digits, parse_time
 from shelfcast.operators.numbering import number_rows
-from shelfcast.runtime import cached
+from shelfcast.sources.scratch import stage
 
 # The most records that the feed returns for one request.
 DAILY_LIMIT = 100_000
@@ -78,8 +78,8 @@ def records_of_day(landed: DataFrame, day: date) -> DataFrame:
 
 def cap_days(records: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Keep each day's earliest ``limit`` records, and flag the days that this cuts short."""
-    with cached(records.select("record_no", "id", "checkout_day", "checkoutdatetime")) as narrow:
-        numbered = number_rows(narrow, ["checkoutdatetime", "record_no"], within=["checkout_day"])
+    narrow = stage(records.select("record_no", "id", "checkout_day", "checkoutdatetime"))
+    numbered = number_rows(narrow, ["checkoutdatetime", "record_no"], within=["checkout_day"])
     return numbered.where(numbered.position < limit).select(
         "record_no",
         "id",

@@ -175,4 +175,5 @@ def trained_warehouse(spark: SparkSession, export_dir: str, cohort: Cohort) -> W
 def _fit_and_predict(titles: DataFrame, regressor: Regressor) -> DataFrame:
     sides = split_titles(titles)
     model = regressor.fit(on_side(sides, "train"))
-    return model.predict(sides, _SCORED).select(*_SCORED, "prediction")
+    # With nothing to learn from, an online model keeps its starting weights of zero.
+    return model.predict(sides, _SCORED).select(*_SCORED, "prediction").fillna(0.0)

@@ -1,9 +1,9 @@
-"""Size checks, caching and concurrent actions, shared by all jobs."""
+"""Size checks and concurrent actions, shared by all jobs."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +30,9 @@ def task_count(frame: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, min(by_size, configured))
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for one block. Its lineage stays, so lost executors only cost time."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,15 +24,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def make_folder(spark: SparkSession, folder: str, *, temporary: bool = False) -> None:
-    """Create a folder that must not exist yet. A temporary one goes when the application ends."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that must not exist yet."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     if not system.mkdirs(location):
         raise OSError(f"could not create {folder}")
-    if temporary:
-        system.deleteOnExit(location)
+
+
+class TemporaryFolder:
+    """A new folder under ``parent``, removed at the latest when the application ends.
+
+    Such folders are the only thing that this library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/shelfcast-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

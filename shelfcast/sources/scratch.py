@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.runtime import fits_broadcast
-from shelfcast.sources import files
+from shelfcast.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,10 +25,19 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts as long as the application."""
-    folder = f"{_shared_root(spark)}/shelfcast-{uuid.uuid4().hex}"
-    files.make_folder(spark, folder, temporary=True)
-    return folder
+    """Make a new, empty folder that lasts as long as the current scope, or the application."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, as a long-lived job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def write_and_read(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:

@@ -61,6 +61,11 @@ class Table:
         """Add rows, and return them as read back. Takes the options of ``replace``."""
         return self._write(rows, self.parts(), **options)
 
+    def append_new(self, rows: DataFrame) -> DataFrame:
+        """Add only the rows that the table lacks, so that a repeated run adds none."""
+        rows = conform(rows, self.schema)
+        return self.append(rows.subtract(self.read()) if self.exists() else rows)
+
     def replace(self, rows: DataFrame, **options) -> DataFrame:
         """Make these rows the whole table, and return them as read back.
 

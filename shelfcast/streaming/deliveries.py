@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import scratch_folder, scratch_scope
 from shelfcast.sources.versions import Delivery
 from shelfcast.sources.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
 
+Handler = Callable[[DataFrame, Delivery], object]
+
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame, Delivery], object],
+    handle: Handler,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -30,7 +32,8 @@ def start_stream(
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Delivery(f"{name}/{query_id}", number))
+        with scratch_scope():
+            handle(batch, Delivery(f"{name}/{query_id}", number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

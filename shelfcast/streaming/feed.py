@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.jobs.events import load_events
 from shelfcast.operators import feed
 from shelfcast.operators.events import shape_events
-from shelfcast.runtime import cached
+from shelfcast.runtime import in_parallel
 from shelfcast.sources.feed_files import read_feed
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.versions import Delivery
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.deliveries import start_stream
+from shelfcast.streaming.deliveries import Handler, start_stream
 
 # Of several records with one id, the one that landed first wins.
 LANDING_ORDER = ("fetched_at", "record_no")
@@ -25,12 +27,8 @@ def mirror_feed(
     warehouse: Warehouse, landing: str, file_format: str = "parquet", interval: str | None = None
 ) -> StreamingQuery:
     """Append each good record to the folder of its day, and quarantine the bad ones."""
-
-    def handle(landed: DataFrame, delivery: Delivery) -> None:
-        with _good_records(warehouse, landed, delivery) as records:
-            warehouse.store.append(records, delivery)
-
     landed = read_feed(warehouse.spark.readStream, landing, file_format)
+    handle = partial(_type_and_write, warehouse, warehouse.store.append)
     return start_stream(warehouse, "mirror", landed, handle, interval)
 
 
@@ -39,11 +37,11 @@ def load_feed_events(
 ) -> StreamingQuery:
     """Load records straight into the event table. The table itself remembers the ids seen."""
 
-    def handle(landed: DataFrame, delivery: Delivery) -> None:
-        with _good_records(warehouse, landed, delivery) as records:
-            load_events(warehouse, shape_events(records, *LANDING_ORDER), LANDING_ORDER, delivery)
+    def load(records: DataFrame, delivery: Delivery) -> None:
+        load_events(warehouse, shape_events(records, *LANDING_ORDER), LANDING_ORDER, delivery)
 
     landed = read_feed(warehouse.spark.readStream, landing, file_format)
+    handle = partial(_type_and_write, warehouse, load)
     return start_stream(warehouse, "event_load", landed, handle, interval)
 
 
@@ -62,13 +60,15 @@ def track_coverage(
         return start_stream(warehouse, "day_coverage", counts, handle, interval, "complete")
 
 
-@contextmanager
-def _good_records(
-    warehouse: Warehouse, landed: DataFrame, delivery: Delivery
-) -> Iterator[DataFrame]:
-    with cached(feed.type_feed(landed)) as typed:
-        warehouse.bad_records.append(feed.bad_records(typed), delivery=delivery)
-        yield feed.good_records(typed)
+def _type_and_write(
+    warehouse: Warehouse, write_good: Handler, landed: DataFrame, delivery: Delivery
+) -> None:
+    typed = stage(feed.type_feed(landed))
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.bad_records.append(feed.bad_records(typed), delivery=delivery),
+        lambda: write_good(feed.good_records(typed), delivery),
+    )
 
 
 @contextmanager

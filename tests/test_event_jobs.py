@@ -48,6 +48,7 @@ def test_every_offer_is_added_refused_or_already_held(spark, warehouse, request,
         ("repeated_event_id", "\U00010000", 1),
     ]
     assert events.load_events(warehouse, offered).isEmpty()
+    assert warehouse.refused_events.read().count() == 6
 
 
 def test_bulk_lines_are_parsed_by_position(spark, warehouse):
@@ -74,6 +75,7 @@ def test_bulk_lines_are_parsed_by_position(spark, warehouse):
     assert tuples(warehouse.bad_lines.read()) == [(n, why, texts[n]) for n, why in reasons.items()]
     assert column(warehouse.refused_events.read(), "line_no") == [1, 3]
     assert events.bulk_load(warehouse, lines).isEmpty()
+    assert warehouse.bad_lines.read().count() == len(reasons)
 
 
 def test_backfill_and_rebuild_take_mirrored_days_only(spark, warehouse):

@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 
 from shelfcast import schemas
 from shelfcast.operators.feed import good_records, type_feed
+from shelfcast.runtime import in_parallel
 from shelfcast.sources import files, tsv
-from shelfcast.sources.scratch import scratch_folder, stage
+from shelfcast.sources.scratch import scratch_folder, scratch_scope, stage
 from shelfcast.sources.table import Table
 from shelfcast.sources.versions import Delivery, Versions
 from tests.support import Stop, body, column, data_files, event, frame, landed, stop, tuples
@@ -142,6 +143,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert Path(shared.removeprefix("file:")) in Path(path.removeprefix("file:")).parents
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *in_parallel(spark, lambda: scratch_folder(spark))]
+    after = scratch_folder(spark)
+    assert [files.exists(spark, f) for f in (outside, *inside, after)] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
