@@ -92,14 +92,7 @@ def backtest(titles: DataFrame, penalty: float = DEMAND_PENALTY) -> DataFrame:
     by = ["test_month"]
     months = {"test_month": month_start(F.col("first_checkout")), "known": _month_known()}
     tallies = _tally(titles.withColumns(months), "test_month", "known")
-    last_month = tallies.agg(F.max("test_month")).scalar()
-    training = (
-        code_cells(tallies, ["known"])
-        .withColumn("last_month", last_month)
-        .where(F.col("known") <= F.col("last_month"))
-        .withColumn("test_month", F.explode(_months_between("known", "last_month")))
-    )
-    cells = code_cells(training, by)
+    cells = _cells_known_by(tallies, tallies.select(*by))
     weights = fit_each(cells.withColumn("penalty", F.lit(penalty)), by)
     learned = cells.groupBy(*by).agg(
         F.sum("titles").alias("n_train"),
@@ -134,17 +127,16 @@ def predict_at_release(
     observed = labelled(catalog).where(
         (F.col("first_checkout") > instant(HISTORY_START)) & (F.col("horizon") <= end)
     )
-    month_starts = F.when(
-        F.col("known") <= month_start(end), _months_between("known", month_start(end))
-    ).otherwise(F.array())
-    cutoffs = F.array_union(month_starts.cast("array<timestamp_ntz>"), F.array(end))
-    monthly = stage(code_cells(observed.withColumn("known", _month_known()), ["known"]))
-    cells = code_cells(monthly.withColumn("cutoff", F.explode(cutoffs)), by)
-    weights = stage(fit_each(cells.withColumn("penalty", F.lit(penalty)), by))
 
-    cutoff = F.least(month_start(F.col("release_date")).cast("timestamp_ntz"), end)
-    keys = [REQUEST_ID, "cutoff"]
-    entries = CodeIndicators().with_intercept(requests.withColumn("cutoff", cutoff), keys)
+    def cutoff(month: Column) -> Column:
+        return F.least(month.cast("timestamp_ntz"), end)
+
+    asked = requests.withColumn("cutoff", cutoff(month_start(F.col("release_date"))))
+    monthly = stage(code_cells(observed.withColumn("known", cutoff(_month_known())), ["known"]))
+    cells = _cells_known_by(monthly, asked.select(*by))
+    weights = stage(fit_each(cells.withColumn("penalty", F.lit(penalty)), by))
+    keys = [REQUEST_ID, *by]
+    entries = CodeIndicators().with_intercept(asked, keys)
     return apply_weights(entries, weights, keys, by).select(*keys, "n_train", "prediction")
 
 
@@ -162,5 +154,11 @@ def _month_known() -> Column:
     return F.add_months(month_start(F.col("horizon") - F.expr("INTERVAL 1 MICROSECOND")), 1)
 
 
-def _months_between(first: Column | str, last: Column | str) -> Column:
-    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+def _cells_known_by(titles: DataFrame, months: DataFrame) -> DataFrame:
+    """For each month in a one-column frame, the cells of the titles ``known`` by then."""
+    (month,) = months.columns
+    with_months = code_cells(titles, ["known"]).withColumn(
+        "months", months.agg(F.collect_set(month)).scalar()
+    )
+    later = F.filter("months", lambda candidate: candidate >= F.col("known"))
+    return code_cells(with_months.withColumn(month, F.explode(later)), [month])

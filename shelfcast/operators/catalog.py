@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.dates import month_start, six_months_after
 from shelfcast.functions.rows import fingerprint, ordered_row
+from shelfcast.operators.sieve import sieve
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import fits_broadcast, task_count
+from shelfcast.runtime import task_count
 from shelfcast.schemas import ATTRIBUTES, TITLE_ID
 from shelfcast.sources.scratch import measured
 
@@ -125,10 +126,7 @@ def in_id_ranges(catalog: DataFrame, ranges: int | None = None) -> DataFrame:
 
 
 def _rows_of(titles: DataFrame, events: DataFrame) -> DataFrame:
-    """The catalog rows of some titles. Events are only filtered first if that needs no shuffle."""
-    if fits_broadcast(titles):
-        return title_catalog(events.join(F.broadcast(titles), TITLE_ID, "left_semi"))
-    return title_catalog(events).join(titles, TITLE_ID, "left_semi")
+    return title_catalog(sieve(events, titles, TITLE_ID)).join(titles, TITLE_ID, "left_semi")
 
 
 def _dated(events: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.rows import ordered_row
+from shelfcast.operators.sieve import sieve
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import fits_broadcast
 from shelfcast.sources.scratch import measured
 
 
@@ -42,7 +42,7 @@ def accepted_events(offers: DataFrame, held: DataFrame, priority: Sequence[str]
         .agg(F.min(ordered_row(columns)).alias("row"), F.count("*").alias("offered_rows"))
         .select("event_id", *(f"row.{name}" for name in columns), "offered_rows")
     )
-    return winners.join(_held_ids(held, offers), "event_id", "left_anti")
+    return winners.join(sieve(held.select("event_id"), offers, "event_id"), "event_id", "left_anti")
 
 
 def refused_events(offers: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def key_violations(offers: DataFrame, held: DataFrame) -> DataFrame:
         .groupBy("event_id")
         .agg(F.sum("count").alias("update_rows"), F.count("*").alias("versions"))
     )
-    loaded = _held_ids(held, offers).withColumn("loaded", F.lit(True))
+    loaded = sieve(held.select("event_id"), offers, "event_id").withColumn("loaded", F.lit(True))
     reason = (
         F.when(F.isnull("event_id"), "null_key")
         .when(F.col("loaded"), "already_loaded")
@@ -112,11 +112,3 @@ def require_unique_key(table: DataFrame, key: str) -> None:
     broken = table.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first()
     if broken:
         raise ValueError(f"{key} is no primary key: {broken['count']} rows have {broken[key]!r}")
-
-
-def _held_ids(held: DataFrame, offers: DataFrame) -> DataFrame:
-    """The held ids to compare offers with. A small load filters them rather than shuffle all."""
-    held_ids, offered_ids = held.select("event_id"), offers.select("event_id")
-    if fits_broadcast(offered_ids):
-        return held_ids.join(F.broadcast(offered_ids), "event_id", "left_semi")
-    return held_ids

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.dates import is_among
-from shelfcast.runtime import task_count
+from shelfcast.runtime import TASK_BYTES, estimated_bytes
 from shelfcast.sources import files
 from shelfcast.sources.table import empty_frame
 from shelfcast.sources.versions import Delivery, Version, Versions
@@ -86,10 +86,7 @@ class DayStore:
         return f"{self.root}/year={day.year}/month={day.month}/day={day.day}"
 
     def _write(self, records: DataFrame, load: Version) -> None:
-        # Ranges give each task few folders, and still split a very busy day among many tasks.
-        order = "checkout_day", "checkoutdatetime", "record_no", "id"
-        ranged = records.repartitionByRange(task_count(records), *order)
-        filed = ranged.select(
+        filed = _by_day(records).select(
             *schemas.FEED.names,
             "record_no",
             F.year("checkout_day").alias("year"),
@@ -123,6 +120,15 @@ class DayStore:
         return stored.unionByName(seeded, allowMissingColumns=True)
 
 
+def _by_day(records: DataFrame) -> DataFrame:
+    """Give each task few folders to write, and split a very busy day among several tasks."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(records) > cores * TASK_BYTES:
+        return records.hint("rebalance", "checkout_day")
+    # Rebalancing goes by bytes, and would leave all the folders of a small load to one core.
+    return records.repartitionByRange(cores, "checkout_day", "record_no", "itembarcode")
+
+
 def _is_current(notes: dict) -> Column:
     """A filter on partition columns alone: the load finished and no later one replaced the day."""
     finished = F.from_json(F.lit(json.dumps(notes.get("finished", []))), "array<int>")

@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state gives exactly that result."""
 
+import inspect
+
 import pytest
 
 from shelfcast.plans import (
@@ -29,8 +31,8 @@ MODULES = {
 STATED = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
     for module, statements in MODULES.items()
-    for name, query in vars(module).items()
-    if name.islower() and callable(query) and hasattr(statements, name.upper())
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if inspect.getmodule(query) is module and hasattr(statements, name.upper())
 ]
 
 

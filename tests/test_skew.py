@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import skew
 from shelfcast.operators.numbering import number_rows, top_rows
+from shelfcast.operators.sieve import sieve
 from tests.support import column, physical_plan, tuples
 
 ROWS = 6_000
@@ -41,6 +42,15 @@ def test_a_small_lookup_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_lane" not in plan
 
 
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark, as_if_large):
+    rows = spark.range(100_000, numPartitions=3).selectExpr("string(id) AS key")
+    wanted = spark.range(0, 100_000, 100).selectExpr("string(id) AS key")
+    kept = sieve(rows, wanted, "key")
+    assert wanted.subtract(kept).isEmpty()
+    assert kept.count() < 3_000
+    assert kept.rdd.getNumPartitions() == 3
+
+
 def test_numbers_run_on_across_ranges(spark, as_if_large):
     rows = spark.range(ROWS).selectExpr("id", "id < 5000 AS large")
     numbered = number_rows(rows, [F.desc("id")], within=["large"])
