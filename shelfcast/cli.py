@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, all working on one warehouse."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -87,6 +88,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options:
             subcommand.add_argument(f"--{option}", **OPTIONS[option])
     given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
     report = given.job(Warehouse(build_session(), given.warehouse, given.export), given)
     if report is not None:
         report.show(truncate=False)
@@ -133,8 +136,8 @@ def _mirror_compact(warehouse: Warehouse, given: Namespace) -> None:
 @command("mirror-repair", *_CALENDAR)
 def _mirror_repair(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Rebuild the index from what the store holds."""
-    _, coverage = mirror.repair_mirror(warehouse, _calendar(given))
-    return coverage
+    mirror.repair_mirror(warehouse, _calendar(given))
+    return _mirror_check(warehouse, given)
 
 
 @command("events-rebuild")

@@ -78,7 +78,7 @@ def refresh_catalog(warehouse: Warehouse) -> None:
         catalog = warehouse.catalog.read()
         titles = stage(affected_titles(catalog, warehouse.events.read(after=seen)))
         refreshed = upsert_titles(catalog, warehouse.events.read(), titles)
-        warehouse.catalog.replace(refreshed.hint("rebalance"), event_part=parts[-1])
+        warehouse.catalog.replace(refreshed, event_part=parts[-1])
 
 
 def publish_catalog(catalog: DataFrame, name: str, folder: str) -> None:

@@ -6,6 +6,7 @@ days are still gaps, and the next run replaces their folders with the same recor
 Lists of days are the only data collected here, and the calendar bounds their length.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,6 +20,8 @@ from shelfcast.runtime import in_parallel
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def start_mirror(warehouse: Warehouse, landed: DataFrame, calendar: Calendar) -> list[date]:
     """Save an index with every day unmirrored, then load all days from the landed feed."""
@@ -32,6 +35,7 @@ def update_mirror(
 ) -> list[date]:
     """Load the oldest ``limit`` gaps, or all of them, then flag them. Returns the loaded days."""
     days = oldest_gaps(warehouse, calendar, limit)
+    log.info("mirroring %d days", len(days))
     write_days(warehouse, landed, days)
     extended = index.extend_index(warehouse.index.read(), calendar)
     flags = {
@@ -106,10 +110,10 @@ def check_mirror(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     return index.coverage(warehouse.index.read(), calendar)
 
 
-def repair_mirror(warehouse: Warehouse, calendar: Calendar) -> tuple[DataFrame, DataFrame]:
-    """Rebuild every flag from the store. Returns the findings per day, and the new coverage."""
-    findings = stage(
-        index.flags_from_store(warehouse.index.read(), warehouse.store.read(), calendar)
-    )
+def repair_mirror(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
+    """Rebuild every flag from the store and log the new coverage. Returns the findings per day."""
+    saved, stored = warehouse.index.read(), warehouse.store.read()
+    findings = stage(index.flags_from_store(saved, stored, calendar))
     warehouse.index.replace(findings)
-    return findings.drop("last_update"), check_mirror(warehouse, calendar)
+    log.info("coverage after the repair: %s", check_mirror(warehouse, calendar).first().asDict())
+    return findings.drop("last_update")

@@ -108,12 +108,13 @@ def _dot_products(probes: _Side, held: _Side, width: int) -> np.ndarray:
 def _best(
     products: np.ndarray, probe_ids: np.ndarray, held_ids: np.ndarray, count: int, least_score: int
 ) -> np.ndarray:
-    floor = np.full((len(probe_ids), 1), least_score / MILLION)
-    if len(held_ids) > count:
-        floor = np.maximum(floor, np.partition(products, -count, axis=1)[:, [-count]])
-    row, column = np.nonzero(products >= floor - 1 / MILLION)
-    score = np.floor(products[row, column] * MILLION + 0.5).astype(np.int64)
-    order = np.lexsort((held_ids[column], -score, row))
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    kept = order[(place < count) & (score[order] >= least_score)]
-    return np.stack([probe_ids[row[kept]], held_ids[column[kept]], score[kept]])
+    # One number orders the pairs by score and then by the lower id, however many are tied.
+    width, by_falling_id = len(held_ids), np.argsort(held_ids)[::-1]
+    merit = np.floor(products * MILLION + 0.5, out=products)
+    merit *= width
+    merit += np.argsort(by_falling_id)
+    merit.partition(max(0, width - count), axis=1)
+    score, place = np.divmod(merit[:, -count:].astype(np.int64), width)
+    good = score >= least_score
+    matches = held_ids[by_falling_id[place[good]]]
+    return np.stack([np.repeat(probe_ids, good.sum(axis=1)), matches, score[good]])

@@ -84,7 +84,7 @@ def affected_titles(catalog: DataFrame, added: DataFrame) -> DataFrame:
     earliest = _dated(added).groupBy(TITLE_ID).agg(F.min(TIME).alias(TIME))
     starts = catalog.select(TITLE_ID, F.col("first_checkout").alias("title_start"))
     return (
-        earliest.join(starts, TITLE_ID, "left")
+        earliest.join(sieve(starts, added, TITLE_ID), TITLE_ID, "left")
         .where(F.isnull("title_start") | _before_horizon())
         .select(TITLE_ID)
     )

@@ -25,8 +25,10 @@ from shelfcast.operators.skew import lookup_join
 from shelfcast.runtime import in_parallel, task_count
 from shelfcast.sources.scratch import measured, stage
 
-# Bounds are widened by this much, so that no pair is lost that reaches them at six decimals.
+# A pair may be this far below the threshold and still reach it at six decimals.
 _SLACK = 1 / MILLION
+# Bounds are raised by this much, which covers the floating-point error of a dot product.
+_NOISE = 1e-12
 _BLOCKS_PER_LANE = 64
 
 
@@ -69,6 +71,10 @@ class Search:
         best = self._best_matches(sides.withColumn("held", ~sides.probe), probes, self.count)
         return self._ranked(_for_all_copies(best, probes))
 
+    @property
+    def _least_score(self) -> int:
+        return round(self.threshold * MILLION)
+
     def _vectors(self, weights: DataFrame) -> DataFrame:
         from_the_end = Window.partitionBy("id").orderBy(F.desc("title_count"), F.desc("term"))
         tail = F.sqrt(F.sum(F.col("value") * F.col("value")).over(from_the_end))
@@ -113,18 +119,15 @@ class Search:
         found = self._match_lists(in_short_lists, wanted, tasks).unionByName(first_tiles)
         best = stage(_keep_best(found, wanted))
 
-        unsettled = stage(self._unsettled(visitors, tiles, best, wanted))
+        unsettled = stage(_unsettled(visitors, tiles, best, wanted, self._least_score))
         if self.recall < 1:
             unsettled = self._without_costliest(unsettled, best, probes, wanted)
         visits = unsettled.withColumn("tile", F.explode(F.sequence(F.lit(1), "last_tile")))
         return _keep_best(best.unionByName(self._match_tiles(visits, tiles, wanted, tasks)), wanted)
 
-    def _match(self, blocks: DataFrame, wanted: int) -> DataFrame:
-        return match_blocks(blocks, wanted, round(self.threshold * MILLION))
-
     def _match_lists(self, listed: DataFrame, wanted: int, tasks: int) -> DataFrame:
-        blocks = listed.withColumnRenamed("term", "block")
-        return self._match(blocks.repartition(tasks, "block").sortWithinPartitions("block"), wanted)
+        blocks = listed.withColumnRenamed("term", "block").repartition(tasks, "block")
+        return match_blocks(blocks.sortWithinPartitions("block"), wanted, self._least_score)
 
     def _tiles(self, held: DataFrame) -> DataFrame:
         """One row per tile of a crowded list, with its members and their longest tail."""
@@ -134,6 +137,7 @@ class Search:
             numbered.groupBy("term", tile).agg(
                 _members(probe=False).alias("held_members"),
                 F.max("tail").alias("longest_tail"),
+                F.min("id").alias("lowest_id"),
                 F.max("probes").alias("probes"),
             )
         )
@@ -160,33 +164,7 @@ class Search:
             spread_by=["block"],
             lane_rows=_BLOCKS_PER_LANE * self.tile_size,
         ).select("block", F.inline(F.concat("probe_members", "held_members")))
-        return self._match(blocks, wanted)
-
-    def _unsettled(
-        self, visitors: DataFrame, tiles: DataFrame, best: DataFrame, wanted: int
-    ) -> DataFrame:
-        """The visitors that later tiles could still serve, each with the ``last_tile`` that can."""
-        to_beat = (
-            best.groupBy("id")
-            .agg(F.min("score").alias("score"), F.count("*").alias("found"))
-            .where(F.col("found") == wanted)
-        )
-        # Tails go up to the next thousandth, which bounds the steps of a list of any length.
-        steps = (
-            tiles.groupBy("term", (F.ceil(tiles.longest_tail * 1000) / 1000).alias("level"))
-            .agg(F.max("tile").alias("tile"), F.max("probes").alias("probes"))
-            .groupBy("term", "probes")
-            .agg(F.collect_list(F.struct("level", "tile")).alias("steps"))
-        )
-        needed = F.coalesce(F.col("score") / MILLION, F.lit(self.threshold)) - _SLACK
-        promising = F.filter("steps", lambda step: step.level * F.col("tail") >= needed)
-        scored = visitors.join(to_beat, "id", "left")
-        return (
-            lookup_join(scored, measured(steps), ["term"], popularity="probes", spread_by=["id"])
-            .withColumn("last_tile", F.array_max(promising.tile))
-            .where(F.col("last_tile") > 0)
-            .select("id", "terms", "weights", "term", "last_tile")
-        )
+        return match_blocks(blocks, wanted, self._least_score)
 
     def _without_costliest(
         self, unsettled: DataFrame, best: DataFrame, probes: DataFrame, wanted: int
@@ -230,6 +208,51 @@ def _keep_best(matches: DataFrame, count: int) -> DataFrame:
     return top_rows(pairs, count, [F.desc("score"), "match"], ["id"], "place").drop("place")
 
 
+def _unsettled(
+    visitors: DataFrame, tiles: DataFrame, best: DataFrame, wanted: int, least_score: int
+) -> DataFrame:
+    """The visitors that later tiles could still serve, each with the ``last_tile`` that can.
+
+    A tile must be able to beat the visitor's weakest match, or to tie it with a lower id. The
+    second rule is what keeps a large group of near copies, all equally similar, to one tile.
+    """
+    weakest = (
+        best.groupBy("id")
+        .agg(F.max(_standing(best.score, best.match)).alias("weakest"), F.count("*").alias("found"))
+        .where(F.col("found") == wanted)
+    )
+    # Tiles whose longest tails agree to three decimals form one step, so a list has few steps.
+    steps = (
+        tiles.where(tiles.tile > 0)
+        .groupBy("term", "probes", F.round("longest_tail", 3))
+        .agg(
+            F.max("longest_tail").alias("longest_tail"),
+            F.min("lowest_id").alias("lowest_id"),
+            F.max("tile").alias("tile"),
+        )
+        .groupBy("term", "probes")
+        .agg(F.collect_list(F.struct("longest_tail", "lowest_id", "tile")).alias("steps"))
+    )
+
+    def is_promising(step: Column) -> Column:
+        bound = F.floor((step.longest_tail * F.col("tail") + _NOISE) * MILLION + 0.5)
+        improves = F.isnull("weakest") | (_standing(bound, step.lowest_id) < F.col("weakest"))
+        return (bound >= least_score) & improves
+
+    scored = visitors.join(weakest, "id", "left")
+    return (
+        lookup_join(scored, measured(steps), ["term"], popularity="probes", spread_by=["id"])
+        .withColumn("last_tile", F.array_max(F.filter("steps", is_promising).tile))
+        .where(F.isnotnull("last_tile"))
+        .select("id", "terms", "weights", "term", "last_tile")
+    )
+
+
+def _standing(score: Column, match: Column) -> Column:
+    """A struct that is less for the better match."""
+    return F.struct((-score).alias("shortfall"), match.alias("match"))
+
+
 def _for_all_copies(best: DataFrame, vectors: DataFrame) -> DataFrame:
     """Hand the matches of each searched vector to all ids that have that vector."""
     lists = best.groupBy("id").agg(F.collect_list(F.struct("match", "score")).alias("matches"))

@@ -1,5 +1,7 @@
 """Queries that build, update and examine the checkouts table and the catalog."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,12 @@ def target_definition_gap(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def catalog_keyed_scan(spark: SparkSession, export_dir: str) -> DataFrame:
     """Store the catalog as a named table; returns it as read back in ranges of the title id."""
-    folder = scratch_folder(spark)
-    name = f"catalog_{folder.rpartition('-')[2]}"
-    feature_tables.publish_catalog(catalog_by_title(spark, export_dir), name, f"{folder}/catalog")
-    return catalog.in_id_ranges(spark.table(name))
+    name, folder = f"catalog_{uuid.uuid4().hex}", f"{scratch_folder(spark)}/catalog"
+    feature_tables.publish_catalog(catalog_by_title(spark, export_dir), name, folder)
+    ranged = catalog.in_id_ranges(spark.table(name))
+    # The name would outlive its scratch folder. Dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return ranged
 
 
 def checkouts_table(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -90,7 +94,7 @@ def feature_tables_init(spark: SparkSession, export_dir: str) -> DataFrame:
 def feature_tables_update(spark: SparkSession, export_dir: str) -> DataFrame:
     """Fold the updates into all tables; returns the catalog with each title's rows in checkouts."""
     warehouse = Warehouse.temporary(spark, export_dir)
-    feature_tables.init_feature_tables(warehouse)
+    feature_tables.refresh_feature_tables(warehouse)
     feature_tables.fold_updates(warehouse, read_table(spark, export_dir, "event_updates"))
     return _catalog_counting(warehouse, warehouse.checkouts.read(), "checkout_rows")
 

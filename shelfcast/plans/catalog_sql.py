@@ -113,12 +113,15 @@ COHORT_TITLES = cohort_of(CATALOG_BY_TITLE)
 MODEL_COHORT = f"""
 SELECT item_bibnum, first_checkout, item_type, item_collection, label FROM ({COHORT_TITLES})"""
 
-MATURE_COHORT = f"""
+LABELLED_TITLES = f"""
 SELECT item_bibnum, first_checkout, first_checkout + INTERVAL 6 MONTH AS horizon, item_type,
        item_collection, first_6mo_checkouts::DOUBLE AS label
-FROM ({CATALOG_BY_TITLE})
+FROM ({CATALOG_BY_TITLE})"""
+
+MATURE_COHORT = f"""
+SELECT * FROM ({LABELLED_TITLES})
 WHERE first_checkout >= (SELECT min(event_datetime) + INTERVAL 6 MONTH FROM mirror_events)
-  AND first_checkout + INTERVAL 6 MONTH <= (SELECT max(event_datetime) FROM mirror_events)"""
+  AND horizon <= (SELECT max(event_datetime) FROM mirror_events)"""
 
 TRAIN_TEST_SPLIT = f"""
 SELECT item_bibnum, ('0x' || left(md5('42:' || item_bibnum), 8))::BIGINT AS draw,

@@ -1,6 +1,6 @@
 """The results of the similarity queries in DuckDB SQL, by brute force over small catalogs."""
 
-from shelfcast.plans.catalog_sql import CATALOG_BY_TITLE
+from shelfcast.plans.catalog_sql import ATTRIBUTES, CATALOG_BY_TITLE
 from shelfcast.plans.features_sql import tfidf_of
 
 _POOLED = {"words": "concat_ws(' ', item_title, item_subjects)"}
@@ -19,6 +19,10 @@ def _best_five(items: str, key: str, condition: str) -> str:
     WHERE similarity >= 0.5 QUALIFY match_rank <= 5"""
 
 
+COMING_RELEASES = f"""
+SELECT {ATTRIBUTES}, min(request_id) AS request_id
+FROM new_titles WHERE release_date >= DATE '2007-10-01' GROUP BY ALL"""
+
 SIMILAR_TITLES = f"""
 WITH titles AS ({CATALOG_BY_TITLE})
 SELECT probe AS item_bibnum, match_rank, m.item_bibnum AS similar_bibnum, similarity

@@ -134,8 +134,7 @@ def store_compact(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def mirror_repair(spark: SparkSession, export_dir: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Rebuild the index from what the store holds; returns each day's old and new flag."""
-    findings, _ = mirror.repair_mirror(Warehouse.temporary(spark, export_dir), calendar)
-    return findings
+    return mirror.repair_mirror(Warehouse.temporary(spark, export_dir), calendar)
 
 
 def feed_store_reconcile(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The feed as it lands: JSON lines, or Parquet rows that wrap one JSON text each."""
+"""The feed as it lands, in files that hold one JSON text per record."""
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast import schemas
 
-FORMATS = ("parquet", "jsonl")
+FORMATS = ("parquet", "jsonl", "json")
 
 
 def read_feed(
@@ -14,15 +14,22 @@ def read_feed(
 ) -> DataFrame:
     """Read landed records with ``spark.read`` or ``spark.readStream``.
 
-    Bare JSON lines carry no envelope. Their ``fetched_at`` is the time of their file, and their
-    ``record_no`` is a hash of file and text, so a line repeated within one file repeats it.
+    ``parquet`` rows wrap each text with its ``record_no`` and ``fetched_at``. A ``jsonl`` file has
+    a bare record per line, and a ``json`` file is one response of the feed: an array of records.
+    Bare records get the time of their file, and a hash of file and text as their number.
     """
     if file_format not in FORMATS:
         raise ValueError(f"the feed format must be one of {FORMATS}, got {file_format!r}")
     if file_format == "parquet":
         return reader.schema(schemas.LANDED_FEED).parquet(path)
-    return reader.text(path).select(
-        F.xxhash64("_metadata.file_path", "value").alias("record_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+
+    texts = reader.text(path, wholetext=file_format == "json").select("value", "_metadata.*")
+    if file_format == "json":
+        # A response that is no array stays whole, and ends up in quarantine.
+        records = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
+        texts = texts.withColumn("value", F.explode(records))
+    return texts.select(
+        F.xxhash64("file_path", "value").alias("record_no"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("body"),
     )

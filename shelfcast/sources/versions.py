@@ -5,6 +5,7 @@ marker and so ignore unfinished folders. One job at a time may write under a roo
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from shelfcast.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_FINISHED.json"
 
 
@@ -82,6 +85,7 @@ class Versions:
         if next(self.finished(), None) != base:
             raise RuntimeError(f"another job wrote under {self.root} in the meantime")
         files.write_text(self.spark, f"{version.folder}/{MARKER}", json.dumps(version.notes))
+        log.info("finished %s", version.folder)
 
     def folder(self, number: int) -> str:
         """Where a version lies."""

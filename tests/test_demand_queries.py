@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from shelfcast.plans import catalog_sql, demand, features, streams
+from shelfcast.plans import catalog_sql, demand, discovery_sql, features, streams
 from tests import brute_force
 from tests.brute_force import Ridge, grouped, mse, r2, side
 from tests.support import assert_same_rows, dicts
@@ -192,9 +192,7 @@ def test_hashed_text_model(spark, export, cohort, sides):
 
 
 def test_shortlist(spark, export, text_model):
-    candidates = export.sql(f"""
-        SELECT {catalog_sql.ATTRIBUTES}, min(request_id) AS request_id
-        FROM new_titles WHERE release_date >= DATE '2007-10-01' GROUP BY ALL""")
+    candidates = export.sql(discovery_sql.COMING_RELEASES)
     exact = {candidate["request_id"]: text_model.predict(candidate) for candidate in candidates}
     groups = grouped(candidates, itemgetter("item_type"))
     lists = grouped(dicts(demand.purchase_shortlist(spark, export.folder)), itemgetter("item_type"))
@@ -208,10 +206,9 @@ def test_shortlist(spark, export, text_model):
 
 
 def test_forecasts_at_release(spark, export, requests):
-    end = export.sql("SELECT max(event_datetime) AS time FROM mirror_events")[0]["time"]
-    titles = export.sql(f"""
-        SELECT *, first_6mo_checkouts AS label, first_checkout + INTERVAL 6 MONTH AS horizon
-        FROM ({catalog_sql.CATALOG_BY_TITLE}) WHERE first_checkout > TIMESTAMP '2005-04-12'""")
+    end = max(row["event_datetime"] for row in export.sql(catalog_sql.DISTINCT_CHECKOUTS))
+    catalog = export.sql(catalog_sql.LABELLED_TITLES)
+    titles = [title for title in catalog if title["first_checkout"] > datetime(2005, 4, 12)]
 
     def cutoff_of(request):
         return min(month_of(request["release_date"]), end) if request["release_date"] else end

@@ -95,9 +95,7 @@ def test_every_title_gets_a_whole_mix_of_topics(spark, export):
 
 def test_every_coming_release_is_ranked_once(spark, export):
     rows = dicts(discovery.combined_recommender(spark, export.folder).orderBy("list_rank"))
-    coming = export.sql(f"""
-        SELECT min(request_id) AS id FROM new_titles WHERE release_date >= DATE '2007-10-01'
-        GROUP BY {catalog_sql.ATTRIBUTES}""")
-    assert sorted(row["request_id"] for row in rows) == sorted(row["id"] for row in coming)
+    coming, request_id = export.sql(discovery_sql.COMING_RELEASES), itemgetter("request_id")
+    assert sorted(map(request_id, rows)) == sorted(map(request_id, coming))
     assert [row["list_rank"] for row in rows] == list(range(1, len(rows) + 1))
     assert rows == sorted(rows, key=lambda row: (-row["expected_checkouts"], row["request_id"]))

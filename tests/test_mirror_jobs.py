@@ -95,7 +95,8 @@ def test_repair_believes_the_store_alone(warehouse, feed):
     save_index(warehouse, day13=True, day14=False)
     for _ in range(2):
         mirror.reload_day(warehouse, feed, "2005-04-14")
-    findings, coverage = mirror.repair_mirror(warehouse, CALENDAR)
+    findings = mirror.repair_mirror(warehouse, CALENDAR)
+    coverage = mirror.check_mirror(warehouse, CALENDAR)
     assert tuples(findings, "folder", "was_mirrored", "mirrored", "stored_rows")[:3] == [
         ("2005/4/13", True, False, 0),
         ("2005/4/14", False, True, 2),

@@ -1,6 +1,7 @@
 """Every ready-made query whose result SQL can state gives exactly that result."""
 
 import inspect
+import re
 
 import pytest
 
@@ -18,7 +19,7 @@ from shelfcast.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, physical_plan, settings
 
 MODULES = {
     mirror: mirror_sql,
@@ -38,4 +39,27 @@ STATED = [
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_query_matches_its_sql(spark, export, query, sql):
+    result = query(spark, export.folder)
+    assert_same_rows(dicts(result), export.sql(sql))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (catalog.catalog_update, catalog_sql.CATALOG_UPDATE),
+        (catalog.copies_vs_stock, catalog_sql.COPIES_VS_STOCK),
+        (features.one_hot_encode, features_sql.ONE_HOT_ENCODE),
+    ],
+    ids=["catalog_update", "copies_vs_stock", "one_hot_encode"],
+)
+def test_plans_for_large_tables_give_the_same_rows(spark, export, as_if_large, query, sql):
     assert_same_rows(dicts(query(spark, export.folder)), export.sql(sql))
+
+
+def test_filters_and_projections_reach_the_scans(spark, export):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        day = physical_plan(events.day_scan_shaped(spark, export.folder))
+        cohort = physical_plan(catalog.model_cohort(spark, export.folder))
+    assert "EqualTo(folder_day,2007-06-12)" in day and "itembarcode" not in day
+    assert "LessThan(event_datetime,2005-12-03T00:00)" in cohort and "item_callnum" not in cohort

@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast.operators.similarity import Search
 from tests import brute_force
-from tests.support import frame, settings, tuples
+from tests.support import column, frame, settings, tuples
 
 SCHEMA = "id bigint, feature string, title_count bigint, value double"
 
@@ -44,6 +44,20 @@ def test_requests_against_titles_without_any_broadcast(spark, as_if_large):
     assert tuples(found) == brute_force.best_matches(probes, held, 3, 0.3)
 
 
+def test_near_copies_need_no_tile_but_the_first(spark, monkeypatch):
+    match_tiles, visited = Search._match_tiles, set()
+
+    def watch(search, visits, *arguments):
+        visited.update(column(visits, "tile"))
+        return match_tiles(search, visits, *arguments)
+
+    monkeypatch.setattr(Search, "_match_tiles", watch)
+    held = {n: brute_force.unit({"tax": 3, "guide": 3, f"year {n // 2}": 1}) for n in range(200)}
+    found = Search(tile_size=8).within(weights(spark, held, held))
+    assert tuples(found) == brute_force.best_matches(held, held, itself=False)
+    assert visited == {0}
+
+
 def test_a_similarity_of_exactly_the_threshold_counts(spark):
     held = {1: brute_force.unit({"a": 1, "b": 1}), 2: brute_force.unit({"b": 1, "c": 1})}
     assert tuples(Search().within(weights(spark, held, held))) == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]

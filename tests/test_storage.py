@@ -6,15 +6,27 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators.feed import good_records, type_feed
 from shelfcast.runtime import in_parallel
-from shelfcast.sources import files, tsv
+from shelfcast.sources import day_store, files, tsv
 from shelfcast.sources.scratch import scratch_folder, scratch_scope, stage
-from shelfcast.sources.table import Table
+from shelfcast.sources.table import Table, conform
 from shelfcast.sources.versions import Delivery, Versions
-from tests.support import Stop, body, column, data_files, event, frame, landed, stop, tuples
+from tests.support import (
+    Stop,
+    body,
+    column,
+    data_files,
+    event,
+    frame,
+    landed,
+    settings,
+    stop,
+    tuples,
+)
 
 MAY_1, MAY_10 = date(2005, 5, 1), date(2005, 5, 10)
 AWKWARD_TEXTS = [
@@ -88,6 +100,17 @@ def test_replacing_a_day_touches_no_existing_file(spark, warehouse):
     assert store.retired_folders() == [f"{day}/load={load}" for load in (1, 2, 3)]
 
 
+def test_a_large_load_splits_its_busy_day_among_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(day_store, "TASK_BYTES", 0)
+    loans = spark.range(30_000, numPartitions=8).selectExpr("md5(string(id)) AS id", "id AS day")
+    day = F.when(F.col("day") % 100 == 0, MAY_10).otherwise(MAY_1)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        warehouse.store.append(conform(loans, schemas.DAY_FOLDERS).withColumn("checkout_day", day))
+    sizes = warehouse.store.read().groupBy("folder_day", "file_name").count()
+    assert sum(column(sizes, "count")) == 30_000
+    assert max(column(sizes, "count")) < 10_000
+
+
 def test_compacting_rewrites_only_the_days_with_several_loads(spark, warehouse):
     warehouse.store.append(records(spark, first=MAY_1, other=MAY_10))
     warehouse.store.append(records(spark, late=MAY_1))

@@ -57,6 +57,17 @@ def test_each_record_is_stored_once(warehouse, deliver, first, late):
     assert "mirror/None" not in warehouse.bad_records.versions.notes()["deliveries"]
 
 
+def test_raw_responses_stream_into_the_store(warehouse, tmp_path):
+    landing, record = tmp_path / "responses", body("a", "2005-04-17T10:00:00")
+    landing.mkdir()
+    (landing / "day.json").write_text(f"[{record},\n {record}]")
+    # The error page is made up for the test.
+    (landing / "error.json").write_text("<html>\nGateway timed out</html>")
+    feed.mirror_feed(warehouse, str(landing), "json").awaitTermination()
+    assert column(warehouse.store.read(), "id") == ["a", "a"]
+    assert column(warehouse.bad_records.read(), "body") == ["<html>\nGateway timed out</html>"]
+
+
 def test_each_record_is_counted_once(warehouse, deliver, first, late):
     deliver(feed.track_coverage, first)
     deliver(feed.track_coverage, late, stop_after="day_coverage")
