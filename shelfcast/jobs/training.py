@@ -1,11 +1,11 @@
 """Training and saving models. A saved model stays loadable until a newer one is complete."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.features.encoding import CodeIndicators, Encoding
 from shelfcast.functions.dates import month_start
@@ -18,11 +18,13 @@ from shelfcast.operators.cohorts import Cohort
 from shelfcast.schemas import CODES, TITLE_ID
 from shelfcast.sources.artifacts import load_artifact, save_artifact
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.table import empty_frame
 from shelfcast.sources.versions import Versions
 from shelfcast.sources.warehouse import Warehouse
 
 # Enough passes to learn a month's titles, and too few to forget the months before.
 BLOCK_LEARNER = Sgd(passes=10)
+_BLOCK_USE = ("block_month", "learned")
 
 
 def train_model(
@@ -84,19 +86,10 @@ def train_by_month(
 
 def _block_errors(blocks: DataFrame, models: Versions) -> DataFrame:
     """Score every block by the models saved before and after it, all in one job."""
-    by = ["block_month", "learned"]
-    uses = [models.spark.createDataFrame([], f"{WEIGHTS}, block_month date, learned boolean")]
-    next_month = None
-    for version in models.finished():
-        month = date.fromisoformat(version.notes["block_month"])
-        roles = F.stack(*map(F.lit, (2, month, True, next_month, False))).alias(*by)
-        uses.append(load_artifact(models, version).weights.select("*", roles))
-        next_month = month
-    weights = reduce(DataFrame.unionByName, uses[1:] or uses)
-
-    keys = [TITLE_ID, "label", *by]
+    keys, weights = [TITLE_ID, "label", *_BLOCK_USE], _weights_by_use(models)
     twice = blocks.withColumn("learned", F.explode(F.lit([False, True])))
-    scored = apply_weights(CodeIndicators().with_intercept(twice, keys), weights, keys, by)
+    entries = CodeIndicators().with_intercept(twice, keys)
+    scored = apply_weights(entries, weights, keys, _BLOCK_USE)
     squared_error = F.pow(scored.label - F.zeroifnull("prediction"), 2)
     return scored.groupBy("block_month").agg(
         F.count_if("learned").alias("titles"),
@@ -105,3 +98,15 @@ def _block_errors(blocks: DataFrame, models: Versions) -> DataFrame:
         F.avg(F.when(~scored.learned, squared_error)).alias("mse_before"),
         F.avg(F.when(scored.learned, squared_error)).alias("mse_after"),
     )
+
+
+def _weights_by_use(models: Versions) -> DataFrame:
+    """Every saved model twice: as the one after its own block, and the one before the next."""
+    schema = StructType.fromDDL(f"{WEIGHTS}, block_month date, learned boolean")
+    weights, next_month = empty_frame(models.spark, schema), None
+    for version in models.finished():
+        month = date.fromisoformat(version.notes["block_month"])
+        uses = F.stack(*map(F.lit, (2, month, True, next_month, False))).alias(*_BLOCK_USE)
+        weights = weights.unionByName(load_artifact(models, version).weights.select("*", uses))
+        next_month = month
+    return weights

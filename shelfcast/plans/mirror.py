@@ -102,7 +102,7 @@ def mirror_update_resume(
     gaps = mirror.oldest_gaps(stopped, calendar)
     mirror.write_days(stopped, landed, gaps[:stop_after])
 
-    restarted = Warehouse(spark, stopped.root, export_dir)
+    restarted = Warehouse(spark, stopped.root)
     mirror.update_mirror(restarted, landed, calendar)
     filled = restarted.store.read().where(is_among("folder_day", gaps))
     return filled.select("folder_day", *FEED.names)

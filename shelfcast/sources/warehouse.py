@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
+from shelfcast.sources import files
 from shelfcast.sources.day_store import DayStore
 from shelfcast.sources.export import table_path
 from shelfcast.sources.scratch import scratch_folder
@@ -15,10 +16,12 @@ class Warehouse:
     """Names the stored tables and models. All state is in the files, none in this object.
 
     With ``export_dir``, the index, the daily store and the event table start from that export,
-    which is read in place and never changed.
+    which is read in place and never changed. The warehouse remembers where it is.
     """
 
     def __init__(self, spark: SparkSession, root: str, export_dir: str | None = None):
+        export_dir = _remembered_export(spark, root, export_dir)
+
         def seed(name: str) -> str | None:
             return table_path(export_dir, name) if export_dir else None
 
@@ -63,3 +66,16 @@ class Warehouse:
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint."""
         return f"{self.root}/progress/{stream}"
+
+
+def _remembered_export(spark: SparkSession, root: str, given: str | None) -> str | None:
+    """A job that forgot the export, or named another, would silently lose all the history."""
+    note = f"{root}/_EXPORT"
+    if not files.exists(spark, note):
+        if given:
+            files.write_text(spark, note, str(given))
+        return given
+    remembered = files.read_text(spark, note)
+    if given and str(given) != remembered:
+        raise ValueError(f"{root} starts from the export {remembered}, not from {given}")
+    return remembered

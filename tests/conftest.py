@@ -1,12 +1,13 @@
 """One Spark session for all tests, a fresh warehouse for each, and the export to query."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast.session import build_session
 from shelfcast.sources.warehouse import Warehouse
-from tests.support import Export, settings
+from tests.support import Export, dicts, settings
 
 
 def pytest_addoption(parser):
@@ -27,6 +28,33 @@ def export(request):
     return Export(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("export")))
 
 
+@pytest.fixture(scope="module")
+def finished_queries(request, spark, export):
+    """Run the queries of a module's selected tests side by side, as each mostly waits."""
+
+    def run(query):
+        result = query(spark, export.folder)
+        return result, dicts(result)
+
+    queries = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and "finished_queries" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+@pytest.fixture
+def result(finished_queries, query):
+    return finished_queries[query].result()[0]
+
+
+@pytest.fixture
+def rows(finished_queries, query):
+    return finished_queries[query].result()[1]
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,11 @@ class Export:
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
+def for_query(*queries):
+    """Run a test for each of these queries; it gets their ``rows`` or ``result`` as a fixture."""
+    return pytest.mark.parametrize("query", queries)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

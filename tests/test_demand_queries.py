@@ -10,7 +10,7 @@ import pytest
 from shelfcast.plans import catalog_sql, demand, discovery_sql, features, streams
 from tests import brute_force
 from tests.brute_force import Ridge, grouped, mse, r2, side
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, for_query
 
 EXACT = 1e-7
 
@@ -56,26 +56,28 @@ def scored(cohort, model):
     ]
 
 
-def test_fitted_weights(spark, export, cohort):
-    weights = dicts(demand.demand_model_fit(spark, export.folder))
-    assert_same_rows(weights, Ridge(cohort).rows(), EXACT)
+@for_query(demand.demand_model_fit)
+def test_fitted_weights(rows, cohort):
+    assert_same_rows(rows, Ridge(cohort).rows(), EXACT)
 
 
-def test_weights_after_a_stream_of_updates(spark, export, updated_model):
-    weights = dicts(streams.stream_model_refresh(spark, export.folder))
-    assert_same_rows(weights, updated_model.rows(), EXACT)
+@for_query(streams.stream_model_refresh)
+def test_weights_after_a_stream_of_updates(rows, updated_model):
+    assert_same_rows(rows, updated_model.rows(), EXACT)
 
 
-def test_scores_of_the_reloaded_model(spark, export, sides):
+@for_query(demand.model_reload_score)
+def test_scores_of_the_reloaded_model(rows, sides):
     predict = Ridge(sides["train"]).predict
     expected = [
         {"side": name, "titles": len(part), "mse": mse(part, predict), "r2": r2(part, predict)}
         for name, part in sides.items()
     ]
-    assert_same_rows(dicts(demand.model_reload_score(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-def test_scores_by_segment(spark, export, sides):
+@for_query(demand.r2_by_segment)
+def test_scores_by_segment(rows, sides):
     predict, segments = Ridge(sides["train"]).predict, {("all", None): sides["test"]}
     for field in brute_force.CODES:
         for category, titles in grouped(sides["test"], itemgetter(field)).items():
@@ -92,10 +94,11 @@ def test_scores_by_segment(spark, export, sides):
         }
         for (field, category), titles in segments.items()
     ]
-    assert_same_rows(dicts(demand.r2_by_segment(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-def test_predictions(spark, export, cohort, requests):
+@for_query(demand.demand_predict)
+def test_predictions(rows, cohort, requests):
     model = Ridge(cohort)
     types, collections = ({title[code] for title in cohort} - {None} for code in brute_force.CODES)
     expected = [
@@ -107,11 +110,11 @@ def test_predictions(spark, export, cohort, requests):
         }
         for request in requests
     ]
-    assert_same_rows(dicts(demand.demand_predict(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-@pytest.mark.parametrize("query", [demand.copies_needed, streams.stream_demand_predict])
-def test_copies(spark, export, cohort, requests, query):
+@for_query(demand.copies_needed, streams.stream_demand_predict)
+def test_copies(rows, cohort, requests):
     model = Ridge(cohort)
     expected = [
         {
@@ -121,10 +124,11 @@ def test_copies(spark, export, cohort, requests, query):
         }
         for request in requests
     ]
-    assert_same_rows(dicts(query(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-def test_forecasts_before_and_after_a_rebuild(spark, export, cohort, requests, updated_model):
+@for_query(demand.model_rebuild)
+def test_forecasts_before_and_after_a_rebuild(rows, cohort, requests, updated_model):
     model = Ridge(cohort)
     expected = [
         {
@@ -134,20 +138,20 @@ def test_forecasts_before_and_after_a_rebuild(spark, export, cohort, requests, u
         }
         for request in requests
     ]
-    assert_same_rows(dicts(demand.model_rebuild(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-@pytest.mark.parametrize("query", [demand.sgd_regression, demand.passive_aggressive_regression])
-def test_online_regressors_come_near_the_best_fit(spark, export, cohort, sides, query):
-    rows, best = dicts(query(spark, export.folder)), Ridge(sides["train"], 1e-9)
+@for_query(demand.sgd_regression, demand.passive_aggressive_regression)
+def test_online_regressors_come_near_the_best_fit(rows, cohort, sides):
+    best = Ridge(sides["train"], 1e-9)
     facts = itemgetter("item_bibnum", "side", "label")
     assert sorted(map(facts, rows)) == sorted(map(facts, scored(cohort, best)))
     reached = r2(grouped(rows, side)["train"], itemgetter("prediction"))
     assert reached > max(0, r2(sides["train"], best.predict) - 0.2)
 
 
-def test_comparison_of_encoders_and_regressors(spark, export, sides):
-    rows = dicts(demand.model_comparison(spark, export.folder))
+@for_query(demand.model_comparison)
+def test_comparison_of_encoders_and_regressors(rows, sides):
     ridge = Ridge(sides["train"])
     sizes = len(sides["train"]), len(sides["test"]), len(ridge.weights) - 1
     assert [itemgetter("n_train", "n_test", "n_features")(row) for row in rows] == [sizes] * 4
@@ -158,8 +162,9 @@ def test_comparison_of_encoders_and_regressors(spark, export, sides):
         assert min(scores.values()) > r2(sides["test"], ridge.predict) - 0.25
 
 
-def test_learning_month_by_month(spark, export):
-    rows = dicts(demand.incremental_fit(spark, export.folder).orderBy("block_month"))
+@for_query(demand.incremental_fit)
+def test_learning_month_by_month(rows, export):
+    rows.sort(key=itemgetter("block_month"))
     mature = export.sql(catalog_sql.MATURE_COHORT)
     blocks = grouped(mature, lambda title: month_of(title["first_checkout"]).date())
     assert [row["block_month"] for row in rows] == sorted(blocks)
@@ -174,12 +179,13 @@ def test_learning_month_by_month(spark, export):
     assert sum(row["mse_after"] - row["mse_before"] for row in rows) < 0
 
 
-def test_text_model(spark, export, cohort, text_model):
-    rows = dicts(demand.text_demand_model(spark, export.folder))
+@for_query(demand.text_demand_model)
+def test_text_model(rows, cohort, text_model):
     assert_same_rows(rows, scored(cohort, text_model), 0.003)
 
 
-def test_hashed_text_model(spark, export, cohort, sides):
+@for_query(demand.hashed_text_demand_model)
+def test_hashed_text_model(rows, spark, export, cohort, sides):
     hashed = dicts(features.text_hash_features(spark, export.folder))
     by_title = grouped(hashed, itemgetter("item_bibnum"))
 
@@ -187,15 +193,15 @@ def test_hashed_text_model(spark, export, cohort, sides):
         rows = by_title.get(title["item_bibnum"], [])
         return brute_force.indicators(title) | {(r["field"], r["bucket"]): r["value"] for r in rows}
 
-    rows = dicts(demand.hashed_text_demand_model(spark, export.folder))
     assert_same_rows(rows, scored(cohort, Ridge(sides["train"], 1e-3, encode)), 0.003)
 
 
-def test_shortlist(spark, export, text_model):
+@for_query(demand.purchase_shortlist)
+def test_shortlist(rows, export, text_model):
     candidates = export.sql(discovery_sql.COMING_RELEASES)
     exact = {candidate["request_id"]: text_model.predict(candidate) for candidate in candidates}
     groups = grouped(candidates, itemgetter("item_type"))
-    lists = grouped(dicts(demand.purchase_shortlist(spark, export.folder)), itemgetter("item_type"))
+    lists = grouped(rows, itemgetter("item_type"))
     assert lists.keys() == groups.keys()
     for item_type, rows in lists.items():
         rows.sort(key=itemgetter("list_rank"))
@@ -205,7 +211,8 @@ def test_shortlist(spark, export, text_model):
         assert [exact[row["request_id"]] for row in rows] == pytest.approx(best, abs=0.01)
 
 
-def test_forecasts_at_release(spark, export, requests):
+@for_query(demand.release_date_predict)
+def test_forecasts_at_release(rows, export, requests):
     end = max(row["event_datetime"] for row in export.sql(catalog_sql.DISTINCT_CHECKOUTS))
     catalog = export.sql(catalog_sql.LABELLED_TITLES)
     titles = [title for title in catalog if title["first_checkout"] > datetime(2005, 4, 12)]
@@ -226,10 +233,11 @@ def test_forecasts_at_release(spark, export, requests):
             }
             for request in released
         ]
-    assert_same_rows(dicts(demand.release_date_predict(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-def test_backtest(spark, export):
+@for_query(demand.demand_backtest)
+def test_backtest(rows, export):
     mature, expected = export.sql(catalog_sql.MATURE_COHORT), []
     for month, test in grouped(mature, lambda title: month_of(title["first_checkout"])).items():
         if train := [title for title in mature if title["horizon"] <= month]:
@@ -244,10 +252,11 @@ def test_backtest(spark, export):
                     "r2": r2(test, model.predict),
                 }
             )
-    assert_same_rows(dicts(demand.demand_backtest(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)
 
 
-def test_cross_validation(spark, export, cohort):
+@for_query(demand.penalty_cross_validation)
+def test_cross_validation(rows, cohort):
     folds, errors = grouped(cohort, lambda title: brute_force.draw(title) % 5), {}
     for exponent in range(0, -5, -1):
         errors[exponent] = 0.0
@@ -260,4 +269,4 @@ def test_cross_validation(spark, export, cohort):
         {"penalty_exponent": power, "titles": len(cohort), "mse": error, "best": power == best}
         for power, error in errors.items()
     ]
-    assert_same_rows(dicts(demand.penalty_cross_validation(spark, export.folder)), expected, EXACT)
+    assert_same_rows(rows, expected, EXACT)

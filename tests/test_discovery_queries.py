@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.plans import catalog_sql, discovery, discovery_sql
 from tests import brute_force
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, for_query
 
 
 class Clusters:
@@ -48,7 +48,8 @@ def test_clusters_are_tight_and_settled(clusters):
     assert np.square(own).sum() <= 0.7 * single
 
 
-def test_profiles_describe_the_same_clusters(spark, export, clusters):
+@for_query(discovery.cluster_profiles)
+def test_profiles_describe_the_same_clusters(rows, clusters):
     def leading(members, field):
         totals = Counter()
         for member in members:
@@ -66,35 +67,38 @@ def test_profiles_describe_the_same_clusters(spark, export, clusters):
         }
         for number, members in brute_force.grouped(clusters.titles, itemgetter("cluster")).items()
     ]
-    assert_same_rows(dicts(discovery.cluster_profiles(spark, export.folder)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_requests_go_to_the_nearest_mean(spark, export, clusters):
+@for_query(discovery.new_title_clusters)
+def test_requests_go_to_the_nearest_mean(rows, export, clusters):
     requests = export.sql("FROM new_titles")
     expected = [
         {"request_id": request["request_id"], "cluster": row.argmin(), "distance": row.min()}
         for request, row in zip(requests, clusters.distances(clusters.matrix(requests)))
     ]
-    assert_same_rows(dicts(discovery.new_title_clusters(spark, export.folder)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-def test_approximate_matches_reach_their_recall(spark, export):
+@for_query(discovery.similar_titles_approx)
+def test_approximate_matches_reach_their_recall(rows, export):
     pair = itemgetter("item_bibnum", "similar_bibnum", "similarity")
     exact = set(map(pair, export.sql(discovery_sql.SIMILAR_TITLES)))
-    found = set(map(pair, dicts(discovery.similar_titles_approx(spark, export.folder))))
+    found = set(map(pair, rows))
     assert len(found & exact) >= int(0.9 * len(exact))
 
 
-def test_every_title_gets_a_whole_mix_of_topics(spark, export):
-    rows = dicts(discovery.subject_topics(spark, export.folder))
+@for_query(discovery.subject_topics)
+def test_every_title_gets_a_whole_mix_of_topics(rows, export):
     mixes = brute_force.grouped(rows, itemgetter("item_bibnum"))
     assert mixes.keys() == {row["item_bibnum"] for row in export.sql(catalog_sql.CATALOG_BY_TITLE)}
     assert all(sum(row["share"] for row in mix) == pytest.approx(1) for mix in mixes.values())
     assert len({row["topic_terms"] for row in rows}) == len({row["topic"] for row in rows})
 
 
-def test_every_coming_release_is_ranked_once(spark, export):
-    rows = dicts(discovery.combined_recommender(spark, export.folder).orderBy("list_rank"))
+@for_query(discovery.combined_recommender)
+def test_every_coming_release_is_ranked_once(rows, export):
+    rows.sort(key=itemgetter("list_rank"))
     coming, request_id = export.sql(discovery_sql.COMING_RELEASES), itemgetter("request_id")
     assert sorted(map(request_id, rows)) == sorted(map(request_id, coming))
     assert [row["list_rank"] for row in rows] == list(range(1, len(rows) + 1))

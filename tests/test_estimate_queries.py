@@ -9,17 +9,17 @@ from shelfcast.functions.text import HASH_BUCKETS
 from shelfcast.operators.sketches import active_titles
 from shelfcast.plans import catalog, catalog_sql, features, features_sql, mirror, mirror_sql
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, tuples
+from tests.support import assert_same_rows, for_query, tuples
 
 
 def near(count):
     return pytest.approx(count, rel=0.05, abs=2 if count else 0)
 
 
-def test_active_titles_are_near_the_true_counts(spark, export):
+@for_query(mirror.active_titles_approx)
+def test_active_titles_are_near_the_true_counts(rows, export):
     group = itemgetter("checkout_month", "itemtype")
-    estimates = dicts(mirror.active_titles_approx(spark, export.folder))
-    assert {group(row): row for row in estimates} == {
+    assert {group(row): row for row in rows} == {
         group(row): row | {"titles": near(row["titles"]), "copies": near(row["copies"])}
         for row in export.sql(mirror_sql.ACTIVE_TITLES_EXACT)
     }
@@ -38,18 +38,18 @@ def test_estimates_of_large_groups_ignore_repeats_and_partitioning(spark):
     assert [row[1:] for row in once] == [(near(60_000), 1), (near(60_000), 0), (near(120_000), 1)]
 
 
-def test_feature_widths_are_near_the_true_counts(spark, export):
-    estimates = dicts(features.feature_width_approx(spark, export.folder))
-    assert {row["field"]: row for row in estimates} == {
+@for_query(features.feature_width_approx)
+def test_feature_widths_are_near_the_true_counts(rows, export):
+    assert {row["field"]: row for row in rows} == {
         row["field"]: row | {"distinct_values": near(row["distinct_values"])}
         for row in export.sql(features_sql.FEATURE_WIDTH_EXACT)
     }
 
 
-def test_demand_quantiles_have_the_right_ranks(spark, export):
+@for_query(catalog.demand_quantiles_approx)
+def test_demand_quantiles_have_the_right_ranks(rows, export):
     codes = itemgetter(*brute_force.CODES)
     groups = brute_force.grouped(export.sql(catalog_sql.MATURE_COHORT), codes)
-    rows = dicts(catalog.demand_quantiles_approx(spark, export.folder))
     assert {codes(row): row["titles"] for row in rows} == {k: len(v) for k, v in groups.items()}
     for row in rows:
         labels = [title["label"] for title in groups[codes(row)]]
@@ -59,16 +59,16 @@ def test_demand_quantiles_have_the_right_ranks(spark, export):
             assert sum(label <= row[name] for label in labels) / len(labels) >= share - 0.005
 
 
-def test_keyed_scan_has_every_title_once_in_ordered_ranges(spark, export):
-    rows = dicts(catalog.catalog_keyed_scan(spark, export.folder))
+@for_query(catalog.catalog_keyed_scan)
+def test_keyed_scan_has_every_title_once_in_ordered_ranges(rows, export):
     ranges = [row.pop("range_no") for row in sorted(rows, key=itemgetter("item_bibnum"))]
     assert_same_rows(rows, export.sql(catalog_sql.CATALOG_BY_TITLE))
     assert ranges == sorted(ranges)
     assert 0 == ranges[0] < ranges[-1]
 
 
-def test_hashed_words_spread_well_and_have_unit_length(spark, export):
-    rows = dicts(features.text_hash_features(spark, export.folder))
+@for_query(features.text_hash_features)
+def test_hashed_words_spread_well_and_have_unit_length(rows, export):
     counted = itemgetter("item_bibnum", "field", "term", "term_count")
     assert sorted(map(counted, rows)) == sorted(map(counted, export.sql(features_sql.TEXT_TFIDF)))
 

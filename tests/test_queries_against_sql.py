@@ -38,9 +38,8 @@ STATED = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql(spark, export, query, sql):
-    result = query(spark, export.folder)
-    assert_same_rows(dicts(result), export.sql(sql))
+def test_query_matches_its_sql(export, result, rows, sql):
+    assert_same_rows(rows, export.sql(sql))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 

@@ -15,6 +15,7 @@ from shelfcast.sources import day_store, files, tsv
 from shelfcast.sources.scratch import scratch_folder, scratch_scope, stage
 from shelfcast.sources.table import Table, conform
 from shelfcast.sources.versions import Delivery, Versions
+from shelfcast.sources.warehouse import Warehouse
 from tests.support import (
     Stop,
     body,
@@ -60,6 +61,13 @@ def test_a_table_grows_from_its_seed_without_changing_it(spark, tmp_path):
     assert data_files(seed) == before
 
 
+def test_a_warehouse_remembers_its_export(spark, tmp_path):
+    root = str(tmp_path)
+    assert Warehouse(spark, root, "/history").events.seed == Warehouse(spark, root).events.seed
+    with pytest.raises(ValueError, match="/history"):
+        Warehouse(spark, root, "/another")
+
+
 def test_an_unfinished_write_is_never_seen(spark, warehouse):
     warehouse.events.append(events(spark, "a"))
     with pytest.raises(Stop):
