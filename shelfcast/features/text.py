@@ -112,7 +112,7 @@ def _terms_by_field(items: DataFrame, keys: Sequence[str], fields: Sequence[str]
 def _term_counts(items: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     # Shuffling the items, before they fan out into terms, serves every later per-item step too.
     return (
-        _terms_by_field(items.repartition(task_count(items), *keys), keys, fields)
+        _terms_by_field(items.repartition(task_count(items), keys[0]), keys, fields)
         .select(*keys, "field", F.explode("terms").alias("term"))
         .groupBy(*keys, "field", "term")
         .agg(F.count("*").alias("term_count"))

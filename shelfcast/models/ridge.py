@@ -47,6 +47,7 @@ class Ridge(Regressor):
         return LinearModel(encoding, solve_ridge(entries, [*keys, "titles"], self.penalty))
 
     def _cell_weights(self, cells: DataFrame) -> DataFrame:
+        # That many cells imply too many categories, so a result that was cut off is never solved.
         most_cells = (self.max_direct_categories // 2 + 2) ** 2
         found = cells.limit(most_cells + 1).toArrow()
         categories = sum(pc.count_distinct(found[field]).as_py() for field in CODES)

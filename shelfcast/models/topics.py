@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.categories import sparse_vector
@@ -33,7 +33,7 @@ def topic_mix(catalog: DataFrame, topics: int = TOPICS, seed: int = 42) -> DataF
     counts = stage(catalog.select(TITLE_ID, words).groupBy(TITLE_ID, "term").count())
     vocabulary = _topic_terms(counts)
     if not vocabulary:
-        return _spread(catalog.withColumn("shares", F.lit([0.0] * topics)), [""] * topics)
+        return _spread(catalog, F.lit([0.0] * topics), [""] * topics)
 
     documents = _documents(catalog, counts, vocabulary)
     in_order = documents.repartition(task_count(documents), TITLE_ID).sortWithinPartitions(TITLE_ID)
@@ -44,8 +44,7 @@ def topic_mix(catalog: DataFrame, topics: int = TOPICS, seed: int = 42) -> DataF
         " ".join(vocabulary["term"].take(row.termIndices).to_pylist())
         for row in sorted(model.describeTopics(LABEL_TERMS).collect())
     ]
-    mixes = model.transform(in_order).withColumn("shares", vector_to_array("topicDistribution"))
-    return _spread(mixes, labels)
+    return _spread(model.transform(in_order), vector_to_array("topicDistribution"), labels)
 
 
 def _topic_terms(counts: DataFrame) -> pa.Table:
@@ -73,9 +72,9 @@ def _documents(catalog: DataFrame, counts: DataFrame, vocabulary: pa.Table) -> D
     return stage(catalog.join(bags, TITLE_ID, "left").select(TITLE_ID, vector))
 
 
-def _spread(mixes: DataFrame, labels: list[str]) -> DataFrame:
+def _spread(titles: DataFrame, shares: Column, labels: list[str]) -> DataFrame:
     # The model gives all zeros for a title without words, and positive shares for any other.
-    rows = mixes.select(TITLE_ID, F.posexplode("shares").alias("topic", "share"))
+    rows = titles.select(TITLE_ID, F.posexplode(shares).alias("topic", "share"))
     return rows.select(
         TITLE_ID,
         "topic",

@@ -77,7 +77,7 @@ def lifetime_overstatement(events: DataFrame) -> DataFrame:
 
 
 def affected_titles(catalog: DataFrame, added: DataFrame) -> DataFrame:
-    """The ids whose catalog row may change: new titles, and those with an event added early.
+    """The id and new ``first_checkout`` of each title whose catalog row may change.
 
     A horizon only ever moves earlier, so events added at or after it change nothing.
     """
@@ -86,16 +86,18 @@ def affected_titles(catalog: DataFrame, added: DataFrame) -> DataFrame:
     return (
         earliest.join(sieve(starts, added, TITLE_ID), TITLE_ID, "left")
         .where(F.isnull("title_start") | _before_horizon())
-        .select(TITLE_ID)
+        .select(TITLE_ID, F.least(TIME, "title_start").alias("first_checkout"))
     )
 
 
 def upsert_titles(catalog: DataFrame, events: DataFrame, titles: DataFrame) -> DataFrame:
-    """The catalog with the rows of some titles computed anew from all their events.
+    """The catalog with the rows of the affected titles computed anew from all their events.
 
     Counts cannot simply be added to: a late event can move a title's six months, and lower them.
     """
-    return catalog.join(titles, TITLE_ID, "left_anti").unionByName(_rows_of(titles, events))
+    # Unless a record is very late, only young titles are affected, and older files are skipped.
+    recent = events.where(F.col(TIME) >= titles.agg(F.min("first_checkout")).scalar())
+    return catalog.join(titles, TITLE_ID, "left_anti").unionByName(_rows_of(titles, recent))
 
 
 def catalog_changes(events: DataFrame, added: DataFrame) -> DataFrame:

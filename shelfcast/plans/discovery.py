@@ -47,7 +47,7 @@ def similar_titles(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def similar_titles_approx(spark: SparkSession, export_dir: str, recall: float = 0.9) -> DataFrame:
-    """Like ``similar_titles``, but faster on a very large catalog for a few missed matches."""
+    """Like ``similar_titles``, but the costliest searches end early while ``recall`` allows."""
     return related_titles(stored_catalog(spark, export_dir), Search(recall=recall))
 
 

@@ -122,10 +122,10 @@ class DayStore:
 
 def _by_day(records: DataFrame) -> DataFrame:
     """Give each task few folders to write, and split a very busy day among several tasks."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(records) > cores * TASK_BYTES:
+    if estimated_bytes(records) > TASK_BYTES:
         return records.hint("rebalance", "checkout_day")
     # Rebalancing goes by bytes, and would leave all the folders of a small load to one core.
+    cores = records.sparkSession.sparkContext.defaultParallelism
     return records.repartitionByRange(cores, "checkout_day", "record_no", "itembarcode")
 
 
