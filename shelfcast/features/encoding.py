@@ -23,7 +23,7 @@ def feature_name(field: Column | str, token: Column | str) -> Column:
 
 
 class Encoding(Artifact, ABC):
-    """Encodes items. ``keys`` are the columns to carry along, starting with the item's id."""
+    """Encodes items. The ``keys`` are carried along and identify an item; any id comes first."""
 
     @abstractmethod
     def entries(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:

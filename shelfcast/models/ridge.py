@@ -21,6 +21,7 @@ from shelfcast.models.conjugate_gradient import invert_symmetric, solve_ridge
 from shelfcast.models.linear import WEIGHTS, LinearModel, Regressor
 from shelfcast.schemas import CODES, TITLE_ID
 
+# The default penalties for codes alone, and for codes with words.
 DEMAND_PENALTY = 1e-4
 TEXT_PENALTY = 1e-3
 # A direct solution needs a square matrix of this side, and at most a quarter as many cells.

@@ -78,7 +78,7 @@ def cross_validate(
     cells = code_cells(tallies.withColumn("fold", F.explode(other_folds)), by)
     weights = fit_each(cells.withColumn("penalty", F.pow(10.0, "penalty_exponent")), by)
     errors = accuracy(_predict(tallies, weights, by), ["penalty_exponent"])
-    # Errors that differ only by floating-point noise are a tie.
+    # There is one row per penalty to rank. Errors that differ only by floating-point noise tie.
     ranking = Window.orderBy(F.round("mse", 10), F.desc("penalty_exponent"))
     best = F.row_number().over(ranking) == 1
     return errors.select("penalty_exponent", "titles", "mse", best.alias("best"))

@@ -11,6 +11,7 @@ from shelfcast.operators.index import FIRST_DAY
 from shelfcast.schemas import TITLE_ID
 
 HISTORY_START = previous_day(FIRST_DAY)
+# The share of titles held out for scoring, and the seed of their draw.
 TEST_SHARE = 0.1
 SPLIT_SEED = 42
 

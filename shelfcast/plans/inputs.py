@@ -11,8 +11,10 @@ from shelfcast.schemas import CODES, TITLE_ID
 from shelfcast.sources.export import read_table
 from shelfcast.sources.scratch import stage
 
+# The day on which the export was taken, and the first checkouts that models train on.
 CALENDAR = Calendar(today=date(2007, 10, 1))
 COHORT = Cohort(start=date(2005, 4, 12), end=date(2005, 6, 2))
+# The day to extract or reload, the start of a backfill, and the time of the feature matrix.
 REQUESTED_DAY = "2007-06-12"
 BACKFILL_SINCE = "2007-03-01"
 MATRIX_TIME = datetime(2006, 10, 1)

@@ -25,6 +25,7 @@ FIELDS = (
     "item_subjects",
     "event_datetime",
 )
+# How each dialect writes null.
 BULK_NULL = "None"
 ESCAPED_NULL = r"\N"
 # A byte order mark is escaped as well, because text readers drop one that starts a file.

@@ -1,7 +1,8 @@
 """Streams that keep the feature tables and the demand model current, and answer requests.
 
 A six-month count cannot be kept as a running aggregate, because one late event can move the
-window. Each micro-batch is therefore folded in by the same code as a batch of updates.
+window. Each micro-batch is therefore folded in by the same code as a batch of updates. An id
+that an earlier delivery brought is kept, so files should land in the order of their batches.
 """
 
 from pyspark.sql import DataFrame
