@@ -14,20 +14,28 @@ KEY_BYTES_PER_WORD = 16
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Every row whose key is among the wanted ones, and possibly others.
 
-    Keys that fit a broadcast filter exactly. More keys are hashed into a bitmap of bounded size,
-    and that is broadcast instead. An exact join has to follow, but has far less to shuffle.
+    An exact join has to follow, but has far less to shuffle.
     """
-    keys = wanted.select(key)
-    key_bytes = estimated_bytes(keys)
-    if estimated_bytes(rows.select(key)) <= key_bytes:
+    if estimated_bytes(rows.select(key)) <= estimated_bytes(wanted.select(key)):
         return rows
+    return sift(rows, wanted, key)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into those whose key may be wanted, and those whose key surely is not.
+
+    Keys that fit a broadcast split exactly. More keys are hashed into a bitmap of bounded size,
+    and that is broadcast instead.
+    """
+    keys = wanted.select(key)
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-
-    words = min(MAX_WORDS, key_bytes // KEY_BYTES_PER_WORD + 1)
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
-    bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+        screen, passes = keys.toDF("_key"), F.col(key) == F.col("_key")
+    else:
+        words = min(MAX_WORDS, estimated_bytes(keys) // KEY_BYTES_PER_WORD + 1)
+        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
+        bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        screen = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    screen = F.broadcast(screen)
+    return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")

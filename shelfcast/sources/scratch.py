@@ -1,9 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +55,14 @@ def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     return write_and_read(frame, f"{scratch_folder(frame.sparkSession)}/rows", *partition_by)
 
 
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, then remove whatever it staged on the way there."""
+    outside = copy_context()
+    with scratch_scope():
+        result = compute()
+        return write_and_read(result, f"{outside.run(scratch_folder, result.sparkSession)}/rows")
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """Stage a frame unless it is plainly small, so that a size check sees its true size.
 
