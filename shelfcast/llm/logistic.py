@@ -1,28 +1,28 @@
 """What the text classifiers share: bounded training samples and sparse logistic regression."""
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import bounds_of, run_heads
 from shelfcast.llm.documents import ids_and_texts
 from shelfcast.sources.scratch import stage
 
-EXAMPLE = StructType().add("features", VectorUDT()).add("target", "double").add("weight", "double")
-VECTOR = to_arrow_type(VectorUDT().sqlType())
+EXAMPLE = "columns array<int>, values array<float>, target double, weight double"
+# A fit holds at most this many feature values, 32 MB, however long the sampled texts are.
+MAX_ENTRIES = 2**22
+LOTS = 4096
 COLUMN_BITS = 32
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of ``n_rows`` rows, as its entries in order of row and column."""
+    """A matrix of ``n_rows`` rows, as a list of its entries."""
 
     n_rows: int
     rows: np.ndarray
@@ -31,7 +31,7 @@ class SparseRows:
 
     @classmethod
     def count(cls, n_rows: int, rows: np.ndarray, columns: np.ndarray) -> "SparseRows":
-        """How often each pair of a row and a column occurs."""
+        """How often each pair of a row and a column occurs, in order of row and column."""
         cells = np.sort(rows << COLUMN_BITS | columns)
         heads = np.flatnonzero(run_heads(cells))
         counts = np.diff(heads, append=len(cells))
@@ -41,17 +41,17 @@ class SparseRows:
         """The product with a vector."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
 
-    def examples(self, width: int, targets: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    def examples(self, targets: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
         """The rows as ``EXAMPLE`` records."""
         bounds = bounds_of(np.bincount(self.rows, minlength=self.n_rows)).astype(np.int32)
-        parts = [
-            pa.array(np.zeros(self.n_rows, np.int8)),
-            pa.array(np.full(self.n_rows, width, np.int32)),
-            pa.ListArray.from_arrays(bounds, self.columns.astype(np.int32), VECTOR["indices"].type),
-            pa.ListArray.from_arrays(bounds, self.values.astype(float), VECTOR["values"].type),
-        ]
-        vectors = pa.StructArray.from_arrays(parts, fields=list(VECTOR))
-        return pa.record_batch({"features": vectors, "target": targets, "weight": weights})
+        return pa.record_batch(
+            {
+                "columns": pa.ListArray.from_arrays(bounds, self.columns.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(bounds, self.values.astype(np.float32)),
+                "target": targets,
+                "weight": weights,
+            }
+        )
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -72,30 +72,78 @@ def sample_texts(docs: DataFrame, chosen_from: DataFrame, limit: int) -> DataFra
 
 
 def fit_weights(
-    examples: DataFrame, width: int, penalty: float, lasso_share: float = 0.0, steps: int = 50
+    examples: DataFrame, width: int, penalty: float, max_entries: int = MAX_ENTRIES
 ) -> np.ndarray:
-    """Minimise the weighted cross-entropy against ``target``, which may lie between 0 and 1.
+    """Minimise the weighted cross-entropy plus ``penalty / 2`` times the squared weights.
 
-    Such a soft label is the same as two examples with hard labels that share its weight. There is
-    no intercept; a constant feature stands for it. Without examples, all weights are 0.
+    A ``target`` may lie between 0 and 1. If the examples have over ``max_entries`` values, a
+    random share that fits is used. Without examples, all weights are 0.
     """
-    sides = F.array(
-        *(
-            F.struct(F.lit(label).alias("label"), (F.col("weight") * share).alias("weight"))
-            for label, share in ((1.0, F.col("target")), (0.0, 1 - F.col("target")))
-        )
-    )
-    labelled = stage(examples).select("features", F.inline(sides)).where("weight > 0")
-    if labelled.isEmpty():
-        return np.zeros(width)
-    learner = LogisticRegression(
-        weightCol="weight",
-        family="binomial",
-        fitIntercept=False,
-        standardization=False,
-        regParam=penalty,
-        elasticNetParam=lasso_share,
-        maxIter=steps,
-    )
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
-    return learner.fit(labelled.coalesce(tasks)).coefficients.toArray()
+    held = _collect_within(stage(examples), max_entries)
+    columns, values = (held[name].combine_chunks() for name in ("columns", "values"))
+    rows = np.repeat(np.arange(len(held), dtype=np.int32), columns.value_lengths())
+    matrix = SparseRows(len(held), rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    transposed = SparseRows(width, matrix.columns, matrix.rows, matrix.values)
+    targets, importance = held["target"].to_numpy(), held["weight"].to_numpy()
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = matrix.times(weights)
+        loss = _dot(importance, np.logaddexp(0, logits) - targets * logits)
+        slope = transposed.times(importance * (sigmoid(logits) - targets))
+        return loss + penalty / 2 * _dot(weights, weights), slope + penalty * weights
+
+    return _minimise(objective, np.zeros(width))
+
+
+def _collect_within(examples: DataFrame, max_entries: int) -> pa.Table:
+    """Deal the examples into lots by hash, and collect as many whole lots as fit."""
+    drawn = examples.withColumn("draw", F.xxhash64(*examples.columns))
+    lot = F.pmod("draw", F.lit(LOTS))
+    sizes = np.zeros(LOTS, np.int64)
+    for number, size in drawn.groupBy(lot).agg(F.sum(F.size("columns") + 1)).collect():
+        sizes[number] = size
+    n_lots = int(sizes.cumsum().searchsorted(max_entries, "right"))
+    return drawn.where(lot < n_lots).toArrow().sort_by("draw")
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    tolerance: float = 1e-6,
+) -> np.ndarray:
+    """L-BFGS with backtracking, until a step lowers a convex objective by under ``tolerance``.
+
+    MLlib's version first scales each feature to unit variance. Rare words then make the problem
+    so ill-conditioned that it is still far from the minimum after fifty passes.
+    """
+    history = deque(maxlen=10)
+    value, slope = objective(point)
+    while slope.any():
+        step = _descent(slope, history)
+        while (trial := objective(point + step))[0] > value + 1e-4 * _dot(slope, step):
+            step /= 2
+        point = point + step
+        if value - trial[0] <= tolerance * value:
+            break
+        history.append((step, trial[1] - slope))
+        value, slope = trial
+    return point
+
+
+def _descent(slope: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion, over past steps and the changes of slope that they brought."""
+    if not history:
+        return -slope / np.sqrt(_dot(slope, slope))
+    direction, shares = -slope, []
+    for step, change in reversed(history):
+        shares.append(_dot(step, direction) / _dot(step, change))
+        direction -= shares[-1] * change
+    step, change = history[-1]
+    direction *= _dot(step, change) / _dot(change, change)
+    for step, change in history:
+        direction += (shares.pop() - _dot(change, direction) / _dot(step, change)) * step
+    return direction
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    return np.einsum("i,i", one, other)

@@ -1,9 +1,9 @@
 """A quality classifier that needs no hand-made labels.
 
 Overlapping heuristics vote on every document. Expectation-maximisation learns from their
-agreement how accurate each one is on good and on bad documents (Dawid and Skene, 1979). The
-posterior that follows is the soft label on which a linear scorer over hashed features is trained,
-so the scorer also judges documents on which the heuristics abstain or disagree.
+agreement how accurate each one is (Dawid and Skene, 1979). The posterior that follows is the soft
+label on which a linear scorer over hashed features is trained, so the scorer also judges
+documents on which the heuristics abstain or disagree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import split_words, text_batches
 from shelfcast.llm.documents import ids_and_texts
 from shelfcast.llm.hashing import hash_strings, mix
-from shelfcast.llm.logistic import EXAMPLE, SparseRows, fit_weights, sample_texts, sigmoid
+from shelfcast.llm.logistic import (
+    EXAMPLE,
+    MAX_ENTRIES,
+    SparseRows,
+    fit_weights,
+    sample_texts,
+    sigmoid,
+)
 from shelfcast.llm.quality_rules import Rule, with_counts
 from shelfcast.sources.artifacts import Artifact
 
 WIDTH = 2**16
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 8_000
 # The vote patterns, three to this power at most, are all that leaves the executors.
 MAX_LABELLERS = 12
 MAX_STEPS = 100_000
@@ -57,46 +64,44 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel(Artifact):
-    """The share of good documents, and each labeller's accuracy on good and on bad ones."""
+    """The ``shares`` of hidden classes, and how often each labeller votes 1 in each class.
+
+    Class 0 is the good documents, and the others are kinds of defect. A single class of bad
+    documents would not do: labellers that see one defect are blind to another, so that class
+    would settle on the commonest defect and pass the rest as good.
+    """
 
-    good_share: float
-    accuracy_on_good: list[float]
-    accuracy_on_bad: list[float]
+    shares: list[float]
+    approvals: list[list[float]]
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Run expectation-maximisation on rows of votes, each seen ``counts`` times.
 
-        A labeller starts with credit for nine right votes in ten. That settles which class is the
-        good one, and keeps a corpus without bad documents from being split in two.
+        At the start, there is a defect for each labeller, and it takes two objections to have
+        one. That settles which class is the good one, even if no document is bad.
         """
         ayes, noes = patterns > 0, patterns < 0
-
-        def accuracy(weights: np.ndarray, right: np.ndarray) -> np.ndarray:
-            weights = (counts * weights)[:, None]
-            return ((weights * right).sum(0) + 9) / ((weights * (ayes | noes)).sum(0) + 10)
-
-        good = 0.25 ** noes.sum(axis=1)
+        members = np.column_stack([noes.sum(1) < 2, noes * (noes.sum(1) >= 2)[:, None]])
+        members = members / members.sum(1, keepdims=True)
         for _ in range(MAX_STEPS):
-            share = float(((counts * good).sum() + 1) / (counts.sum() + 2))
-            model = cls(share, accuracy(good, ayes).tolist(), accuracy(1 - good, noes).tolist())
-            prior, for_aye, for_no = model._log_odds()
-            before, good = good, sigmoid(prior + (ayes * for_aye + noes * for_no).sum(axis=1))
-            if np.allclose(before, good, rtol=0, atol=1e-7):
-                return model
+            weights = counts[:, None] * members
+            approving, voting = (np.einsum("pc,pl->cl", weights, v) for v in (ayes, ayes | noes))
+            shares = (weights.sum(0) + 1) / (counts.sum() + members.shape[1])
+            approvals = (approving + 1) / (voting + 2)
+            before, members = members, _memberships(patterns, shares, approvals)
+            if (counts * abs(members - before)[:, 0]).sum() <= 1e-7 * counts.sum():
+                return cls(shares.tolist(), approvals.tolist())
         raise RuntimeError("the label model did not settle")
 
-    def posterior(self, votes: Column) -> Column:
-        """The probability that a document with this array of votes is good."""
-        log_odds, for_aye, for_no = self._log_odds()
-        for at, (aye, no) in enumerate(zip(for_aye.tolist(), for_no.tolist())):
-            log_odds += F.when(votes[at] > 0, aye).when(votes[at] < 0, no).otherwise(0.0)
-        return 1 / (1 + F.exp(-log_odds))
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        approvals = np.array(self.approvals)
+        return np.average([approvals[0], *(1 - approvals[1:])], axis=0, weights=self.shares)
 
-    def _log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
-        on_good, on_bad = np.array(self.accuracy_on_good), np.array(self.accuracy_on_bad)
-        prior = float(np.log(self.good_share / (1 - self.good_share)))
-        return prior, np.log(on_good / (1 - on_bad)), np.log((1 - on_good) / on_bad)
+    def posterior(self, patterns: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability that its document is good."""
+        return _memberships(patterns, np.array(self.shares), np.array(self.approvals))[:, 0]
 
 
 @dataclass(frozen=True)
@@ -129,24 +134,27 @@ def train_quality_classifier(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     max_examples: int = MAX_EXAMPLES,
-    penalty: float = 1e-4,
+    max_entries: int = MAX_ENTRIES,
+    penalty: float = 0.05,
 ) -> QualityClassifier:
     """Learn the labellers' accuracies from all rows, and the scorer from ``max_examples`` of them.
 
-    Rows without an id vote, but are not among the scorer's examples.
+    The sample is thinned further if its features exceed ``max_entries`` values. Rows without an id
+    vote, but are not among the scorer's examples.
     """
     labels = fit_label_model(docs, labellers)
     sample = sample_texts(docs, docs.select("doc_id"), max_examples)
     voted = sample.select("text", votes(labellers).alias("votes"))
-    # Rounding makes most labels hard ones, which halves the rows that the fit has to hold.
-    labelled = voted.select("text", F.round(labels.posterior(F.col("votes")), 2).alias("target"))
+    shares, approvals = np.array(labels.shares), np.array(labels.approvals)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            features = hashed_features(batch["text"])
-            yield features.examples(WIDTH, batch["target"], np.ones(len(batch)))
+            patterns = batch["votes"].flatten().to_numpy().reshape(len(batch), -1)
+            # Rounding makes most labels hard ones, which halves the rows that the fit holds.
+            good = _memberships(patterns, shares, approvals)[:, 0].round(2)
+            yield hashed_features(batch["text"]).examples(good, np.ones(len(batch)))
 
-    weights = fit_weights(labelled.mapInArrow(featurize, EXAMPLE), WIDTH, penalty)
+    weights = fit_weights(voted.mapInArrow(featurize, EXAMPLE), WIDTH, penalty, max_entries)
     return QualityClassifier(labels, weights.tolist())
 
 
@@ -185,6 +193,14 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     return replace(counts, values=np.sqrt(counts.values / np.bincount(owners)[counts.rows]))
 
 
+def _memberships(patterns: np.ndarray, shares: np.ndarray, approvals: np.ndarray) -> np.ndarray:
+    """Bayes' rule: for each row of votes, the probability of each class."""
+    logs = np.log(shares) + np.einsum("pl,cl->pc", patterns > 0, np.log(approvals))
+    logs += np.einsum("pl,cl->pc", patterns < 0, np.log1p(-approvals))
+    joint = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return joint / joint.sum(axis=1, keepdims=True)
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """A code for each word's length, its number of other characters than letters, and its case."""
     lengths = pc.utf8_length(words).to_numpy()

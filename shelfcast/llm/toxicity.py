@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import binary_array, raw_bytes, split_words, text_batches
 from shelfcast.llm.documents import ids_and_texts
-from shelfcast.llm.logistic import EXAMPLE, SparseRows, fit_weights, sample_texts, sigmoid
+from shelfcast.llm.logistic import (
+    EXAMPLE,
+    MAX_ENTRIES,
+    SparseRows,
+    fit_weights,
+    sample_texts,
+    sigmoid,
+)
 from shelfcast.sources.artifacts import Artifact
 
 MAX_EXAMPLES = 40_000
@@ -81,16 +88,18 @@ def train_toxicity_classifier(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 4.0,
-    penalty: float = 1.0,
+    penalty: float = 5.0,
     max_examples: int = MAX_EXAMPLES,
+    max_entries: int = MAX_ENTRIES,
     max_grams: int = MAX_GRAMS,
 ) -> ToxicityClassifier:
     """Learn from up to ``max_examples`` of the ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
     The swaps of a sentence weigh ``fairness`` labelled documents together; 0 turns them off. The
-    model has weights for the ``max_grams`` grams that say most about the label. Null labels and
-    null ids are ignored, and an id with both labels is toxic. If nothing tells the classes apart,
-    as when one is missing, every text scores the smoothed share of toxic labels.
+    model has weights for the ``max_grams`` grams that say most about the label, and the sample is
+    thinned further if its features exceed ``max_entries`` values. Null labels and null ids are
+    ignored, and an id with both labels is toxic. If nothing tells the classes apart, as when one
+    is missing, every text scores the smoothed share of toxic labels.
     """
     known = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("double")).alias("target"))
@@ -108,11 +117,9 @@ def train_toxicity_classifier(
             lambda batches: features.paired_examples(swaps.pairs(batches, fairness)), EXAMPLE
         )
         examples = examples.union(pairs)
-    fitted = fit_weights(examples, features.width, penalty / (n_toxic + n_clean), lasso_share=0.5)
-    weights = fitted[:-1] * features.scales
-    used = np.flatnonzero(weights)
-    grams = [features.grams[at] for at in used]
-    return ToxicityClassifier(float(fitted[-1] * CONSTANT), grams, weights[used].tolist())
+    fitted = fit_weights(examples, features.width, penalty, max_entries)
+    weights = (fitted[:-1] * features.scales).tolist()
+    return ToxicityClassifier(float(fitted[-1] * CONSTANT), features.grams, weights)
 
 
 @dataclass(frozen=True)
@@ -142,7 +149,7 @@ class _Features:
                 np.insert(found.columns, ends, self.width - 1),
                 np.insert(self.scales[found.columns], ends, CONSTANT),
             )
-            yield matrix.examples(self.width, batch["target"], np.ones(len(batch)))
+            yield matrix.examples(batch["target"], np.ones(len(batch)))
 
     def paired_examples(self, pairs: Iterator[tuple[str, str, float]]) -> Iterator[pa.RecordBatch]:
         grams = pa.array(self.grams)
@@ -157,7 +164,7 @@ class _Features:
             )
             signs = np.array([0, -1, 1, 0])[both.values]
             gaps = replace(both, values=signs * self.scales[both.columns])
-            yield gaps.examples(self.width, np.full(len(batch), 0.5), np.array(weights))
+            yield gaps.examples(np.full(len(batch), 0.5), np.array(weights))
 
 
 @dataclass(frozen=True)
