@@ -24,8 +24,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def export(request):
-    return Export(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("export")))
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def export(request, data_dir):
+    return Export(os.path.join(data_dir, request.config.getoption("export")))
 
 
 @pytest.fixture(scope="module")
