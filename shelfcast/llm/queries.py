@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.documents import read_documents, read_labels
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_duplicates import Likeness, find_near_duplicates
-from shelfcast.llm.packing import Capacity, pack_documents
+from shelfcast.llm.packing import Capacity, assemble_sequences, pack_documents
 from shelfcast.llm.quality_classifier import train_quality_classifier
 from shelfcast.llm.quality_rules import apply_rules
 from shelfcast.llm.repeats import find_repeats
@@ -18,6 +18,7 @@ from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_store import TokenStore, write_token_store
 from shelfcast.llm.tokenizer import Vocabulary
 from shelfcast.llm.toxicity import train_toxicity_classifier
+from shelfcast.llm.winnowing import fingerprint_postings
 from shelfcast.sources.scratch import scratch_folder
 
 END_ID = 2
@@ -56,6 +57,11 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def fingerprints(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every hash that winnowing selects from a document, with its position."""
+    return fingerprint_postings(read_documents(spark, corpus_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group of near copies, by 80% of two-word shingles in common."""
     return find_near_duplicates(read_documents(spark, corpus_dir), Likeness(words=2))
@@ -88,7 +94,7 @@ def stored_tokens(spark: SparkSession, corpus_dir: str, tokenizer: str | None =
     """Write a token store, and return each document's place and checksum as read back from it."""
     docs, folder = read_documents(spark, corpus_dir), f"{scratch_folder(spark)}/tokens"
     written = write_token_store(docs, folder, Vocabulary.load(tokenizer), END_ID)
-    store = TokenStore.open(written.folder)
+    store = TokenStore.open(written.uri)
     return store.read(spark).select("doc_id", "start", "n_tokens", ids_crc32(store.id_type))
 
 
@@ -97,6 +103,11 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer: str | None =
     return pack_to_context(read_documents(spark, corpus_dir), tokenizer).drop("ids")
 
 
+def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The same packing as one row per sequence, with its ids and the documents in it."""
+    return assemble_sequences(pack_to_context(read_documents(spark, corpus_dir)))
+
+
 def pack_to_context(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack any documents with the production settings, and add each piece's checksum."""
     vocabulary = Vocabulary.load(tokenizer)

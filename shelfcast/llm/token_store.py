@@ -21,6 +21,8 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
+from pathlib import Path
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,7 @@ XXH64_SEED = 42
 class TokenStore:
     """A finished store. It holds one file name and one number for each shard and index part."""
 
-    folder: str
+    uri: str
     id_type: str
     shard_files: list[str | None]
     shard_starts: list[int]
@@ -58,8 +60,9 @@ class TokenStore:
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
         """Open a store by its URI or absolute path. This and ``get`` need no Spark session."""
-        with _reader(f"{folder}/store.json") as file:
-            return cls(**json.loads(file.read()) | {"folder": folder})
+        uri = Path(folder).as_uri() if folder.startswith("/") else folder
+        with _reader(f"{uri}/store.json") as file:
+            return cls(**json.loads(file.read()) | {"uri": uri})
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """One document's ids in constant time, or ``None`` if it is not stored."""
@@ -68,18 +71,19 @@ class TokenStore:
         part = prints[0] % len(self.part_files)
         if not (size := self.part_sizes[part]):
             return None
-        with _reader(f"{self.folder}/{self.part_files[part]}") as index:
+        with _reader(f"{self.uri}/{self.part_files[part]}") as index:
             pilot = _read(index, PILOT, buckets_of(prints, size)[0], 1)
             slot = slots_of(prints, pilot, size)[0]
             (entry,) = _read(index, ENTRY, slot, 1, skip=bucket_count(size) * PILOT.itemsize)
         if entry["fingerprint"] != prints[0]:
             return None
-        with _reader(f"{self.folder}/{self.shard_files[entry['shard']]}") as shard:
+        with _reader(f"{self.uri}/{self.shard_files[entry['shard']]}") as shard:
             return _read(shard, self.id_type, entry["offset"], entry["n_tokens"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored document, as ``fetch`` returns it."""
-        return self.fetch(spark.read.schema("doc_id long").parquet(f"{self.folder}/documents"))
+        stored = spark.read.schema("doc_id long").parquet(f"{unquote(self.uri)}/documents")
+        return self.fetch(stored)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """One row for each stored id among ``wanted``, read from the files.
@@ -100,7 +104,7 @@ class TokenStore:
         part = TaskContext.get().partitionId()
         if not (size := self.part_sizes[part]) or (first := next(batches, None)) is None:
             return
-        with _reader(f"{self.folder}/{self.part_files[part]}") as index:
+        with _reader(f"{self.uri}/{self.part_files[part]}") as index:
             pilots = _read(index, PILOT, 0, bucket_count(size))
             entries = _read(index, ENTRY, 0, size, skip=pilots.nbytes)
         for batch in chain([first], batches):
@@ -116,7 +120,7 @@ class TokenStore:
         for batch in batches:
             offsets, sizes = batch["offset"].to_numpy(), batch["n_tokens"].to_numpy()
             apart = run_heads(offsets - bounds_of(sizes)[:-1]) | run_heads(offsets // BATCH_BYTES)
-            with _reader(f"{self.folder}/{self.shard_files[number]}") as shard:
+            with _reader(f"{self.uri}/{self.shard_files[number]}") as shard:
                 for first, end in pairwise([*np.flatnonzero(apart), len(batch)]):
                     bounds = bounds_of(sizes[first:end])
                     ids = _read(shard, self.id_type, offsets[first], bounds[-1])
