@@ -66,7 +66,10 @@ def sample_texts(docs: DataFrame, chosen_from: DataFrame, limit: int) -> DataFra
     least text is taken.
     """
     keyed = chosen_from.where(F.isnotnull("doc_id"))
-    chosen = keyed.orderBy(F.xxhash64("doc_id"), *keyed.columns).limit(limit).distinct()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    # The top rows of all partitions meet in one task, so only the likely ones take part.
+    likely = keyed.where(draw < (2 * limit + 100) / max(1, keyed.count()))
+    chosen = likely.orderBy(draw, *keyed.columns).limit(limit).distinct()
     found = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     return stage(found.groupBy(*chosen.columns).agg(F.min("text").alias("text")))
 

@@ -33,7 +33,8 @@ WIDTH = 2**16
 MAX_EXAMPLES = 8_000
 # The vote patterns, three to this power at most, are all that leaves the executors.
 MAX_LABELLERS = 12
-MAX_STEPS = 100_000
+# The fit ends once a step raises the log-likelihood of a document's votes by less than this.
+LEAST_GAIN = 1e-7
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ LABELLERS = (
 class LabelModel(Artifact):
     """The ``shares`` of hidden classes, and how often each labeller votes 1 in each class.
 
-    Class 0 is the good documents, and the others are kinds of defect. A single class of bad
-    documents would not do: labellers that see one defect are blind to another, so that class
+    A class is a defect if at least two labellers mostly object to it, and good otherwise. Two
+    classes would not do: labellers that see one defect are blind to another, so the bad class
     would settle on the commonest defect and pass the rest as good.
     """
 
@@ -78,30 +79,40 @@ class LabelModel(Artifact):
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Run expectation-maximisation on rows of votes, each seen ``counts`` times.
 
-        At the start, there is a defect for each labeller, and it takes two objections to have
-        one. That settles which class is the good one, even if no document is bad.
+        At the start, there is one good class and a defect for each labeller.
         """
         ayes, noes = patterns > 0, patterns < 0
         members = np.column_stack([noes.sum(1) < 2, noes * (noes.sum(1) >= 2)[:, None]])
-        members = members / members.sum(1, keepdims=True)
-        for _ in range(MAX_STEPS):
+        members, fit = members / members.sum(1, keepdims=True), -np.inf
+        while True:
             weights = counts[:, None] * members
             approving, voting = (np.einsum("pc,pl->cl", weights, v) for v in (ayes, ayes | noes))
             shares = (weights.sum(0) + 1) / (counts.sum() + members.shape[1])
-            approvals = (approving + 1) / (voting + 2)
-            before, members = members, _memberships(patterns, shares, approvals)
-            if (counts * abs(members - before)[:, 0]).sum() <= 1e-7 * counts.sum():
-                return cls(shares.tolist(), approvals.tolist())
-        raise RuntimeError("the label model did not settle")
+            model = cls(shares.tolist(), ((approving + 1) / (voting + 2)).tolist())
+            joint = model._joint(patterns)
+            members = joint / joint.sum(1, keepdims=True)
+            before, fit = fit, (counts * np.log(joint.sum(1))).sum()
+            if fit - before <= LEAST_GAIN * counts.sum():
+                return model
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it votes."""
         approvals = np.array(self.approvals)
-        return np.average([approvals[0], *(1 - approvals[1:])], axis=0, weights=self.shares)
+        is_right = np.where(self._good_classes()[:, None], approvals, 1 - approvals)
+        return np.average(is_right, axis=0, weights=self.shares)
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its document is good."""
-        return _memberships(patterns, np.array(self.shares), np.array(self.approvals))[:, 0]
+        joint = self._joint(patterns)
+        return joint[:, self._good_classes()].sum(1) / joint.sum(1)
+
+    def _good_classes(self) -> np.ndarray:
+        return (np.array(self.approvals) < 0.5).sum(1) < 2
+
+    def _joint(self, patterns: np.ndarray) -> np.ndarray:
+        """The probability of each row of votes together with each class."""
+        cast, approvals = patterns[:, None, :], np.array(self.approvals)
+        return self.shares * np.select([cast > 0, cast < 0], [approvals, 1 - approvals], 1).prod(2)
 
 
 @dataclass(frozen=True)
@@ -145,13 +156,11 @@ def train_quality_classifier(
     labels = fit_label_model(docs, labellers)
     sample = sample_texts(docs, docs.select("doc_id"), max_examples)
     voted = sample.select("text", votes(labellers).alias("votes"))
-    shares, approvals = np.array(labels.shares), np.array(labels.approvals)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             patterns = batch["votes"].flatten().to_numpy().reshape(len(batch), -1)
-            # Rounding makes most labels hard ones, which halves the rows that the fit holds.
-            good = _memberships(patterns, shares, approvals)[:, 0].round(2)
+            good = labels.posterior(patterns)
             yield hashed_features(batch["text"]).examples(good, np.ones(len(batch)))
 
     weights = fit_weights(voted.mapInArrow(featurize, EXAMPLE), WIDTH, penalty, max_entries)
@@ -160,8 +169,8 @@ def train_quality_classifier(
 
 def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> LabelModel:
     """Count the patterns of votes over all rows in one pass, and fit the label model to them."""
-    if not 1 <= len(labellers) <= MAX_LABELLERS:
-        raise ValueError(f"need 1 to {MAX_LABELLERS} labellers")
+    if not 3 <= len(labellers) <= MAX_LABELLERS:
+        raise ValueError(f"need 3 to {MAX_LABELLERS} labellers")
     tally = sorted(docs.select(votes(labellers).alias("votes")).groupBy("votes").count().collect())
     patterns = np.array([pattern for pattern, _ in tally]).reshape(len(tally), len(labellers))
     return LabelModel.fit(patterns, np.array([count for _, count in tally]))
@@ -193,14 +202,6 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     return replace(counts, values=np.sqrt(counts.values / np.bincount(owners)[counts.rows]))
 
 
-def _memberships(patterns: np.ndarray, shares: np.ndarray, approvals: np.ndarray) -> np.ndarray:
-    """Bayes' rule: for each row of votes, the probability of each class."""
-    logs = np.log(shares) + np.einsum("pl,cl->pc", patterns > 0, np.log(approvals))
-    logs += np.einsum("pl,cl->pc", patterns < 0, np.log1p(-approvals))
-    joint = np.exp(logs - logs.max(axis=1, keepdims=True))
-    return joint / joint.sum(axis=1, keepdims=True)
-
-
 def _shapes(words: pa.Array) -> np.ndarray:
     """A code for each word's length, its number of other characters than letters, and its case."""
     lengths = pc.utf8_length(words).to_numpy()
