@@ -64,12 +64,17 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows, with all their columns, whose id ``find_near_duplicates`` does not reject."""
-    rejected = stage(find_near_duplicates(docs, likeness).where("NOT kept").select("doc_id"))
-    suspects, cleared = sift(
-        docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")), rejected, "doc_id"
-    )
-    return cleared.unionByName(suspects.join(rejected, "doc_id", "left_anti")).select("row.*")
+    """The rows, with all their columns, whose id ``find_near_duplicates`` does not reject.
+
+    Of rows that are equal in both id and text, null or not, just one stays.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long")).alias("key")
+    rows = docs.select(key, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    rejected = find_near_duplicates(docs, likeness).where("NOT kept").select(key)
+    repeated = rows.groupBy("key").count().where("count > 1").select("key")
+    suspects, cleared = sift(rows, stage(rejected.union(repeated)), "key")
+    acquitted = suspects.join(rejected, "key", "left_anti").dropDuplicates(["key", "text_hash"])
+    return cleared.unionByName(acquitted).select("row.*")
 
 
 def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:

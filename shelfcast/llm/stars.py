@@ -3,15 +3,19 @@
 Leaves that match their hub are connected through it, so a family of copies costs one comparison
 for each member, however large it is. Only *strays*, the leaves that do not match, are compared
 with the other leaves of their star. That is done in tiles of bounded size, each of which reports
-just enough links to connect what it found.
+just enough links to connect what it found. A star with many strays is thinned out first, in two
+ways that lose no connection.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, distinct
+from shelfcast.llm.components import connected_components
 from shelfcast.operators.skew import lookup_join
 from shelfcast.sources.scratch import stage
 
@@ -40,10 +44,11 @@ def confirmed_links(
 
     unsettled = _with_lanes(checked, tile_shingles)
     is_large = F.col("stray_lanes") >= PRUNE_FROM_LANES
-    if not unsettled.where(is_large).isEmpty():
-        hopeful = _hopeful(unsettled.where(is_large), sets, percent)
-        kept = unsettled.where(~is_large).unionByName(hopeful).select(checked.columns)
-        unsettled = _with_lanes(stage(kept), tile_shingles)
+    for thin_out in (partial(_hopeful, sets, percent), partial(_adopted, links)):
+        if unsettled.where(is_large).isEmpty():
+            break
+        kept = unsettled.where(~is_large).unionByName(thin_out(unsettled.where(is_large)))
+        unsettled = _with_lanes(stage(kept.select(checked.columns)), tile_shingles)
     return links.union(_stray_links(unsettled, sets, percent))
 
 
@@ -66,7 +71,7 @@ def _with_lanes(leaves: DataFrame, tile_shingles: int) -> DataFrame:
     return lookup_join(leaves, stars, ["hub"], spread_by=["leaf"], popularity="count")
 
 
-def _hopeful(leaves: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _hopeful(sets: DataFrame, percent: int, leaves: DataFrame) -> DataFrame:
     """Leave out leaves with too many shingles that no other leaf has to match any of them.
 
     This empties the large stars of texts that merely share a passage.
@@ -83,6 +88,19 @@ def _hopeful(leaves: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return leaves.join(own, ["hub", "leaf"], "left").where(could_match).drop("own")
 
 
+def _adopted(links: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Clear the mark of the strays that other stars have connected to their hub already.
+
+    This settles the large stars of a loose family, such as the fillings of one template.
+    """
+    roots, placed = connected_components(links), leaves
+    for end, other in (("leaf", "hub"), ("hub", "leaf")):
+        named = roots.toDF(end, f"{end}_root")
+        placed = lookup_join(placed, named, [end], "left", spread_by=[other])
+    apart = F.coalesce("leaf_root", "leaf") != F.coalesce("hub_root", "hub")
+    return placed.withColumn("stray", F.col("stray") & apart).select(leaves.columns)
+
+
 def _stray_links(leaves: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def lane(lanes: str) -> Column:
         return F.pmod(F.xxhash64("leaf"), F.col(lanes))
