@@ -1,14 +1,18 @@
 """Cutting a huge table down to the keys of a batch, without shuffling the table."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.runtime import estimated_bytes, fits_broadcast
 
-# The bitmap has at most this many words of 64 bits. It lets 4% of other rows pass for a batch of
-# ten million keys, and merely becomes less selective as batches grow.
-MAX_WORDS = 2**22
-KEY_BYTES_PER_WORD = 16
+# A key sets one bit in each word of its block. The largest filter takes about 64 MB. It lets 1% of
+# other rows pass for 25 million keys, and merely becomes less selective beyond that.
+BLOCK_WORDS = 4
+MAX_BLOCKS = 2**20
+KEY_BYTES_PER_BLOCK = 128
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -24,18 +28,28 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split the rows into those whose key may be wanted, and those whose key surely is not.
 
-    Keys that fit a broadcast split exactly. More keys are hashed into a bitmap of bounded size,
-    and that is broadcast instead.
+    Keys that fit a broadcast split exactly. More keys are hashed into a Bloom filter of bounded
+    size, and that is broadcast instead.
     """
     keys = wanted.select(key)
     if fits_broadcast(keys):
         screen, passes = keys.toDF("_key"), F.col(key) == F.col("_key")
     else:
-        words = min(MAX_WORDS, estimated_bytes(keys) // KEY_BYTES_PER_WORD + 1)
-        word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
-        bit = F.pmod(F.xxhash64(key), F.lit(64)).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        screen = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+        blocks = min(MAX_BLOCKS, estimated_bytes(keys) // KEY_BYTES_PER_BLOCK + 1)
+        screen, passes = _bloom_filter(keys, key, blocks)
     screen = F.broadcast(screen)
     return rows.join(screen, passes, "left_semi"), rows.join(screen, passes, "left_anti")
+
+
+def _bloom_filter(keys: DataFrame, key: str, blocks: int) -> tuple[DataFrame, Column]:
+    """A table with a row of words per block, and the join condition that tests a key against it."""
+    hashed = f"xxhash64(`{key}`)"
+    block = F.expr(f"pmod(shiftright({hashed}, {6 * BLOCK_WORDS}), {blocks})")
+    bits = {
+        f"_word{number}": F.expr(f"shiftleft(1L, int(shiftright({hashed}, {6 * number}) & 63))")
+        for number in range(BLOCK_WORDS)
+    }
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    table = keys.groupBy(block.alias("_block")).agg(*words)
+    return table, reduce(and_, are_set, block == F.col("_block"))
