@@ -8,8 +8,8 @@ No task can index a corpus, so the strings are first routed to small blocks, los
 2. Equal segments are counted and go on as one *variant*, however many copies there are.
 3. The variants of an anchor meet in one block, whose Burrows-Wheeler transform shows what they
    have in common.
-4. If an anchor has more variants than a block holds, these are treated as texts and routed again
-   by longer grams. That ends at the latest when a gram is the whole string.
+4. If an anchor has more variants than its share of a block, these are treated as texts and routed
+   again by longer grams. That ends at the latest when a gram is the whole string.
 
 Two segments count as equal if both their anchors and their 64-bit digests are.
 """
@@ -97,16 +97,7 @@ def _cut_repeats(
 def _spans(texts: DataFrame, routing: Routing) -> DataFrame:
     """The repeated ``spans``, which may overlap, of each keyed text that has any."""
     segments = stage_result(lambda: _shared_segments(texts, routing))
-    place = F.min(F.struct(*TEXT_KEY, "start", "size")).alias("place")
-    variants = segments.groupBy(*VARIANT_KEY).agg(F.count("*").alias("copies"), place)
-    variants = stage(variants.select(*VARIANT_KEY, "copies", "place.*"))
-
-    whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("size").alias("end")))
-    repeated = variants.where("copies > 1").select(*VARIANT_KEY, "copies", whole.alias("spans"))
-    if routing.window > 1:
-        compared = stage_result(lambda: _compare(_excerpts(_contested(variants), texts), routing))
-        single = variants.where("copies = 1").select(*VARIANT_KEY, "copies")
-        repeated = stage(repeated.unionByName(single.join(compared, VARIANT_KEY)))
+    repeated = stage_result(lambda: _repeated_variants(segments, texts, routing))
 
     def in_text(span: Column) -> Column:
         return F.struct(*((span[end] + F.col("start")).alias(end) for end in ("begin", "end")))
@@ -119,9 +110,12 @@ def _spans(texts: DataFrame, routing: Routing) -> DataFrame:
 
 
 def _shared_segments(texts: DataFrame, routing: Routing) -> DataFrame:
-    """The segments whose anchor occurs twice."""
+    """The segments whose anchor occurs twice, or all if each is a single string anyway."""
     schema = "text_id long, text_hash long, start int, size int, anchor long, digest long"
-    segments = stage(texts.mapInArrow(routing.cut_segments, schema))
+    segments = texts.mapInArrow(routing.cut_segments, schema)
+    if routing.window == 1:
+        return segments
+    segments = stage(segments)
     anchors = stage(segments.groupBy("anchor").count().where("count > 1"))
     likely, _ = sift(segments, anchors, "anchor")
     return lookup_join(
@@ -129,6 +123,21 @@ def _shared_segments(texts: DataFrame, routing: Routing) -> DataFrame:
     ).drop("count")
 
 
+def _repeated_variants(segments: DataFrame, texts: DataFrame, routing: Routing) -> DataFrame:
+    """The variants with repeated ``spans``. One that has ``copies`` is repeated as a whole."""
+    place = F.min(F.struct(*TEXT_KEY, "start", "size")).alias("place")
+    variants = segments.groupBy(*VARIANT_KEY).agg(F.count("*").alias("copies"), place)
+    variants = variants.select(*VARIANT_KEY, "copies", "place.*")
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("size").alias("end"))).alias("spans")
+    if routing.window == 1:
+        return variants.where("copies > 1").select(*VARIANT_KEY, "copies", whole)
+    variants = stage(variants)
+    copied = variants.where("copies > 1").select(*VARIANT_KEY, "copies", whole)
+    single = variants.where("copies = 1").select(*VARIANT_KEY, "copies")
+    compared = _compare(_excerpts(_contested(variants), texts), routing)
+    return copied.unionByName(single.join(compared, VARIANT_KEY))
+
+
 def _contested(variants: DataFrame) -> DataFrame:
     """The variants that need comparing, with the number of ``rivals`` that have their anchor.
 
@@ -153,7 +162,7 @@ def _excerpts(variants: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _compare(excerpts: DataFrame, routing: Routing) -> DataFrame:
     """The ``spans`` that each variant shares with another."""
-    is_crowded = F.col("rivals") > routing.block_segments
+    is_crowded = F.col("rivals") > routing.most_rivals
     found = (
         excerpts.where(~is_crowded)
         .repartition("anchor")

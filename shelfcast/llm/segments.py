@@ -27,9 +27,9 @@ class Routing:
     block_bytes: int
 
     @property
-    def block_segments(self) -> int:
-        """How many segments surely fit a block."""
-        return self.block_bytes // (self.length + self.window)
+    def most_rivals(self) -> int:
+        """How many variants of one anchor a block takes: about a sixteenth of its room."""
+        return max(4, self.block_bytes // (self.length + self.window) // 16)
 
     def cut_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each segment of keyed texts: the key, its start and size, its anchor and digest."""
