@@ -1,12 +1,14 @@
 """Calendar arithmetic. Times have no zone, so no result depends on the session's."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NO_MONTH = "none"
+
 
 def parse_day(day: date | str) -> date:
     """Accept a date or its ``YYYY-MM-DD`` text, and refuse every other spelling."""
@@ -36,6 +38,19 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_label(time: Column) -> Column:
+    """The month of a date or time as YYYY-MM, or ``NO_MONTH`` for null."""
+    return F.coalesce(F.substring(time.cast("string"), 1, 7), F.lit(NO_MONTH))
+
+
+def in_months(column: str, months: Collection[str]) -> Column:
+    """Whether a time lies in one of the labelled months, with a bound that a scan can use."""
+    listed = month_label(F.col(column)).isin(sorted(months))
+    if not months or NO_MONTH in months:
+        return listed
+    return listed & (F.col(column) >= F.lit(min(months)).cast("timestamp_ntz"))
+
+
 def folder_name(day: Column) -> Column:
     """A day as year/month/day without zero padding."""
     return F.concat_ws("/", F.year(day), F.month(day), F.dayofmonth(day))

@@ -6,8 +6,10 @@ after that, so it also finishes the work of a run that stopped between two table
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_label
 from shelfcast.jobs.events import load_events
 from shelfcast.operators.catalog import affected_titles, title_catalog, upsert_titles
 from shelfcast.operators.events import require_unique_key
@@ -62,7 +64,7 @@ def refresh_feature_tables(warehouse: Warehouse) -> None:
 
 def refresh_checkouts(warehouse: Warehouse) -> None:
     """Append the events that the checkouts table has not seen."""
-    parts, seen = _event_parts(warehouse), _reflected_part(warehouse.checkouts)
+    parts, seen = _event_parts(warehouse), _reflected_part(warehouse, warehouse.checkouts)
     if seen not in parts:
         build_checkouts(warehouse)
     elif seen != parts[-1]:
@@ -70,15 +72,36 @@ def refresh_checkouts(warehouse: Warehouse) -> None:
 
 
 def refresh_catalog(warehouse: Warehouse) -> None:
-    """Compute anew the titles that unseen events may change, and keep all other rows."""
-    parts, seen = _event_parts(warehouse), _reflected_part(warehouse.catalog)
+    """Compute anew the titles that unseen events may change, and keep all other rows.
+
+    Only the months of events in those titles' six months are read, and only the months of the
+    catalog that a title enters or leaves are written.
+    """
+    parts, seen = _event_parts(warehouse), _reflected_part(warehouse, warehouse.catalog)
     if seen not in parts:
         build_catalog(warehouse)
     elif seen != parts[-1]:
-        catalog = warehouse.catalog.read()
-        titles = stage(affected_titles(catalog, warehouse.events.read(after=seen)))
-        refreshed = upsert_titles(catalog, warehouse.events.read(), titles)
-        warehouse.catalog.replace(refreshed, event_part=parts[-1])
+        catalog, events = warehouse.catalog, warehouse.events
+        titles = stage(affected_titles(catalog.read(), events.read(after=seen)))
+        touched, windows = in_parallel(
+            warehouse.spark,
+            partial(_months, titles, F.col("first_checkout"), F.col("before")),
+            partial(_months, titles, *(F.add_months("first_checkout", n) for n in range(7))),
+        )
+        rows = upsert_titles(catalog.read(months=touched), events.read(months=windows), titles)
+        catalog.replace_months(rows, touched, event_part=parts[-1])
+
+
+def compact_tables(warehouse: Warehouse) -> None:
+    """Merge the many small versions that loads and streams have appended. No row changes."""
+    refresh_feature_tables(warehouse)
+    warehouse.events.compact(merged_through=_event_parts(warehouse)[-1])
+    for table in (warehouse.checkouts, warehouse.catalog):
+        table.compact(event_part=_event_parts(warehouse)[-1])
+    logs = warehouse.feed_files, warehouse.bad_records, warehouse.refused_events, warehouse.answers
+    for table in logs:
+        if len(table.parts()) > 1:
+            table.compact()
 
 
 def publish_catalog(catalog: DataFrame, name: str, folder: str) -> None:
@@ -93,5 +116,16 @@ def _event_parts(warehouse: Warehouse) -> list[int]:
     return parts
 
 
-def _reflected_part(table: Table) -> int | None:
-    return table.versions.notes().get("event_part")
+def _reflected_part(warehouse: Warehouse, table: Table) -> int | None:
+    """The newest event part that a table has seen, or None if it has to be built anew.
+
+    That is so if it predates monthly folders, or if a newer part repeats events that it has seen.
+    """
+    notes = table.versions.notes()
+    seen = notes.get("event_part", -1) if "months" in notes else -1
+    return seen if seen > warehouse.events.versions.notes().get("merged_through", -1) else None
+
+
+def _months(titles: DataFrame, *times: Column) -> list[str]:
+    labels = titles.select(F.explode(F.array(*map(month_label, times))))
+    return [month for (month,) in labels.distinct().collect()]

@@ -4,7 +4,8 @@ Events equal in title id, time and attributes are one *checkout*, so two copies
 count once. A title's *horizon* is its first checkout plus six calendar months.
 
 No step puts a title's events into one task. First checkouts come from an aggregate over two
-narrow columns, and go back to the events through a broadcast or salted join.
+narrow columns, and go back to the events through a broadcast or salted join. Events are counted by
+a fingerprint of their attributes, so only the first events carry their texts through a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from shelfcast.functions.dates import month_start, six_months_after
 from shelfcast.functions.rows import fingerprint, ordered_row
 from shelfcast.operators.sieve import sieve
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import task_count
+from shelfcast.runtime import fits_broadcast, task_count
 from shelfcast.schemas import ATTRIBUTES, TITLE_ID
 from shelfcast.sources.scratch import measured
 
@@ -30,19 +31,20 @@ def distinct_checkouts(events: DataFrame) -> DataFrame:
 
 def title_catalog(events: DataFrame) -> DataFrame:
     """One row per title: its checkouts before its horizon, and its first event's attributes."""
-    early = _with_title_start(events).where(_before_horizon())
-    return _summarize_titles(early).select(*schemas.CATALOG.names)
+    return _summarize_titles(events, _before_horizon()).select(*schemas.CATALOG.names)
 
 
 def variant_catalog(events: DataFrame) -> DataFrame:
     """The checkouts before a title's horizon, counted for each variant of its attributes."""
-    early = _with_title_start(events).where(_before_horizon())
-    return _count_variants(early, "first_6mo_checkouts")
+    dated = _dated(events)
+    early = _narrow_with_start(dated, _title_starts(dated)).where(_before_horizon())
+    return _count_variants(early, dated, "first_6mo_checkouts")
 
 
 def lifetime_catalog(events: DataFrame) -> DataFrame:
     """All checkouts, counted for each variant. Variants without a title id count 0."""
-    return _count_variants(events, "lifetime_checkouts")
+    timed = events.where(F.isnotnull(TIME))
+    return _count_variants(timed.select(TITLE_ID, TIME, _variant()), timed, "lifetime_checkouts")
 
 
 def key_conflicts(events: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def lifetime_overstatement(events: DataFrame) -> DataFrame:
     """How far lifetime counts exceed six-month counts, by first month and media type."""
     early, lifetime = F.col("first_6mo_checkouts"), F.col("lifetime_checkouts")
     return (
-        _summarize_titles(_with_title_start(events))
+        _summarize_titles(events, F.lit(True))
         .groupBy(month_start(F.col("first_checkout")).alias("first_month"), "item_type")
         .agg(
             F.count("*").alias("titles"),
@@ -77,7 +79,7 @@ def lifetime_overstatement(events: DataFrame) -> DataFrame:
 
 
 def affected_titles(catalog: DataFrame, added: DataFrame) -> DataFrame:
-    """The id and new ``first_checkout`` of each title whose catalog row may change.
+    """The titles whose catalog row may change, with their ``first_checkout`` now and ``before``.
 
     A horizon only ever moves earlier, so events added at or after it change nothing.
     """
@@ -86,26 +88,28 @@ def affected_titles(catalog: DataFrame, added: DataFrame) -> DataFrame:
     return (
         earliest.join(sieve(starts, added, TITLE_ID), TITLE_ID, "left")
         .where(F.isnull("title_start") | _before_horizon())
-        .select(TITLE_ID, F.least(TIME, "title_start").alias("first_checkout"))
+        .select(TITLE_ID, F.least(TIME, "title_start"), "title_start")
+        .toDF(TITLE_ID, "first_checkout", "before")
     )
 
 
 def upsert_titles(catalog: DataFrame, events: DataFrame, titles: DataFrame) -> DataFrame:
-    """The catalog with the rows of the affected titles computed anew from all their events.
+    """The catalog with the rows of the affected titles computed anew from their events.
 
     Counts cannot simply be added to: a late event can move a title's six months, and lower them.
+    ``events`` need only hold those six months of each title.
     """
-    # Unless a record is very late, only young titles are affected, and older files are skipped.
-    recent = events.where(F.col(TIME) >= titles.agg(F.min("first_checkout")).scalar())
-    return catalog.join(titles, TITLE_ID, "left_anti").unionByName(_rows_of(titles, recent))
+    fresh = _rows_of(titles, _events_of(titles, events))
+    return catalog.join(titles, TITLE_ID, "left_anti").unionByName(fresh)
 
 
 def catalog_changes(events: DataFrame, added: DataFrame) -> DataFrame:
     """The catalog rows that added events would insert or update, with their old values."""
     touched = measured(_dated(added).select(TITLE_ID).distinct())
     row = F.struct(*schemas.CATALOG.names)
-    old = _rows_of(touched, events).select(TITLE_ID, row.alias("old"))
-    new = _rows_of(touched, events.unionByName(added.select(*events.columns)))
+    held = _events_of(touched, events)
+    old = _rows_of(touched, held).select(TITLE_ID, row.alias("old"))
+    new = _rows_of(touched, held.unionByName(added.select(*held.columns)))
     return (
         new.join(old, TITLE_ID, "left")
         .where(~row.eqNullSafe(F.col("old")))
@@ -127,58 +131,74 @@ def in_id_ranges(catalog: DataFrame, ranges: int | None = None) -> DataFrame:
     return ranged.withColumn("range_no", F.spark_partition_id())
 
 
+def _events_of(titles: DataFrame, events: DataFrame) -> DataFrame:
+    """The events of these titles and of a few others, picked out of a large table only once."""
+    needed = _dated(events).select("event_id", TITLE_ID, TIME, *ATTRIBUTES)
+    return measured(sieve(needed, titles, TITLE_ID))
+
+
 def _rows_of(titles: DataFrame, events: DataFrame) -> DataFrame:
-    return title_catalog(sieve(events, titles, TITLE_ID)).join(titles, TITLE_ID, "left_semi")
+    return title_catalog(events).join(titles, TITLE_ID, "left_semi")
 
 
 def _dated(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull(TITLE_ID) & F.isnotnull(TIME))
 
 
-def _with_title_start(events: DataFrame) -> DataFrame:
-    dated = _dated(events)
-    starts = dated.groupBy(TITLE_ID).agg(
-        F.min(TIME).alias("title_start"), F.count("*").alias("title_events")
-    )
-    return lookup_join(
-        dated, measured(starts), [TITLE_ID], popularity="title_events", spread_by=["event_id"]
-    )
+def _variant() -> Column:
+    return fingerprint([TITLE_ID, *ATTRIBUTES]).alias("variant")
 
 
 def _before_horizon() -> Column:
     return F.col(TIME) < six_months_after(F.col("title_start"))
 
 
-def _summarize_titles(events: DataFrame) -> DataFrame:
-    # Only a title's first events carry their texts through the shuffles. For all others, a
-    # fingerprint is enough to tell variants lent at the same instant apart.
-    is_first = F.col(TIME) == F.col("title_start")
-    checkouts = events.select(
-        TITLE_ID,
-        "title_start",
-        TIME,
-        fingerprint(ATTRIBUTES).alias("variant"),
-        F.when(is_first, ordered_row(ATTRIBUTES)).alias("first"),
-    ).distinct()
+def _title_starts(dated: DataFrame) -> DataFrame:
+    totals = F.min(TIME).alias("title_start"), F.count("*").alias("title_events")
+    return measured(dated.groupBy(TITLE_ID).agg(*totals))
+
+
+def _narrow_with_start(dated: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each event's time, ``variant`` and ``title_start``. The texts stay behind before the join."""
+    narrow = dated.select(TITLE_ID, TIME, _variant(), F.hash("event_id").alias("lot"))
+    joined = lookup_join(narrow, starts, [TITLE_ID], popularity="title_events", spread_by=["lot"])
+    return joined.select(TITLE_ID, "title_start", TIME, "variant")
+
+
+def _summarize_titles(events: DataFrame, counted: Column) -> DataFrame:
+    dated = _dated(events)
+    starts = _title_starts(dated)
     # As a grouping key, the start lets a caller's filter on first checkouts reach below the join.
-    titles = checkouts.groupBy(TITLE_ID, "title_start").agg(
+    keys = [TITLE_ID, "title_start"]
+    counts = (
         F.count_if(_before_horizon()).alias("first_6mo_checkouts"),
         F.count("*").alias("lifetime_checkouts"),
-        F.min("first").alias("first"),
     )
-    return titles.select(
-        TITLE_ID,
-        "first_6mo_checkouts",
-        "lifetime_checkouts",
-        F.col("title_start").alias("first_checkout"),
-        *(f"first.{name}" for name in ATTRIBUTES),
+    if fits_broadcast(starts):
+        # The first events are then known where they are read, which saves a scan.
+        first = F.when(F.col(TIME) == F.col("title_start"), ordered_row(ATTRIBUTES)).alias("first")
+        marked = dated.join(F.broadcast(starts), TITLE_ID).where(counted)
+        checkouts = marked.select(*keys, TIME, _variant(), first).distinct()
+        titles = checkouts.groupBy(*keys).agg(*counts, F.min("first").alias("first"))
+    else:
+        checkouts = _narrow_with_start(dated, starts).where(counted).distinct()
+        firsts = _attributes_at(dated.withColumnRenamed(TIME, "title_start"), starts, keys)
+        titles = checkouts.groupBy(*keys).agg(*counts).join(firsts, keys)
+    return titles.select("*", "first.*").withColumnRenamed("title_start", "first_checkout")
+
+
+def _count_variants(narrow: DataFrame, events: DataFrame, label: str) -> DataFrame:
+    totals = F.count(TITLE_ID).alias(label), F.min(TIME).alias("first_checkout")
+    variants = measured(narrow.distinct().groupBy(TITLE_ID, "variant").agg(*totals))
+    keys = ["variant", "first_checkout"]
+    keyed = events.select(_variant(), F.col(TIME).alias("first_checkout"), *ATTRIBUTES)
+    return variants.join(_attributes_at(keyed, variants, keys), keys).select(
+        TITLE_ID, label, "first_checkout", *(f"first.{name}" for name in ATTRIBUTES)
     )
 
 
-def _count_variants(events: DataFrame, label: str) -> DataFrame:
-    return (
-        distinct_checkouts(events)
-        .groupBy(TITLE_ID, *ATTRIBUTES)
-        .agg(F.count(TITLE_ID).alias(label), F.min(TIME).alias("first_checkout"))
-        .select(TITLE_ID, label, "first_checkout", *ATTRIBUTES)
-    )
+def _attributes_at(events: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The least attributes, as ``first``, of the events with the wanted keys and a few others."""
+    moment = F.xxhash64(*keys).alias("moment")
+    likely = sieve(events.select("*", moment), wanted.select(moment), "moment")
+    return likely.groupBy(*keys).agg(F.min(ordered_row(ATTRIBUTES)).alias("first"))

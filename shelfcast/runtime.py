@@ -16,6 +16,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that a frame reads. Unlike the estimate, it is not inflated by joins."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

@@ -13,6 +13,7 @@ def _schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 
 # The feed and its daily store.
 LANDED_FEED = _schema(record_no=LONG, fetched_at=TIME, body=TEXT)
+FEED_FILES = _schema(file_key=LONG, days=T.ArrayType(DATE))
 FEED = _schema(
     id=TEXT,
     checkoutyear=LONG,
@@ -84,3 +85,10 @@ REQUEST_ID = "request_id"
 REQUESTS = _schema(_schema(request_id=LONG, release_date=DATE), _DESCRIPTION)
 PREDICTIONS = _schema(request_id=LONG, known_type=FLAG, known_collection=FLAG, prediction=DOUBLE)
 ADVICE = _schema(request_id=LONG, prediction=DOUBLE, copies=LONG)
+BLOCK_FORECASTS = _schema(
+    run_no=INT, request_id=LONG, titles_seen=LONG, last_block=DATE, prediction=DOUBLE
+)
+REGRESSOR_SCORES = _schema(regressor=TEXT, titles=LONG, mse=DOUBLE, r2=DOUBLE)
+_TOPIC_SHARE = _schema(topic=INT, topic_terms=TEXT, known_terms=LONG, share=DOUBLE)
+TITLE_TOPICS = _schema(_schema(item_bibnum=LONG), _TOPIC_SHARE)
+REQUEST_TOPICS = _schema(_schema(request_id=LONG), _TOPIC_SHARE)

@@ -1,15 +1,21 @@
 """A Parquet table whose appends and replacements each happen wholly or not at all."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.scratch import write_and_read
+from shelfcast.functions.dates import in_months, month_label
+from shelfcast.runtime import TASK_BYTES, input_bytes
+from shelfcast.sources import files
 from shelfcast.sources.versions import Delivery, Versions
 
 SEED = 0
+# For each part of a table, the months that it still supplies, or None if it is a single folder.
+Layout = dict[int, list[str] | None]
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -35,31 +41,38 @@ class Table:
 
     ``seed`` names existing Parquet data that serves as version 0. It is read where it lies and
     never changed, so that a large history need not be copied before it can be added to.
+
+    If ``by_month`` names a time column, each version has a folder per month of it. Some months
+    can then be read or replaced without touching the files of the others.
     """
 
     versions: Versions
     schema: StructType
     seed: str | None = None
+    by_month: str | None = None
 
     def parts(self) -> list[int]:
         """The numbers of the versions that make up the table now, oldest first."""
-        return self.versions.notes().get("parts", [SEED] if self.seed else [])
+        return list(self._layout())
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
         return bool(self.parts())
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The table, or only the rows added after a version. A missing table reads as empty."""
-        spark = self.versions.spark
-        folders = [self._folder(part) for part in self.parts() if part > after]
-        if not folders:
-            return empty_frame(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*folders)
+    def read(self, after: int = -1, months: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the rows added after a version, or those of some months (YYYY-MM).
+
+        A missing table reads as empty.
+        """
+        newer = {part: held for part, held in self._layout().items() if part > after}
+        if months is None:
+            return self._scan(newer)
+        wanted = _narrowed(newer, lambda month: month in months)
+        return self._scan(wanted).where(in_months(self.by_month, months))
 
     def append(self, rows: DataFrame, **options) -> DataFrame:
         """Add rows, and return them as read back. Takes the options of ``replace``."""
-        return self._write(rows, self.parts(), **options)
+        return self._write(rows, self._layout(), **options)
 
     def append_new(self, rows: DataFrame) -> DataFrame:
         """Add only the rows that the table lacks, so that a repeated run adds none."""
@@ -73,34 +86,94 @@ class Table:
         keep them out. A ``delivery`` that was written before is skipped. Other options are
         kept as notes.
         """
-        return self._write(rows, [], **options)
+        return self._write(rows, {}, **options)
+
+    def replace_months(self, rows: DataFrame, months: Collection[str], **options) -> DataFrame:
+        """Like ``replace``, but only these months' folders give way to the rows."""
+        others = _narrowed(self._layout(), lambda month: month not in months)
+        kept = {part: held for part, held in others.items() if held != []}
+        return self._write(rows, kept, **options)
 
     def recreate(self, **notes) -> None:
         """Drop whatever the table holds and create it empty, with its declared schema."""
         self.replace(empty_frame(self.versions.spark, self.schema), **notes)
 
+    def compact(self, **notes) -> None:
+        """Merge the appended versions into one, leaving alone the seed and unsplit months."""
+        layout = self._layout()
+        if self.by_month:
+            folders = Counter(month for held in layout.values() for month in held or ())
+            split = [month for month, count in folders.items() if count > 1]
+            filed = {part: held for part, held in layout.items() if held}
+            rows = self._scan(_narrowed(filed, lambda month: month in split))
+            self.replace_months(rows, split, **notes)
+        else:
+            self._write(self.read(after=SEED), {SEED: None} if SEED in layout else {}, **notes)
+
     def retired_folders(self) -> list[str]:
-        """The replaced and abandoned versions, which a retention job may clear away."""
-        parts = self.parts()
-        older = (number for number in self.versions.numbers() if number < max(parts, default=0))
-        return [self.versions.folder(number) for number in sorted(set(older) - set(parts))]
+        """The replaced and abandoned folders, which a retention job may clear away."""
+        layout = self._layout()
+        older = (number for number in self.versions.numbers() if number < max(layout, default=0))
+        whole = [self.versions.folder(number) for number in sorted(set(older) - set(layout))]
+        written = {part: self._written_months(part) for part, held in layout.items() if held}
+        return whole + sorted(set(self._folders(written)) - set(self._folders(layout)))
+
+    def _layout(self) -> Layout:
+        notes = self.versions.notes()
+        parts = notes.get("parts", [SEED] if self.seed else [])
+        return {part: notes.get("months", {}).get(str(part)) for part in parts}
 
     def _write(
         self,
         rows: DataFrame,
-        kept: list[int],
+        kept: Layout,
         before_commit: Callable[[DataFrame], object] | None = None,
         delivery: Delivery | None = None,
         **notes,
     ) -> DataFrame:
         if self.versions.has(delivery):
-            return empty_frame(self.versions.spark, self.schema)
+            return self._scan({})
         with self.versions.new(delivery, **notes) as version:
-            written = write_and_read(conform(rows, self.schema), self._folder(version.number))
+            added = {version.number: self._write_part(conform(rows, self.schema), version.number)}
+            written = self._scan(added)
             if before_commit:
                 before_commit(written)
-            version.notes["parts"] = [*kept, version.number]
+            version.notes.update(parts=[*kept, *added], months=kept | added)
         return written
 
-    def _folder(self, part: int) -> str:
+    def _write_part(self, rows: DataFrame, part: int) -> list[str] | None:
+        if not self.by_month:
+            rows.write.parquet(self._root(part))
+            return None
+        _with_month(rows, self.by_month).write.partitionBy("month").parquet(self._root(part))
+        return self._written_months(part)
+
+    def _scan(self, layout: Layout) -> DataFrame:
+        spark, folders = self.versions.spark, self._folders(layout)
+        if not folders:
+            return empty_frame(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*folders)
+
+    def _folders(self, layout: Layout) -> list[str]:
+        whole = [self._root(part) for part, held in layout.items() if held is None]
+        months = ((part, month) for part, held in layout.items() for month in held or ())
+        return whole + [f"{self._root(part)}/month={month}" for part, month in months]
+
+    def _written_months(self, part: int) -> list[str]:
+        names = files.list_names(self.versions.spark, self._root(part))
+        return sorted(name.removeprefix("month=") for name in names if name.startswith("month="))
+
+    def _root(self, part: int) -> str:
         return self.seed if part == SEED else f"{self.versions.folder(part)}/rows"
+
+
+def _narrowed(layout: Layout, is_kept: Callable[[str], bool]) -> Layout:
+    return {part: held and list(filter(is_kept, held)) for part, held in layout.items()}
+
+
+def _with_month(rows: DataFrame, time: str) -> DataFrame:
+    """Give each task few months to write, and split a large month among several tasks."""
+    filed = rows.withColumn("month", month_label(F.col(time)))
+    if input_bytes(rows) > TASK_BYTES:
+        return filed.hint("rebalance", "month")
+    return filed.repartition(rows.sparkSession.sparkContext.defaultParallelism, "month")

@@ -28,18 +28,21 @@ class Warehouse:
         def versions(name: str) -> Versions:
             return Versions(spark, f"{root}/{name}")
 
-        def table(name: str, schema: StructType, seed: str | None = None) -> Table:
-            return Table(versions(name), schema, seed)
+        def table(name: str, schema: StructType, seed: str | None = None, **layout) -> Table:
+            return Table(versions(name), schema, seed, **layout)
 
         self.spark = spark
         self.root = root
 
+        self.feed_files = table("feed_files", schemas.FEED_FILES)
         self.index = table("index", schemas.MIRROR_INDEX, seed("mirror_index"))
         self.store = DayStore(spark, f"{root}/store", seed("day_store"))
         self.day_coverage = table("day_coverage", schemas.DAY_COVERAGE)
-        self.events = table("events", schemas.LOADED_EVENTS, seed("mirror_events"))
+        self.events = table(
+            "events", schemas.LOADED_EVENTS, seed("mirror_events"), by_month="event_datetime"
+        )
         self.checkouts = table("checkouts", schemas.LOADED_CHECKOUTS)
-        self.catalog = table("catalog", schemas.CATALOG)
+        self.catalog = table("catalog", schemas.CATALOG, by_month="first_checkout")
 
         self.bad_records = table("quarantine/records", schemas.BAD_RECORDS)
         self.bad_lines = table("quarantine/lines", schemas.BAD_LINES)
@@ -49,9 +52,17 @@ class Warehouse:
         self.demand_models = versions("models/demand")
         self.block_models = versions("models/blocks")
         self.cluster_models = versions("models/clusters")
+        self.topic_models = versions("models/topics")
+        self.regressor_scores = table("regressor_scores", schemas.REGRESSOR_SCORES)
+
+        self.block_forecasts = table("block_forecasts", schemas.BLOCK_FORECASTS)
         self.predictions = table("predictions", schemas.PREDICTIONS)
         self.advice = table("advice", schemas.ADVICE)
         self.answers = table("answers", schemas.ADVICE)
+        self.matches = versions("matches")
+        self.buying_lists = versions("buying_lists")
+        self.title_topics = table("title_topics", schemas.TITLE_TOPICS)
+        self.request_topics = table("request_topics", schemas.REQUEST_TOPICS)
 
     @classmethod
     def temporary(cls, spark: SparkSession, export_dir: str | None = None) -> "Warehouse":
