@@ -3,11 +3,12 @@
 Folders are always written before the index that flags them. After a stop between the two, the
 days are still gaps, and the next run replaces their folders with the same records.
 
-Lists of days are the only data collected here, and the calendar bounds their length.
+The days that each landed file holds are noted when it is first parsed, so a later run opens only
+new files and those with a day to load. Lists of days and of those files are all that is collected.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,26 +18,27 @@ from shelfcast.functions.dates import is_among, parse_day
 from shelfcast.operators import audits, feed, index
 from shelfcast.operators.index import Calendar
 from shelfcast.runtime import in_parallel
+from shelfcast.sources.feed_files import Landing
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def start_mirror(warehouse: Warehouse, landed: DataFrame, calendar: Calendar) -> list[date]:
+def start_mirror(warehouse: Warehouse, landing: Landing, calendar: Calendar) -> list[date]:
     """Save an index with every day unmirrored, then load all days from the landed feed."""
     if not warehouse.index.exists():
         extend_mirror_index(warehouse, calendar)
-    return update_mirror(warehouse, landed, calendar)
+    return update_mirror(warehouse, landing, calendar)
 
 
 def update_mirror(
-    warehouse: Warehouse, landed: DataFrame, calendar: Calendar, limit: int | None = None
+    warehouse: Warehouse, landing: Landing, calendar: Calendar, limit: int | None = None
 ) -> list[date]:
     """Load the oldest ``limit`` gaps, or all of them, then flag them. Returns the loaded days."""
     days = oldest_gaps(warehouse, calendar, limit)
     log.info("mirroring %d days", len(days))
-    write_days(warehouse, landed, days)
+    write_days(warehouse, landing, days)
     extended = index.extend_index(warehouse.index.read(), calendar)
     flags = {
         "mirrored": F.col("mirrored") | is_among("index_day", days),
@@ -59,45 +61,60 @@ def mirrored_days(warehouse: Warehouse) -> list[date]:
     return sorted(row.index_day for row in warehouse.index.read().where("mirrored").collect())
 
 
-def write_days(warehouse: Warehouse, landed: DataFrame, days: Sequence[date]) -> None:
-    """Replace these days' folders by the feed's good records, and quarantine its bad ones."""
-    if not days:
-        return
-    needed = F.isnotnull("reason") | is_among("checkout_day", days)
-    typed = stage(feed.type_feed(landed).where(needed))
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.bad_records.append_new(feed.bad_records(typed)),
-        lambda: warehouse.store.replace_days(feed.good_records(typed), days),
-    )
+def write_days(warehouse: Warehouse, landing: Landing, days: Collection[date]) -> None:
+    """Replace these days' folders by the feed's good records, and quarantine its bad ones.
 
+    A day that a stream has written to is topped up instead, since the files that the stream read
+    may be gone by now. New files are screened for bad records even if there is no day to load.
+    """
+    row_if_needed = F.when(F.isnotnull("reason") | is_among("checkout_day", days), F.struct("*"))
+    parsed = feed.type_feed(_records_for(warehouse, landing, days))
+    seen = stage(parsed.select("file_key", "checkout_day", row_if_needed.alias("row")))
+    typed = seen.where(F.isnotnull("row")).select("row.*")
+
+    def screen_files() -> None:
+        warehouse.bad_records.append_new(feed.bad_records(typed))
+        held_days = F.sort_array(F.collect_set("checkout_day")).alias("days")
+        warehouse.feed_files.append_new(seen.groupBy("file_key").agg(held_days))
+
+    def store_days() -> None:
+        streamed = warehouse.store.appended_days().intersection(days)
+        if replaced := sorted(set(days) - streamed):
+            warehouse.store.replace_days(feed.good_records(typed), replaced)
+        if streamed:
+            _append_missing(warehouse, feed.good_records(typed), streamed)
 
-def reload_day(warehouse: Warehouse, landed: DataFrame, day: date | str) -> None:
+    in_parallel(warehouse.spark, screen_files, store_days)
+
+
+def reload_day(warehouse: Warehouse, landing: Landing, day: date | str) -> None:
     """Mirror one day again, given as a date or as YYYY-MM-DD, and leave all others alone.
 
     The index stays as it is. If the day was a gap, the next update loads it once more.
     """
     day = parse_day(day)
-    warehouse.store.replace_days(stage(feed.records_of_day(landed, day)), [day])
+    records = feed.records_of_day(_records_for(warehouse, landing, [day]), day)
+    warehouse.store.replace_days(stage(records), [day])
 
 
-def top_up_mirror(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+def top_up_mirror(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Append the late records of days already mirrored, and return them.
 
     An update skips such days, and a reload would keep nothing but what the landed feed holds.
     """
     mirrored = is_among("checkout_day", mirrored_days(warehouse))
-    records = stage(feed.good_records(feed.type_feed(landed)).where(mirrored))
-    days = [row.checkout_day for row in records.select("checkout_day").distinct().collect()]
-    stored = warehouse.store.read().where(is_among("folder_day", days))
-    late = stage(audits.missing_records(records, stored))
-    warehouse.store.append(late)
-    return late
+    typed = feed.type_feed(landing.read(warehouse.spark))
+    typed = stage(typed.where(F.isnotnull("reason") | mirrored))
+    warehouse.bad_records.append_new(feed.bad_records(typed))
+    records = feed.good_records(typed)
+    days = [day for (day,) in records.select("checkout_day").distinct().collect()]
+    return _append_missing(warehouse, records, days)
 
 
-def quarantine_feed(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+def quarantine_feed(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Quarantine the records that cannot be typed, and return those that were new there."""
-    return warehouse.bad_records.append_new(feed.bad_records(feed.type_feed(landed)))
+    typed = feed.type_feed(landing.read(warehouse.spark))
+    return warehouse.bad_records.append_new(feed.bad_records(typed))
 
 
 def extend_mirror_index(warehouse: Warehouse, calendar: Calendar) -> None:
@@ -117,3 +134,21 @@ def repair_mirror(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     warehouse.index.replace(findings)
     log.info("coverage after the repair: %s", check_mirror(warehouse, calendar).first().asDict())
     return findings.drop("last_update")
+
+
+def _records_for(warehouse: Warehouse, landing: Landing, days: Collection[date]) -> DataFrame:
+    """The records of the files that are new, or that hold one of these days."""
+    if not warehouse.feed_files.exists():
+        return landing.read(warehouse.spark)
+    known = warehouse.feed_files.read()
+    new = landing.files(warehouse.spark).join(known, "file_key", "left_anti")
+    holding = known.select("file_key", F.explode("days").alias("day")).where(is_among("day", days))
+    wanted = new.union(holding.select("file_key")).distinct()
+    return landing.read(warehouse.spark, [key for (key,) in wanted.collect()])
+
+
+def _append_missing(warehouse: Warehouse, records: DataFrame, days: Collection[date]) -> DataFrame:
+    stored = warehouse.store.read().where(is_among("folder_day", days))
+    missing = stage(audits.missing_records(records.where(is_among("checkout_day", days)), stored))
+    warehouse.store.append(missing)
+    return missing

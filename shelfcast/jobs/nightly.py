@@ -6,16 +6,17 @@ from shelfcast.jobs.events import catch_up_events
 from shelfcast.jobs.feature_tables import refresh_feature_tables
 from shelfcast.jobs.mirror import update_mirror
 from shelfcast.operators.index import Calendar
+from shelfcast.sources.feed_files import Landing
 from shelfcast.sources.warehouse import Warehouse
 
 
-def run_nightly(warehouse: Warehouse, landed: DataFrame, calendar: Calendar) -> DataFrame:
+def run_nightly(warehouse: Warehouse, landing: Landing, calendar: Calendar) -> DataFrame:
     """Fill all gaps, load the new folders, refresh the feature tables; return the added events.
 
     Each stage works out from saved state what is left to do, so after a stop the job is simply
     started again.
     """
-    update_mirror(warehouse, landed, calendar)
+    update_mirror(warehouse, landing, calendar)
     added = catch_up_events(warehouse, calendar)
     refresh_feature_tables(warehouse)
     return added

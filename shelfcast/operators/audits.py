@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.rows import fingerprint
 from shelfcast.operators.events import shape_events
-from shelfcast.operators.numbering import top_rows
+from shelfcast.operators.skew import lookup_join
 
 
 def folder_contents(stored: DataFrame) -> DataFrame:
@@ -66,11 +66,15 @@ def feed_against_store(records: DataFrame, stored: DataFrame, index: DataFrame)
 
 
 def missing_records(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first feed record of each id that the folder of its checkout day lacks."""
-    keys = ["checkout_day", "id"]
-    first = top_rows(records.where(F.isnotnull("id")), 1, ["record_no"], keys, "place")
-    held = stored.select(F.col("folder_day").alias("checkout_day"), "id").distinct()
-    return first.drop("place").join(held, keys, "left_anti")
+    """The feed records to which no row in the folder of their checkout day is equal.
+
+    As in every other load, repeats, null ids and other versions of a stored id all stay.
+    """
+    keys, content = ["checkout_day", "checkoutdatetime", "content"], fingerprint(schemas.FEED.names)
+    held = stored.select("folder_day", "checkoutdatetime", content).toDF(*keys).distinct()
+    offered, held = records.withColumn("content", content), held.withColumn("held", F.lit(True))
+    matched = lookup_join(offered, held, keys, "left", spread_by=["record_no"])
+    return matched.where(F.isnull("held")).select(*records.columns)
 
 
 def store_against_events(stored: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfcast.operators import audits, feed, index, sketches
 from shelfcast.operators.index import Calendar
 from shelfcast.plans.inputs import CALENDAR, REQUESTED_DAY
 from shelfcast.schemas import FEED
-from shelfcast.sources.export import read_table
+from shelfcast.sources.export import landing_of, read_table
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -20,8 +20,7 @@ def feed_typed_frame(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, export_dir: str) -> DataFrame:
     """Quarantine the feed records that cannot be typed; returns their reasons and raw texts."""
-    landed = read_table(spark, export_dir, "feed_records")
-    return mirror.quarantine_feed(Warehouse.temporary(spark), landed)
+    return mirror.quarantine_feed(Warehouse.temporary(spark), landing_of(export_dir))
 
 
 def feed_day_extract(spark: SparkSession, export_dir: str, day: str = REQUESTED_DAY) -> DataFrame:
@@ -61,7 +60,7 @@ def mirror_initial_load(
 ) -> DataFrame:
     """Copy the feed into an empty mirror; returns the stored records with their folders."""
     warehouse = Warehouse.temporary(spark)
-    mirror.start_mirror(warehouse, read_table(spark, export_dir, "feed_records"), calendar)
+    mirror.start_mirror(warehouse, landing_of(export_dir), calendar)
     folder = folder_name(F.col("folder_day")).alias("folder")
     return warehouse.store.read().select(folder, *FEED.names)
 
@@ -71,8 +70,7 @@ def mirror_update(
 ) -> DataFrame:
     """Load the oldest gaps from the feed; returns each day's flag and folder size afterwards."""
     warehouse = Warehouse.temporary(spark, export_dir)
-    landed = read_table(spark, export_dir, "feed_records")
-    loaded = mirror.update_mirror(warehouse, landed, calendar, limit)
+    loaded = mirror.update_mirror(warehouse, landing_of(export_dir), calendar, limit)
     folders = audits.folder_contents(warehouse.store.read())
     return (
         warehouse.index.read()
@@ -97,13 +95,13 @@ def mirror_update_resume(
 
     Returns what the folders of all the original gaps hold in the end.
     """
-    landed = read_table(spark, export_dir, "feed_records")
+    landing = landing_of(export_dir)
     stopped = Warehouse.temporary(spark, export_dir)
     gaps = mirror.oldest_gaps(stopped, calendar)
-    mirror.write_days(stopped, landed, gaps[:stop_after])
+    mirror.write_days(stopped, landing, gaps[:stop_after])
 
     restarted = Warehouse(spark, stopped.root)
-    mirror.update_mirror(restarted, landed, calendar)
+    mirror.update_mirror(restarted, landing, calendar)
     filled = restarted.store.read().where(is_among("folder_day", gaps))
     return filled.select("folder_day", *FEED.names)
 
@@ -111,7 +109,7 @@ def mirror_update_resume(
 def mirror_day_reload(spark: SparkSession, export_dir: str, day: str = REQUESTED_DAY) -> DataFrame:
     """Mirror one day again; returns the contents of every folder afterwards."""
     warehouse = Warehouse.temporary(spark, export_dir)
-    mirror.reload_day(warehouse, read_table(spark, export_dir, "feed_records"), day)
+    mirror.reload_day(warehouse, landing_of(export_dir), day)
     folders = audits.folder_contents(warehouse.store.read())
     reloaded = (folders.folder_day == parse_day(day)).alias("reloaded")
     return folders.select("folder_day", reloaded, *folders.columns[1:])
@@ -120,7 +118,7 @@ def mirror_day_reload(spark: SparkSession, export_dir: str, day: str = REQUESTED
 def mirror_top_up(spark: SparkSession, export_dir: str) -> DataFrame:
     """Append late records to the folders of mirrored days; returns those rows as stored."""
     warehouse = Warehouse.temporary(spark, export_dir)
-    mirror.top_up_mirror(warehouse, read_table(spark, export_dir, "feed_records"))
+    mirror.top_up_mirror(warehouse, landing_of(export_dir))
     added = warehouse.store.read().where(F.col("load") == warehouse.store.last_load())
     return added.select("record_no", "folder_day", *FEED.names)
 

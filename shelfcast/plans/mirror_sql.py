@@ -130,10 +130,9 @@ FROM stored GROUP BY folder_day"""
 MIRROR_TOP_UP = f"""
 WITH {TYPED_FEED}
 SELECT record_no, checkout_day AS folder_day, {FEED_COLUMNS} FROM good
-WHERE id IS NOT NULL
-  AND checkout_day IN (SELECT index_day FROM mirror_index WHERE mirrored)
-  AND NOT EXISTS (FROM day_store s WHERE s.folder_day = good.checkout_day AND s.id = good.id)
-QUALIFY row_number() OVER (PARTITION BY checkout_day, id ORDER BY record_no) = 1"""
+WHERE checkout_day IN (SELECT index_day FROM mirror_index WHERE mirrored)
+  AND json_array(checkout_day, {FEED_COLUMNS})
+      NOT IN (SELECT json_array(folder_day, {FEED_COLUMNS}) FROM day_store)"""
 
 STORE_COMPACT = f"SELECT folder_day, {FEED_COLUMNS} FROM day_store"
 

@@ -54,9 +54,15 @@ class DayStore:
     def append(self, records: DataFrame, delivery: Delivery | None = None) -> None:
         """Add typed records to the folders of their ``checkout_day``, once per delivery."""
         if not self._loads.has(delivery):
-            with self._loads.new(delivery) as load:
+            days = {day for (day,) in records.select("checkout_day").distinct().collect()}
+            appended = sorted(day.isoformat() for day in days | self.appended_days())
+            with self._loads.new(delivery, appended=appended) as load:
                 self._write(records, load)
 
+    def appended_days(self) -> set[date]:
+        """The days that were ever appended to, and so may hold records that no feed still has."""
+        return set(map(date.fromisoformat, self._loads.notes().get("appended", [])))
+
     def replace_days(self, records: DataFrame, days: Sequence[date]) -> None:
         """Leave each of these days holding exactly the given records of that ``checkout_day``."""
         with self._loads.new() as load:

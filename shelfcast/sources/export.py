@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.sources.feed_files import Landing
 
 TABLES = {
     "feed_records": schemas.LANDED_FEED,
@@ -23,3 +24,8 @@ def table_path(export_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     """Read an exported table with its declared schema, which spares the inference job."""
     return spark.read.schema(TABLES[name]).parquet(table_path(export_dir, name))
+
+
+def landing_of(export_dir: str) -> Landing:
+    """The export's feed records, as files for the mirror jobs to read."""
+    return Landing(table_path(export_dir, "feed_records"))

@@ -1,35 +1,78 @@
 """The feed as it lands, in files that hold one JSON text per record."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast import schemas
+from shelfcast.operators.skew import lookup_join
+from shelfcast.sources.scratch import stage
 
 FORMATS = ("parquet", "jsonl", "json")
+# A file that is written anew gets a new key. Two bits are spare, so that a position can be added.
+_FILE_KEY = "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_modification_time), 2)"
 
 
-def read_feed(
-    reader: DataFrameReader | DataStreamReader, path: str, file_format: str = "parquet"
-) -> DataFrame:
-    """Read landed records with ``spark.read`` or ``spark.readStream``.
+@dataclass(frozen=True)
+class Landing:
+    """The path where the feed's files land, and their format.
 
     ``parquet`` rows wrap each text with its ``record_no`` and ``fetched_at``. A ``jsonl`` file has
-    a bare record per line, and a ``json`` file is one response of the feed: an array of records.
-    Bare records get the time of their file, and a hash of file and text as their number.
+    a bare record per line, and may have any size. A ``json`` file is one response of the feed, an
+    array of at most 100,000 records, and is parsed by one task.
+
+    Bare records get the time of their file. Their number is the file's key plus their position,
+    so it rises through the file, and is the same in every batch job and stream.
     """
-    if file_format not in FORMATS:
-        raise ValueError(f"the feed format must be one of {FORMATS}, got {file_format!r}")
-    if file_format == "parquet":
-        return reader.schema(schemas.LANDED_FEED).parquet(path)
-
-    texts = reader.text(path, wholetext=file_format == "json").select("value", "_metadata.*")
-    if file_format == "json":
-        # A response that is no array stays whole, and ends up in quarantine.
-        records = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
-        texts = texts.withColumn("value", F.explode(records))
-    return texts.select(
-        F.xxhash64("file_path", "value").alias("record_no"),
-        F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+
+    path: str
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.file_format not in FORMATS:
+            raise ValueError(f"the feed format must be one of {FORMATS}, got {self.file_format!r}")
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The ``file_key`` of each landed file. No file is opened."""
+        return spark.read.format("binaryFile").load(self.path).selectExpr(f"{_FILE_KEY} file_key")
+
+    def read(self, spark: SparkSession, file_keys: Collection[int] | None = None) -> DataFrame:
+        """The records of all files, or of the given ones, each with its ``file_key``."""
+        return self.numbered(self._records(spark.read, file_keys))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream. Pass each micro-batch to ``numbered`` if it needs numbers."""
+        return self._records(spark.readStream)
+
+    def numbered(self, records: DataFrame) -> DataFrame:
+        """Give bare records their ``record_no``, after counting those in each block of a file."""
+        if self.file_format == "parquet":
+            return records
+        on, rows = ["file_key", "block"], records.withColumn("row", F.monotonically_increasing_id())
+        before = F.sum("size").over(Window.partitionBy("file_key").orderBy("block")) - F.col("size")
+        blocks = rows.groupBy(*on).agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
+        blocks = stage(blocks.withColumn("shift", before - F.col("first_row")))
+        placed = lookup_join(rows, blocks, on, popularity="size", spread_by=["row"])
+        number = F.col("file_key") + (F.col("row") + F.col("shift"))
+        return placed.select(number.alias("record_no"), "fetched_at", "body", "file_key")
+
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, file_keys: Collection[int] | None = None
+    ) -> DataFrame:
+        if self.file_format == "parquet":
+            rows, columns = reader.schema(schemas.LANDED_FEED).parquet(self.path), ["*"]
+        else:
+            rows = reader.text(self.path, wholetext=self.file_format == "json")
+            # A response that is no array stays whole, and ends up in quarantine.
+            items = F.explode(F.coalesce(F.from_json("value", "array<string>"), F.array("value")))
+            columns = [
+                F.col("_metadata.file_block_start").alias("block"),
+                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+                (items if self.file_format == "json" else F.col("value")).alias("body"),
+            ]
+        if file_keys is not None:
+            rows = rows.where(f"{_FILE_KEY} IN ({', '.join(map(str, file_keys)) or 'NULL'})")
+        return rows.select(*columns, F.expr(_FILE_KEY).alias("file_key"))

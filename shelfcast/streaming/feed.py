@@ -1,9 +1,5 @@
 """Streams over the landed feed. None has a watermark, so no record is dropped for being late."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +7,7 @@ from shelfcast.jobs.events import load_events
 from shelfcast.operators import feed
 from shelfcast.operators.events import shape_events
 from shelfcast.runtime import in_parallel
-from shelfcast.sources.feed_files import read_feed
+from shelfcast.sources.feed_files import Landing
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.versions import Delivery
 from shelfcast.sources.warehouse import Warehouse
@@ -24,29 +20,30 @@ COVERAGE_PARTITIONS = 4
 
 
 def mirror_feed(
-    warehouse: Warehouse, landing: str, file_format: str = "parquet", interval: str | None = None
+    warehouse: Warehouse, path: str, file_format: str = "parquet", interval: str | None = None
 ) -> StreamingQuery:
-    """Append each good record to the folder of its day, and quarantine the bad ones."""
-    landed = read_feed(warehouse.spark.readStream, landing, file_format)
-    handle = partial(_type_and_write, warehouse, warehouse.store.append)
-    return start_stream(warehouse, "mirror", landed, handle, interval)
+    """Append each good record to the folder of its day, and quarantine the bad ones.
+
+    One record does not show that its day is complete, so flagging is left to the next update.
+    That adds what a streamed day still lacks, and removes nothing from it.
+    """
+    landing = Landing(path, file_format)
+    return _start_typed(warehouse, "mirror", landing, warehouse.store.append, interval)
 
 
 def load_feed_events(
-    warehouse: Warehouse, landing: str, file_format: str = "parquet", interval: str | None = None
+    warehouse: Warehouse, path: str, file_format: str = "parquet", interval: str | None = None
 ) -> StreamingQuery:
     """Load records straight into the event table. The table itself remembers the ids seen."""
 
     def load(records: DataFrame, delivery: Delivery) -> None:
         load_events(warehouse, shape_events(records, *LANDING_ORDER), LANDING_ORDER, delivery)
 
-    landed = read_feed(warehouse.spark.readStream, landing, file_format)
-    handle = partial(_type_and_write, warehouse, load)
-    return start_stream(warehouse, "event_load", landed, handle, interval)
+    return _start_typed(warehouse, "event_load", Landing(path, file_format), load, interval)
 
 
 def track_coverage(
-    warehouse: Warehouse, landing: str, file_format: str = "parquet", interval: str | None = None
+    warehouse: Warehouse, path: str, file_format: str = "parquet", interval: str | None = None
 ) -> StreamingQuery:
     """Keep running counts per checkout day in Spark's state, and store them after each delivery."""
 
@@ -54,30 +51,30 @@ def track_coverage(
         # Every batch is the whole table, so a replay can simply be written again.
         warehouse.day_coverage.replace(counts)
 
-    landed = read_feed(warehouse.spark.readStream, landing, file_format)
+    landed = Landing(path, file_format).stream(_own_session(warehouse.spark, COVERAGE_PARTITIONS))
     counts = feed.day_coverage(feed.good_records(feed.type_feed(landed)))
-    with _shuffle_partitions(warehouse.spark, COVERAGE_PARTITIONS):
-        return start_stream(warehouse, "day_coverage", counts, handle, interval, "complete")
-
-
-def _type_and_write(
-    warehouse: Warehouse, write_good: Handler, landed: DataFrame, delivery: Delivery
-) -> None:
-    typed = stage(feed.type_feed(landed))
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.bad_records.append(feed.bad_records(typed), delivery=delivery),
-        lambda: write_good(feed.good_records(typed), delivery),
-    )
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return start_stream(warehouse, "day_coverage", counts, handle, interval, "complete")
+
+
+def _start_typed(
+    warehouse: Warehouse, name: str, landing: Landing, write_good: Handler, interval: str | None
+) -> StreamingQuery:
+    def handle(landed: DataFrame, delivery: Delivery) -> None:
+        typed = stage(feed.type_feed(landing.numbered(landed)))
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.bad_records.append(feed.bad_records(typed), delivery=delivery),
+            lambda: write_good(feed.good_records(typed), delivery),
+        )
+
+    return start_stream(warehouse, name, landing.stream(warehouse.spark), handle, interval)
+
+
+def _own_session(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """A session like this one but for its partitions, so that no other job sees the change."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or session.conf.get(name, None) is None:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    return session

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.sources.export import TABLES, table_path
+from shelfcast.sources.feed_files import Landing
+from shelfcast.sources.scratch import scratch_folder
 
 
 class Stop(Exception):
@@ -85,6 +88,19 @@ def landed(spark, bodies, first_no=0, fetched="2005-04-18 02:00"):
     return frame(spark, schemas.LANDED_FEED, rows)
 
 
+def landing(spark, bodies, first_no=0):
+    path = f"{scratch_folder(spark)}/feed"
+    landed(spark, bodies, first_no).write.parquet(path)
+    return Landing(path)
+
+
+def spoil(path):
+    """Overwrite a file with made-up damage but keep its time, so that only opening it can tell."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def dicts(result):
     return [row.asDict() for row in result.collect()]
 

@@ -8,7 +8,7 @@ from shelfcast import schemas
 from shelfcast.jobs import events, feature_tables, mirror, nightly
 from shelfcast.operators.events import key_violations, length_violations
 from shelfcast.operators.index import Calendar
-from tests.support import Stop, body, column, data_files, event, frame, landed, stop, tuples
+from tests.support import Stop, body, column, data_files, event, frame, landing, stop, tuples
 
 CALENDAR = Calendar(today=date(2005, 4, 16))
 FEED = [
@@ -79,8 +79,8 @@ def test_bulk_lines_are_parsed_by_position(spark, warehouse):
 
 
 def test_backfill_and_rebuild_take_mirrored_days_only(spark, warehouse):
-    mirror.start_mirror(warehouse, landed(spark, FEED), CALENDAR)
-    mirror.reload_day(warehouse, landed(spark, FEED), "2005-04-16")
+    mirror.start_mirror(warehouse, landing(spark, FEED), CALENDAR)
+    mirror.reload_day(warehouse, landing(spark, FEED), "2005-04-16")
     warehouse.events.append(frame(spark, schemas.EVENT, [event("stray")]))
     events.backfill_events(warehouse, "2005-04-14")
     assert column(warehouse.events.read(), "event_id") == ["b", "stray"]
@@ -92,7 +92,7 @@ def test_backfill_and_rebuild_take_mirrored_days_only(spark, warehouse):
 
 
 def test_the_nightly_job_survives_stops_and_reads_only_new_folders(spark, warehouse, monkeypatch):
-    feed, next_night = landed(spark, FEED), Calendar(date(2005, 4, 17))
+    feed, next_night = landing(spark, FEED), Calendar(date(2005, 4, 17))
     nightly.run_nightly(warehouse, feed, CALENDAR)
     for path in data_files(warehouse.store.root):
         path.write_bytes(b"made unreadable for this test")

@@ -9,7 +9,19 @@ from shelfcast.jobs import mirror
 from shelfcast.operators import audits, index
 from shelfcast.operators.feed import good_records, type_feed
 from shelfcast.operators.index import Calendar
-from tests.support import body, column, data_files, frame, landed, tuples
+from shelfcast.sources.feed_files import Landing
+from tests.support import (
+    at,
+    body,
+    column,
+    data_files,
+    event,
+    frame,
+    landing,
+    settings,
+    spoil,
+    tuples,
+)
 
 CALENDAR = Calendar(today=date(2005, 4, 18))
 
@@ -31,7 +43,7 @@ def save_index(warehouse, **flags):
 def feed(spark):
     """Five good records and a cut-off one, made up for the tests."""
     good = [on(13, "a"), on(14, "b"), on(14, "b"), on(17, None), on(18, "today")]
-    return landed(spark, [*good, "{"])
+    return landing(spark, [*good, "{"])
 
 
 def test_an_empty_mirror_is_filled_through_yesterday(warehouse, feed):
@@ -61,7 +73,7 @@ def test_a_limit_takes_the_oldest_gaps(warehouse, feed):
 
 
 def test_a_restart_clears_leftovers_and_doubles_nothing(spark, warehouse, feed):
-    mirror.write_days(warehouse, landed(spark, [on(16, "stale")]), [april(16)])
+    mirror.write_days(warehouse, landing(spark, [on(16, "stale")]), [april(16)])
     mirror.write_days(warehouse, feed, [april(13), april(14)])
     mirror.update_mirror(warehouse, feed, CALENDAR)
     assert column(warehouse.store.read(), "id") == ["a", "b", "b", None]
@@ -71,10 +83,59 @@ def test_a_restart_clears_leftovers_and_doubles_nothing(spark, warehouse, feed):
 
 def test_topping_up_adds_late_records_once_and_removes_nothing(spark, warehouse, feed):
     mirror.update_mirror(warehouse, feed, CALENDAR, limit=2)
-    later = landed(spark, [on(13, "b"), on(13, "b"), on(14, "b"), on(14, None), on(16, "gap")])
-    assert column(mirror.top_up_mirror(warehouse, later), "record_no") == [0]
+    late = [on(13, "b"), on(13, "b"), on(14, None), body("b", "2005-04-14T11:00:00")]
+    later = landing(spark, [*late, on(14, "b"), on(16, "gap"), "<html>"], first_no=10)
+    assert column(mirror.top_up_mirror(warehouse, later), "record_no") == [10, 11, 12, 13]
     assert mirror.top_up_mirror(warehouse, later).isEmpty()
-    assert column(warehouse.store.read_day(april(13)), "id") == ["a", "b"]
+    assert column(warehouse.store.read_day(april(13)), "id") == ["a", "b", "b"]
+    assert column(warehouse.bad_records.read(), "record_no") == [5, 16]
+
+
+def test_lines_keep_their_numbers_however_their_file_is_split(spark, tmp_path):
+    lines = [on(13, str(number % 7)) for number in range(200)]
+    (tmp_path / "feed.jsonl").write_text("\n".join(lines))
+    feed = Landing(str(tmp_path), "jsonl")
+    whole = tuples(feed.read(spark), "record_no", "body")
+    assert whole == list(enumerate(lines, whole[0][0]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert tuples(feed.read(spark), "record_no", "body") == whole
+
+
+def test_only_new_files_and_those_with_a_gap_are_opened(warehouse, tmp_path):
+    (folder := tmp_path / "landing").mkdir()
+    feed = Landing(str(folder), "jsonl")
+    (folder / "old.jsonl").write_text(on(13, "a"))
+    (folder / "waiting.jsonl").write_text(on(14, "b"))
+    mirror.update_mirror(warehouse, feed, CALENDAR, limit=1)
+    spoil(folder / "old.jsonl")
+    (folder / "new.jsonl").write_text(on(15, "c"))
+    mirror.update_mirror(warehouse, feed, CALENDAR)
+    assert column(warehouse.store.read(), "id") == ["a", "b", "c"]
+
+    # Three equal cut-off lines, made up for the test, land when there is no gap left.
+    (folder / "broken.jsonl").write_text("{\n{\n{")
+    assert mirror.update_mirror(warehouse, feed, CALENDAR) == []
+    assert column(warehouse.bad_records.read(), "body") == ["{"] * 3
+
+
+def test_folder_faults_are_counted_by_kind(spark):
+    rows = [("a", 2005, "2005-04-13"), ("a", 2004, "2005-04-13"), ("a", None, "2005-04-14")]
+    rows += [(None, 2005, None), (None, 2005, "2005-04-13 23:59:59.9995")]
+    schema = "id string, checkoutyear bigint, checkoutdatetime timestamp_ntz, folder_day date"
+    stored = frame(spark, schema, [(key, year, at(time), april(13)) for key, year, time in rows])
+    assert tuples(audits.folder_faults(stored)) == [(april(13), 5, 1, 1, 1, 2, 2)]
+
+
+def test_an_event_agrees_with_the_store_if_any_stored_row_equals_it(spark):
+    held = [("same", 1), ("same", 2), ("changed", 2), ("unloaded", 1), ("unloaded", 1), (None, 1)]
+    rows = [{"id": key, "bibnumber": title, "folder_day": april(13)} for key, title in held]
+    events = frame(spark, schemas.EVENT, [event(key, None) for key in ("same", "changed", "lost")])
+    found = audits.store_against_events(frame(spark, schemas.EXPORTED_STORE, rows), events)
+    assert tuples(found) == [
+        ("changed", "changed", 1, april(13)),
+        ("lost", "not_in_store", 0, None),
+        ("unloaded", "not_loaded", 2, april(13)),
+    ]
 
 
 def test_extending_keeps_flags_and_freshness(warehouse):
@@ -108,7 +169,8 @@ def test_repair_believes_the_store_alone(warehouse, feed):
 def test_only_flagged_days_with_missing_ids_need_a_reload(spark, warehouse, feed):
     save_index(warehouse, day13=True, day14=False, day17=True)
     stored = frame(spark, "folder_day date, id string", [(april(14), "a"), (april(17), None)])
-    days = audits.feed_against_store(good_records(type_feed(feed)), stored, warehouse.index.read())
+    records = good_records(type_feed(feed.read(spark)))
+    days = audits.feed_against_store(records, stored, warehouse.index.read())
     assert tuples(days) == [
         (april(13), True, 1, 0, 1, True),
         (april(14), False, 1, 1, 1, False),

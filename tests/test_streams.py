@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast import schemas
-from shelfcast.jobs import forecasts, training
+from shelfcast.jobs import forecasts, nightly, training
 from shelfcast.operators.cohorts import Cohort
+from shelfcast.operators.index import Calendar
 from shelfcast.sources import files
 from shelfcast.streaming import feed, upkeep
+from tests import support
 from tests.support import Stop, at, body, column, event, frame, landed, tuples
 
 
@@ -68,6 +70,26 @@ def test_raw_responses_stream_into_the_store(warehouse, tmp_path):
     assert column(warehouse.bad_records.read(), "body") == ["<html>\nGateway timed out</html>"]
 
 
+@pytest.mark.parametrize("file_format", ["json", "jsonl"])
+def test_the_first_of_a_file_wins_for_every_id(warehouse, tmp_path, file_format):
+    records = [body(str(n % 50), "2005-04-17T10:00:00", bibnumber=n // 50) for n in range(100)]
+    (folder := tmp_path / "landing").mkdir()
+    text = f"[{','.join(records)}]" if file_format == "json" else "\n".join(records)
+    (folder / "feed").write_text(text)
+    feed.load_feed_events(warehouse, str(folder), file_format).awaitTermination()
+    assert column(warehouse.events.read(), "item_bibnum") == [0] * 50
+    assert len(set(column(warehouse.refused_events.read(), "record_no"))) == 50
+
+
+def test_streamed_rows_survive_a_nightly_run_on_other_files(spark, warehouse, deliver, first):
+    deliver(feed.mirror_feed, first)
+    newer = [body("a", "2005-04-17T10:00:00"), body("b", "2005-04-17T11:00:00")]
+    nightly.run_nightly(warehouse, support.landing(spark, newer), Calendar(date(2005, 4, 18)))
+    assert column(warehouse.store.read(), "record_no") == [1, 10, 11]
+    assert column(warehouse.events.read(), "event_id") == ["a", "b"]
+    assert warehouse.store.retired_folders() == []
+
+
 def test_each_record_is_counted_once(warehouse, deliver, first, late):
     deliver(feed.track_coverage, first)
     deliver(feed.track_coverage, late, stop_after="day_coverage")
