@@ -2,11 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.numbering import number_rows
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import REQUEST_ID, TITLE_ID
+from shelfcast.sources.scratch import stage
+
+DAY_SECONDS = 86_400
 
 
 @dataclass(frozen=True)
@@ -52,3 +56,56 @@ def copies_against_stock(
         lent.alias("copies_seen"),
         (lent - due).alias("spare_copies"),
     )
+
+
+def turnaround(stored: DataFrame, policy: LoanPolicy = LoanPolicy()) -> DataFrame:
+    """Per media type, how many days pass until a lent copy is lent again.
+
+    ``short_gaps`` counts the gaps under the policy's loan days. ``p10_days`` and ``p50_days`` are
+    exact: the least gaps with a tenth and with half of the type's gaps at or below them.
+    """
+    # Unlike the type itself, its JSON is never null, so it can be a key.
+    loans = stage(_loan_gaps(stored).withColumn("kind", F.to_json(F.array("itemtype"))))
+    seconds = F.col("gap_seconds")
+    totals = loans.groupBy("kind", "itemtype").agg(
+        F.count("*").alias("loans"),
+        F.count_distinct("itembarcode").alias("copies"),
+        F.count(seconds).alias("gaps"),
+        F.count_if(seconds < policy.loan_days * DAY_SECONDS).alias("short_gaps"),
+        F.try_divide(F.sum(seconds).cast("double") / DAY_SECONDS, F.count(seconds)).alias("mean"),
+    )
+
+    def quantile(parts: int) -> Column:
+        is_at = F.col("position") == F.floor((F.col("group_size") - 1) / parts)
+        return F.max(F.when(is_at, seconds)).cast("double") / DAY_SECONDS
+
+    gaps = loans.where(seconds.isNotNull()).select("kind", seconds, "lot")
+    ranked = number_rows(gaps, [seconds, "lot"], within=["kind"]).groupBy("kind")
+    quantiles = ranked.agg(quantile(10).alias("p10_days"), quantile(2).alias("p50_days"))
+    joined = totals.join(quantiles, "kind", "left")
+    return joined.withColumn("mean_days", F.col("mean")).drop("kind", "mean")
+
+
+def _loan_gaps(stored: DataFrame) -> DataFrame:
+    """Each loan with the seconds until its copy's next, and a ``lot`` to break ties.
+
+    A placeholder barcode may be on countless loans, so no window spans a copy's loans. The first
+    looks within one day. In the second, only the last loans of the copy's days meet.
+    """
+    time = F.col("checkoutdatetime")
+    day = Window.partitionBy("itembarcode", time.cast("date")).orderBy(time)
+    that_day = {"next_that_day": F.lead(time).over(day), "first_that_day": F.min(time).over(day)}
+    day_ends = Window.partitionBy("itembarcode", "next_that_day").orderBy(time)
+    following = F.coalesce("next_that_day", F.lead("first_that_day").over(day_ends))
+    return (
+        stored.dropna(subset=["itembarcode", "checkoutdatetime"])
+        .groupBy("itembarcode", time)
+        .agg(F.min("itemtype").alias("itemtype"))
+        .withColumns(that_day)
+        .select(
+            "itembarcode",
+            "itemtype",
+            (following - time).cast("decimal(18, 6)").alias("gap_seconds"),
+            F.hash("itembarcode", time).alias("lot"),
+        )
+    )

@@ -11,13 +11,13 @@ from shelfcast.jobs.feature_tables import UPDATE_ORDER
 from shelfcast.jobs.nightly import run_nightly
 from shelfcast.operators import catalog
 from shelfcast.operators.cohorts import Cohort, split_titles
-from shelfcast.operators.copies import LoanPolicy, copies_against_stock
+from shelfcast.operators.copies import LoanPolicy, copies_against_stock, turnaround
 from shelfcast.operators.events import accepted_events
 from shelfcast.operators.index import Calendar
 from shelfcast.operators.sketches import demand_quantiles
 from shelfcast.plans.inputs import CALENDAR, COHORT, cohort_titles, mature_catalog
 from shelfcast.schemas import CHECKOUT, CODES, TITLE_ID
-from shelfcast.sources.export import read_table
+from shelfcast.sources.export import landing_of, read_table
 from shelfcast.sources.scratch import scratch_folder, stage
 from shelfcast.sources.warehouse import Warehouse
 
@@ -105,7 +105,7 @@ def nightly_refresh(
     """Run the whole upkeep; returns the catalog with the events that the run added per title."""
     warehouse = Warehouse.temporary(spark, export_dir)
     feature_tables.build_checkouts(warehouse)
-    added = run_nightly(warehouse, read_table(spark, export_dir, "feed_records"), calendar)
+    added = run_nightly(warehouse, landing_of(export_dir), calendar)
     return _catalog_counting(warehouse, added, "new_events")
 
 
@@ -140,6 +140,13 @@ def copies_vs_stock(
     return copies_against_stock(periods, read_table(spark, export_dir, "day_store"), policy)
 
 
+def copy_turnaround(
+    spark: SparkSession, export_dir: str, policy: LoanPolicy = LoanPolicy()
+) -> DataFrame:
+    """How soon a copy of each media type is lent again, to test the assumed loan days."""
+    return turnaround(read_table(spark, export_dir, "day_store"), policy)
+
+
 def _catalog_counting(warehouse: Warehouse, rows: DataFrame, name: str) -> DataFrame:
     counts = rows.groupBy(TITLE_ID).agg(F.count("*").alias(name))
     return warehouse.catalog.read().join(counts, TITLE_ID, "left").fillna(0, [name])

@@ -136,3 +136,18 @@ FROM ({MATURE_COHORT})
 LEFT JOIN day_store ON bibnumber = item_bibnum
                    AND checkoutdatetime >= first_checkout AND checkoutdatetime < horizon
 GROUP BY item_bibnum, label"""
+
+COPY_TURNAROUND = """
+WITH lent AS (
+    SELECT itembarcode, epoch_us(checkoutdatetime) AS micros, min(itemtype) AS itemtype
+    FROM day_store WHERE itembarcode IS NOT NULL AND checkoutdatetime IS NOT NULL GROUP BY ALL
+),
+spaced AS (
+    SELECT *, (lead(micros) OVER (PARTITION BY itembarcode ORDER BY micros) - micros) / 864e8 AS gap
+    FROM lent
+)
+SELECT itemtype, count(*) AS loans, count(DISTINCT itembarcode) AS copies, count(gap) AS gaps,
+       count(*) FILTER (gap < 21) AS short_gaps,
+       list(gap ORDER BY gap)[(count(gap) + 9) // 10] AS p10_days,
+       list(gap ORDER BY gap)[(count(gap) + 1) // 2] AS p50_days, avg(gap) AS mean_days
+FROM spaced GROUP BY itemtype"""

@@ -1,6 +1,7 @@
 """The six-month count at its boundaries, its upkeep, and the cohorts drawn from it."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from shelfcast import schemas
 from shelfcast.jobs import feature_tables
 from shelfcast.operators import catalog, cohorts
-from shelfcast.operators.copies import LoanPolicy, advise_copies, copies_against_stock
-from tests.support import at, column, data_files, event, frame, tuples
+from shelfcast.operators.copies import LoanPolicy, advise_copies, copies_against_stock, turnaround
+from shelfcast.sources.scratch import stage
+from tests.support import at, column, data_files, event, frame, spoil, tuples
 
 COUNTS = ("item_bibnum", "item_collection", "first_6mo_checkouts")
 
@@ -68,6 +70,60 @@ def test_a_title_with_a_third_of_all_events(spark, as_if_large):
     assert tuples(counts) == [(1, 100_000), (25_000, 1)]
 
 
+@pytest.mark.parametrize(
+    "count", [catalog.title_catalog, catalog.variant_catalog, catalog.lifetime_catalog]
+)
+def test_events_are_shuffled_without_their_texts(spark, events, count, request, capsys):
+    expected = tuples(count(events))
+    request.getfixturevalue("as_if_large")
+    counted = count(stage(events))
+    counted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("item_subjects" in columns for columns in shuffled)
+    assert tuples(counted) == expected
+
+
+def test_how_far_lifetime_counts_overstate(events):
+    assert tuples(catalog.lifetime_overstatement(events)) == [
+        (date(2018, 1, 1), None, 1, 3, 5, 1, 5 / 3),
+        (date(2018, 8, 1), None, 1, 2, 3, 1, 1.5),
+    ]
+
+
+def test_a_refresh_leaves_old_months_alone(spark, warehouse, events):
+    warehouse.events.append(events)
+    feature_tables.init_feature_tables(warehouse)
+    added = frame(spark, schemas.EVENT, [loan("2018-09-01", 2, "film"), loan("2019-03-01", 4, "")])
+    warehouse.events.append(added)
+    for path in data_files(warehouse.events.versions.root):
+        if path.parent.name < "month=2018-08":
+            spoil(path)
+    before = data_files(warehouse.catalog.versions.root)
+    feature_tables.refresh_feature_tables(warehouse)
+    assert tuples(warehouse.catalog.read()) == tuples(catalog.title_catalog(events.union(added)))
+    written = data_files(warehouse.catalog.versions.root).keys() - before.keys()
+    assert sorted(path.parent.name for path in written) == ["month=2018-08", "month=2019-03"]
+    assert warehouse.retired_folders() == [f"{warehouse.root}/catalog/v000001/rows/month=2018-08"]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_compaction_changes_no_row_even_if_it_stops_midway(spark, warehouse, events, stopped):
+    added = frame(spark, schemas.EVENT, [loan("2018-01-20", 5, ""), loan(None, 5, "")])
+    for rows in (events, added):
+        warehouse.events.append(rows)
+        feature_tables.refresh_feature_tables(warehouse)
+    tables = warehouse.events, warehouse.checkouts, warehouse.catalog
+    before = [tuples(table.read()) for table in tables]
+    if stopped:
+        warehouse.events.compact(merged_through=2)
+    feature_tables.compact_tables(warehouse)
+    feature_tables.refresh_feature_tables(warehouse)
+    assert [tuples(table.read()) for table in tables] == before
+    months = [path.split("/")[-2] for path in warehouse.events.read().inputFiles()]
+    assert len(months) == len(set(months))
+    assert len(warehouse.checkouts.parts()) == 1
+
+
 def test_a_late_event_can_lower_the_count(spark, events):
     rows = [loan("2017-06-01", 1, "old"), *(loan("2020-01-01", title, "new") for title in (2, 3))]
     changes = catalog.catalog_changes(events, frame(spark, schemas.EVENT, rows))
@@ -135,6 +191,20 @@ def test_mature_titles_and_the_copies_that_they_needed(spark, events):
     assert tuples(copies_against_stock(mature, stored)) == [(2, 2, 1, 2, 1)]
 
 
+def test_gaps_between_loans_of_a_copy(spark):
+    loans = [("x", "2018-01-01", "dvd"), ("x", "2018-01-01", "book"), ("x", "2018-01-01", None)]
+    loans += [("x", "2018-01-01 06:00", "book"), ("x", "2018-01-01 18:00", "book")]
+    loans += [("x", "2018-01-22 18:00", "book"), ("x", "2018-01-22 21:00", "dvd")]
+    loans += [("X", "2018-01-02", None), (None, "2018-01-03", "book"), ("x", None, "map")]
+    schema = "itembarcode string, checkoutdatetime timestamp_ntz, itemtype string"
+    stored = frame(spark, schema, [(copy, at(time), kind) for copy, time, kind in loans * 2])
+    assert tuples(turnaround(stored)) == [
+        ("book", 4, 1, 4, 3, 0.125, 0.25, 21.875 / 4),
+        ("dvd", 1, 1, 0, 0, None, None, None),
+        (None, 1, 1, 0, 0, None, None, None),
+    ]
+
+
 def test_the_draw_depends_on_the_id_alone(spark):
     sides = cohorts.split_titles(frame(spark, "item_bibnum bigint", [(7,)]))
     assert tuples(sides) == [(7, 1409445407, "train")]
