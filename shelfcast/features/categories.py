@@ -5,8 +5,9 @@ A null or unseen code sets nothing, and there is no slot for it.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -21,7 +22,7 @@ from shelfcast.schemas import CODES
 from shelfcast.sources.scratch import stage
 
 MAX_COLLECTED_CATEGORIES = 50_000
-MAX_DUMMY_COLUMNS = 10_000
+GROUP_COLUMNS = 500
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -45,9 +46,7 @@ class OneHotEncoding(Encoding):
     widths: dict[str, int]
 
     @classmethod
-    def fit(
-        cls, titles: DataFrame, max_collected: int = MAX_COLLECTED_CATEGORIES
-    ) -> "OneHotEncoding":
+    def fit(cls, titles: DataFrame, max_collected: int = MAX_COLLECTED_CATEGORIES) -> Self:
         """Learn every category. A short list is numbered at once, a long one by Spark."""
         counts = _category_counts(titles)
         found = counts.limit(max_collected + 1).toArrow()
@@ -81,13 +80,9 @@ class OneHotEncoding(Encoding):
         """Add ``item_type_position`` and ``item_collection_position``: where the ones are."""
         for field in CODES:
             known = self.categories.where(F.col("field") == field).select(
-                F.col("category").alias(field),
-                F.col("position").alias(f"{field}_position"),
-                F.col("titles").alias("_titles"),
+                F.col("category").alias(field), F.col("position").alias(f"{field}_position")
             )
-            items = lookup_join(
-                items, known, [field], "left", popularity="_titles", spread_by=[key]
-            ).drop("_titles")
+            items = lookup_join(items, known, [field], "left", spread_by=[key])
         return items
 
     def vectors(self, items: DataFrame, key: str) -> DataFrame:
@@ -97,59 +92,39 @@ class OneHotEncoding(Encoding):
         return self.positions(items, key).withColumn("features", vector)
 
     def entries(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        known = self.categories.select(feature_name("field", "category").alias("feature"), "titles")
+        known = self.categories.select(feature_name("field", "category").alias("feature"))
         codes = CodeIndicators().entries(items, keys)
-        matched = lookup_join(codes, known, ["feature"], popularity="titles", spread_by=keys)
+        matched = lookup_join(codes, known, ["feature"], spread_by=keys)
         return matched.select(*keys, "feature", "value")
 
 
 @dataclass(frozen=True)
-class DummyEncoding(Encoding):
-    """One named 0/1 column for each learned (field, category) pair."""
-
-    categories: Sequence[Sequence[str]]
-
-    @classmethod
-    def fit(cls, titles: DataFrame, max_columns: int = MAX_DUMMY_COLUMNS) -> "DummyEncoding":
-        """Learn every category, provided that a table can be that wide."""
-        found = _category_counts(titles).limit(max_columns + 1).collect()
-        if len(found) > max_columns:
-            raise ValueError(f"over {max_columns} categories: use the sparse OneHotEncoding")
-        found.sort(key=lambda row: (row.field_no, row.category))
-        return cls([(row.field, row.category) for row in found])
-
-    @property
-    def labels(self) -> list[str]:
-        """The columns' readable names: the field, an underscore and the exact category."""
-        return [f"{field}_{category}" for field, category in self.categories]
-
-    @property
-    def columns(self) -> list[str]:
-        """The stored names. Spark ignores their case, so capitals are percent-escaped too."""
-        return [
-            re.sub(r"[^a-z0-9_]+", lambda run: "%" + run[0].encode().hex("%"), label)
-            for label in self.labels
-        ]
-
-    def widen(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The keys, followed by the indicator columns."""
-        indicators = (
-            F.col(field).eqNullSafe(category).cast("int").alias(name)
-            for (field, category), name in zip(self.categories, self.columns)
-        )
-        return items.select(*keys, *indicators)
-
-    def cells(self, wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Unpivot a wide table into ``column_index`` and ``indicator``."""
-        row = F.array(*self.columns).cast("array<int>")
-        return wide.select(*keys, F.posexplode(row).alias("column_index", "indicator"))
-
-    def entries(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        names = F.lit(["=".join(pair) for pair in self.categories]).cast("array<string>")
-        ones = self.cells(self.widen(items, keys), keys).where(F.col("indicator") == 1)
-        return ones.select(
-            *keys, names[ones.column_index].alias("feature"), F.lit(1.0).alias("value")
-        )
+class DummyEncoding(OneHotEncoding):
+    """The same indicators as a wide table, with one named 0/1 column for each category."""
+
+    def labels(self) -> DataFrame:
+        """Each ``column_index`` with its readable ``column_name``: field, underscore, category."""
+        name = F.concat_ws("_", "field", "category").alias("column_name")
+        return self.categories.select(name, F.col("position").alias("column_index"))
+
+    def widen(
+        self, items: DataFrame, keys: Sequence[str], group_columns: int = GROUP_COLUMNS
+    ) -> Iterator[DataFrame]:
+        """The wide table in groups of columns, each after the keys, so that it can have any width.
+
+        Spark ignores the case of names, so capitals are percent-escaped like all odd characters.
+        """
+        placed = self.positions(items, keys[0]).select(*keys, *(f"{c}_position" for c in CODES))
+        placed = stage(placed) if self.width > group_columns else placed
+        for first in range(0, max(1, self.width), group_columns):
+            in_group = F.col("column_index").between(first, first + group_columns - 1)
+            labels = sorted(self.labels().where(in_group).collect(), key=lambda row: row[1])
+            yield placed.selectExpr(*keys, *(self._indicator(*label) for label in labels))
+
+    def _indicator(self, label: str, position: int) -> str:
+        name = re.sub(r"[^a-z0-9_]+", lambda run: "%" + run[0].encode().hex("%"), label)
+        field = CODES[position >= self.offset(CODES[1])]
+        return f"int({field}_position <=> {position}) AS `{name}`"
 
 
 def _category_counts(titles: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ class CodeIndicators(Encoding):
     that it learned, and any other code finds no weight there.
     """
 
+    @classmethod
+    def fit(cls, titles: DataFrame) -> "CodeIndicators":
+        """The same encoding for any titles."""
+        return cls()
+
     def entries(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
         return self.with_intercept(items, keys).where(F.col("feature") != INTERCEPT)
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.categories import DummyEncoding, OneHotEncoding
+from shelfcast.features.categories import GROUP_COLUMNS, DummyEncoding, OneHotEncoding
 from shelfcast.features.encoding import Encoding
 from shelfcast.features.text import TfIdfEncoding
 from shelfcast.functions.dates import instant
@@ -16,6 +17,8 @@ from shelfcast.schemas import TITLE_ID
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.scratch import stage
 
+_WIDE_KEYS = [TITLE_ID, "first_6mo_checkouts"]
+
 
 @dataclass(frozen=True)
 class Matrix(Artifact):
@@ -25,6 +28,32 @@ class Matrix(Artifact):
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class WideMatrix(Artifact):
+    """Titles with a named 0/1 column per code, as ``groups`` of columns that join on the id."""
+
+    encoding: DummyEncoding
+    groups: tuple[DataFrame, ...]
+
+    def column_totals(self) -> DataFrame:
+        """Each column's name and index, its ``ones`` and ``zeros``, and the ones' ``label_sum``."""
+        cells, first = [], 0
+        for group in self.groups:
+            names = group.columns[len(_WIDE_KEYS) :]
+            row = f"CAST(array({', '.join(f'`{name}`' for name in names)}) AS array<int>)"
+            spread = group.selectExpr("first_6mo_checkouts", f"posexplode({row}) AS (place, one)")
+            cells.append(spread.withColumn("column_index", spread.place + first))
+            first += len(names)
+        every_cell = reduce(DataFrame.union, cells)
+        totals = every_cell.groupBy("column_index").agg(
+            F.count_if(F.col("one") == 1).alias("ones"),
+            F.count_if(F.col("one") == 0).alias("zeros"),
+            F.sum(F.col("one") * F.col("first_6mo_checkouts")).alias("label_sum"),
+        )
+        named = totals.join(self.encoding.labels(), "column_index")
+        return named.select("column_name", *totals.columns)
+
+
 def sparse_code_matrix(titles: DataFrame) -> Matrix:
     """One row per title, with ``label`` and a sparse ``features`` vector of its codes."""
     encoding = OneHotEncoding.fit(titles)
@@ -33,10 +62,10 @@ def sparse_code_matrix(titles: DataFrame) -> Matrix:
     )
 
 
-def wide_code_matrix(titles: DataFrame) -> Matrix:
+def wide_code_matrix(titles: DataFrame, group_columns: int = GROUP_COLUMNS) -> WideMatrix:
     """One row per title, with its six-month checkouts and a named 0/1 column per code."""
     encoding = DummyEncoding.fit(titles)
-    return Matrix(encoding, encoding.widen(titles, [TITLE_ID, "first_6mo_checkouts"]))
+    return WideMatrix(encoding, tuple(encoding.widen(titles, _WIDE_KEYS, group_columns)))
 
 
 def matrix_as_of(events: DataFrame, moment: date) -> Matrix:

@@ -21,6 +21,7 @@ TEXT_FIELDS = {
     "words": ("item_title", "item_subjects"),
 }
 TITLE_AND_SUBJECTS = ("title", "subjects")
+POOLED = ("words",)
 CODES_AND_TEXT = (*CODES, *TITLE_AND_SUBJECTS)
 
 
@@ -63,9 +64,7 @@ class TfIdfEncoding(Encoding):
         counted = _term_counts(items, keys, self.fields).withColumn(
             "feature", feature_name("field", "term")
         )
-        known = lookup_join(
-            counted, self.vocabulary, ["feature"], popularity="title_count", spread_by=keys
-        )
+        known = lookup_join(counted, self.vocabulary, ["feature"], spread_by=keys)
         raw = F.col("term_count") * F.col("idf")
         return known.withColumn("value", raw / F.sqrt(_field_total(raw * raw, keys)))
 

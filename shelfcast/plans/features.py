@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.categories import OneHotEncoding
-from shelfcast.features.matrix import Matrix, matrix_as_of, sparse_code_matrix, wide_code_matrix
+from shelfcast.features.matrix import matrix_as_of, sparse_code_matrix, wide_code_matrix
 from shelfcast.features.text import TITLE_AND_SUBJECTS, HashedEncoding, TfIdfEncoding
 from shelfcast.operators.catalog import title_catalog
 from shelfcast.operators.cohorts import Cohort
@@ -19,7 +19,7 @@ from shelfcast.plans.inputs import (
     stored_cohort_codes,
 )
 from shelfcast.schemas import CODES, REQUEST_ID, TITLE_ID
-from shelfcast.sources.artifacts import save_artifact
+from shelfcast.sources.artifacts import Artifact, save_artifact
 from shelfcast.sources.export import read_table
 from shelfcast.sources.warehouse import Warehouse
 
@@ -47,14 +47,7 @@ def one_hot_encode(spark: SparkSession, export_dir: str, cohort: Cohort = COHORT
 def dummy_encode(spark: SparkSession, export_dir: str, cohort: Cohort = COHORT) -> DataFrame:
     """Write the cohort with a named 0/1 column per category; returns the totals of each column."""
     matrix = _saved(spark, wide_code_matrix(stored_cohort_codes(spark, export_dir, cohort)))
-    cells = matrix.encoding.cells(matrix.rows, ["first_6mo_checkouts"])
-    totals = cells.groupBy("column_index").agg(
-        F.count_if(cells.indicator == 1).alias("ones"),
-        F.count_if(cells.indicator == 0).alias("zeros"),
-        F.sum(cells.indicator * cells.first_6mo_checkouts).alias("label_sum"),
-    )
-    names = F.lit(matrix.encoding.labels).cast("array<string>")
-    return totals.select(names[totals.column_index].alias("column_name"), "*")
+    return matrix.column_totals()
 
 
 def design_matrix(spark: SparkSession, export_dir: str, cohort: Cohort = COHORT) -> DataFrame:
@@ -108,5 +101,5 @@ def feature_width_approx(spark: SparkSession, export_dir: str) -> DataFrame:
     return feature_widths(read_table(spark, export_dir, "mirror_events"))
 
 
-def _saved(spark: SparkSession, matrix: Matrix) -> Matrix:
+def _saved(spark: SparkSession, matrix: Artifact) -> Artifact:
     return save_artifact(Warehouse.temporary(spark).matrices, matrix)

@@ -14,7 +14,7 @@ from shelfcast.sources.versions import Version, Versions
 
 
 class Artifact:
-    """A dataclass whose fields are DataFrames, ML pipelines, other artifacts or JSON values."""
+    """A dataclass of DataFrames or tuples of them, ML pipelines, artifacts and JSON values."""
 
     kinds: ClassVar[dict[str, type]] = {}
 
@@ -48,6 +48,8 @@ def _describe(part: object, folder: str, writes: list[Callable[[], None]]) -> di
     if isinstance(part, DataFrame):
         writes.append(partial(part.write.parquet, folder))
         return {"table": part.schema.jsonValue()}
+    if isinstance(part, tuple) and any(isinstance(item, DataFrame) for item in part):
+        return {"items": [_describe(item, f"{folder}/{n}", writes) for n, item in enumerate(part)]}
     if isinstance(part, PipelineModel):
         writes.append(partial(part.save, folder))
         return {"pipeline": True}
@@ -63,6 +65,8 @@ def _restore(spark: SparkSession, description: dict, folder: str):
             return Artifact.kinds[kind](**restored)
         case {"table": schema}:
             return spark.read.schema(StructType.fromJson(schema)).parquet(folder)
+        case {"items": items}:
+            return tuple(_restore(spark, item, f"{folder}/{n}") for n, item in enumerate(items))
         case {"pipeline": True}:
             return PipelineModel.load(folder)
     return description["value"]

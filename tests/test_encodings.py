@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.features.categories import DummyEncoding, OneHotEncoding
-from shelfcast.features.matrix import matrix_as_of
+from shelfcast.features.matrix import matrix_as_of, wide_code_matrix
 from shelfcast.features.text import HashedEncoding, TfIdfEncoding
 from shelfcast.functions.text import terms
 from shelfcast.sources.artifacts import save_artifact
@@ -40,14 +40,26 @@ def test_one_hot_keeps_every_category_in_code_point_order(spark, coded, max_coll
 
 def test_dummy_columns_survive_storage_and_match_one_hot(coded):
     encoding = DummyEncoding.fit(coded)
-    assert encoding.labels == [*(f"item_type_{code}" for code in TYPES), "item_collection_a"]
-    assert tuples(stage(encoding.widen(coded, [ID]))) == [
+    labels = [*(f"item_type_{code}" for code in TYPES), "item_collection_a"]
+    assert tuples(encoding.labels(), "column_index", "column_name") == list(enumerate(labels))
+    first, second = map(stage, encoding.widen(coded, [ID], group_columns=5))
+    assert tuples(first.join(second, ID)) == [
         (row, *(int(row == place) for place in range(8))) for row in range(9)
     ]
     one_hot = OneHotEncoding.fit(coded)
     assert tuples(encoding.entries(coded, [ID])) == tuples(one_hot.entries(coded, [ID]))
-    with pytest.raises(ValueError, match="OneHotEncoding"):
-        DummyEncoding.fit(coded, max_columns=7)
+
+
+def test_a_wide_table_is_saved_and_totalled_in_groups(spark, warehouse):
+    rows = [{"item_type": code, "first_6mo_checkouts": 4} for code in ("a", "b", "c", "c", None)]
+    matrix = save_artifact(warehouse.matrices, wide_code_matrix(titles(spark, rows), 2))
+    assert len(matrix.groups) == 2
+    assert tuples(matrix.column_totals()) == [
+        ("item_type_a", 0, 1, 4, 4),
+        ("item_type_b", 1, 1, 4, 4),
+        ("item_type_c", 2, 2, 3, 8),
+    ]
+    assert wide_code_matrix(titles(spark, [{}])).column_totals().isEmpty()
 
 
 def test_terms_in_any_script(spark):
