@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 MILLION = 1_000_000
 # A term shared by more than this share of a block's pairs is multiplied as a dense column.
 _DENSE_SHARE = 1 / 128
+# Probes of like length are compared in parties of this size, with the vectors long enough for them.
+_PARTY = 128
 
 
 class _Side(NamedTuple):
@@ -59,6 +61,7 @@ def _match_batch(batch: pa.RecordBatch, count: int, least_score: int) -> Iterato
     terms, values = batch["terms"].flatten().to_numpy(), batch["weights"].flatten().to_numpy()
     roles = [batch[role].to_numpy(zero_copy_only=False) for role in ("probe", "held")]
     offsets, starts = np.concatenate([[0], np.cumsum(lengths)]), _block_starts(batch)
+    norms = np.sqrt(np.bincount(np.repeat(np.arange(len(ids)), lengths), values * values))
 
     yield np.empty((3, 0), dtype=np.int64)
     for start, end in zip(starts, [*starts[1:], len(batch)]):
@@ -66,11 +69,26 @@ def _match_batch(batch: pa.RecordBatch, count: int, least_score: int) -> Iterato
         if end - start < 2 or not all(role[rows].any() for role in roles):
             continue
         distinct, column = np.unique(terms[entries], return_inverse=True)
-        probes, held = (
-            _side(role[rows], ids[rows], lengths[rows], column, values[entries]) for role in roles
-        )
-        products = _dot_products(probes, held, len(distinct))
-        yield _best(products, probes.ids, held.ids, count, least_score)
+        for pairing in pairings(norms[rows], *(role[rows] for role in roles), least_score):
+            probes, held = (
+                _side(chosen, ids[rows], lengths[rows], column, values[entries])
+                for chosen in pairing
+            )
+            products = _dot_products(probes, held, len(distinct))
+            yield _best(products, probes.ids, held.ids, count, least_score)
+
+
+def pairings(
+    norms: np.ndarray, probe: np.ndarray, held: np.ndarray, least_score: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Masks of probes and of their partners. No dot product exceeds the product of the norms."""
+    least = (least_score - 1) / MILLION
+    hopeful = np.flatnonzero(probe & (norms * norms[held].max() >= least))
+    longest_first = hopeful[np.argsort(-norms[hopeful])]
+    for first in range(0, len(hopeful), _PARTY):
+        party = np.zeros(len(norms), bool)
+        party[longest_first[first : first + _PARTY]] = True
+        yield party, held & (norms * norms[longest_first[first]] >= least)
 
 
 def _side(

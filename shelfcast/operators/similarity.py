@@ -1,14 +1,15 @@
 """The most similar held titles for each title or request, without comparing all pairs.
 
-A *probe* is a vector that looks for matches. Three exact reductions limit its work:
+A *probe* is a vector that looks for matches. Four exact reductions limit its work:
 
 1. Equal vectors are searched for once, and only their lowest few ids can be matches.
 2. With terms ordered rarest first, a term's *tail* is the length of the vector from that term
    on. Two vectors are at most as similar as the product of their tails at the rarest term that
    they share, so each is only listed under the terms whose tail reaches the threshold (Bayardo
-   et al., "Scaling Up All Pairs Similarity Search", 2007).
-3. A crowded list is cut into tiles, longest tails first. A probe meets the first tile, and then
-   only those tiles that could still improve on the matches it has.
+   et al., "Scaling Up All Pairs Similarity Search", 2007). A listing carries just that tail.
+3. Where it saves work, a crowded list is split by the second-rarest term that a pair shares.
+4. A list that is still crowded is cut into tiles, longest tails first. A probe meets the first
+   tile, and then only those tiles that could still improve on the matches it has.
 
 A task thus compares blocks of at most ``tile_size`` probes and held titles, and returns only the
 best few matches of each probe.
@@ -30,6 +31,8 @@ _SLACK = 1 / MILLION
 # Bounds are raised by this much, which covers the floating-point error of a dot product.
 _NOISE = 1e-12
 _BLOCKS_PER_LANE = 64
+# Shuffling one entry of a vector takes about as long as this many comparisons.
+_ENTRY_COST = 32
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,10 @@ class Search:
     Matches are ranked by similarity at six decimals, then by the lower id. Inputs are TF-IDF
     weights of unit length, with ``id``, ``feature``, ``title_count`` and ``value``. Results have
     ``id``, ``match_rank``, ``match`` and ``similarity``.
-
-    With a ``recall`` below 1, the probes that would need the most further tiles go without them,
-    as many as can while that share of the exact result is still certain to be found.
     """
 
     count: int = 5
     threshold: float = 0.5
-    recall: float = 1.0
     tile_size: int = 1024
 
     def within(self, weights: DataFrame) -> DataFrame:
@@ -78,52 +77,80 @@ class Search:
     def _vectors(self, weights: DataFrame) -> DataFrame:
         from_the_end = Window.partitionBy("id").orderBy(F.desc("title_count"), F.desc("term"))
         tail = F.sqrt(F.sum(F.col("value") * F.col("value")).over(from_the_end))
-        listing = F.when(F.col("tail") >= self.threshold - _SLACK, F.struct("term", "tail"))
+        entry = F.struct("title_count", "term", "value", "tail")
         return stage(
             weights.withColumn("term", F.xxhash64("feature"))
             .withColumn("tail", tail)
             .groupBy("id")
-            .agg(
-                F.sort_array(F.collect_list(F.struct("term", "value"))).alias("vector"),
-                F.collect_list(listing).alias("listings"),
-            )
-            .where(F.size("listings") > 0)
+            .agg(F.sort_array(F.collect_list(entry)).alias("vector"))
+            .where(self._can_match(F.col("vector")[0]["tail"]))
             .select(
                 "id",
                 F.unhex(F.md5(F.col("vector").cast("string"))).alias("signature"),
                 F.col("vector.term").alias("terms"),
                 F.col("vector.value").alias("weights"),
-                "listings",
+                F.col("vector.tail").alias("tails"),
             )
         )
 
+    def _can_match(self, tail: Column) -> Column:
+        return tail >= self.threshold - _SLACK
+
+    def _by_term(self, sides: DataFrame) -> DataFrame:
+        """List each vector under the terms that can be the rarest it shares with a match."""
+        at, size = F.col("at"), F.size("terms")
+        rests = (F.slice(name, at + 1, size).alias(name) for name in ("terms", "weights", "tails"))
+        places = F.posexplode(F.filter("tails", self._can_match)).alias("at", "tail")
+        term = F.col("terms")[at].alias("term")
+        return sides.select("*", places).select("id", "probe", "held", term, "tail", *rests)
+
+    def _by_pair(self, listed: DataFrame) -> DataFrame:
+        """List anew under the term and each that can come second, or under the term alone."""
+        at, size = F.col("at"), F.size("terms")
+        seconds = F.array_append(F.slice("tails", 2, size), 0.0)
+        tails = F.transform(seconds, lambda tail: F.hypot(F.col("weights")[0], tail))
+        places = F.posexplode(F.filter(tails, self._can_match)).alias("at", "tail")
+        rests = (
+            F.concat(F.slice(name, 1, 1), F.slice(name, at + 2, size)).alias(name)
+            for name in ("terms", "weights")
+        )
+        pair = F.xxhash64("first", F.get("terms", at + 1)).alias("term")
+        firsts = listed.drop("tail").withColumnRenamed("term", "first").select("*", places)
+        return firsts.select("id", "probe", "held", "first", pair, "tail", *rests)
+
+    def _crowded(self, listed: DataFrame) -> DataFrame:
+        return _list_sizes(listed, "term").where(F.col("listed") > self.tile_size)
+
+    def _split_crowded(self, listed: DataFrame) -> DataFrame:
+        """Replace each crowded list by lists of pairs, if those cost less."""
+        crowded = stage(self._crowded(listed))
+        pairs = _list_sizes(self._by_pair(_with_sizes(listed, crowded, "inner")), "first", "term")
+        cost = F.sum(F.col("comparisons") + _ENTRY_COST * F.col("entries")).alias("split_cost")
+        costs = pairs.groupBy(F.col("first").alias("term")).agg(cost)
+        split = stage(crowded.join(costs, "term").where("split_cost < comparisons"))
+        marked = _with_sizes(listed, split, "left")
+        parts = marked.where("listed IS NULL"), self._by_pair(marked.where("listed IS NOT NULL"))
+        return DataFrame.union(*(part.select(listed.drop("tails").columns) for part in parts))
+
     def _best_matches(self, sides: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
         sides = stage(sides)
-        tasks = task_count(sides)
-        listed = sides.select("id", "probe", "held", "terms", "weights", F.inline("listings"))
-        lists = listed.groupBy("term").agg(
-            F.count("*").alias("listed"), F.count_if("probe").alias("probes")
-        )
-        crowded = lists.where(lists.listed > self.tile_size)
-        if crowded.isEmpty():
-            return _keep_best(self._match_lists(listed, wanted, tasks), wanted)
+        listed, tasks = self._by_term(sides), task_count(sides)
+        if self._crowded(listed).isEmpty():
+            return keep_best(self._match_lists(listed, wanted, tasks), wanted)
 
-        marked = lookup_join(
-            listed, stage(crowded), ["term"], "left", popularity="listed", spread_by=["id"]
-        )
+        listed = self._split_crowded(listed)
+        marked = _with_sizes(listed, stage(self._crowded(listed)), "left")
         in_short_lists = marked.where(F.isnull("listed"))
         in_crowded_lists = marked.where(F.col("probes") > 0)
         tiles = self._tiles(in_crowded_lists.where("held"))
         visitors = in_crowded_lists.where("probe").select("id", "terms", "weights", "term", "tail")
         first_tiles = self._match_tiles(visitors.withColumn("tile", F.lit(0)), tiles, wanted, tasks)
         found = self._match_lists(in_short_lists, wanted, tasks).unionByName(first_tiles)
-        best = stage(_keep_best(found, wanted))
+        best = stage(keep_best(found, wanted))
 
         unsettled = stage(_unsettled(visitors, tiles, best, wanted, self._least_score))
-        if self.recall < 1:
-            unsettled = self._without_costliest(unsettled, best, probes, wanted)
         visits = unsettled.withColumn("tile", F.explode(F.sequence(F.lit(1), "last_tile")))
-        return _keep_best(best.unionByName(self._match_tiles(visits, tiles, wanted, tasks)), wanted)
+        return keep_best(best.unionByName(self._match_tiles(visits, tiles, wanted, tasks)), wanted)
 
     def _match_lists(self, listed: DataFrame, wanted: int, tasks: int) -> DataFrame:
         blocks = listed.withColumnRenamed("term", "block").repartition(tasks, "block")
@@ -166,44 +193,40 @@ class Search:
         ).select("block", F.inline(F.concat("probe_members", "held_members")))
         return match_blocks(blocks, wanted, self._least_score)
 
-    def _without_costliest(
-        self, unsettled: DataFrame, best: DataFrame, probes: DataFrame, wanted: int
-    ) -> DataFrame:
-        """Spend the permitted misses on the probes that have the most tiles left to visit."""
-        copies = _copy_groups(probes)
-        found = best.groupBy("id").count().join(copies, "id")
-        rows_found = F.sum((F.col("count") - (wanted - self.count)) * F.col("copies"))
-        budget = (1 - self.recall) * (found.agg(rows_found).first()[0] or 0)
-
-        cost = F.floor(4 * F.log2(F.sum("last_tile"))).alias("cost")
-        costs = unsettled.groupBy("id").agg(cost).join(copies, "id")
-        for cost, titles in sorted(costs.groupBy("cost").sum("copies").collect(), reverse=True):
-            budget -= titles * self.count
-            if budget < 0:
-                return unsettled.join(costs.where(costs.cost <= cost), "id", "left_semi")
-        return unsettled.limit(0)
-
     def _ranked(self, matches: DataFrame) -> DataFrame:
         ranked = top_rows(matches, self.count, [F.desc("score"), "match"], ["id"], "match_rank")
         similarity = (ranked.score / MILLION).alias("similarity")
         return ranked.select("id", "match_rank", "match", similarity)
 
 
+def _list_sizes(listed: DataFrame, *keys: str) -> DataFrame:
+    return listed.groupBy(*keys).agg(
+        F.count("*").alias("listed"),
+        F.count_if("probe").alias("probes"),
+        (F.count_if("probe") * F.count_if("held").cast("double")).alias("comparisons"),
+        F.sum(F.size("terms")).alias("entries"),
+    )
+
+
+def _with_sizes(listed: DataFrame, sizes: DataFrame, how: str) -> DataFrame:
+    return lookup_join(listed, sizes, ["term"], how, popularity="listed", spread_by=["id"])
+
+
 def _members(probe: bool) -> Column:
     roles = F.lit(probe).alias("probe"), F.lit(not probe).alias("held")
     return F.collect_list(F.struct("id", *roles, "terms", "weights"))
 
 
 def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
-    return top_rows(vectors, count, ["id"], ["signature"], "copy").drop("signature")
+    return top_rows(vectors, count, ["id"], ["signature"], "copy")
 
 
 def _copy_groups(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("signature").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
-def _keep_best(matches: DataFrame, count: int) -> DataFrame:
-    """A pair is found once under each listed term that it shares."""
+def keep_best(matches: DataFrame, count: int) -> DataFrame:
+    """Each probe's best ``count`` matches. A pair may be found often, once with its full score."""
     pairs = matches.repartition("id").groupBy("id", "match").agg(F.max("score").alias("score"))
     return top_rows(pairs, count, [F.desc("score"), "match"], ["id"], "place").drop("place")
 

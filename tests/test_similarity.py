@@ -3,8 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators import similarity
+from shelfcast.operators.block_matches import pairings
+from shelfcast.operators.lsh import HashedSearch
 from shelfcast.operators.similarity import Search
 from tests import brute_force
 from tests.support import column, frame, settings, tuples
@@ -63,12 +68,64 @@ def test_a_similarity_of_exactly_the_threshold_counts(spark):
     assert tuples(Search().within(weights(spark, held, held))) == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
 
 
-def test_a_lower_recall_misses_some_matches_but_no_more_than_allowed(spark):
+def eight_word_titles(spark, count, words):
+    chance = random.Random(count)
+    texts = (dict.fromkeys(map(str, chance.sample(range(words), 8)), 1) for _ in range(count))
+    held = dict(enumerate(map(brute_force.unit, texts)))
+    return held, weights(spark, held, held)
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The pairs in the blocks of each matching step so far."""
+    match_blocks, counts = similarity.match_blocks, []
+
+    def watch(blocks, *arguments):
+        sizes = blocks.groupBy("block").agg(F.expr("count_if(probe) * count_if(held) AS pairs"))
+        counts.append(sum(column(sizes, "pairs")))
+        return match_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(similarity, "match_blocks", watch)
+    return counts
+
+
+def test_crowded_lists_are_split_by_a_second_term(spark, monkeypatch, comparisons):
+    monkeypatch.setattr(similarity, "_ENTRY_COST", 0)
+    held, _ = eight_word_titles(spark, 600, 80)
+    held |= {-1: {"7": 1.0}, -2: brute_force.unit({"7": 3, "8": 1})}
+    expected = brute_force.best_matches(held, held, itself=False)
+    assert tuples(Search().within(weights(spark, held, held))) == expected
+    unsplit = comparisons.pop()
+    assert tuples(Search(tile_size=16).within(weights(spark, held, held))) == expected
+    assert sum(comparisons) < unsplit / 2
+
+
+def test_short_vectors_are_not_paired_within_a_block():
+    norms, everyone = np.repeat([1.0, 0.6, 0.4], 128), np.ones(384, bool)
+    found = pairings(norms, everyone, everyone, 500_000)
+    assert [(ours.sum(), theirs.sum()) for ours, theirs in found] == [(128, 256), (128, 128)]
+
+
+def assert_recall(found, exact, recall):
+    lowest = {key: score for key, _, _, score in exact}
+    assert sum(score >= lowest[key] for key, _, _, score in found) >= recall * len(exact)
+
+
+def test_hashing_reports_true_similarities_and_adds_bands_until_it_has_its_recall(spark):
     held = vectors(4, 300)
-    found = tuples(Search(recall=0.7, tile_size=4).within(weights(spark, held, held)))
-    exact = brute_force.best_matches(held, held, itself=False)
+    search = HashedSearch(recall=0.8, bands=1, block_size=16)
+    found = tuples(search.within(weights(spark, held, held)))
     true_pairs = brute_force.best_matches(held, held, count=len(held), itself=False)
     assert {(a, b, s) for a, _, b, s in found} <= {(a, b, s) for a, _, b, s in true_pairs}
-    lowest = {key: similarity for key, _, _, similarity in exact}
-    hits = sum(similarity >= lowest[key] for key, _, _, similarity in found)
-    assert 0.7 * len(exact) <= hits < len(exact)
+    assert_recall(found, brute_force.best_matches(held, held, itself=False), 0.8)
+
+
+def test_the_work_of_hashing_grows_far_slower_than_the_pairs(spark, comparisons):
+    work = []
+    for count in (1_500, 6_000):
+        _, titles = eight_word_titles(spark, count, 150)
+        exact = tuples(Search().within(titles))
+        comparisons.clear()
+        assert_recall(tuples(HashedSearch().within(titles)), exact, 0.9)
+        work.append(sum(comparisons))
+    assert work[1] / work[0] < 2.5**2
