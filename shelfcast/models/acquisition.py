@@ -1,18 +1,18 @@
 """Ranked lists of coming releases, for the staff who buy them."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.features.text import TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
-from shelfcast.models.clusters import cluster_titles
-from shelfcast.models.linear import LinearModel
+from shelfcast.models.clusters import Clustering, cluster_titles
 from shelfcast.models.recommend import neighbour_estimates, titles_like_requests
-from shelfcast.models.ridge import Ridge
+from shelfcast.models.ridge import TEXT_PENALTY, Ridge
 from shelfcast.operators.cohorts import labelled, on_side, split_titles
 from shelfcast.operators.copies import LoanPolicy
 from shelfcast.operators.numbering import number_rows, top_rows
@@ -24,11 +24,9 @@ from shelfcast.sources.scratch import stage
 BLEND_PENALTY = 1e-3
 # This share of the proven titles is forecast like requests, to learn the blend from.
 TRIAL_SHARE = 0.2
-# Demand counts only up to this quantile in means, or one loan device would outweigh a category.
-OUTLIER_QUANTILE = 0.99
-# The shares that the cluster and the neighbours may each have in the blend. It takes clear
-# evidence from the trials to give one much more than the usual share.
-BLEND_SHARES = [step / 20 for step in range(1, 20)]
+# The shares that the cluster and the neighbours may each have in the blend. Without evidence from
+# the trials they have none, and it takes clear evidence to give one much more than the usual.
+BLEND_SHARES = [step / 20 for step in range(21)]
 USUAL_SHARE = 0.2
 
 
@@ -38,8 +36,13 @@ def coming_releases(requests: DataFrame, today: date) -> DataFrame:
     return coming.groupBy(*ATTRIBUTES).agg(F.min(REQUEST_ID).alias(REQUEST_ID))
 
 
-def shortlist(model: LinearModel, candidates: DataFrame, length: int = 20) -> DataFrame:
-    """The ``length`` candidates of each media type with the highest predicted demand."""
+def shortlist(titles: DataFrame, candidates: DataFrame, length: int = 20) -> DataFrame:
+    """The ``length`` candidates of each media type with the highest predicted demand.
+
+    The model is that of codes and TF-IDF words, fitted on the labelled titles' training side.
+    """
+    train = stage(on_side(split_titles(titles), "train"))
+    model = Ridge(TEXT_PENALTY).fit(train, TfIdfEncoding.fit(train))
     keys = [REQUEST_ID, "item_type", "item_title"]
     forecasts = model.predict(candidates, keys).dropna(subset="prediction")
     order = [F.desc("prediction"), REQUEST_ID]
@@ -53,42 +56,37 @@ def acquisition_list(
     """Rank all candidates by a blend of three forecasts, with the evidence and the copies to buy.
 
     The regression on codes is drawn towards the mean demand in the candidate's cluster, and
-    towards that of the titles most like it. How far is learned from titles that none of the three
-    has seen. Demand is only ever taken from the ``proven`` titles, whose six months are complete.
+    towards that of the titles most like it. How far is learned from trial titles that the three
+    were not shown; the candidates are then forecast from all ``proven`` titles, whose six months
+    are complete. Demand counts in full, however high.
     """
-    ceiling = proven.agg(F.percentile_approx("first_6mo_checkouts", OUTLIER_QUANTILE)).scalar()
-    tamed = labelled(proven).withColumn("label", F.least("label", ceiling))
-    sides = stage(split_titles(tamed, TRIAL_SHARE))
-    trials = on_side(sides, "test").select(*ATTRIBUTES, "label")
-    asked = candidates.select(*ATTRIBUTES, F.col(REQUEST_ID).alias("candidate"))
-    # Title ids and request ids may coincide, so everything to forecast gets a new id.
-    both = asked.unionByName(trials, allowMissingColumns=True)
-    items = stage(both.withColumn(REQUEST_ID, F.monotonically_increasing_id()))
-
-    evidence = stage(_evidence(catalog, on_side(sides, "train"), items))
-    blend = _learn_blend(evidence.where(F.isnull("candidate")))
-    listed = evidence.where(F.isnotnull("candidate")).select(
-        F.col("candidate").alias(REQUEST_ID),
+    known = stage(split_titles(labelled(proven), TRIAL_SHARE))
+    trials = on_side(known, "test").select(known[TITLE_ID].alias(REQUEST_ID), *ATTRIBUTES, "label")
+    asked = candidates.select(REQUEST_ID, *ATTRIBUTES)
+    tried, evidence = _evidence(catalog, [(on_side(known, "train"), trials), (known, asked)])
+    blend = learn_blend(tried)
+    listed = evidence.select(
+        REQUEST_ID,
         "item_type",
         "item_title",
         blend.alias("expected_checkouts"),
         policy.copies(blend).alias("copies"),
-        *(name for name in evidence.columns if name not in items.columns),
+        *(name for name in evidence.columns if name not in asked.columns),
     )
     ranked = number_rows(listed, [F.desc("expected_checkouts"), REQUEST_ID])
     return ranked.select((ranked.position + 1).alias("list_rank"), *listed.columns)
 
 
-def _evidence(catalog: DataFrame, known: DataFrame, items: DataFrame) -> DataFrame:
-    forecasts = in_parallel(
-        catalog.sparkSession,
-        partial(_by_model, known, items),
-        partial(_by_cluster, catalog, known, items),
-        partial(_by_neighbours, catalog, known, items),
-    )
-    for forecast in forecasts:
-        items = items.join(forecast, REQUEST_ID)
-    return items
+def _evidence(catalog: DataFrame, cases: list[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
+    """For each pair of known titles and items, the items with their three forecasts."""
+    clustering = cluster_titles(catalog)
+    forecasters = _by_model, partial(_by_cluster, clustering), partial(_by_neighbours, catalog)
+
+    def forecast(known: DataFrame, items: DataFrame) -> DataFrame:
+        parts = in_parallel(known.sparkSession, *(partial(by, known, items) for by in forecasters))
+        return stage(reduce(lambda joined, part: joined.join(part, REQUEST_ID), parts, items))
+
+    return in_parallel(catalog.sparkSession, *(partial(forecast, *case) for case in cases))
 
 
 def _by_model(known: DataFrame, items: DataFrame) -> DataFrame:
@@ -96,8 +94,7 @@ def _by_model(known: DataFrame, items: DataFrame) -> DataFrame:
     return forecasts.select(REQUEST_ID, F.col("prediction").alias("model_estimate"))
 
 
-def _by_cluster(catalog: DataFrame, known: DataFrame, items: DataFrame) -> DataFrame:
-    clustering = cluster_titles(catalog)
+def _by_cluster(clustering: Clustering, known: DataFrame, items: DataFrame) -> DataFrame:
     one_row_per_cluster = (
         known.join(clustering.assignments, TITLE_ID)
         .groupBy("cluster")
@@ -112,7 +109,7 @@ def _by_neighbours(catalog: DataFrame, known: DataFrame, items: DataFrame) -> Da
     return estimates.select(REQUEST_ID, "neighbours", F.col("estimate").alias("neighbour_estimate"))
 
 
-def _learn_blend(trials: DataFrame) -> Column:
+def learn_blend(trials: DataFrame) -> Column:
     """The blend with the least squared error on the trials, from one row of their moments."""
     model = F.col("model_estimate")
     to_cluster = F.zeroifnull(F.col("cluster_estimate") - model)

@@ -24,7 +24,7 @@ from shelfcast.sources.scratch import stage
 CLUSTERS = 20
 # The search ends once at most this share of the titles is nearer to another cluster's mean.
 RESTLESS_SHARE = 0.025
-MAX_STEPS = 50
+MAX_STEPS = 1_000
 _FIXED_POINT = 2**56
 
 
@@ -59,9 +59,7 @@ class ClusterModel(Artifact):
         # An entry of zero on the row of squared lengths keeps even a zero vector in the join.
         lengths = F.array(F.struct(F.lit(INTERCEPT).alias("feature"), F.lit(0.0).alias("value")))
         entries = vectors.select(*keys, F.inline(F.concat("vector", lengths)))
-        matched = lookup_join(
-            entries, self.means, ["feature"], "left", popularity="titles", spread_by=keys
-        )
+        matched = lookup_join(entries, self.means, ["feature"], "left", spread_by=keys)
         squares = (_squared_distance(cluster) for cluster in range(self.count))
         nearest = F.array_position("squares", F.array_min("squares")) - 1
         return (
@@ -80,7 +78,10 @@ class Clustering(Artifact):
 
 
 def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
-    """Group a stored catalog into at most ``clusters`` clusters, by Lloyd's algorithm."""
+    """Group a stored catalog into at most ``clusters`` clusters, by Lloyd's algorithm.
+
+    The result is always settled. A search that does not get there raises an error.
+    """
     encoding = TfIdfEncoding.fit(catalog, ("item_type", "subjects"))
     vectors = stage(_vectors(encoding, catalog, TITLE_ID))
     members = _first_grouping(vectors, clusters)
@@ -99,10 +100,10 @@ def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
         )
         arrivals = moves.collect()
         if sum(row.new for row in arrivals) <= RESTLESS_SHARE * sum(sizes.values()):
-            break
+            return Clustering(model, placed.select(TITLE_ID, "cluster", "distance"))
         sizes = {row.nearest: row.size for row in arrivals}
         members = vectors.join(placed.select(TITLE_ID, placed.nearest.alias("cluster")), TITLE_ID)
-    return Clustering(model, placed.select(TITLE_ID, "cluster", "distance"))
+    raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")
 
 
 def describe_clusters(clustering: Clustering, catalog: DataFrame, terms: int = 5) -> DataFrame:
@@ -148,19 +149,14 @@ def _means(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
     sums = (
         members.select("cluster", F.inline("vector"))
         .groupBy("feature", "cluster")
-        .agg(stable_sum(F.col("value")).alias("total"), F.count("*").alias("titles"))
+        .agg(stable_sum(F.col("value")).alias("total"))
     )
     row = (F.expr(f"sum(if(cluster = {c}, total, 0)) / {size}") for c, size in enumerate(sizes))
-    means = stage(
-        sums.groupBy("feature").agg(
-            F.array(*row).cast("array<double>").alias("means"), F.sum("titles").alias("titles")
-        )
-    )
+    means = stage(sums.groupBy("feature").agg(F.array(*row).cast("array<double>").alias("means")))
     squares = (stable_sum(F.expr(f"means[{c}] * means[{c}]")) for c in range(len(sizes)))
     lengths = means.agg(
         F.lit(INTERCEPT).alias("feature"),
         F.array(*map(F.zeroifnull, squares)).cast("array<double>").alias("means"),
-        F.lit(sum(sizes)).alias("titles"),
     )
     return means.unionByName(lengths)
 

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.text import TfIdfEncoding
+from shelfcast.features.text import POOLED, TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
 from shelfcast.operators.similarity import Search
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import REQUEST_ID, TITLE_ID
 from shelfcast.sources.scratch import stage
 
-POOLED = ("words",)
-
 
 def related_titles(catalog: DataFrame, search: Search = Search()) -> DataFrame:
     """For each title of a stored catalog, the other titles most like it."""

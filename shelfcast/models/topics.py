@@ -1,83 +1,141 @@
-"""Subject topics, learned from title and subject words by latent Dirichlet allocation."""
+"""Subject topics, learned from the TF-IDF weights of title and subject words.
 
+A topic is a weighting of terms, and a title is a mix of topics (Hofmann, "Probabilistic Latent
+Semantic Analysis", 1999). Each pass works out every title's mix, and then hands the weight of its
+terms to the topics that explain them. Topics are a table with a row per term, so no term is left
+out. The start is chosen from counts and sums are in fixed point, so partitioning changes nothing.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.categories import sparse_vector
-from shelfcast.functions.text import terms
+from shelfcast.features.text import POOLED, TfIdfEncoding
+from shelfcast.functions.rows import stable_sum
+from shelfcast.operators.numbering import top_rows
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import task_count
 from shelfcast.schemas import TITLE_ID
+from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.scratch import stage
 
 TOPICS = 12
-LABEL_TERMS = 6
-# Every task needs the whole topic matrix, so topics are made of the commonest terms only.
-TOPIC_VOCABULARY = 2**17
-STEPS = 20
-TITLES_PER_STEP = 2_000
-MIN_SHARE_PER_STEP = 0.05
-
-
-def topic_mix(catalog: DataFrame, topics: int = TOPICS, seed: int = 42) -> DataFrame:
-    """A row per title and topic, with its ``share`` and the topic's leading ``topic_terms``.
-
-    A title's shares add up to 1, and are even if it has no usable word. English stop words and
-    words of a single title say nothing about topics, and are not used.
-    """
-    words = F.explode(terms(F.concat_ws(" ", "item_title", "item_subjects"))).alias("term")
-    counts = stage(catalog.select(TITLE_ID, words).groupBy(TITLE_ID, "term").count())
-    vocabulary = _topic_terms(counts)
-    if not vocabulary:
-        return _spread(catalog, F.lit([0.0] * topics), [""] * topics)
-
-    documents = _documents(catalog, counts, vocabulary)
-    in_order = documents.repartition(task_count(documents), TITLE_ID).sortWithinPartitions(TITLE_ID)
-    share_per_step = min(1.0, max(MIN_SHARE_PER_STEP, TITLES_PER_STEP / documents.count()))
-    lda = LDA(k=topics, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1, seed=seed)
-    model = lda.fit(in_order)
-    labels = [
-        " ".join(vocabulary["term"].take(row.termIndices).to_pylist())
-        for row in sorted(model.describeTopics(LABEL_TERMS).collect())
-    ]
-    return _spread(model.transform(in_order), vector_to_array("topicDistribution"), labels)
-
-
-def _topic_terms(counts: DataFrame) -> pa.Table:
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    commonest = (
-        counts.groupBy("term")
-        .agg(F.count("*").alias("titles"))
-        .where((F.col("titles") > 1) & ~F.array_contains(stop_words, F.col("term")))
-        .orderBy(F.desc("titles"), "term")
-        .limit(TOPIC_VOCABULARY)
-        .toArrow()
-    )
-    return commonest.append_column("position", pa.array(range(len(commonest)), pa.int32()))
+LABEL_TERMS = 5
+# Learning ends with the first pass that lowers the perplexity by less than this share.
+LEAST_GAIN = 0.01
+# Every term has this much weight in every topic, so that none is ever ruled out.
+SMOOTHING = 0.01
+SEED_WEIGHT = 100.0
+MIX_STEPS = 20
+_FIXED_POINT = 2**24
+
+
+@dataclass(frozen=True)
+class TopicModel(Artifact):
+    """The vocabulary, each term's ``masses`` in the topics, and the topics' total masses."""
+
+    encoding: TfIdfEncoding
+    terms: DataFrame
+    totals: Sequence[float]
+
+    def mixes(self, items: DataFrame, key: str) -> DataFrame:
+        """A row per item and topic: ``topic_terms``, the item's ``known_terms`` and its ``share``.
+
+        An item's shares add up to 1, or are null if the vocabulary has none of its terms.
+        """
+        explained = self.explain(self.encoding.entries(items, [key]), key)
+        no_shares = F.array_repeat(F.lit(None), len(self.totals))
+        rows = explained.join(items.select(key), key, "right").select(
+            key,
+            F.zeroifnull(F.array_size("bag")).cast("bigint").alias("known_terms"),
+            F.posexplode(F.coalesce("shares", no_shares)).alias("topic", "share"),
+        )
+        label = F.lit(self.labels())[rows.topic].alias("topic_terms")
+        return rows.select(key, "topic", label, "known_terms", "share")
+
+    def labels(self) -> list[str]:
+        """Each topic's heaviest terms, joined by spaces."""
+        term = F.substring_index("feature", "=", -1).alias("term")
+        masses = self.terms.select(term, F.posexplode("masses").alias("topic", "mass"))
+        heaviest = top_rows(masses, LABEL_TERMS, [F.desc("mass"), "term"], ["topic"], "place")
+        listed = sorted(heaviest.select("topic", "place", "term").collect())
+        topics = range(len(self.totals))
+        return [" ".join(row.term for row in listed if row.topic == topic) for topic in topics]
 
+    def explain(self, entries: DataFrame, key: str) -> DataFrame:
+        """Per item: its ``shares``, and a ``bag`` of its entries with their odds in each topic."""
+        odds = (F.col("masses")[topic] / total for topic, total in enumerate(self.totals))
+        known = self.terms.select("feature", F.array(*odds).alias("odds"))
+        bag = F.sort_array(F.collect_list(F.struct("feature", "value", "odds"))).alias("bag")
+        bags = lookup_join(entries, known, ["feature"], spread_by=[key]).groupBy(key).agg(bag)
+        shares = F.arrow_udf(_best_shares, "array<double>")
+        return bags.withColumn("shares", shares("bag.value", "bag.odds"))
 
-def _documents(catalog: DataFrame, counts: DataFrame, vocabulary: pa.Table) -> DataFrame:
-    positions = catalog.sparkSession.createDataFrame(vocabulary)
-    bags = (
-        lookup_join(counts, positions, ["term"], popularity="titles", spread_by=[TITLE_ID])
+
+def learn_topics(catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Fit topics to every term of every title of a stored catalog, in full passes."""
+    encoding = TfIdfEncoding.fit(catalog, POOLED)
+    entries = stage(encoding.entries(catalog, [TITLE_ID]))
+    # The last topic has no seed, and so gathers the titles that only have rarer words.
+    seeds = F.lit(_seed_terms(entries, topics - 1)).cast("array<string>")
+    is_seed = (F.col("feature") == F.get(seeds, topic) for topic in range(topics))
+    masses = F.array(*(F.when(seeded, SEED_WEIGHT).otherwise(1.0) for seeded in is_seed))
+    terms = encoding.vocabulary.select("feature", masses.alias("masses"))
+    totals = [F.coalesce(stable_sum(F.col("masses")[n]), F.lit(1.0)) for n in range(topics)]
+    model, fit = TopicModel(encoding, terms, list(terms.agg(*totals).first())), -math.inf
+    while True:
+        terms = stage(_handed_out(model.explain(entries, TITLE_ID), topics))
+        likelihood, *sums = terms.agg(stable_sum(F.col("likelihood")), *totals).first()
+        model = TopicModel(encoding, terms.drop("likelihood"), sums)
+        before, fit = fit, (likelihood or 0) / sum(sums)
+        if fit - before < LEAST_GAIN:
+            return model
+
+
+def _seed_terms(entries: DataFrame, count: int) -> list[str]:
+    """The heaviest terms, preferring those that are not mere companions of a heavier one."""
+    heft = stable_sum(F.col("value") * F.col("value")).alias("heft")
+    terms = stage(entries.groupBy("feature").agg(heft, F.count("*").alias("titles")))
+    leaders = (
+        lookup_join(entries, terms, ["feature"], popularity="titles", spread_by=[TITLE_ID])
         .groupBy(TITLE_ID)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "count"))).alias("bag"))
+        .agg(F.max(F.struct("heft", "feature"))["feature"].alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("led"))
     )
-    bag = F.coalesce("bag", F.array())
-    vector = sparse_vector(len(vocabulary), bag["position"], bag["count"]).alias("features")
-    return stage(catalog.join(bags, TITLE_ID, "left").select(TITLE_ID, vector))
-
-
-def _spread(titles: DataFrame, shares: Column, labels: list[str]) -> DataFrame:
-    # The model gives all zeros for a title without words, and positive shares for any other.
-    rows = titles.select(TITLE_ID, F.posexplode(shares).alias("topic", "share"))
-    return rows.select(
-        TITLE_ID,
-        "topic",
-        F.when(rows.share > 0, rows.share).otherwise(1 / len(labels)).alias("share"),
-        F.lit(labels)[rows.topic].alias("topic_terms"),
+    appeal = F.col("heft") * (1 + 2 * F.zeroifnull("led") / F.col("titles"))
+    ranked = terms.join(leaders, "feature", "left").orderBy(appeal.desc(), "feature")
+    return [row.feature for row in ranked.limit(count).collect()]
+
+
+def _handed_out(explained: DataFrame, topics: int) -> DataFrame:
+    """Each term's new masses, and its part of the log-likelihood under the old ones."""
+
+    def total(factor: str) -> Column:
+        return F.expr(f"sum(bigint(value * {factor} * {_FIXED_POINT})) / {_FIXED_POINT}")
+
+    parts = [f"shares[{topic}] * odds[{topic}]" for topic in range(topics)]
+    masses = F.array(*(total(f"{part} / chance") + SMOOTHING for part in parts))
+    return (
+        explained.select("shares", F.inline("bag"))
+        .withColumn("chance", F.expr(" + ".join(parts)))
+        .groupBy("feature")
+        .agg(masses.alias("masses"), total("ln(chance)").alias("likelihood"))
     )
+
+
+def _best_shares(values: pa.Array, odds: pa.Array) -> pa.Array:
+    """The mix of topics that explains each bag best, by expectation-maximisation."""
+    sizes = values.value_lengths().to_numpy()
+    weights = values.flatten().to_numpy()[:, None]
+    joint = chances = odds.flatten().flatten().to_numpy().reshape(len(weights), -1)
+    for _ in range(MIX_STEPS):
+        handed = joint * (weights / joint.sum(axis=1, keepdims=True))
+        shares = np.add.reduceat(handed, sizes.cumsum() - sizes)
+        shares /= shares.sum(axis=1, keepdims=True)
+        joint = chances * np.repeat(shares, sizes, axis=0)
+    return pa.array(list(shares))

@@ -6,9 +6,9 @@ from operator import itemgetter
 import pytest
 
 from shelfcast import schemas
-from shelfcast.models.acquisition import acquisition_list
+from shelfcast.models.acquisition import acquisition_list, learn_blend
 from shelfcast.models.clusters import cluster_titles
-from shelfcast.models.topics import topic_mix
+from shelfcast.models.topics import learn_topics
 from shelfcast.operators.cohorts import labelled
 from tests.brute_force import grouped
 from tests.support import at, dicts, frame, tuples
@@ -56,15 +56,56 @@ def test_an_empty_catalog_places_requests_nowhere(spark):
     assert tuples(clustering.model.place(requests, "request_id")) == [(1, None, None)]
 
 
-def test_topics_recover_the_themes(catalog):
-    mixes = grouped(dicts(topic_mix(catalog, topics=3)), itemgetter("item_bibnum"))
-    assert [row["share"] for row in mixes.pop(-1)] == pytest.approx([1 / 3] * 3)
+def topic_mixes(catalog, topics):
+    rows = dicts(learn_topics(catalog, topics).mixes(catalog, "item_bibnum").orderBy("topic"))
+    return grouped(rows, itemgetter("item_bibnum"))
+
+
+def test_topics_recover_the_themes_whatever_the_plan(catalog, request):
+    mixes = topic_mixes(catalog, 3)
+    request.getfixturevalue("as_if_large")
+    assert topic_mixes(catalog.repartition(5), 3) == mixes
+    assert [(row["known_terms"], row["share"]) for row in mixes.pop(-1)] == [(0, None)] * 3
     assert len(mixes) == TITLES
     for title, rows in mixes.items():
         main = max(rows, key=itemgetter("share"))
         assert sum(row["share"] for row in rows) == pytest.approx(1)
         assert main["share"] > 0.7
-        assert set(main["topic_terms"].split()) == set(THEMES[title % 3])
+        assert len(set(main["topic_terms"].split()) & set(THEMES[title % 3])) == 5
+
+
+def test_a_theme_of_only_rare_words_is_recovered(spark, catalog):
+    def rare(number):
+        return " ".join(f"rare{(number + step) % 300}" for step in (0, 1, 17))
+
+    added = [{"item_bibnum": 1000 + n, "item_subjects": rare(n)} for n in range(300)]
+    common = catalog.where("item_bibnum % 3 = 0").withColumn("item_title", catalog.item_type)
+    mixes = topic_mixes(common.union(frame(spark, schemas.CATALOG, added)), 2)
+    mains = {(n >= 1000, max(rows, key=itemgetter("share"))["topic"]) for n, rows in mixes.items()}
+    assert len(mains) == len({topic for _, topic in mains}) == 2
+
+
+def test_an_empty_catalog_knows_no_terms(spark):
+    model = learn_topics(frame(spark, schemas.CATALOG, []), 2)
+    requests = frame(spark, schemas.REQUESTS, [{"request_id": 1, "item_title": "garden"}])
+    assert tuples(model.mixes(requests, "request_id")) == [(1, n, "", 0, None) for n in range(2)]
+
+
+def test_a_lone_bestseller_counts_in_full(spark, catalog):
+    hit = {"item_type": "hit", "item_title": "wizard school", "item_subjects": "wands"}
+    proven = {"first_6mo_checkouts": 5000, "first_checkout": at("2018-01-01")}
+    titles = frame(spark, schemas.CATALOG, [hit | proven | {"item_bibnum": 1000}]).union(catalog)
+    candidates = frame(spark, schemas.REQUESTS, [hit | {"request_id": 1}])
+    (row,) = dicts(acquisition_list(titles, labelled(titles), candidates))
+    assert row["neighbour_estimate"] == row["cluster_estimate"] == pytest.approx(5000)
+    assert row["expected_checkouts"] > 4000
+
+
+def test_the_blend_can_be_the_regression_alone(spark):
+    trials = "label double, model_estimate double, cluster_estimate double"
+    misled = frame(spark, trials, [(n, n + 0.1, n + 50.0) for n in range(9)])
+    misled = misled.selectExpr("*", "5 AS neighbours", "label * 9 AS neighbour_estimate")
+    assert tuples(misled, learn_blend(misled)) == tuples(misled, "model_estimate")
 
 
 def test_the_blend_ranks_unseen_titles_better_than_the_codes_alone(spark, catalog):
