@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.models.clusters import Clustering
-from shelfcast.models.linear import EstimatorModel, LinearModel
+from shelfcast.models.estimators import EstimatorModel
+from shelfcast.models.linear import LinearModel
 from shelfcast.models.scoring import accuracy
+from shelfcast.models.topics import TopicModel
 from shelfcast.operators.copies import LoanPolicy, advise_copies
 from shelfcast.schemas import REQUEST_ID, TITLE_ID
 from shelfcast.sources.artifacts import load_artifact
@@ -21,6 +23,11 @@ def clustering(warehouse: Warehouse) -> Clustering:
     return load_artifact(warehouse.cluster_models)
 
 
+def topic_model(warehouse: Warehouse) -> TopicModel:
+    """The newest complete topic model."""
+    return load_artifact(warehouse.topic_models)
+
+
 def score_model(warehouse: Warehouse, sides: DataFrame) -> DataFrame:
     """The saved model's error and R² on each side of split titles."""
     scored = demand_model(warehouse).predict(sides, [TITLE_ID, "side", "label"])
@@ -43,3 +50,8 @@ def advise_purchases(
 def place_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Each request's nearest saved cluster."""
     return clustering(warehouse).model.place(requests, REQUEST_ID)
+
+
+def mix_request_topics(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Write each request's mix of the saved topics."""
+    return warehouse.request_topics.replace(topic_model(warehouse).mixes(requests, REQUEST_ID))

@@ -1,5 +1,6 @@
 """Training and saving models. A saved model stays loadable until a newer one is complete."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Estimator
@@ -7,23 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.features.encoding import CodeIndicators, Encoding
+from shelfcast.features.encoding import INTERCEPT, CodeIndicators, Encoding
 from shelfcast.functions.dates import month_start
 from shelfcast.jobs.feature_tables import refresh_catalog
 from shelfcast.models.clusters import CLUSTERS, Clustering, cluster_titles
-from shelfcast.models.linear import WEIGHTS, EstimatorModel, LinearModel, Regressor, apply_weights
+from shelfcast.models.estimators import Encoder, EstimatorModel, as_regressor, fit_encoding
+from shelfcast.models.linear import WEIGHTS, LinearModel, Mean, Regressor, apply_weights
 from shelfcast.models.online import OnlineRegressor, Sgd
 from shelfcast.models.ridge import Ridge
-from shelfcast.operators.cohorts import Cohort
-from shelfcast.schemas import CODES, TITLE_ID
+from shelfcast.models.scoring import accuracy
+from shelfcast.models.topics import TOPICS, TopicModel, learn_topics
+from shelfcast.models.validation import predict_by_each
+from shelfcast.operators.cohorts import Cohort, on_side, split_titles
+from shelfcast.schemas import CODES, REQUEST_ID, TITLE_ID
 from shelfcast.sources.artifacts import load_artifact, save_artifact
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.table import empty_frame
 from shelfcast.sources.versions import Versions
 from shelfcast.sources.warehouse import Warehouse
 
-# Enough passes to learn a month's titles, and too few to forget the months before.
-BLOCK_LEARNER = Sgd(passes=10)
+# Enough steps to learn a month's titles, and too few to forget the months before.
+BLOCK_LEARNER = Sgd(steps=4_000)
 _BLOCK_USE = ("block_month", "learned")
 
 
@@ -35,16 +40,32 @@ def train_model(
 ) -> LinearModel | EstimatorModel:
     """Fit a demand model on labelled titles and save it with its encoding.
 
-    The regressor is one of this library's, or any ``pyspark.ml`` regressor. The latter is given
-    one-hot vectors of the codes.
+    The regressor is one of this library's, or any ``pyspark.ml`` regressor.
     """
-    if isinstance(regressor, Regressor):
-        model = regressor.fit(titles, encoding)
-    elif encoding == CodeIndicators():
-        model = EstimatorModel.fit(stage(titles.select(TITLE_ID, "label", *CODES)), regressor)
-    else:
-        raise ValueError("a pyspark.ml regressor can only be trained on the codes")
-    return save_artifact(warehouse.demand_models, model)
+    return save_artifact(warehouse.demand_models, as_regressor(regressor).fit(titles, encoding))
+
+
+def select_regressor(
+    warehouse: Warehouse,
+    titles: DataFrame,
+    regressors: Mapping[str, Regressor | Estimator],
+    encoder: Encoder = CodeIndicators.fit,
+) -> DataFrame:
+    """Score named regressors on one holdout of stored titles, and save the best, refitted on all.
+
+    The best has the least squared error, and the first name on a tie. Returns every regressor's
+    predictions with its ``test_r2`` and ``selected``; no rows and no model if a side is empty.
+    """
+    predictions = stage(predict_by_each(split_titles(titles), regressors, encoder))
+    held_out = accuracy(on_side(predictions, "test"), ["regressor"])
+    scores = warehouse.regressor_scores.replace(held_out)
+    # Errors that differ only by floating-point noise tie.
+    best = [row.regressor for row in scores.orderBy(F.round("mse", 10), "regressor").take(1)]
+    for name in best:
+        train_model(warehouse, titles, regressors[name], fit_encoding(encoder, titles))
+    selected = scores.regressor.isin(best).alias("selected")
+    one_row_per_regressor = scores.select("regressor", scores.r2.alias("test_r2"), selected)
+    return predictions.join(F.broadcast(one_row_per_regressor), "regressor")
 
 
 def rebuild_model(
@@ -62,6 +83,11 @@ def train_clusters(
     return save_artifact(warehouse.cluster_models, cluster_titles(catalog, clusters))
 
 
+def train_topics(warehouse: Warehouse, catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
+    """Learn a stored catalog's topics, and save them with their vocabulary."""
+    return save_artifact(warehouse.topic_models, learn_topics(catalog, topics))
+
+
 def train_by_month(
     warehouse: Warehouse, titles: DataFrame, learner: OnlineRegressor = BLOCK_LEARNER
 ) -> DataFrame:
@@ -70,10 +96,50 @@ def train_by_month(
     Blocks up to the last saved one are not learned again, so a stopped or later run carries on
     from there. Returns each block's errors before and after it was learned.
     """
-    models = warehouse.block_models
+    blocks = _blocks(titles)
+    _learn_blocks(warehouse.block_models, blocks, learner)
+    return _block_errors(blocks, warehouse.block_models)
+
+
+def continue_and_forecast(
+    warehouse: Warehouse,
+    titles: DataFrame,
+    requests: DataFrame,
+    before: date | None = None,
+    learner: OnlineRegressor = BLOCK_LEARNER,
+) -> DataFrame:
+    """Learn the months that the saved block model lacks, and append its forecasts as a new run.
+
+    The month of ``before`` and later ones are left for another run. A month is learned only once,
+    so stop before any whose titles are not all there yet.
+    """
+    models, runs = warehouse.block_models, warehouse.block_forecasts
+    month = month_start(F.col("first_checkout"))
+    if learned_through := models.notes().get("block_month"):
+        titles = titles.where(month > date.fromisoformat(learned_through))
+    if before:
+        titles = titles.where(month < before.replace(day=1))
+    model = _learn_blocks(models, _blocks(titles), learner) or Mean().fit(titles.limit(0))
+
+    run_no = runs.versions.notes().get("run_no", 0) + 1
+    seen = model.weights.where(F.col("feature") == INTERCEPT).select("titles").scalar()
+    progress = {
+        "run_no": F.lit(run_no),
+        "titles_seen": F.zeroifnull(seen),
+        "last_block": F.lit(models.notes().get("block_month")),
+    }
+    return runs.append(model.predict(requests, [REQUEST_ID]).withColumns(progress), run_no=run_no)
+
+
+def _blocks(titles: DataFrame) -> DataFrame:
     month = month_start(F.col("first_checkout")).alias("block_month")
     monthly = titles.select(TITLE_ID, "label", *CODES, month).hint("rebalance", "block_month")
-    blocks = stage(monthly, "block_month")
+    return stage(monthly, "block_month")
+
+
+def _learn_blocks(
+    models: Versions, blocks: DataFrame, learner: OnlineRegressor
+) -> LinearModel | None:
     learned_through = models.notes().get("block_month", "")
     model = load_artifact(models) if learned_through else None
     for block_month, count in sorted(blocks.groupBy("block_month").count().collect()):
@@ -81,7 +147,7 @@ def train_by_month(
             block = blocks.where(blocks.block_month == block_month)
             planned = learner.plan(block, count, CodeIndicators(), start=model)
             model = save_artifact(models, planned, block_month=block_month.isoformat())
-    return _block_errors(blocks, models)
+    return model
 
 
 def _block_errors(blocks: DataFrame, models: Versions) -> DataFrame:
@@ -102,7 +168,7 @@ def _block_errors(blocks: DataFrame, models: Versions) -> DataFrame:
 
 def _weights_by_use(models: Versions) -> DataFrame:
     """Every saved model twice: as the one after its own block, and the one before the next."""
-    schema = StructType.fromDDL(f"{WEIGHTS}, block_month date, learned boolean")
+    schema = StructType.fromDDL(f"{WEIGHTS}, steps bigint, block_month date, learned boolean")
     weights, next_month = empty_frame(models.spark, schema), None
     for version in models.finished():
         month = date.fromisoformat(version.notes["block_month"])

@@ -4,15 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.features.categories import OneHotEncoding
-from shelfcast.features.encoding import CodeIndicators, Encoding
+from shelfcast.features.encoding import INTERCEPT, CodeIndicators, Encoding
 from shelfcast.functions.rows import stable_sum
 from shelfcast.operators.skew import lookup_join
-from shelfcast.schemas import TITLE_ID
 from shelfcast.sources.artifacts import Artifact
 
 # A table of weights has a row per feature and one for the intercept. "titles" counts the
@@ -33,37 +30,23 @@ class LinearModel(Artifact):
         return apply_weights(entries, self.weights, keys).drop("n_train")
 
 
-@dataclass(frozen=True)
-class EstimatorModel(Artifact):
-    """A caller's own ``pyspark.ml`` regressor, fitted on one-hot vectors of the codes."""
-
-    encoding: OneHotEncoding
-    pipeline: PipelineModel
-
-    @classmethod
-    def fit(cls, titles: DataFrame, estimator: Estimator) -> "EstimatorModel":
-        """Fit an estimator that reads ``features`` and ``label`` and writes ``prediction``."""
-        encoding = OneHotEncoding.fit(titles)
-        return cls(encoding, Pipeline(stages=[estimator]).fit(encoding.vectors(titles, TITLE_ID)))
-
-    def predict(self, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The same columns as ``LinearModel.predict``."""
-        return self.pipeline.transform(self.encoding.vectors(items, keys[0])).select(
-            *keys,
-            F.isnotnull("item_type_position").alias("known_type"),
-            F.isnotnull("item_collection_position").alias("known_collection"),
-            "prediction",
-        )
-
-
 class Regressor(ABC):
-    """Learns a linear model from titles that have an id and a ``label``."""
+    """Learns a model from titles that have an id and a ``label``."""
 
     @abstractmethod
     def fit(self, titles: DataFrame, encoding: Encoding = CodeIndicators()) -> LinearModel:
         """Fit a model on the titles' features."""
 
 
+class Mean(Regressor):
+    """Predicts the mean training label for everything: the baseline that a model has to beat."""
+
+    def fit(self, titles: DataFrame, encoding: Encoding = CodeIndicators()) -> LinearModel:
+        mean = (stable_sum(F.col("label")) / F.count("*")).alias("weight")
+        everything = titles.groupBy(F.lit(INTERCEPT).alias("feature"))
+        return LinearModel(encoding, everything.agg(mean, F.count("*").alias("titles")))
+
+
 def apply_weights(
     entries: DataFrame, weights: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -72,21 +55,18 @@ def apply_weights(
     ``weights`` may hold many models, told apart by the columns ``by``; these must then be among
     the keys. ``n_train`` is the number of titles that the item's model learned from.
     """
-    matched = lookup_join(
-        entries,
-        weights.withColumnRenamed("titles", "n_train"),
-        [*by, "feature"],
-        "left",
-        popularity="n_train",
-        spread_by=keys,
-    )
-
-    def known(field: str) -> Column:
-        return F.bool_or(F.col("feature").startswith(f"{field}=") & F.isnotnull("weight"))
-
+    known = weights.select(*by, "feature", "weight", F.col("titles").alias("n_train"))
+    matched = lookup_join(entries, known, [*by, "feature"], "left", spread_by=keys)
     return matched.groupBy(*keys).agg(
-        known("item_type").alias("known_type"),
-        known("item_collection").alias("known_collection"),
+        *known_codes("weight"),
         stable_sum(F.col("value") * F.col("weight")).alias("prediction"),
         F.coalesce(F.max("n_train"), F.lit(0)).alias("n_train"),
     )
+
+
+def known_codes(found: str) -> list[Column]:
+    """Aggregates of an item's entries: whether its type and its collection have ``found`` set."""
+    return [
+        F.bool_or(F.col("feature").startswith(f"item_{code}=") & F.isnotnull(found)).alias(name)
+        for code, name in (("type", "known_type"), ("collection", "known_collection"))
+    ]

@@ -1,85 +1,74 @@
-"""Online regressors, which learn one title at a time, spread out by averaging over shards.
+"""Online regressors, which learn one title at a time, spread out by averaging.
 
-Titles are hashed into shards of bounded size. Each shard learns from the same starting weights,
-in an order fixed by the title ids, and the results are averaged (Zinkevich et al., "Parallelized
-Stochastic Gradient Descent", 2010). The outcome does not depend on how the input is ordered or
-partitioned.
+Titles are hashed into shards of bounded size, which learn from the same starting weights and are
+then averaged (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). A shard is in
+turn dealt into lanes, which take each step together as arrays and are averaged after every pass.
+All orders are fixed by the title ids, so the outcome does not depend on how the input is ordered
+or partitioned.
 """
 
 import math
 from abc import abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.features.encoding import INTERCEPT, CodeIndicators, Encoding
 from shelfcast.functions.rows import stable_sum
+from shelfcast.models.lanes import Rule, Schedule, Step
 from shelfcast.models.linear import WEIGHTS, LinearModel, Regressor
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import TITLE_ID
 from shelfcast.sources.scratch import stage
 
 MAX_SHARD_TITLES = 200_000
-# Unless told otherwise, a shard repeats its titles until it has taken this many steps.
-MIN_SHARD_STEPS = 60_000
-
-# A label with its (position, value) pairs. Position 0 is the intercept and is left out.
-Example = tuple[float, list[tuple[int, float]]]
-Rule = Callable[[Iterable[Example], list[float]], list[float]]
-
-
-@dataclass(frozen=True)
-class OnlineModel(LinearModel):
-    """A linear model that can go on learning, since it knows how many steps it has taken."""
-
-    steps: int = 0
 
 
 @dataclass(frozen=True, kw_only=True)
 class OnlineRegressor(Regressor):
-    """How the work is divided. By default, shards and passes follow from the number of titles."""
+    """Learns in at least ``shards`` shards, by whole passes over all titles.
+
+    A shard goes on until it has settled or, if ``steps`` is given, has taken that many. The
+    weights note the ``steps`` so far, so that learning can go on from them.
+    """
 
-    shards: int | None = None
-    passes: int | None = None
+    shards: int = 4
+    steps: int | None = None
+    averages_passes: ClassVar[bool] = False
 
     @abstractmethod
-    def rule(self, steps_taken: int) -> Rule:
-        """The function that one shard runs over its examples."""
+    def rule(self) -> Rule:
+        """The function that takes the steps of one pass."""
 
     def fit(
         self,
         titles: DataFrame,
         encoding: Encoding = CodeIndicators(),
         start: LinearModel | None = None,
-    ) -> OnlineModel:
+    ) -> LinearModel:
         """Learn from zero, or from the weights of ``start``; new features start at zero."""
-        model = self.plan(titles, titles.count(), encoding, start)
-        return OnlineModel(encoding, stage(model.weights), model.steps)
+        planned = self.plan(titles, titles.count(), encoding, start)
+        return LinearModel(encoding, stage(planned.weights))
 
     def plan(
-        self, titles: DataFrame, count: int, encoding: Encoding, start: LinearModel | None = None
-    ) -> OnlineModel:
+        self, titles: DataFrame, size: int, encoding: Encoding, start: LinearModel | None = None
+    ) -> LinearModel:
         """Like ``fit`` for a known number of titles, but lazy: saving the model computes it."""
-        steps_taken = start.steps if isinstance(start, OnlineModel) else 0
-        shards = self.shards or math.ceil(max(1, count**0.5 / 16, count / MAX_SHARD_TITLES))
-        shard_titles = max(1, math.ceil(count / shards))
-        passes = self.passes or math.ceil(MIN_SHARD_STEPS / shard_titles)
-
+        shards = max(self.shards, math.ceil(size / MAX_SHARD_TITLES))
         entries = _with_start_weights(encoding.with_intercept(titles, [TITLE_ID, "label"]), start)
-        rule = self.rule(steps_taken)
+        schedule = Schedule(self.rule(), self.steps, self.averages_passes)
         learned = (
             entries.withColumn("shard", F.pmod(F.xxhash64(TITLE_ID), F.lit(shards)).cast("int"))
             .repartitionById(shards, "shard")
             .groupBy("shard")
-            .applyInArrow(lambda shard: _learn_shard(shard, rule, passes), WEIGHTS)
+            .applyInArrow(lambda shard: schedule.learn(shard), f"{WEIGHTS}, steps bigint")
         )
-        weights = _averaged(learned, start)
-        return OnlineModel(encoding, weights, steps_taken + passes * shard_titles)
+        return LinearModel(encoding, _averaged(learned, start))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -90,100 +79,85 @@ class Sgd(OnlineRegressor):
     rate: float = 0.01
     decay: float = 0.25
 
-    def rule(self, steps_taken: int) -> Rule:
-        schedule = {"rate": self.rate, "decay": self.decay, "first_step": steps_taken + 1}
-        return partial(descend, penalty=self.penalty, **schedule)
+    def rule(self) -> Rule:
+        return partial(descend, penalty=self.penalty, rate=self.rate, decay=self.decay)
 
 
 @dataclass(frozen=True, kw_only=True)
 class PassiveAggressive(OnlineRegressor):
-    """PA-I updates (Crammer et al., "Online Passive-Aggressive Algorithms", 2006)."""
+    """PA-I updates (Crammer et al., "Online Passive-Aggressive Algorithms", 2006).
+
+    The steps never shrink, so the last weights alone would mostly reflect the last few titles.
+    """
 
     max_step: float = 1.0
     margin: float = 0.1
+    averages_passes: ClassVar[bool] = True
 
-    def rule(self, steps_taken: int) -> Rule:
+    def rule(self) -> Rule:
         return partial(correct, max_step=self.max_step, margin=self.margin)
 
 
 def descend(
-    examples: Iterable[Example],
-    weights: list[float],
-    first_step: int,
+    steps: Iterable[tuple[int, Step]],
+    intercepts: np.ndarray,
+    slots: np.ndarray,
     penalty: float,
     rate: float,
     decay: float,
-) -> list[float]:
-    """Take one gradient step per example. The penalty shrinks all weights through one factor."""
+) -> None:
+    """Take gradient steps. The penalty shrinks all slots alike, through one factor."""
     scale = 1.0
-    for step, (label, features) in enumerate(examples, first_step):
-        size = rate / step**decay
-        move = size * (label - weights[0] - scale * sum([weights[j] * x for j, x in features]))
+    for number, step in steps:
+        size, own = rate / number**decay, intercepts[: len(step.labels)]
+        moves = size * (step.labels - own - scale * step.dot(slots[step.slots]))
         scale *= 1.0 - size * penalty
         if scale < 1e-9:
-            weights[1:], scale = [weight * scale for weight in weights[1:]], 1.0
-        weights[0] += move
-        for j, x in features:
-            weights[j] += move * x / scale
-    return [weights[0], *(weight * scale for weight in weights[1:])]
+            slots *= scale
+            scale = 1.0
+        own += moves
+        slots[step.slots] += moves[step.lanes] * step.values / scale
+    slots *= scale
 
 
 def correct(
-    examples: Iterable[Example], weights: list[float], max_step: float, margin: float
-) -> list[float]:
-    """Correct each error beyond the margin, and return the mean weights over all steps.
-
-    The steps never shrink, so the last weights would mostly reflect the last few titles.
-    """
-    timed_moves, steps = [0.0] * len(weights), 0
-    for label, features in examples:
-        if not features:
-            continue
-        error = label - weights[0] - sum([weights[j] * x for j, x in features])
-        size = min(max_step, max(0.0, abs(error) - margin) / sum([x * x for _, x in features]))
-        move = math.copysign(size, error)
-        for j, x in ((0, 1.0), *features):
-            weights[j] += move * x
-            timed_moves[j] += steps * move * x
-        steps += 1
-    return [weight - moves / max(steps, 1) for weight, moves in zip(weights, timed_moves)]
-
-
-def _learn_shard(shard: pa.Table, rule: Rule, passes: int) -> pa.Table:
-    shard = shard.sort_by([(TITLE_ID, "ascending"), ("feature", "ascending")])
-    columns = shard.select([TITLE_ID, "label", "feature", "value", "weight"]).to_pydict().values()
-    positions, weights, titles, by_title = {INTERCEPT: 0}, [0.0], [0], {}
-    for title, label, feature, value, weight in zip(*columns):
-        position = positions.setdefault(feature, len(positions))
-        if position == len(weights):
-            weights.append(0.0)
-            titles.append(0)
-        weights[position] = weight or 0.0
-        titles[position] += 1
-        _, features = by_title.setdefault(title, (label, []))
-        if position:
-            features.append((position, value))
-
-    examples, shuffler = list(by_title.values()), np.random.default_rng(0)
-    orders = (shuffler.permutation(len(examples)).tolist() for _ in range(passes))
-    learned = rule((examples[place] for order in orders for place in order), weights)
-    return pa.table({"feature": list(positions), "weight": learned, "titles": titles})
+    steps: Iterable[tuple[int, Step]],
+    intercepts: np.ndarray,
+    slots: np.ndarray,
+    max_step: float,
+    margin: float,
+) -> None:
+    """Correct each error beyond the margin. A title without features changes nothing."""
+    for _, step in steps:
+        own, squares = intercepts[: len(step.labels)], step.dot(step.values)
+        errors = step.labels - own - step.dot(slots[step.slots])
+        sizes = np.maximum(abs(errors) - margin, 0) / np.where(squares, squares, np.inf)
+        moves = np.copysign(np.minimum(sizes, max_step), errors)
+        own += moves
+        slots[step.slots] += moves[step.lanes] * step.values
+
+
+def _start_weights(start: LinearModel) -> DataFrame:
+    weights = start.weights
+    return weights if "steps" in weights.columns else weights.withColumn("steps", F.lit(0))
 
 
 def _with_start_weights(entries: DataFrame, start: LinearModel | None) -> DataFrame:
     if start is None:
-        return entries.withColumn("weight", F.lit(0.0))
-    return lookup_join(
-        entries, start.weights, ["feature"], "left", popularity="titles", spread_by=[TITLE_ID]
-    ).drop("titles")
+        return entries.withColumns({"weight": F.lit(0.0), "steps": F.lit(0)})
+    known = _start_weights(start).select("feature", "weight", "steps")
+    matched = lookup_join(entries, known, ["feature"], "left", spread_by=[TITLE_ID])
+    return matched.fillna(0, ["weight", "steps"])
 
 
 def _averaged(learned: DataFrame, start: LinearModel | None) -> DataFrame:
     """Weigh each shard by its titles with the feature. Features that none has keep their weight."""
     weights = learned.withColumn("votes", learned.titles)
     if start:
-        weights = weights.unionByName(start.weights.withColumn("votes", F.lit(0)))
+        weights = weights.unionByName(_start_weights(start).withColumn("votes", F.lit(0)))
     mean = F.try_divide(stable_sum(F.col("weight") * F.col("votes")), F.sum("votes"))
     return weights.groupBy("feature").agg(
-        F.coalesce(mean, F.max("weight")).alias("weight"), F.sum("titles").alias("titles")
+        F.coalesce(mean, F.max("weight")).alias("weight"),
+        F.sum("titles").alias("titles"),
+        F.max("steps").alias("steps"),
     )

@@ -4,18 +4,21 @@ Folds and months need dozens of models. Titles are first tallied by codes and la
 these tallies are copied to each model, and all models are fitted in a single job.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
+from pyspark.ml import Estimator
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.categories import DummyEncoding, OneHotEncoding
 from shelfcast.features.encoding import INTERCEPT, CodeIndicators, Encoding
 from shelfcast.functions.dates import instant, month_start
-from shelfcast.models.linear import Regressor, apply_weights
+from shelfcast.models.estimators import Encoder, as_regressor, fit_encoding
+from shelfcast.models.linear import Mean, Regressor, apply_weights
 from shelfcast.models.online import PassiveAggressive, Sgd
-from shelfcast.models.ridge import DEMAND_PENALTY, code_cells, fit_each
+from shelfcast.models.ridge import DEMAND_PENALTY, Ridge, code_cells, fit_each
 from shelfcast.models.scoring import accuracy
 from shelfcast.operators.cohorts import HISTORY_START, draw, labelled, on_side, split_titles
 from shelfcast.runtime import in_parallel
@@ -28,8 +31,8 @@ REGRESSORS = {"sgd": Sgd(), "passive_aggressive": PassiveAggressive()}
 
 def compare_models(
     titles: DataFrame,
-    encoders: Mapping[str, Callable[[DataFrame], Encoding]] = ENCODERS,
-    regressors: Mapping[str, Regressor] = REGRESSORS,
+    encoders: Mapping[str, Encoder] = ENCODERS,
+    regressors: Mapping[str, Regressor | Estimator] = REGRESSORS,
 ) -> DataFrame:
     """The holdout R² of each encoder with each regressor, all fitted on the same training side.
 
@@ -40,11 +43,11 @@ def compare_models(
     sizes, *encodings = in_parallel(
         spark,
         lambda: dict(sides.groupBy("side").count().collect()),
-        *(partial(fit, train) for fit in encoders.values()),
+        *(partial(fit_encoding, encoder, train) for encoder in encoders.values()),
     )
 
     def score(encoder: str, encoding: Encoding, regressor: str) -> DataFrame:
-        model = regressors[regressor].fit(train, encoding)
+        model = as_regressor(regressors[regressor]).fit(train, encoding)
         features = model.weights.agg(F.count_if(F.col("feature") != INTERCEPT))
         return accuracy(model.predict(test, [TITLE_ID, "label"]), []).select(
             F.lit(encoder).alias("encoder"),
@@ -63,6 +66,26 @@ def compare_models(
     return reduce(DataFrame.unionByName, in_parallel(spark, *trials))
 
 
+def usual_rivals() -> dict[str, Regressor | Estimator]:
+    """A baseline, the linear demand model, and a tree that can combine codes."""
+    return {"mean": Mean(), "linear": Ridge(), "tree": DecisionTreeRegressor(maxDepth=5, seed=0)}
+
+
+def predict_by_each(
+    sides: DataFrame, regressors: Mapping[str, Regressor | Estimator], encoder: Encoder
+) -> DataFrame:
+    """Every split title's prediction by each named ``regressor``, fitted on the training side."""
+    train, keys = on_side(sides, "train"), [TITLE_ID, "side", "label"]
+    encoding = fit_encoding(encoder, train)
+
+    def predict(name: str) -> DataFrame:
+        scored = as_regressor(regressors[name]).fit(train, encoding).predict(sides, keys)
+        return scored.select(F.lit(name).alias("regressor"), *keys, "prediction")
+
+    fits = (partial(predict, name) for name in regressors)
+    return reduce(DataFrame.unionByName, in_parallel(sides.sparkSession, *fits))
+
+
 def cross_validate(
     titles: DataFrame, exponents: Sequence[int] = (-4, -3, -2, -1, 0), folds: int = 5
 ) -> DataFrame:

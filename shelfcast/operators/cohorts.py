@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import instant, previous_day, six_months_after
+from shelfcast.functions.dates import instant, month_start, previous_day, six_months_after
 from shelfcast.operators.index import FIRST_DAY
 from shelfcast.schemas import TITLE_ID
 
@@ -69,6 +69,12 @@ def mature_titles(catalog: DataFrame, events: DataFrame) -> DataFrame:
     return fully_observed(catalog, events).where(F.col("first_checkout") >= settled)
 
 
+def mature_months(catalog: DataFrame, events: DataFrame) -> DataFrame:
+    """The mature titles, without the newest month, whose other titles are not fully observed yet."""
+    is_over = month_start(F.col("horizon")) < month_start(last_event_time(events))
+    return mature_titles(catalog, events).where(is_over)
+
+
 def draw(seed: int = SPLIT_SEED) -> Column:
     """A 32-bit number that depends on the title id alone, unlike ``randomSplit``."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(TITLE_ID).cast("string")))

@@ -1,15 +1,20 @@
 """Queries that train, score and apply demand models."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.features.encoding import CodeIndicators
 from shelfcast.features.text import HashedEncoding, TfIdfEncoding
 from shelfcast.jobs import forecasts, training
 from shelfcast.jobs.events import load_events
 from shelfcast.jobs.feature_tables import UPDATE_ORDER
 from shelfcast.models import validation
 from shelfcast.models.acquisition import coming_releases, shortlist
+from shelfcast.models.estimators import Encoder
 from shelfcast.models.linear import Regressor
 from shelfcast.models.online import PassiveAggressive, Sgd
 from shelfcast.models.ridge import TEXT_PENALTY, Ridge
@@ -21,6 +26,7 @@ from shelfcast.operators.index import Calendar
 from shelfcast.plans.inputs import (
     CALENDAR,
     COHORT,
+    SECOND_RUN_FROM,
     cohort_titles,
     mature_catalog,
     stored_cohort_codes,
@@ -41,7 +47,8 @@ def demand_model_fit(
 ) -> DataFrame:
     """Fit and save the demand model on the whole cohort; returns its weights as loaded."""
     titles = cohort_titles(spark, export_dir, cohort)
-    return training.train_model(Warehouse.temporary(spark), titles, regressor).weights
+    model = training.train_model(Warehouse.temporary(spark), titles, regressor)
+    return model.weights.select("feature", "weight", "titles")
 
 
 def model_reload_score(
@@ -110,11 +117,35 @@ def model_comparison(spark: SparkSession, export_dir: str, cohort: Cohort = COHO
     return validation.compare_models(stored_cohort_codes(spark, export_dir, cohort))
 
 
+def regressor_selection(
+    spark: SparkSession,
+    export_dir: str,
+    cohort: Cohort = COHORT,
+    regressors: Mapping[str, Regressor | Estimator] | None = None,
+    encoder: Encoder = CodeIndicators.fit,
+) -> DataFrame:
+    """Save the best of some regressors on one holdout; returns their predictions and scores."""
+    titles = stage(cohort_titles(spark, export_dir, cohort))
+    rivals = regressors or validation.usual_rivals()
+    return training.select_regressor(Warehouse.temporary(spark), titles, rivals, encoder)
+
+
 def incremental_fit(spark: SparkSession, export_dir: str) -> DataFrame:
     """Learn the new titles month by month; returns each block's error before and after."""
     return training.train_by_month(Warehouse.temporary(spark), mature_catalog(spark, export_dir))
 
 
+def scheduled_block_training(
+    spark: SparkSession, export_dir: str, second_run_from: date = SECOND_RUN_FROM
+) -> DataFrame:
+    """Learn the months in two runs that share only files; returns the forecasts after each."""
+    titles = stage(mature_catalog(spark, export_dir).drop("item_title", "item_subjects"))
+    root, requests = Warehouse.temporary(spark).root, read_table(spark, export_dir, "new_titles")
+    for before in (second_run_from, None):
+        training.continue_and_forecast(Warehouse(spark, root), titles, requests, before)
+    return Warehouse(spark, root).block_forecasts.read()
+
+
 def text_demand_model(spark: SparkSession, export_dir: str, cohort: Cohort = COHORT) -> DataFrame:
     """Save a model of codes and TF-IDF words; returns its prediction for every cohort title."""
     sides = split_titles(stage(cohort_titles(spark, export_dir, cohort)))
@@ -140,10 +171,8 @@ def purchase_shortlist(
     spark: SparkSession, export_dir: str, cohort: Cohort = COHORT, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The 20 coming releases of each media type for which the text model expects most demand."""
-    train = stage(on_side(split_titles(cohort_titles(spark, export_dir, cohort)), "train"))
-    model = Ridge(TEXT_PENALTY).fit(train, TfIdfEncoding.fit(train))
-    requests = read_table(spark, export_dir, "new_titles")
-    return shortlist(model, coming_releases(requests, calendar.today))
+    candidates = coming_releases(read_table(spark, export_dir, "new_titles"), calendar.today)
+    return shortlist(cohort_titles(spark, export_dir, cohort), candidates)
 
 
 def release_date_predict(spark: SparkSession, export_dir: str) -> DataFrame:

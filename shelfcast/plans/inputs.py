@@ -18,6 +18,8 @@ COHORT = Cohort(start=date(2005, 4, 12), end=date(2005, 6, 2))
 REQUESTED_DAY = "2007-06-12"
 BACKFILL_SINCE = "2007-03-01"
 MATRIX_TIME = datetime(2006, 10, 1)
+# The first month that block training leaves to its second run.
+SECOND_RUN_FROM = date(2006, 4, 1)
 
 
 def stored_catalog(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -116,3 +116,17 @@ def best_matches(probes, held, count=5, threshold=0.5, itself=True):
         best = [pair for pair in sorted(scored)[:count] if -pair[0] >= threshold]
         found += [(probe_id, rank, match, -score) for rank, (score, match) in enumerate(best, 1)]
     return found
+
+
+def greedy_tree_error(titles, depth):
+    """The summed squared error of a tree that always takes the best split on one code."""
+
+    def error(part):
+        return np.var([title["label"] for title in part]) * len(part)
+
+    codes = sorted({(f, title[f]) for title in titles for f in CODES if title[f] is not None})
+    splits = [grouped(titles, lambda title: title[f] == code).values() for f, code in codes]
+    if not depth or not splits:
+        return error(titles)
+    best = min(splits, key=lambda parts: sum(map(error, parts)))
+    return sum(greedy_tree_error(part, depth - 1) for part in best)

@@ -1,11 +1,12 @@
 """The demand queries agree with brute-force models of the same titles."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from operator import itemgetter
-from statistics import fmean
+from statistics import correlation, fmean
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from shelfcast.plans import catalog_sql, demand, discovery_sql, features, streams
 from tests import brute_force
@@ -61,6 +62,53 @@ def test_fitted_weights(rows, cohort):
     assert_same_rows(rows, Ridge(cohort).rows(), EXACT)
 
 
+def test_own_regressors_can_stand_in(spark, export, cohort):
+    linear, tree = (
+        dicts(demand.demand_model_fit(spark, export.folder, regressor=regressor))
+        for regressor in (LinearRegression(regParam=0.01), DecisionTreeRegressor())
+    )
+    ridge, counted = Ridge(cohort), itemgetter("feature", "titles")
+    assert set(map(counted, linear)) == set(map(counted, tree)) == set(map(counted, ridge.rows()))
+    assert {row["weight"] for row in tree} == {None}
+    weights = {row["feature"]: row["weight"] for row in linear}
+
+    def predict(title):
+        codes = (f"{code}={title[code]}" for code in brute_force.CODES if title[code] is not None)
+        return weights["intercept"] + sum(weights[code] for code in codes)
+
+    assert r2(cohort, predict) == pytest.approx(r2(cohort, ridge.predict), abs=0.01)
+
+
+@for_query(demand.regressor_selection)
+def test_the_regressor_with_the_least_holdout_error_is_selected(rows, cohort, sides):
+    rivals, predicted = grouped(rows, itemgetter("regressor")), itemgetter("prediction")
+    expected = scored(cohort, Ridge(sides["train"]))
+    linear = [{name: row[name] for name in expected[0]} for row in rivals["linear"]]
+    assert_same_rows(linear, expected, EXACT)
+    usual = fmean(title["label"] for title in sides["train"])
+    assert list(map(predicted, rivals["mean"])) == pytest.approx([usual] * len(cohort))
+    tree_error = mse(grouped(rivals["tree"], side)["train"], predicted) * len(sides["train"])
+    assert tree_error <= 1.05 * brute_force.greedy_tree_error(sides["train"], 5)
+    scores = {name: r2(grouped(own, side)["test"], predicted) for name, own in rivals.items()}
+    for row in rows:
+        assert row["test_r2"] == pytest.approx(scores[row["regressor"]])
+        assert row["selected"] == (row["regressor"] == max(sorted(scores), key=scores.get))
+
+
+@for_query(demand.scheduled_block_training)
+def test_forecasts_after_each_run_of_block_training(rows, export, requests):
+    mature = export.sql(catalog_sql.MATURE_COHORT)
+    early = [title for title in mature if title["first_checkout"].date() < date(2006, 4, 1)]
+    runs = grouped(sorted(rows, key=itemgetter("request_id")), itemgetter("run_no"))
+    for run, titles in ((runs[1], early), (runs[2], mature)):
+        last = month_of(max(title["first_checkout"] for title in titles)).date()
+        assert {(row["titles_seen"], row["last_block"]) for row in run} == {(len(titles), last)}
+        found = [row["prediction"] for row in run]
+        wanted = list(map(Ridge(titles).predict, sorted(requests, key=itemgetter("request_id"))))
+        assert fmean(found) == pytest.approx(fmean(wanted), rel=0.25)
+        assert correlation(found, wanted) >= (0.75 if len(titles) >= 1_500 else 0.4)
+
+
 @for_query(streams.stream_model_refresh)
 def test_weights_after_a_stream_of_updates(rows, updated_model):
     assert_same_rows(rows, updated_model.rows(), EXACT)

@@ -1,9 +1,12 @@
 """The regressors on small titles with a planted signal."""
 
+from datetime import date
 from operator import itemgetter
 
+import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast.features.encoding import CodeIndicators
@@ -11,13 +14,15 @@ from shelfcast.features.text import HashedEncoding
 from shelfcast.jobs import forecasts, training
 from shelfcast.models import online, validation
 from shelfcast.models.conjugate_gradient import solve_ridge
+from shelfcast.models.lanes import Step
+from shelfcast.models.linear import Mean
 from shelfcast.models.ridge import Ridge, code_cells, fit_each
 from shelfcast.models.scoring import accuracy
 from shelfcast.operators.cohorts import on_side, split_titles
 from shelfcast.sources import files
 from shelfcast.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, at, dicts, frame, stop, tuples
+from tests.support import Stop, assert_same_rows, at, column, dicts, frame, stop, tuples
 
 ID = "item_bibnum"
 SCHEMA = """item_bibnum bigint, label double, item_type string, item_collection string,
@@ -77,11 +82,22 @@ def test_no_titles_give_no_weights_and_no_forecasts(spark, warehouse, regressor,
     assert tuples(forecast) == [(0, False, False, None)]
 
 
+def stepped(learner, examples, weights, taken=0):
+    """One lane's weights after examples, each a label with (position, value) pairs."""
+    weights, steps = np.array(weights), []
+    for label, entries in examples:
+        positions, values = np.reshape(entries, (-1, 2)).T
+        slots = positions.astype(int) - 1
+        steps.append(Step(np.array([label]), np.zeros_like(slots), slots, values))
+    learner.rule()(enumerate(steps, taken + 1), weights[:1], weights[1:])
+    return weights.tolist()
+
+
 def test_one_step_of_each_online_rule():
     example = [(3.0, [(1, 1.0), (3, 1.0)])]
-    assert online.Sgd().rule(0)(example, [0.0] * 4) == pytest.approx([0.03, 0.03, 0, 0.03])
-    assert online.PassiveAggressive().rule(0)(example, [0.0] * 4) == [1, 1, 0, 1]
-    assert online.PassiveAggressive().rule(0)([(3.0, [])], [0.0]) == [0]
+    assert stepped(online.Sgd(), example, [0.0] * 4) == pytest.approx([0.03, 0.03, 0, 0.03])
+    assert stepped(online.PassiveAggressive(), example, [0.0] * 4) == [1, 1, 0, 1]
+    assert stepped(online.PassiveAggressive(), [(3.0, [])], [0.0]) == [0]
 
 
 def test_descent_shrinks_untouched_weights_but_not_the_intercept():
@@ -91,8 +107,8 @@ def test_descent_shrinks_untouched_weights_but_not_the_intercept():
         size, error = 0.1 / step**0.25, label - weights[0] - weights[position] * value
         weights = [weights[0] + size * error, *(w * (1 - size * 3) for w in weights[1:])]
         weights[position] += size * error * value
-    rule = online.Sgd(penalty=3, rate=0.1).rule(steps_taken=10)
-    assert rule(examples, [1.0, 0.0, 0.0, 5.0]) == pytest.approx(weights)
+    learner = online.Sgd(penalty=3, rate=0.1)
+    assert stepped(learner, examples, [1.0, 0.0, 0.0, 5.0], taken=10) == pytest.approx(weights)
 
 
 @pytest.mark.parametrize(
@@ -108,8 +124,78 @@ def test_a_saved_model_recovers_the_signal_on_held_out_titles(spark, warehouse,
     assert dict(tuples(scores, "side", "r2"))["test"] > 0.95
 
 
+@pytest.mark.parametrize("learner", [online.Sgd(), online.PassiveAggressive()])
+def test_a_cohort_of_many_shards_and_lanes_is_learned_as_well(spark, monkeypatch, learner):
+    monkeypatch.setattr(online, "MAX_SHARD_TITLES", 10_000)
+    titles = spark.range(100_000).selectExpr(
+        f"id AS {ID}",
+        "string(id % 7) AS item_type",
+        "string(id % 60) AS item_collection",
+        "double(id % 7 + id % 60 / 10 + pmod(hash(id), 5)) AS label",
+    )
+    reached, best = (
+        accuracy(regressor.fit(titles).predict(titles, [ID, "label"]), []).first().r2
+        for regressor in (learner, Ridge())
+    )
+    assert reached > best - 0.1
+
+
+def test_own_regressors_are_compared_on_any_number_of_categories(spark):
+    titles = frame(spark, SCHEMA, planted(13_000, collections=12_007))
+    rivals = {"own": LinearRegression(maxIter=5, regParam=1), "sgd": online.Sgd()}
+    rows = dicts(validation.compare_models(titles, regressors=rivals))
+    assert len(rows) == 4
+    assert all(row["n_features"] > 10_000 and row["r2"] is not None for row in rows)
+
+
+def test_the_best_regressor_is_refitted_and_saved_even_without_weights(spark, warehouse):
+    def is_special(row):
+        return (row["item_type"], row["item_collection"]) == ("A", "c0")
+
+    rows = [row | {"label": 9.0 * is_special(row)} for row in planted(350, 3, 2)]
+    titles = frame(spark, SCHEMA, rows)
+    result = training.select_regressor(warehouse, titles, validation.usual_rivals())
+    assert result.count() == 3 * len(rows)
+    assert set(tuples(result.where("selected"), "regressor", "test_r2")) == {("tree", 1)}
+    assert column(warehouse.regressor_scores.read(), "regressor") == ["linear", "mean", "tree"]
+    saved = forecasts.demand_model(Warehouse(spark, warehouse.root))
+    assert tuples(saved.weights, "feature", "weight", "titles")[0] == ("intercept", None, 350)
+    assert tuples(saved.predict(titles, [ID]), ID, "prediction") == tuples(titles, ID, "label")
+
+
+def test_selection_takes_an_own_encoder_and_breaks_ties_by_name(spark, warehouse):
+    hasher = FeatureHasher(inputCols=["item_type", "item_collection"], outputCol="features")
+    rivals = {"b": online.PassiveAggressive(), "a": online.PassiveAggressive(), "A": Mean()}
+    titles = frame(spark, SCHEMA, planted(200))
+    result = training.select_regressor(warehouse, titles, rivals, hasher)
+    ((name, r2),) = set(tuples(result.where("selected"), "regressor", "test_r2"))
+    assert name == "a" and r2 > 0.9
+
+
+@pytest.mark.parametrize("side", ["train", "test"])
+def test_nothing_is_selected_with_one_side_only(spark, warehouse, side):
+    titles = on_side(split_titles(frame(spark, SCHEMA, planted(50))), side)
+    assert training.select_regressor(warehouse, titles, validation.usual_rivals()).isEmpty()
+    assert not warehouse.demand_models.numbers()
+
+
+def test_each_run_learns_only_new_months_and_forecasts(spark, warehouse):
+    titles = frame(spark, SCHEMA, planted(90))
+    requests = titles.where(f"{ID} = 2").withColumnRenamed(ID, "request_id")
+    for before in (date(2018, 1, 31), date(2018, 3, 1), None, None):
+        training.continue_and_forecast(Warehouse(spark, warehouse.root), titles, requests, before)
+    runs = tuples(warehouse.block_forecasts.read().drop("request_id"))
+    assert runs == [
+        (1, 0, None, None),
+        (2, 60, date(2018, 2, 1), pytest.approx(4.2, abs=0.3)),
+        (3, 90, date(2018, 3, 1), pytest.approx(4.2, abs=0.3)),
+        (4, *runs[2][1:]),
+    ]
+    assert len(warehouse.block_models.numbers()) == 3
+
+
 def test_online_weights_ignore_order_and_partitioning(spark):
-    rows, learner = planted(300), online.Sgd(shards=5, passes=2)
+    rows, learner = planted(300), online.Sgd(shards=5, steps=120)
     forwards = learner.fit(frame(spark, SCHEMA, rows))
     backwards = learner.fit(frame(spark, SCHEMA, rows[::-1]).repartition(3))
     assert tuples(forwards.weights) == tuples(backwards.weights)
