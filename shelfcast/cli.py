@@ -13,17 +13,18 @@ from shelfcast.features.encoding import CodeIndicators
 from shelfcast.features.matrix import matrix_as_of
 from shelfcast.features.text import HashedEncoding, TfIdfEncoding
 from shelfcast.functions.dates import parse_day
-from shelfcast.jobs import events, feature_tables, forecasts, mirror, training
+from shelfcast.jobs import events, feature_tables, forecasts, mirror, recommendations, training
 from shelfcast.jobs.nightly import run_nightly
 from shelfcast.models.online import PassiveAggressive, Sgd
 from shelfcast.models.ridge import DEMAND_PENALTY, TEXT_PENALTY, Ridge
-from shelfcast.models.validation import compare_models
-from shelfcast.operators.cohorts import HISTORY_START, Cohort, on_side, split_titles
+from shelfcast.models.validation import compare_models, usual_rivals
+from shelfcast.operators.cohorts import HISTORY_START, Cohort, mature_months, on_side, split_titles
 from shelfcast.operators.copies import LoanPolicy
 from shelfcast.operators.index import FIRST_DAY, Calendar
 from shelfcast.session import build_session
-from shelfcast.sources import feed_files, tsv
+from shelfcast.sources import tsv
 from shelfcast.sources.artifacts import save_artifact
+from shelfcast.sources.feed_files import FORMATS, Landing
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import feed, upkeep
 
@@ -35,7 +36,7 @@ FEED_STREAMS = {
     "events": feed.load_feed_events,
 }
 ENCODERS = {
-    "codes": lambda titles: CodeIndicators(),
+    "codes": CodeIndicators.fit,
     "hashed": lambda titles: HashedEncoding(),
     "tfidf": TfIdfEncoding.fit,
 }
@@ -44,12 +45,13 @@ OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the tables and models"},
     "export": {"help": "export that the warehouse starts from; it is read in place"},
     "feed": {"required": True, "help": "path of the landed feed"},
-    "feed-format": {"choices": feed_files.FORMATS, "default": "parquet"},
+    "feed-format": {"choices": FORMATS, "default": "parquet"},
     "today": {**_DAY, "required": True},
     "first-day": {**_DAY, "default": FIRST_DAY, "help": "first day of the feed"},
     "limit": {"type": int, "help": "load only this many of the oldest gaps"},
     "day": {**_DAY, "required": True},
     "since": {**_DAY, "required": True},
+    "before": {**_DAY, "help": "leave this day's month and later ones to another run"},
     "input": {"required": True, "help": "path to read"},
     "output": {"required": True, "help": "new folder to write"},
     "as-of": {"type": datetime.fromisoformat, "required": True, "metavar": "TIME"},
@@ -98,14 +100,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 @command("mirror-init", *_FEED, *_CALENDAR)
 def _mirror_init(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Start a mirror and copy the whole feed into it."""
-    mirror.start_mirror(warehouse, _landed(warehouse, given), _calendar(given))
+    mirror.start_mirror(warehouse, _landing(given), _calendar(given))
     return _mirror_check(warehouse, given)
 
 
 @command("mirror-update", *_FEED, *_CALENDAR, "limit")
 def _mirror_update(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Load the missing days from the feed."""
-    mirror.update_mirror(warehouse, _landed(warehouse, given), _calendar(given), given.limit)
+    mirror.update_mirror(warehouse, _landing(given), _calendar(given), given.limit)
     return _mirror_check(warehouse, given)
 
 
@@ -118,13 +120,13 @@ def _mirror_check(warehouse: Warehouse, given: Namespace) -> DataFrame:
 @command("mirror-reload", *_FEED, "day")
 def _mirror_reload(warehouse: Warehouse, given: Namespace) -> None:
     """Mirror one day again."""
-    mirror.reload_day(warehouse, _landed(warehouse, given), given.day)
+    mirror.reload_day(warehouse, _landing(given), given.day)
 
 
 @command("mirror-top-up", *_FEED)
 def _mirror_top_up(warehouse: Warehouse, given: Namespace) -> None:
     """Append late records to the days that are already mirrored."""
-    mirror.top_up_mirror(warehouse, _landed(warehouse, given))
+    mirror.top_up_mirror(warehouse, _landing(given))
 
 
 @command("mirror-compact")
@@ -192,10 +194,16 @@ def _matrix(warehouse: Warehouse, given: Namespace) -> None:
 @command("nightly", *_FEED, *_CALENDAR)
 def _nightly(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Run the whole upkeep, from the feed to the catalog."""
-    run_nightly(warehouse, _landed(warehouse, given), _calendar(given))
+    run_nightly(warehouse, _landing(given), _calendar(given))
     return _mirror_check(warehouse, given)
 
 
+@command("tables-compact")
+def _tables_compact(warehouse: Warehouse, given: Namespace) -> None:
+    """Merge the small versions that loads and streams have appended to the tables."""
+    feature_tables.compact_tables(warehouse)
+
+
 @command("retired")
 def _retired(warehouse: Warehouse, given: Namespace) -> None:
     """List the folders that are no longer read. Nothing is deleted."""
@@ -224,6 +232,22 @@ def _train(warehouse: Warehouse, given: Namespace) -> None:
     training.train_model(warehouse, titles, regressors[given.regressor], encoding)
 
 
+@command("select", *_COHORT, "features")
+def _select(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Score a mean, a linear model and a tree on one holdout, and save the best."""
+    titles = _titles(warehouse, given)
+    training.select_regressor(warehouse, titles, usual_rivals(), ENCODERS[given.features])
+    return warehouse.regressor_scores.read()
+
+
+@command("train-blocks", "input", "before")
+def _train_blocks(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Continue the block model with the months not learned yet, and forecast Parquet requests."""
+    titles = mature_months(_catalog(warehouse), warehouse.events.read())
+    requests = _requests(warehouse, given)
+    return training.continue_and_forecast(warehouse, titles, requests, given.before)
+
+
 @command("score", *_COHORT)
 def _score(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Score the saved demand model on both sides of a cohort."""
@@ -248,6 +272,26 @@ def _cluster(warehouse: Warehouse, given: Namespace) -> None:
     training.train_clusters(warehouse, _catalog(warehouse))
 
 
+@command("topics")
+def _topics(warehouse: Warehouse, given: Namespace) -> None:
+    """Learn and save the catalog's topics, and write each title's mix of them."""
+    feature_tables.refresh_catalog(warehouse)
+    recommendations.store_title_topics(warehouse)
+
+
+@command("request-topics", "input")
+def _request_topics(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Write the mixes of the saved topics for Parquet requests."""
+    return forecasts.mix_request_topics(warehouse, _requests(warehouse, given))
+
+
+@command("recommend", "input", "today", *_COHORT)
+def _recommend(warehouse: Warehouse, given: Namespace) -> None:
+    """Store similar titles, matches for Parquet requests, topic mixes and the buying lists."""
+    requests = _requests(warehouse, given)
+    recommendations.refresh_recommendations(warehouse, requests, _cohort(given), given.today)
+
+
 @command("stream-feed", *_FEED, "into", "interval")
 def _stream_feed(warehouse: Warehouse, given: Namespace) -> None:
     """Stream landing feed files into the store, the day counts or the event table."""
@@ -275,8 +319,8 @@ def _stream_requests(warehouse: Warehouse, given: Namespace) -> None:
     query.awaitTermination()
 
 
-def _landed(warehouse: Warehouse, given: Namespace) -> DataFrame:
-    return feed_files.read_feed(warehouse.spark.read, given.feed, given.feed_format)
+def _landing(given: Namespace) -> Landing:
+    return Landing(given.feed, given.feed_format)
 
 
 def _requests(warehouse: Warehouse, given: Namespace) -> DataFrame:

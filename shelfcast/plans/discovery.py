@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.forecasts import place_requests
-from shelfcast.jobs.training import train_clusters
+from shelfcast.jobs.events import load_events
+from shelfcast.jobs.feature_tables import UPDATE_ORDER, build_catalog
+from shelfcast.jobs.forecasts import mix_request_topics, place_requests
+from shelfcast.jobs.recommendations import refresh_recommendations, store_matches
+from shelfcast.jobs.training import train_clusters, train_topics
 from shelfcast.models.acquisition import acquisition_list, coming_releases
 from shelfcast.models.clusters import cluster_titles, describe_clusters
 from shelfcast.models.recommend import neighbour_estimates, related_titles, titles_like_requests
-from shelfcast.models.topics import topic_mix
-from shelfcast.operators.cohorts import fully_observed
+from shelfcast.models.topics import learn_topics
+from shelfcast.operators.cohorts import Cohort, fully_observed
 from shelfcast.operators.index import Calendar
-from shelfcast.operators.similarity import Search
-from shelfcast.plans.inputs import CALENDAR, stored_catalog
+from shelfcast.operators.lsh import HashedSearch
+from shelfcast.plans.inputs import CALENDAR, COHORT, stored_catalog
+from shelfcast.schemas import TITLE_ID
 from shelfcast.sources.export import read_table
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.warehouse import Warehouse
@@ -38,7 +42,15 @@ def new_title_clusters(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def subject_topics(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each title's mix of learned topics, which are named by their leading words."""
-    return topic_mix(stored_catalog(spark, export_dir))
+    catalog = stored_catalog(spark, export_dir)
+    return learn_topics(catalog).mixes(catalog, TITLE_ID)
+
+
+def new_title_topics(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Save the catalog's topics; returns each request's mix of them by the loaded copy."""
+    warehouse = Warehouse.temporary(spark)
+    train_topics(warehouse, stored_catalog(spark, export_dir))
+    return mix_request_topics(warehouse, read_table(spark, export_dir, "new_titles"))
 
 
 def similar_titles(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -47,8 +59,8 @@ def similar_titles(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def similar_titles_approx(spark: SparkSession, export_dir: str, recall: float = 0.9) -> DataFrame:
-    """Like ``similar_titles``, but the costliest searches end early while ``recall`` allows."""
-    return related_titles(stored_catalog(spark, export_dir), Search(recall=recall))
+    """Like ``similar_titles``, but by hashing, which finds at least ``recall`` of the matches."""
+    return related_titles(stored_catalog(spark, export_dir), HashedSearch(recall=recall))
 
 
 def new_title_recommendations(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -73,3 +85,15 @@ def combined_recommender(
     observed = fully_observed(catalog, read_table(spark, export_dir, "mirror_events"))
     candidates = coming_releases(read_table(spark, export_dir, "new_titles"), calendar.today)
     return acquisition_list(catalog, observed, stage(candidates))
+
+
+def recommendations_refresh(
+    spark: SparkSession, export_dir: str, cohort: Cohort = COHORT, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Refresh all recommendations after the updates; returns the matches with their old ranks."""
+    warehouse = Warehouse.temporary(spark, export_dir)
+    requests = read_table(spark, export_dir, "new_titles")
+    build_catalog(warehouse)
+    earlier = store_matches(warehouse, requests)
+    load_events(warehouse, read_table(spark, export_dir, "event_updates"), UPDATE_ORDER)
+    return refresh_recommendations(warehouse, requests, cohort, calendar.today).moves_since(earlier)

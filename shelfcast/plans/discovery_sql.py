@@ -1,6 +1,6 @@
 """The results of the similarity queries in DuckDB SQL, by brute force over small catalogs."""
 
-from shelfcast.plans.catalog_sql import ATTRIBUTES, CATALOG_BY_TITLE
+from shelfcast.plans.catalog_sql import ATTRIBUTES, CATALOG_BY_TITLE, UPDATED_CATALOG
 from shelfcast.plans.features_sql import tfidf_of
 
 _POOLED = {"words": "concat_ws(' ', item_title, item_subjects)"}
@@ -19,6 +19,14 @@ def _best_five(items: str, key: str, condition: str) -> str:
     WHERE similarity >= 0.5 QUALIFY match_rank <= 5"""
 
 
+def _match_lists(catalog: str) -> str:
+    return f"""
+    WITH titles AS ({catalog})
+    SELECT 'title' AS list_name, *
+    FROM ({_best_five("titles", "item_bibnum", "p.item_bibnum <> h.item_bibnum")})
+    UNION ALL SELECT 'request', * FROM ({_best_five("new_titles", "request_id", "true")})"""
+
+
 COMING_RELEASES = f"""
 SELECT {ATTRIBUTES}, min(request_id) AS request_id
 FROM new_titles WHERE release_date >= DATE '2007-10-01' GROUP BY ALL"""
@@ -48,3 +56,10 @@ SELECT request_id, count(probe)::INT AS neighbours,
        sum(similarity * demand) / sum(similarity) AS estimate,
        min(demand) AS lowest, max(demand) AS highest
 FROM new_titles LEFT JOIN nearest ON probe = request_id GROUP BY request_id"""
+
+RECOMMENDATIONS_REFRESH = f"""
+WITH earlier AS MATERIALIZED ({_match_lists(CATALOG_BY_TITLE)}),
+later AS MATERIALIZED ({_match_lists(UPDATED_CATALOG)})
+SELECT list_name, probe AS owner_id, later.match_rank, item_bibnum AS match_bibnum,
+       later.similarity, earlier.match_rank AS old_rank
+FROM later LEFT JOIN earlier USING (list_name, probe, item_bibnum)"""

@@ -4,8 +4,9 @@ import pytest
 
 from shelfcast import schemas
 from shelfcast.cli import main
+from shelfcast.sources.artifacts import load_artifact
 from shelfcast.sources.warehouse import Warehouse
-from tests.support import body, frame, tuples
+from tests.support import body, column, frame, tuples
 
 
 def test_from_feed_to_advice(spark, warehouse, tmp_path, capsys):
@@ -30,6 +31,32 @@ def test_from_feed_to_advice(spark, warehouse, tmp_path, capsys):
     assert tuples(copy.events.read()) == tuples(warehouse.events.read())
 
 
+def test_recommendations_topics_and_block_training(spark, warehouse, data_dir):
+    export = f"{data_dir}/sf0.001"
+    requests = f"{export}/new_titles.parquet"
+    n_requests = spark.read.parquet(requests).count()
+
+    def run(job, *options):
+        places = "--warehouse", warehouse.root, "--export", export, "--input", requests
+        main([job, *places, *options])
+
+    run("recommend", "--today", "2007-10-01", "--end", "2005-06-02")
+    matches, lists = load_artifact(warehouse.matches), load_artifact(warehouse.buying_lists)
+    assert set(column(matches.entries(), "list_name")) == {"title", "request"}
+    assert 0 < lists.shortlist.count() <= lists.acquisitions.count()
+    assert warehouse.title_topics.read().count() == 12 * warehouse.catalog.read().count()
+
+    run("request-topics")
+    assert warehouse.request_topics.read().count() == 12 * n_requests
+    assert warehouse.topic_models.numbers() == [1]
+
+    run("train-blocks", "--before", "2005-12-01")
+    run("train-blocks", "--before", "2006-02-01")
+    runs = tuples(warehouse.block_forecasts.read().groupBy("run_no", "titles_seen").count())
+    assert [row[::2] for row in runs] == [(1, n_requests), (2, n_requests)]
+    assert 0 < runs[0][1] < runs[1][1]
+
+
 def test_a_day_must_be_written_in_full(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["mirror-reload", "--warehouse", str(tmp_path), "--feed", "any", "--day", "2007-6-12"])

@@ -32,6 +32,10 @@ class Clusters:
         return np.column_stack([np.linalg.norm(vectors - mean, axis=1) for mean in self.means])
 
 
+def pooled(item):
+    return {"item_title": f"{item['item_title'] or ''} {item['item_subjects'] or ''}"}
+
+
 @pytest.fixture(scope="module")
 def clusters(spark, export):
     assignments = dicts(discovery.title_clusters(spark, export.folder))
@@ -92,10 +96,33 @@ def test_approximate_matches_reach_their_recall(rows, export):
 def test_every_title_gets_a_whole_mix_of_topics(rows, export):
     mixes = brute_force.grouped(rows, itemgetter("item_bibnum"))
     assert mixes.keys() == {row["item_bibnum"] for row in export.sql(catalog_sql.CATALOG_BY_TITLE)}
-    assert all(sum(row["share"] for row in mix) == pytest.approx(1) for mix in mixes.values())
+    for mix in mixes.values():
+        assert not mix[0]["known_terms"] or sum(row["share"] for row in mix) == pytest.approx(1)
     assert len({row["topic_terms"] for row in rows}) == len({row["topic"] for row in rows})
 
 
+@for_query(discovery.new_title_topics)
+def test_requests_with_one_leading_topic_are_alike(rows, export):
+    titles = export.sql(catalog_sql.CATALOG_BY_TITLE)
+    encode = brute_force.tfidf_encoder(list(map(pooled, titles)), [], ["title"])
+    vectors = {row["request_id"]: encode(pooled(row)) for row in export.sql("FROM new_titles")}
+    mixes = brute_force.grouped(sorted(rows, key=itemgetter("topic")), itemgetter("request_id"))
+    assert mixes.keys() == vectors.keys()
+    for key, mix in mixes.items():
+        assert [row["known_terms"] for row in mix] == [len(vectors[key])] * 12
+        assert all((row["share"] is None) == (not vectors[key]) for row in mix)
+
+    def mean_product(groups):
+        # Over the ordered pairs of n unit vectors, products add up to their sum squared, less n.
+        sums = [sum((Counter(vectors[key]) for key in group), Counter()) for group in groups]
+        total = sum(x * x for summed in sums for x in summed.values()) - len(known)
+        return total / sum(len(group) * (len(group) - 1) for group in groups)
+
+    known = [key for key in vectors if vectors[key]]
+    by_topic = brute_force.grouped(known, lambda key: np.argmax([r["share"] for r in mixes[key]]))
+    assert mean_product(by_topic.values()) >= 3 * mean_product([known])
+
+
 @for_query(discovery.combined_recommender)
 def test_every_coming_release_is_ranked_once(rows, export):
     rows.sort(key=itemgetter("list_rank"))
