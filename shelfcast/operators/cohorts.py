@@ -70,7 +70,7 @@ def mature_titles(catalog: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def mature_months(catalog: DataFrame, events: DataFrame) -> DataFrame:
-    """The mature titles, without the newest month, whose other titles are not fully observed yet."""
+    """The mature titles but for the newest month, which is not fully observed yet."""
     is_over = month_start(F.col("horizon")) < month_start(last_event_time(events))
     return mature_titles(catalog, events).where(is_over)
 
