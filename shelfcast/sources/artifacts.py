@@ -1,9 +1,9 @@
 """Saving and loading fitted encodings, models and matrices as Parquet and JSON, never pickles."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import fields
 from functools import partial
-from typing import ClassVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,6 @@ from shelfcast.sources.versions import Version, Versions
 class Artifact:
     """A dataclass of DataFrames or tuples of them, ML pipelines, artifacts and JSON values."""
 
-    kinds: ClassVar[dict[str, type]] = {}
-
-    def __init_subclass__(cls) -> None:
-        super().__init_subclass__()
-        Artifact.kinds[cls.__name__] = cls
-
 
 def save_artifact(versions: Versions, artifact: Artifact, **notes) -> Artifact:
     """Save a new version and return it as loaded. Earlier ones stay loadable throughout."""
@@ -62,7 +56,7 @@ def _restore(spark: SparkSession, description: dict, folder: str):
             restored = {
                 name: _restore(spark, part, f"{folder}/{name}") for name, part in parts.items()
             }
-            return Artifact.kinds[kind](**restored)
+            return _kinds(Artifact)[kind](**restored)
         case {"table": schema}:
             return spark.read.schema(StructType.fromJson(schema)).parquet(folder)
         case {"items": items}:
@@ -70,3 +64,8 @@ def _restore(spark: SparkSession, description: dict, folder: str):
         case {"pipeline": True}:
             return PipelineModel.load(folder)
     return description["value"]
+
+
+def _kinds(base: type) -> dict[str, type]:
+    """A class and all that derive from it, by name."""
+    return dict(ChainMap({base.__name__: base}, *map(_kinds, base.__subclasses__())))
