@@ -41,6 +41,14 @@ class SparseRows:
         """The product with a vector."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
 
+    def minus(self, other: "SparseRows") -> "SparseRows":
+        """The difference of two matrices, without the entries that cancel out."""
+        cells = np.concatenate([side.rows << COLUMN_BITS | side.columns for side in (self, other)])
+        cells, places = np.unique(cells, return_inverse=True)
+        values = np.bincount(places, np.concatenate([self.values, -other.values]))
+        left = np.flatnonzero(values)
+        return SparseRows(self.n_rows, *np.divmod(cells[left], 2**COLUMN_BITS), values[left])
+
     def examples(self, targets: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
         """The rows as ``EXAMPLE`` records."""
         bounds = bounds_of(np.bincount(self.rows, minlength=self.n_rows)).astype(np.int32)

@@ -5,7 +5,7 @@ the names themselves. Here every labelled sentence with an identity term is pair
 that name other groups, and the fit pays for any change of the score between them. See Garg and
 others, "Counterfactual Fairness in Text Classification through Robustness" (2019).
 
-The model is a logistic regression on which words and word beginnings a text has. A pair is an
+The model is a logistic regression on the words and word beginnings of a text. A pair is an
 example too: the difference of its two feature rows, with a target of one half. Its loss is
 ``log cosh(gap / 2)`` plus a constant, where the gap is the change in log-odds.
 """
@@ -37,8 +37,12 @@ from shelfcast.sources.artifacts import Artifact
 MAX_EXAMPLES = 40_000
 MAX_GRAMS = 2**14
 PREFIX_LENGTHS = (4, 5, 6, 7)
-# The G-statistic that a gram unrelated to the label exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
+# A gram counts by the root of its uses, up to this many: one match may be a harmless word.
+MOST_USES = 3
+# The G-statistic that a gram unrelated to the label exceeds once in a hundred times.
+MIN_EVIDENCE = 6.63
+# In a large sample even slight differences are significant, so a gram must also be this lopsided.
+MIN_RATIO = 2.0
 # The value of the constant feature; large, so that the penalty hardly holds the intercept back.
 CONSTANT = 10.0
 PAIRS_PER_BATCH = 1024
@@ -76,7 +80,7 @@ class ToxicityClassifier(Artifact):
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
-                logits = intercept + _presence(batch["text"], grams)[0].times(weights)
+                logits = intercept + _gram_matrix(batch["text"], grams)[0].times(weights)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(logits)})
 
         return ids_and_texts(docs).mapInArrow(score_texts, "doc_id long, score double")
@@ -140,7 +144,7 @@ class _Features:
     def labelled_examples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = pa.array(self.grams)
         for batch in text_batches(batches):
-            found, _ = _presence(batch["text"], grams)
+            found, _ = _gram_matrix(batch["text"], grams)
             rows = np.arange(len(batch))
             ends = found.rows.searchsorted(rows, "right")
             matrix = SparseRows(
@@ -155,16 +159,8 @@ class _Features:
         grams = pa.array(self.grams)
         while batch := list(islice(pairs, PAIRS_PER_BATCH)):
             *sides, weights = zip(*batch)
-            old, new = (_presence(pa.array(side), grams)[0] for side in sides)
-            # Count the new side twice: 1 is a gram that left, 2 one that came, 3 one that stayed.
-            both = SparseRows.count(
-                len(batch),
-                np.concatenate([old.rows, new.rows, new.rows]),
-                np.concatenate([old.columns, new.columns, new.columns]),
-            )
-            signs = np.array([0, -1, 1, 0])[both.values]
-            gaps = replace(both, values=signs * self.scales[both.columns])
-            yield gaps.examples(np.full(len(batch), 0.5), np.array(weights))
+            old, new = (_gram_matrix(pa.array(side), grams)[0] for side in sides)
+            yield new.minus(old).examples(np.full(len(batch), 0.5), np.array(weights))
 
 
 @dataclass(frozen=True)
@@ -200,8 +196,8 @@ class _Swaps:
         return rf"\b(?:{'|'.join(terms)})\b"
 
 
-def _presence(texts: pa.Array, known: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """A 0/1 matrix of texts by grams, and the grams: the known ones, or else all that occur.
+def _gram_matrix(texts: pa.Array, known: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
+    """A matrix of texts by grams, and the grams: the known ones, or else all that occur.
 
     A gram is a lower-cased word followed by a space, or the beginning of that.
     """
@@ -218,18 +214,18 @@ def _presence(texts: pa.Array, known: pa.Array | None = None) -> tuple[SparseRow
     columns = columns[:, codes[matters]]
     rows = np.broadcast_to(owners[matters], columns.shape)
     counts = SparseRows.count(len(texts), rows[columns >= 0], columns[columns >= 0])
-    return replace(counts, values=np.ones(len(counts.values))), known
+    return replace(counts, values=np.sqrt(np.minimum(counts.values, MOST_USES))), known
 
 
 def _telling_grams(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list:
-    """The grams that are significantly commoner in toxic texts, each with its log count ratio.
+    """The grams that are clearly commoner in toxic texts, each with its log count ratio.
 
     Grams that speak for a clean text are left out, or padding would hide abuse.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            found, grams = _presence(batch["text"])
+            found, grams = _gram_matrix(batch["text"])
             is_toxic = batch["target"].to_numpy()[found.rows]
             counts = [np.bincount(found.columns, y, len(grams)) for y in (is_toxic, 1 - is_toxic)]
             yield pa.record_batch([grams, *counts], ["gram", "toxic", "clean"])
@@ -246,7 +242,7 @@ def _telling_grams(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) ->
         sample.mapInArrow(tally, "gram string, toxic double, clean double")
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((evidence >= MIN_EVIDENCE) & (ratio > 0))
+        .where((evidence >= MIN_EVIDENCE) & (ratio >= np.log(MIN_RATIO)))
         .orderBy(evidence.desc(), "gram")
         .limit(limit)
         .select("gram", ratio)
