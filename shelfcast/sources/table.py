@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import in_months, month_label
+from shelfcast.operators.sieve import sieve
 from shelfcast.runtime import TASK_BYTES, input_bytes
 from shelfcast.sources import files
+from shelfcast.sources.scratch import measured
 from shelfcast.sources.versions import Delivery, Versions
 
 SEED = 0
@@ -76,8 +78,11 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> DataFrame:
         """Add only the rows that the table lacks, so that a repeated run adds none."""
-        rows = conform(rows, self.schema)
-        return self.append(rows.subtract(self.read()) if self.exists() else rows)
+        if not self.exists():
+            return self.append(rows)
+        rows, key = measured(conform(rows, self.schema)), F.xxhash64(self.schema.names[0])
+        alike = sieve(self.read().withColumn("key", key), rows.select(key.alias("key")), "key")
+        return self.append(rows.subtract(alike.drop("key")))
 
     def replace(self, rows: DataFrame, **options) -> DataFrame:
         """Make these rows the whole table, and return them as read back.
