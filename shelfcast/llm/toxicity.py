@@ -120,7 +120,7 @@ def train_toxicity_classifier(
         pairs = swaps.sentences(sample).mapInArrow(
             lambda batches: features.paired_examples(swaps.pairs(batches, fairness)), EXAMPLE
         )
-        examples = examples.union(pairs)
+        examples = examples.union(pairs.where(F.size("columns") > 0))
     fitted = fit_weights(examples, features.width, penalty, max_entries)
     weights = (fitted[:-1] * features.scales).tolist()
     return ToxicityClassifier(float(fitted[-1] * CONSTANT), features.grams, weights)
