@@ -52,12 +52,17 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def text_batches(
     batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds ``size`` bytes of ``text`` and at most one text more."""
+    """Slice batches so that each holds ``size`` bytes of ``text`` and at most one text more.
+
+    Freed memory is handed back at the end, or an idle worker would keep all that it ever needed.
+    """
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = [*np.flatnonzero(run_heads(starts // size)), len(batch)]
         for first, end in pairwise(cuts):
             yield batch.slice(first, end - first)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -67,10 +67,21 @@ def pack_documents(
     there. A null or empty text is the end id alone. Every row is packed, whether its id is null
     or repeated, so the copies of a mixed corpus all count. Ties go to the earliest sequence.
     """
-    cut = _cut_pieces(docs, vocabulary, end_id, capacity.longest_piece)
-    pieces = stage(cut.withColumn("sequence_id", 2 * F.monotonically_increasing_id()))
+    pieces = cut_pieces(docs, vocabulary, end_id, capacity.longest_piece)
+    return place_pieces(pieces, capacity, weights, group_pieces)
+
+
+def place_pieces(
+    pieces: DataFrame,
+    capacity: Capacity,
+    weights: tuple[float, float, float] = WEIGHTS,
+    group_pieces: int = GROUP_PIECES,
+) -> DataFrame:
+    """Give what ``cut_pieces`` made a ``sequence_id`` and ``offset``, keeping added columns."""
     is_full = F.col("length") == capacity.tokens
-    partial = pieces.where(~is_full).drop("sequence_id")
+    partial = pieces.where(~is_full).drop("serial")
+    alone = {"sequence_id": 2 * F.col("serial"), "offset": F.lit(0).cast("long")}
+    full = pieces.where(is_full).withColumns(alone).drop("serial")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
@@ -85,9 +96,9 @@ def pack_documents(
     packed = (
         partial.repartition(max(1, math.ceil(partial.count() / group_pieces)))
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "start", "ids")
-        .mapInArrow(pack, f"{PIECE}, sequence_id long, offset long")
+        .mapInArrow(pack, f"{partial.schema.toDDL()}, sequence_id long, offset long")
     )
-    return packed.unionByName(pieces.where(is_full).withColumn("offset", F.lit(0).cast("long")))
+    return packed.unionByName(full)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -126,7 +137,8 @@ def best_fit(
     return bins, offsets
 
 
-def _cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, longest: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, longest: int) -> DataFrame:
+    """Encode the texts once, and stage their pieces, each with a ``serial`` number of its own."""
     worker_encoder = vocabulary.on_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,4 +160,5 @@ def _cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, longest: i
                 }
             )
 
-    return ids_and_texts(docs).mapInArrow(cut, PIECE)
+    pieces = ids_and_texts(docs).mapInArrow(cut, PIECE)
+    return stage(pieces.withColumn("serial", F.monotonically_increasing_id()))

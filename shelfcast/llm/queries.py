@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.documents import read_documents, read_labels
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_duplicates import Likeness, find_near_duplicates
-from shelfcast.llm.packing import Capacity, assemble_sequences, pack_documents
+from shelfcast.llm.packing import Capacity, assemble_sequences, cut_pieces, place_pieces
 from shelfcast.llm.quality_classifier import train_quality_classifier
 from shelfcast.llm.quality_rules import apply_rules
 from shelfcast.llm.repeats import find_repeats
@@ -111,10 +111,11 @@ def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def pack_to_context(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack any documents with the production settings, and add each piece's checksum."""
     vocabulary = Vocabulary.load(tokenizer)
-    pieces = pack_documents(docs, vocabulary, END_ID, Capacity(CONTEXT_TOKENS))
-    checksum = ids_crc32(vocabulary.id_type)
-    return pieces.select(
-        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
+    pieces = cut_pieces(docs, vocabulary, END_ID, CONTEXT_TOKENS)
+    # Right after the placing, the checksum would need a second Python worker in every task.
+    checked = pieces.select("*", ids_crc32(vocabulary.id_type))
+    return place_pieces(checked, Capacity(CONTEXT_TOKENS)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
