@@ -110,14 +110,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _windows(words: Column, width: int) -> Column:
-    def window(_: Column, at: Column) -> Column:
-        return F.concat_ws(" ", *(words[at + step] for step in range(width)))
-
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), window)
+    """Every ``width`` consecutive words, joined by spaces."""
+    count = F.greatest(F.size(words) - width + 1, F.lit(0))
+    windows = F.slice(words, 1, count)
+    for start in range(2, width + 1):
+        following = F.slice(words, start, count)
+        windows = F.zip_with(windows, following, lambda run, word: F.concat(run, F.lit(" "), word))
+    return windows
 
 
 def _surplus(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+    return _let(values, lambda once: F.size(once) - F.size(F.array_distinct(once)))
 
 
 def _repeat_words(words: Column, width: int = 3) -> Column:
@@ -140,8 +143,11 @@ def _repeat_words(words: Column, width: int = 3) -> Column:
 
 
 def _stop_words(words: Column) -> Column:
-    known = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
-    return F.size(F.filter(words, lambda word: F.lower(F.rtrim(word, F.lit(".,"))).isin(known)))
+    """Listing each stop word's spellings is far cheaper than normalising every word of a text."""
+    known = {word for listed in STOP_WORDS.values() for word in listed.split()}
+    cased = {spelling for word in known for spelling in (word, word.capitalize(), word.upper())}
+    spellings = sorted(word + mark for word in cased for mark in ("", ".", ","))
+    return F.size(F.filter(words, lambda word: word.isin(spellings)))
 
 
 def _echo_words(words: Column) -> Column:
