@@ -1,11 +1,10 @@
 """Exact token counts by a two-tier lookup, made where the texts are read.
 
 The first tier is a compact hash table with the token lengths of frequent pre-tokens, which is
-broadcast. The second is each worker's own cache in front of the tokenizer. Pre-tokens are never
-shuffled, and the table only saves time: any table, even an empty one, gives the same counts.
+broadcast. The second is each worker's own cache in front of the tokenizer. Counting shuffles
+nothing, and the table only saves time: any table, even an empty one, gives the same counts.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, raw_bytes, text_batches
 from shelfcast.llm.documents import ids_and_texts
@@ -25,8 +24,8 @@ from shelfcast.llm.tokenizer import ENCODE_BYTES, Encoder, Vocabulary
 KEY_BYTES = 16
 # With two slots for each entry, the broadcast takes 4.5 MB.
 TABLE_ENTRIES = 2**17
-# About this many tasks tally each pre-token.
-TALLIERS = 4
+# A task hands its tally on and starts a new one once it holds this many pre-tokens.
+TALLY_ENTRIES = 2**17
 TALLY = pa.schema({"pre_token": pa.binary(), "uses": pa.int64()})
 
 
@@ -103,28 +102,29 @@ def count_tokens(
 def frequent_lengths(
     docs: DataFrame, vocabulary: Vocabulary, entries: int = TABLE_ENTRIES
 ) -> LengthTable:
-    """A table of up to ``entries`` frequent pre-tokens, from one map-side pass over all documents.
+    """A table of the ``entries`` commonest short pre-tokens, by their uses in all documents.
 
-    Pre-tokens are hashed into slices, and each task tallies one slice and reports its commonest.
-    Together, the reports thus have about ``TALLIERS`` times ``entries`` rows at most, plus one for
-    each task, and can be merged without a shuffle.
+    Each task tallies every pre-token that it reads, and only these tallies are shuffled to be
+    added up. Ties go to the lower bytes, so the table does not depend on the partitioning.
     """
     worker_encoder = vocabulary.on_workers(docs.sparkSession)
-    texts = ids_and_texts(docs).select("text")
-    slices = max(1, math.ceil(texts.rdd.getNumPartitions() / TALLIERS))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, own_slice = TALLY.empty_table(), TaskContext.get().partitionId() % slices
+        total = TALLY.empty_table()
         for batch in text_batches(batches, ENCODE_BYTES):
             found = worker_encoder().split(batch["text"])
             uses = pa.table([found.distinct, np.bincount(found.codes)], schema=TALLY)
-            short, _, hashes = _keys_of(found.distinct)
-            own = uses.take(short[(hashes >> 32) % slices == own_slice])
-            total = _commonest([total, own], math.ceil(entries / slices))
+            is_short = pc.less(pc.binary_length(uses["pre_token"]), KEY_BYTES)
+            total = _added_up([total, uses.filter(is_short)])
+            if len(total) >= TALLY_ENTRIES:
+                yield from total.to_batches()
+                total = TALLY.empty_table()
         yield from total.to_batches()
 
-    reports = texts.mapInArrow(tally, "pre_token binary, uses long").toArrow()
-    frequent = _commonest([reports], entries)["pre_token"].combine_chunks()
+    tallies = ids_and_texts(docs).select("text").mapInArrow(tally, "pre_token binary, uses long")
+    totals = tallies.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
+    commonest = totals.orderBy(F.desc("uses"), "pre_token").limit(entries)
+    frequent = commonest.toArrow()["pre_token"].combine_chunks()
     encoder = Encoder(vocabulary.definition, vocabulary.id_type)
     return LengthTable.build(frequent, encoder.lengths(frequent))
 
@@ -141,9 +141,7 @@ def _keys_of(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return short, keys, mix(mix(keys[:, 0]) ^ keys[:, 1])
 
 
-def _commonest(tallies: list[pa.Table], entries: int) -> pa.Table:
+def _added_up(tallies: list[pa.Table]) -> pa.Table:
     grouped = pa.concat_tables(tallies).group_by("pre_token", use_threads=False)
     total = grouped.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"})
-    if len(total) > entries:
-        total = total.take(np.argpartition(-total["uses"].to_numpy(), entries)[:entries])
     return total.select(TALLY.names)

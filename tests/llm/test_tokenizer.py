@@ -59,6 +59,15 @@ def test_the_table_holds_the_most_frequent_pre_tokens(spark, vocabulary):
     assert table.look_up(asked).tolist() == [len(token_ids(" zyxxq")), 0, 0]
 
 
+def test_the_table_counts_the_uses_in_every_partition(spark, vocabulary):
+    local = [f" only{letter}" for letter in "abcdefghijkl"]
+    texts = [(number, word * 20 + " everywhere") for number, word in enumerate(local)]
+    docs = documents(spark, texts).repartition(len(local), "doc_id")
+    table = frequent_lengths(docs, vocabulary, entries=len(local))
+    found = table.look_up(pa.array([word.encode() for word in [*local, " everywhere"]]))
+    assert found.tolist() == [*(len(token_ids(word)) for word in local), 0]
+
+
 def test_a_crowded_table_finds_every_entry():
     words = pa.array([str(number).encode() for number in range(10_000)])
     lengths = np.arange(5000) % 15 + 1
