@@ -1,6 +1,6 @@
 """The task side of the similarity search: the best matches within blocks of bounded size."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,21 +9,42 @@ from pyspark.sql import DataFrame
 
 # Similarities are compared to six decimals, as whole numbers of millionths.
 MILLION = 1_000_000
+# Bounds are raised by this much, which covers the floating-point error of a dot product.
+NOISE = 1e-12
 # A term shared by more than this share of a block's pairs is multiplied as a dense column.
 _DENSE_SHARE = 1 / 128
 # Probes of like length are compared in parties of this size, with the vectors long enough for them.
 _PARTY = 128
+# A party meets this many held vectors at a time, so a wide block needs no wide matrix.
+_STRIP = 2048
 
 
 class _Side(NamedTuple):
-    """The sparse vectors of a block's probes or of its held titles."""
+    """The sparse vectors of some probes or held titles."""
 
-    ids: np.ndarray
+    size: int
     row: np.ndarray
     column: np.ndarray
     value: np.ndarray
 
 
+class _Block(NamedTuple):
+    """The members of a block, and their entries, which lie between the ``offsets``."""
+
+    ids: np.ndarray
+    probe: np.ndarray
+    held: np.ndarray
+    norms: np.ndarray
+    offsets: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def side(self, members: np.ndarray) -> _Side:
+        ends = self.offsets[members + 1]
+        row, entries = _runs(ends, ends - self.offsets[members])
+        return _Side(len(members), row, self.column[entries], self.value[entries])
+
+
 def match_blocks(blocks: DataFrame, count: int, least_score: int) -> DataFrame:
     """For each probe of each block, the ``count`` best held vectors that reach ``least_score``.
 
@@ -68,14 +89,42 @@ def _match_batch(batch: pa.RecordBatch, count: int, least_score: int) -> Iterato
         rows, entries = slice(start, end), slice(offsets[start], offsets[end])
         if end - start < 2 or not all(role[rows].any() for role in roles):
             continue
-        distinct, column = np.unique(terms[entries], return_inverse=True)
-        for pairing in pairings(norms[rows], *(role[rows] for role in roles), least_score):
-            probes, held = (
-                _side(chosen, ids[rows], lengths[rows], column, values[entries])
-                for chosen in pairing
-            )
-            products = _dot_products(probes, held, len(distinct))
-            yield _best(products, probes.ids, held.ids, count, least_score)
+        column = np.unique(terms[entries], return_inverse=True)[1]
+        members = (part[rows] for part in (ids, *roles, norms))
+        block = _Block(*members, offsets[start : end + 1] - offsets[start], column, values[entries])
+        yield _match_block(block, count, least_score)
+
+
+def _match_block(block: _Block, count: int, least_score: int) -> np.ndarray:
+    """Go through the held vectors longest first, with the probes that they could still serve."""
+    # One number, the merit, orders the pairs by score and then by the lower id.
+    size, by_falling_id = len(block.ids), np.argsort(block.ids)[::-1]
+    id_merit, best = np.argsort(by_falling_id), np.full((size, count), least_score * size - 1)
+
+    def merit(products: np.ndarray, of_ids: np.ndarray) -> np.ndarray:
+        return np.floor(products * MILLION + 0.5).astype(np.int64) * size + of_ids
+
+    asked = np.bincount(block.column, np.repeat(block.probe, np.diff(block.offsets)))
+    longest_first = np.lexsort((block.ids, -block.norms))
+    longest_first = longest_first[block.held[longest_first]]
+    for first in range(0, len(longest_first), _STRIP):
+        strip, in_strip = longest_first[first : first + _STRIP], np.zeros(size, bool)
+        in_strip[strip] = True
+        bound = merit(block.norms * block.norms[strip[0]] + NOISE, id_merit[strip].max())
+        unsettled = block.probe & (bound > best[:, 0])
+        multiply = _multiplier(block.side(strip), asked / block.probe.sum())
+        for in_party, partners in pairings(block.norms, unsettled, in_strip, least_score):
+            party = np.flatnonzero(in_party)
+            products = multiply(block.side(party), np.count_nonzero(partners))
+            good = np.flatnonzero((products >= (best[party, :1] // size - 1) / MILLION).any(axis=0))
+            merits = np.hstack([best[party], merit(products[:, good], id_merit[strip[good]])])
+            # This also leaves each probe's weakest match in the first column.
+            best[party] = np.partition(merits, -count, axis=1)[:, -count:]
+
+    score, place = np.divmod(best, size)
+    found = score >= least_score
+    matches = block.ids[by_falling_id[place[found]]]
+    return np.stack([np.repeat(block.ids, found.sum(axis=1)), matches, score[found]])
 
 
 def pairings(
@@ -91,48 +140,35 @@ def pairings(
         yield party, held & (norms * norms[longest_first[first]] >= least)
 
 
-def _side(
-    chosen: np.ndarray, ids: np.ndarray, lengths: np.ndarray, column: np.ndarray, value: np.ndarray
-) -> _Side:
-    entries = np.repeat(chosen, lengths)
-    row = np.repeat(np.arange(chosen.sum()), lengths[chosen])
-    return _Side(ids[chosen], row, column[entries], value[entries])
+def _runs(ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position within the given runs, the number of its run and the position itself."""
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    return run, np.arange(len(run)) + (ends - np.cumsum(lengths))[run]
 
 
-def _dot_products(probes: _Side, held: _Side, width: int) -> np.ndarray:
-    shape = len(probes.ids), len(held.ids)
-    holders = np.bincount(held.column, minlength=width)
-    pairs = holders * np.bincount(probes.column, minlength=width)
-    common = pairs > _DENSE_SHARE * shape[0] * shape[1]
+def _multiplier(held: _Side, probe_shares: np.ndarray) -> Callable[[_Side, int], np.ndarray]:
+    """Index held vectors once, for the dot products of any probes with the first so many."""
+    holders = np.bincount(held.column, minlength=len(probe_shares))
+    common = holders * probe_shares > _DENSE_SHARE * held.size
     place = np.cumsum(common) - 1
 
     def dense(side: _Side) -> np.ndarray:
-        matrix, kept = np.zeros((len(side.ids), place[-1] + 1)), common[side.column]
+        matrix, kept = np.zeros((side.size, place[-1] + 1)), common[side.column]
         matrix[side.row[kept], place[side.column[kept]]] = side.value[kept]
         return matrix
 
-    products = dense(probes) @ dense(held).T
-
-    # Each probe entry of a rarer term meets the run of held entries with that term.
-    partners = np.where(common, 0, holders)[probes.column]
-    left = np.repeat(np.arange(len(partners)), partners)
-    run_end = np.cumsum(holders)[probes.column] - np.cumsum(partners)
-    right = np.argsort(held.column, kind="stable")[np.arange(len(left)) + run_end[left]]
-    cell = probes.row[left] * shape[1] + held.row[right]
-    np.add.at(products.reshape(-1), cell, probes.value[left] * held.value[right])
-    return products
-
-
-def _best(
-    products: np.ndarray, probe_ids: np.ndarray, held_ids: np.ndarray, count: int, least_score: int
-) -> np.ndarray:
-    # One number orders the pairs by score and then by the lower id, however many are tied.
-    width, by_falling_id = len(held_ids), np.argsort(held_ids)[::-1]
-    merit = np.floor(products * MILLION + 0.5, out=products)
-    merit *= width
-    merit += np.argsort(by_falling_id)
-    merit.partition(max(0, width - count), axis=1)
-    score, place = np.divmod(merit[:, -count:].astype(np.int64), width)
-    good = score >= least_score
-    matches = held_ids[by_falling_id[place[good]]]
-    return np.stack([np.repeat(probe_ids, good.sum(axis=1)), matches, score[good]])
+    by_term, dense_held = np.argsort(held.column, kind="stable"), dense(held)
+    row, value = held.row[by_term], held.value[by_term]
+    run_ends, run_lengths = np.cumsum(holders), np.where(common, 0, holders)
+
+    def multiply(probes: _Side, partners: int) -> np.ndarray:
+        products = dense(probes) @ dense_held[:partners].T
+        # Each probe entry of a rarer term meets the run of held entries with that term.
+        left, right = _runs(run_ends[probes.column], run_lengths[probes.column])
+        wanted = row[right] < partners
+        left, right = left[wanted], right[wanted]
+        cell = probes.row[left] * partners + row[right]
+        np.add.at(products.reshape(-1), cell, probes.value[left] * value[right])
+        return products
+
+    return multiply

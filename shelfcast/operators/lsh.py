@@ -5,11 +5,15 @@ Similar titles often have the same winners, so sorting by the finishing order br
 (Bawa et al., "LSH Forest", 2005). The sorted titles are cut into small blocks and scored exactly
 within each. A common term thus makes no large bucket: the terms after it split its titles further.
 
-A larger catalog needs more bands for the same recall. More are added until a sample of the
+In a larger catalog, more titles come between two similar ones. Another band makes up for that with
+the fewest comparisons, but shuffles every title once more, whereas a wider block shuffles nothing.
+So the bands are raised once, and the blocks are then made just wide enough that a sample of the
 probes, which is searched exactly against all titles, misses at most half of what is permitted.
+Further bands are only added where even the widest blocks fall short.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.numbering import number_rows
 from shelfcast.operators.similarity import Search, keep_best
-from shelfcast.runtime import in_parallel, task_count
+from shelfcast.runtime import in_parallel, input_bytes, tasks_for
 from shelfcast.sources.scratch import stage
 
 # Titles are sorted by this many winners, and at random after that.
@@ -35,21 +39,34 @@ class HashedSearch(Search):
     bands: int = 12
     block_size: int = 64
     audited: int = 1_000
+    max_block_size: int = 2**14
 
     def _best_matches(self, sides: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
         sides, done = stage(sides), self.bands
-        truth, best = in_parallel(
+        exact, placed = in_parallel(
             sides.sparkSession,
             lambda: stage(self._audit(sides, probes, wanted)),
-            lambda: stage(keep_best(self._match_bands(sides, 0, self.bands, wanted), wanted)),
+            lambda: self._positions(sides, 0, self.bands),
         )
-        while self._missed_share(best, truth, wanted) > (1 - self.recall) / 2:
+        width = self._block_width(placed, exact)
+        if width > self.block_size:
+            done = math.ceil(done * 1.5)
+            placed = placed.union(self._positions(sides, self.bands, done))
+            width = self._block_width(placed, exact)
+        best = stage(keep_best(self._match_bands(sides, placed, width, wanted), wanted))
+        while self._missed_share(best, exact, wanted) > self._tolerance:
             first, done = done, math.ceil(done * 1.5)
-            more = self._match_bands(sides, first, done, wanted)
+            more = self._match_bands(sides, self._positions(sides, first, done), width, wanted)
             best = stage(keep_best(best.unionByName(more), wanted))
         return best
 
-    def _match_bands(self, sides: DataFrame, first: int, end: int, wanted: int) -> DataFrame:
+    @property
+    def _tolerance(self) -> float:
+        return (1 - self.recall) / 2
+
+    def _positions(self, sides: DataFrame, first: int, end: int) -> DataFrame:
+        """Each id's ``position`` in the order of each ``band`` from ``first`` to before ``end``."""
+
         def finish(term: Column, weight: Column) -> Column:
             uniform = (F.shiftrightunsigned(F.xxhash64("band", term), 11) + 1) / 2.0**53
             return F.struct((-F.log(uniform) / (weight * weight)).alias("time"), term.alias("term"))
@@ -58,24 +75,52 @@ class HashedSearch(Search):
         raced = sides.withColumn("band", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
         raced = raced.select("id", "band", winners.alias("winners"))
         placed = number_rows(raced, ["winners", F.xxhash64("band", "id")], within=["band"])
-        block = F.xxhash64("band", F.floor(placed.position / self.block_size)).alias("term")
+        return placed.select("id", "band", "position")
+
+    def _widths(self) -> Iterator[int]:
+        width = self.block_size
+        while width < self.max_block_size:
+            yield width
+            width = min(math.ceil(width * 1.5), self.max_block_size)
+        yield width
+
+    def _block_width(self, placed: DataFrame, exact: DataFrame) -> int:
+        """The least width at which enough true pairs share a block, or else as many as can."""
+        ours = placed.join(F.broadcast(exact), "id")
+        both = placed.toDF("match", "band", "other").join(F.broadcast(ours), ["match", "band"])
+        together = (
+            both.withColumn("width", F.explode(F.lit(list(self._widths()))))
+            .where("position div width = other div width")
+            .select("width", "id", "match", "draws")
+            .distinct()
+        )
+        met = dict(together.groupBy("width").agg(F.sum("draws")).collect())
+        due = exact.agg(F.zeroifnull(F.sum("draws"))).first()[0]
+        goal = min(due * (1 - self._tolerance), max(met.values(), default=0))
+        return min((width for width in met if met[width] >= goal), default=self.block_size)
+
+    def _match_bands(
+        self, sides: DataFrame, placed: DataFrame, width: int, wanted: int
+    ) -> DataFrame:
+        block = F.xxhash64("band", F.floor(placed.position / width)).alias("term")
         listed = placed.select("id", block).join(sides, "id")
-        return self._match_lists(listed, wanted, task_count(sides))
+        tasks = tasks_for(sides.sparkSession, self.bands * input_bytes(sides))
+        return self._match_lists(listed, wanted, tasks)
 
     def _audit(self, sides: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
-        """Per sampled vector: its ``true`` matches, their ``lowest`` score, and its ``draws``."""
+        """The true matches of the sampled vectors, each with the ``draws`` of its vector."""
         sample = probes.orderBy(F.xxhash64("id")).limit(self.audited)
         draws = F.broadcast(sample.groupBy("signature").agg(F.count("*").alias("draws")))
         marked = sides.join(draws, "signature", "left")
         marked = marked.withColumn("probe", F.col("probe") & F.isnotnull("draws"))
         exact = self._others(super()._best_matches(marked, probes, wanted), wanted)
-        lists = exact.groupBy("id").agg(F.count("*").alias("true"), F.min("score").alias("lowest"))
-        return lists.join(marked.where("probe").select("id", "draws"), "id")
+        return exact.join(marked.where("probe").select("id", "draws"), "id")
 
-    def _missed_share(self, best: DataFrame, truth: DataFrame, wanted: int) -> float:
-        found = self._others(best, wanted).join(F.broadcast(truth), "id").where("score >= lowest")
+    def _missed_share(self, best: DataFrame, exact: DataFrame, wanted: int) -> float:
+        lowest = F.broadcast(exact.groupBy("id", "draws").agg(F.min("score").alias("lowest")))
+        found = self._others(best, wanted).join(lowest, "id").where("score >= lowest")
         hits = F.zeroifnull(found.agg(F.sum("draws")).scalar())
-        due = truth.agg(F.sum(F.col("true") * F.col("draws")).alias("due"))
+        due = exact.agg(F.sum("draws").alias("due"))
         return due.select(F.zeroifnull(1 - hits / F.col("due"))).first()[0]
 
     def _others(self, matches: DataFrame, wanted: int) -> DataFrame:

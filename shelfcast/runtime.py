@@ -30,8 +30,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def task_count(frame: DataFrame) -> int:
     """Tasks for work that is costly per byte: one per core, and more as the frame grows."""
-    spark = frame.sparkSession
-    by_size = math.ceil(min(estimated_bytes(frame), 2**62) / TASK_BYTES)
+    return tasks_for(frame.sparkSession, estimated_bytes(frame))
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Like ``task_count``, for rows that are expected to take ``size`` bytes."""
+    by_size = math.ceil(min(size, 2**62) / TASK_BYTES)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, min(by_size, configured))
 

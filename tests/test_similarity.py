@@ -129,3 +129,25 @@ def test_the_work_of_hashing_grows_far_slower_than_the_pairs(spark, comparisons)
         assert_recall(tuples(HashedSearch().within(titles)), exact, 0.9)
         work.append(sum(comparisons))
     assert work[1] / work[0] < 2.5**2
+
+
+@pytest.fixture
+def listings(monkeypatch):
+    """The vectors shuffled into the blocks of each matching step so far."""
+    match_blocks, counts = similarity.match_blocks, []
+
+    def watch(blocks, *arguments):
+        counts.append(blocks.count())
+        return match_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(similarity, "match_blocks", watch)
+    return counts
+
+
+@pytest.mark.parametrize("widening", [True, False])
+def test_hashing_only_keeps_adding_bands_where_blocks_cannot_widen(spark, listings, widening):
+    held, titles = eight_word_titles(spark, 600, 60)
+    limit = {} if widening else {"max_block_size": 16}
+    found = tuples(HashedSearch(bands=8, block_size=16, **limit).within(titles))
+    assert_recall(found, brute_force.best_matches(held, held, itself=False), 0.9)
+    assert (sum(listings[1:]) <= 12 * len(held)) == widening
