@@ -7,16 +7,20 @@ catalog always gives the same clusters, however it is partitioned.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from shelfcast.features.encoding import INTERCEPT
 from shelfcast.features.text import TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
+from shelfcast.operators.bundles import Bundle, Bundles, as_lists, whole_sums
 from shelfcast.operators.numbering import top_rows
-from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import TITLE_ID
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.scratch import stage
@@ -50,23 +54,22 @@ class ClusterModel(Artifact):
 
     def place(self, items: DataFrame, key: str) -> DataFrame:
         """Each item's nearest ``cluster``, the lowest on a tie, and its ``distance``."""
-        measured = self.measure(_vectors(self.encoding, items, key), [key])
+        vectors = stage(_vectors(self.encoding, items, key))
+        measured = self.measure(vectors, [key], Bundles.of(vectors, key))
         distance = F.sqrt(F.array_min("squares")).alias("distance")
         return measured.select(key, F.col("nearest").alias("cluster"), distance)
 
-    def measure(self, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def measure(self, vectors: DataFrame, keys: Sequence[str], bundles: Bundles) -> DataFrame:
         """The keys with the ``squares`` of the distances to the means, and the ``nearest``."""
-        # An entry of zero on the row of squared lengths keeps even a zero vector in the join.
-        lengths = F.array(F.struct(F.lit(INTERCEPT).alias("feature"), F.lit(0.0).alias("value")))
-        entries = vectors.select(*keys, F.inline(F.concat("vector", lengths)))
-        matched = lookup_join(entries, self.means, ["feature"], "left", spread_by=keys)
-        squares = (_squared_distance(cluster) for cluster in range(self.count))
+        lengths = self.means.where(F.col("feature") == INTERCEPT).collect()[0].means
+        means = self.means.withColumnRenamed("means", "numbers")
+        schema = StructType([vectors.schema[key] for key in keys])
+        schema.add("squares", ArrayType(DoubleType()))
+        squares = partial(_squared_distances, lengths=lengths)
+        dealt = bundles.deal(vectors.select(*keys, "vector"))
+        measured = bundles.apply(squares, schema, dealt, means, self.count)
         nearest = F.array_position("squares", F.array_min("squares")) - 1
-        return (
-            matched.groupBy(*keys)
-            .agg(F.array(*squares).cast("array<double>").alias("squares"))
-            .withColumn("nearest", nearest.cast("int"))
-        )
+        return measured.withColumn("nearest", nearest.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
     """
     encoding = TfIdfEncoding.fit(catalog, ("item_type", "subjects"))
     vectors = stage(_vectors(encoding, catalog, TITLE_ID))
-    members = _first_grouping(vectors, clusters)
+    members, bundles = _first_grouping(vectors, clusters), Bundles.of(vectors, TITLE_ID)
     sizes = dict(members.groupBy("cluster").count().collect())
     for _ in range(MAX_STEPS):
         numbers = sorted(sizes)
@@ -93,7 +96,7 @@ def cluster_titles(catalog: DataFrame, clusters: int = CLUSTERS) -> Clustering:
         means = _means(members, [sizes[number] for number in numbers])
         model = ClusterModel(encoding, means, len(numbers))
         distance = F.sqrt(F.get("squares", "cluster")).alias("distance")
-        measured = model.measure(members, [TITLE_ID, "cluster"])
+        measured = model.measure(members, [TITLE_ID, "cluster"], bundles)
         placed = stage(measured.select(TITLE_ID, "cluster", "nearest", distance))
         moves = placed.groupBy("nearest").agg(
             F.count("*").alias("size"), F.count_if(placed.nearest != placed.cluster).alias("new")
@@ -137,11 +140,14 @@ def _vectors(encoding: TfIdfEncoding, items: DataFrame, key: str) -> DataFrame:
     return entries.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("vector"))
 
 
-def _squared_distance(cluster: int) -> Column:
+def _squared_distances(bundle: Bundle, lengths: Sequence[float]) -> pa.Table:
     """Add up x * (x - 2 * mean) over an item's entries, plus the mean's squared length."""
-    mean = f"means[{cluster}]"
-    share = f"if(feature = '{INTERCEPT}', {mean}, value * (value - 2 * {mean}))"
-    return F.expr(f"greatest(0, sum(bigint({share} * {_FIXED_POINT}))) / {_FIXED_POINT}")
+    squares = np.zeros((len(bundle.items), len(lengths)))
+    for cluster, length in enumerate(lengths):
+        shares = bundle.value * (bundle.value - 2 * bundle.numbers[bundle.feature, cluster])
+        sums = whole_sums(bundle.item, shares * _FIXED_POINT, len(squares))
+        squares[:, cluster] = np.maximum(0, sums + int(length * _FIXED_POINT)) / _FIXED_POINT
+    return bundle.items.append_column("squares", as_lists(squares))
 
 
 def _means(members: DataFrame, sizes: Sequence[int]) -> DataFrame:

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.features.text import POOLED, TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
+from shelfcast.operators.bundles import Bundle, Bundles, as_lists, whole_sums
 from shelfcast.operators.numbering import top_rows
 from shelfcast.operators.skew import lookup_join
 from shelfcast.schemas import TITLE_ID
@@ -32,6 +34,8 @@ SMOOTHING = 0.01
 SEED_WEIGHT = 100.0
 MIX_STEPS = 20
 _FIXED_POINT = 2**24
+# Mixes are worked out for this many items at a time, which keeps the arrays small.
+_MIXED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class TopicModel(Artifact):
         no_shares = F.array_repeat(F.lit(None), len(self.totals))
         rows = explained.join(items.select(key), key, "right").select(
             key,
-            F.zeroifnull(F.array_size("bag")).cast("bigint").alias("known_terms"),
+            F.zeroifnull("known_terms").alias("known_terms"),
             F.posexplode(F.coalesce("shares", no_shares)).alias("topic", "share"),
         )
         label = F.lit(self.labels())[rows.topic].alias("topic_terms")
@@ -67,19 +71,24 @@ class TopicModel(Artifact):
         return [" ".join(row.term for row in listed if row.topic == topic) for topic in topics]
 
     def explain(self, entries: DataFrame, key: str) -> DataFrame:
-        """Per item: its ``shares``, and a ``bag`` of its entries with their odds in each topic."""
+        """Per item: the number of its ``known_terms``, and its ``shares`` of the topics."""
+        bags = _bags(entries, key)
+        added = StructType.fromDDL("known_terms bigint, shares array<double>")
+        schema = StructType([bags.schema[key], *added])
+        bundles = Bundles.of(bags, key)
+        return bundles.apply(_explained, schema, bundles.deal(bags), self.odds(), len(self.totals))
+
+    def odds(self) -> DataFrame:
+        """Each term's chance in each topic, as its ``numbers``."""
         odds = (F.col("masses")[topic] / total for topic, total in enumerate(self.totals))
-        known = self.terms.select("feature", F.array(*odds).alias("odds"))
-        bag = F.sort_array(F.collect_list(F.struct("feature", "value", "odds"))).alias("bag")
-        bags = lookup_join(entries, known, ["feature"], spread_by=[key]).groupBy(key).agg(bag)
-        shares = F.arrow_udf(_best_shares, "array<double>")
-        return bags.withColumn("shares", shares("bag.value", "bag.odds"))
+        return self.terms.select("feature", F.array(*odds).alias("numbers"))
 
 
 def learn_topics(catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
     """Fit topics to every term of every title of a stored catalog, in full passes."""
     encoding = TfIdfEncoding.fit(catalog, POOLED)
-    entries = stage(encoding.entries(catalog, [TITLE_ID]))
+    bags = _bags(encoding.entries(catalog, [TITLE_ID]), TITLE_ID)
+    entries = bags.select(TITLE_ID, F.inline("vector"))
     # The last topic has no seed, and so gathers the titles that only have rarer words.
     seeds = F.lit(_seed_terms(entries, topics - 1)).cast("array<string>")
     is_seed = (F.col("feature") == F.get(seeds, topic) for topic in range(topics))
@@ -87,13 +96,18 @@ def learn_topics(catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
     terms = encoding.vocabulary.select("feature", masses.alias("masses"))
     totals = [F.coalesce(stable_sum(F.col("masses")[n]), F.lit(1.0)) for n in range(topics)]
     model, fit = TopicModel(encoding, terms, list(terms.agg(*totals).first())), -math.inf
-    while True:
-        terms = stage(_handed_out(model.explain(entries, TITLE_ID), topics))
-        likelihood, *sums = terms.agg(stable_sum(F.col("likelihood")), *totals).first()
-        model = TopicModel(encoding, terms.drop("likelihood"), sums)
-        before, fit = fit, (likelihood or 0) / sum(sums)
-        if fit - before < LEAST_GAIN:
-            return model
+    bundles = Bundles.of(bags, TITLE_ID)
+    dealt = bundles.deal(bags).cache()
+    try:
+        while True:
+            terms = stage(_handed_out(model, dealt, bundles))
+            likelihood, *sums = terms.agg(stable_sum(F.col("likelihood")), *totals).first()
+            model = TopicModel(encoding, terms.drop("likelihood"), sums)
+            before, fit = fit, (likelihood or 0) / sum(sums)
+            if fit - before < LEAST_GAIN:
+                return model
+    finally:
+        dealt.unpersist()
 
 
 def _seed_terms(entries: DataFrame, count: int) -> list[str]:
@@ -112,30 +126,56 @@ def _seed_terms(entries: DataFrame, count: int) -> list[str]:
     return [row.feature for row in ranked.limit(count).collect()]
 
 
-def _handed_out(explained: DataFrame, topics: int) -> DataFrame:
+def _bags(entries: DataFrame, key: str) -> DataFrame:
+    vector = F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("vector")
+    return stage(entries.groupBy(key).agg(vector))
+
+
+def _handed_out(model: TopicModel, dealt: DataFrame, bundles: Bundles) -> DataFrame:
     """Each term's new masses, and its part of the log-likelihood under the old ones."""
+    topics, schema = len(model.totals), "feature string, sums array<bigint>"
+    parts = bundles.apply(_hand_out, schema, dealt, model.odds(), topics)
+    *handed, likelihood = (F.sum(F.col("sums")[n]) / _FIXED_POINT for n in range(topics + 1))
+    masses = F.array(*(mass + SMOOTHING for mass in handed))
+    return parts.groupBy("feature").agg(masses.alias("masses"), likelihood.alias("likelihood"))
 
-    def total(factor: str) -> Column:
-        return F.expr(f"sum(bigint(value * {factor} * {_FIXED_POINT})) / {_FIXED_POINT}")
 
-    parts = [f"shares[{topic}] * odds[{topic}]" for topic in range(topics)]
-    masses = F.array(*(total(f"{part} / chance") + SMOOTHING for part in parts))
-    return (
-        explained.select("shares", F.inline("bag"))
-        .withColumn("chance", F.expr(" + ".join(parts)))
-        .groupBy("feature")
-        .agg(masses.alias("masses"), total("ln(chance)").alias("likelihood"))
-    )
+def _hand_out(bundle: Bundle) -> pa.Table:
+    """Per term, in fixed point: the weight that each topic gets, and then the log-likelihood."""
+    item, term, value = bundle.item, bundle.feature, bundle.value
+    by_topic = list(zip(_mixes(bundle).T, bundle.numbers.T))
+
+    def total(amounts: np.ndarray) -> np.ndarray:
+        return whole_sums(term, amounts * _FIXED_POINT, len(bundle.features))
+
+    chance = sum(shares[item] * odds[term] for shares, odds in by_topic)
+    handed = [total(value * shares[item] * odds[term] / chance) for shares, odds in by_topic]
+    sums = np.column_stack([*handed, total(value * np.log(chance))])
+    return pa.table({"feature": bundle.features, "sums": as_lists(sums)})
+
+
+def _explained(bundle: Bundle) -> pa.Table:
+    sizes = np.bincount(bundle.item, minlength=len(bundle.items))
+    counted = bundle.items.append_column("known_terms", pa.array(sizes))
+    return counted.append_column("shares", as_lists(_mixes(bundle))).filter(sizes > 0)
+
+
+def _mixes(bundle: Bundle) -> np.ndarray:
+    shares = np.zeros((len(bundle.items), bundle.numbers.shape[1]))
+    for first in range(0, len(shares), _MIXED_AT_ONCE):
+        part = slice(*np.searchsorted(bundle.item, [first, first + _MIXED_AT_ONCE]))
+        items, sizes = np.unique(bundle.item[part], return_counts=True)
+        chances = bundle.numbers[bundle.feature[part]]
+        shares[items] = _best_shares(sizes, bundle.value[part, None], chances)
+    return shares
 
 
-def _best_shares(values: pa.Array, odds: pa.Array) -> pa.Array:
+def _best_shares(sizes: np.ndarray, weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The mix of topics that explains each bag best, by expectation-maximisation."""
-    sizes = values.value_lengths().to_numpy()
-    weights = values.flatten().to_numpy()[:, None]
-    joint = chances = odds.flatten().flatten().to_numpy().reshape(len(weights), -1)
+    joint = chances
     for _ in range(MIX_STEPS):
         handed = joint * (weights / joint.sum(axis=1, keepdims=True))
         shares = np.add.reduceat(handed, sizes.cumsum() - sizes)
         shares /= shares.sum(axis=1, keepdims=True)
         joint = chances * np.repeat(shares, sizes, axis=0)
-    return pa.array(list(shares))
+    return shares

@@ -12,7 +12,8 @@ A *probe* is a vector that looks for matches. Four exact reductions limit its wo
    tile, and then only those tiles that could still improve on the matches it has.
 
 A task thus compares blocks of at most ``tile_size`` probes and held titles, and returns only the
-best few matches of each probe.
+best few matches of each probe. Splitting and tiling copy listings, so they are left to the lists
+that are too long for one task. Any other list is shuffled once, and gone through within its task.
 """
 
 from dataclasses import dataclass
@@ -20,19 +21,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.block_matches import MILLION, match_blocks
+from shelfcast.operators.block_matches import MILLION, NOISE, match_blocks
 from shelfcast.operators.numbering import number_rows, top_rows
 from shelfcast.operators.skew import lookup_join
-from shelfcast.runtime import in_parallel, task_count
+from shelfcast.runtime import fits_broadcast, in_parallel, input_bytes, tasks_for
 from shelfcast.sources.scratch import measured, stage
 
 # A pair may be this far below the threshold and still reach it at six decimals.
 _SLACK = 1 / MILLION
-# Bounds are raised by this much, which covers the floating-point error of a dot product.
-_NOISE = 1e-12
-_BLOCKS_PER_LANE = 64
 # Shuffling one entry of a vector takes about as long as this many comparisons.
 _ENTRY_COST = 32
+# The listings of a typical title take about this many times the room of its vector.
+_LISTED_COPIES = 4
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Search:
 
     count: int = 5
     threshold: float = 0.5
-    tile_size: int = 1024
+    tile_size: int = 2**16
 
     def within(self, weights: DataFrame) -> DataFrame:
         """Match each vector with the others."""
@@ -133,8 +133,8 @@ class Search:
         return DataFrame.union(*(part.select(listed.drop("tails").columns) for part in parts))
 
     def _best_matches(self, sides: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
-        sides = stage(sides)
-        listed, tasks = self._by_term(sides), task_count(sides)
+        listed = self._by_term(sides)
+        tasks = tasks_for(sides.sparkSession, _LISTED_COPIES * input_bytes(sides))
         if self._crowded(listed).isEmpty():
             return keep_best(self._match_lists(listed, wanted, tasks), wanted)
 
@@ -157,17 +157,10 @@ class Search:
         return match_blocks(blocks.sortWithinPartitions("block"), wanted, self._least_score)
 
     def _tiles(self, held: DataFrame) -> DataFrame:
-        """One row per tile of a crowded list, with its members and their longest tail."""
+        """The held members of the crowded lists, each with its ``tile``."""
         numbered = number_rows(held, [F.desc("tail"), "id"], within=["term"])
         tile = F.floor(numbered.position / self.tile_size).cast("int").alias("tile")
-        return stage(
-            numbered.groupBy("term", tile).agg(
-                _members(probe=False).alias("held_members"),
-                F.max("tail").alias("longest_tail"),
-                F.min("id").alias("lowest_id"),
-                F.max("probes").alias("probes"),
-            )
-        )
+        return stage(numbered.select("id", "terms", "weights", "term", "tail", "probes", tile))
 
     def _match_tiles(
         self, visits: DataFrame, tiles: DataFrame, wanted: int, tasks: int
@@ -175,23 +168,17 @@ class Search:
         """Divide each tile's visitors into parties, and let every party meet a copy of the tile."""
         on = ["term", "tile"]
         demand = measured(visits.groupBy(*on).agg(F.count("*").alias("visitors")))
-        party = F.pmod(F.xxhash64("id"), F.ceil(F.col("visitors") / self.tile_size))
-        parties = (
-            lookup_join(visits, demand, on, popularity="visitors", spread_by=["id"])
-            .withColumn("block", F.xxhash64(*on, party))
-            .repartition(tasks, "block")
-            .groupBy("block", *on)
-            .agg(_members(probe=True).alias("probe_members"))
-        )
-        blocks = lookup_join(
-            parties,
-            tiles,
-            on,
-            popularity="probes",
-            spread_by=["block"],
-            lane_rows=_BLOCKS_PER_LANE * self.tile_size,
-        ).select("block", F.inline(F.concat("probe_members", "held_members")))
-        return match_blocks(blocks, wanted, self._least_score)
+        parties = F.ceil(F.col("visitors") / self.tile_size)
+
+        def members(rows: DataFrame, party: Column, probe: bool) -> DataFrame:
+            sized = lookup_join(rows, demand, on, popularity="visitors", spread_by=["id"])
+            roles = F.lit(probe).alias("probe"), F.lit(not probe).alias("held")
+            block = F.xxhash64(*on, "party").alias("term")
+            return sized.withColumn("party", party).select(block, "id", *roles, "terms", "weights")
+
+        probes = members(visits, F.pmod(F.xxhash64("id"), parties), True)
+        held = members(tiles, F.explode(F.sequence(F.lit(0), parties - 1)), False)
+        return self._match_lists(probes.union(held), wanted, tasks)
 
     def _ranked(self, matches: DataFrame) -> DataFrame:
         ranked = top_rows(matches, self.count, [F.desc("score"), "match"], ["id"], "match_rank")
@@ -212,13 +199,16 @@ def _with_sizes(listed: DataFrame, sizes: DataFrame, how: str) -> DataFrame:
     return lookup_join(listed, sizes, ["term"], how, popularity="listed", spread_by=["id"])
 
 
-def _members(probe: bool) -> Column:
-    roles = F.lit(probe).alias("probe"), F.lit(not probe).alias("held")
-    return F.collect_list(F.struct("id", *roles, "terms", "weights"))
-
-
 def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
-    return top_rows(vectors, count, ["id"], ["signature"], "copy")
+    """The lowest ``count`` ids of equal vectors, with their place from 1 in ``copy``.
+
+    Copies are told by ids and signatures alone, so the vectors stay put unless very many are.
+    """
+    firsts = top_rows(vectors.select("id", "signature"), count, ["id"], ["signature"], "copy")
+    places = vectors.select("id").join(firsts.drop("signature"), "id", "left")
+    later = stage(places.fillna(count + 1, ["copy"]).where("copy > 1"))
+    kept = vectors.join(later, "id", "left").fillna(1, ["copy"]).where(F.col("copy") <= count)
+    return kept if fits_broadcast(later) else stage(kept)
 
 
 def _copy_groups(vectors: DataFrame) -> DataFrame:
@@ -247,6 +237,8 @@ def _unsettled(
     # Tiles whose longest tails agree to three decimals form one step, so a list has few steps.
     steps = (
         tiles.where(tiles.tile > 0)
+        .groupBy("term", "probes", "tile")
+        .agg(F.max("tail").alias("longest_tail"), F.min("id").alias("lowest_id"))
         .groupBy("term", "probes", F.round("longest_tail", 3))
         .agg(
             F.max("longest_tail").alias("longest_tail"),
@@ -258,7 +250,7 @@ def _unsettled(
     )
 
     def is_promising(step: Column) -> Column:
-        bound = F.floor((step.longest_tail * F.col("tail") + _NOISE) * MILLION + 0.5)
+        bound = F.floor((step.longest_tail * F.col("tail") + NOISE) * MILLION + 0.5)
         improves = F.isnull("weakest") | (_standing(bound, step.lowest_id) < F.col("weakest"))
         return (bound >= least_score) & improves
 

@@ -6,12 +6,13 @@ from operator import itemgetter
 import pytest
 
 from shelfcast import schemas
+from shelfcast.models import topics as topic_models
 from shelfcast.models.acquisition import acquisition_list, learn_blend
 from shelfcast.models.clusters import cluster_titles
 from shelfcast.models.topics import learn_topics
 from shelfcast.operators.cohorts import labelled
 from tests.brute_force import grouped
-from tests.support import at, dicts, frame, tuples
+from tests.support import at, dicts, frame, physical_plan, tuples
 
 THEMES = [
     "garden roses soil pruning compost seeds".split(),
@@ -74,6 +75,20 @@ def test_topics_recover_the_themes_whatever_the_plan(catalog, request):
         assert len(set(main["topic_terms"].split()) & set(THEMES[title % 3])) == 5
 
 
+def test_no_pass_over_the_topics_shuffles_by_title(catalog, as_if_large, monkeypatch):
+    handed_out, plans = topic_models._handed_out, []
+
+    def watch(*arguments):
+        terms = handed_out(*arguments)
+        plans.append(physical_plan(terms))
+        return terms
+
+    monkeypatch.setattr(topic_models, "_handed_out", watch)
+    learn_topics(catalog, 2)
+    assert plans
+    assert not any("hashpartitioning(item_bibnum" in plan for plan in plans)
+
+
 def test_a_theme_of_only_rare_words_is_recovered(spark, catalog):
     def rare(number):
         return " ".join(f"rare{(number + step) % 300}" for step in (0, 1, 17))

@@ -151,3 +151,13 @@ def test_hashing_only_keeps_adding_bands_where_blocks_cannot_widen(spark, listin
     found = tuples(HashedSearch(bands=8, block_size=16, **limit).within(titles))
     assert_recall(found, brute_force.best_matches(held, held, itself=False), 0.9)
     assert (sum(listings[1:]) <= 12 * len(held)) == widening
+
+
+def test_a_long_list_is_shuffled_once_and_searched_exactly(spark, listings):
+    chance = random.Random(7)
+    texts = ({"a": 1, "b": chance.randrange(1, 2000) / 500} for _ in range(5000))
+    held = dict(enumerate(map(brute_force.unit, texts)))
+    found = tuples(Search().within(weights(spark, held, held)).where("id % 50 = 0"))
+    probes = {key: vector for key, vector in held.items() if key % 50 == 0}
+    assert found == brute_force.best_matches(probes, held, itself=False)
+    assert sum(listings) <= 2 * len(held)
