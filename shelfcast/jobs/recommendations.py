@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.features.catalog_words import CatalogWords
 from shelfcast.jobs.feature_tables import refresh_catalog
 from shelfcast.jobs.training import train_topics
 from shelfcast.models.acquisition import acquisition_list, coming_releases, shortlist
@@ -59,24 +60,35 @@ def refresh_recommendations(
     Each output stays as it was until its new version is complete.
     """
     refresh_catalog(warehouse)
+    words = CatalogWords.of(warehouse.catalog.read())
     matches, *_ = in_parallel(
         warehouse.spark,
-        partial(store_matches, warehouse, requests),
-        partial(store_buying_lists, warehouse, requests, cohort, today),
-        partial(store_title_topics, warehouse),
+        partial(store_matches, warehouse, requests, words),
+        partial(store_buying_lists, warehouse, requests, cohort, today, words),
+        partial(store_title_topics, warehouse, words),
     )
     return matches
 
 
-def store_matches(warehouse: Warehouse, requests: DataFrame) -> Matches:
+def store_matches(
+    warehouse: Warehouse, requests: DataFrame, words: CatalogWords | None = None
+) -> Matches:
     """Save the matches in the stored catalog, both tables in one version."""
     catalog = warehouse.catalog.read()
-    searches = partial(related_titles, catalog), partial(titles_like_requests, catalog, requests)
+    words = words or CatalogWords.of(catalog)
+    searches = (
+        partial(related_titles, catalog, words=words),
+        partial(titles_like_requests, catalog, requests, words=words),
+    )
     return save_artifact(warehouse.matches, Matches(*in_parallel(warehouse.spark, *searches)))
 
 
 def store_buying_lists(
-    warehouse: Warehouse, requests: DataFrame, cohort: Cohort, today: date
+    warehouse: Warehouse,
+    requests: DataFrame,
+    cohort: Cohort,
+    today: date,
+    words: CatalogWords | None = None,
 ) -> BuyingLists:
     """Save both rankings of the requests that are released today or later."""
     catalog, candidates = warehouse.catalog.read(), stage(coming_releases(requests, today))
@@ -84,12 +96,14 @@ def store_buying_lists(
     lists = in_parallel(
         warehouse.spark,
         partial(shortlist, cohort.titles(catalog), candidates),
-        partial(acquisition_list, catalog, proven, candidates),
+        partial(acquisition_list, catalog, proven, candidates, words=words),
     )
     return save_artifact(warehouse.buying_lists, BuyingLists(*lists))
 
 
-def store_title_topics(warehouse: Warehouse) -> DataFrame:
+def store_title_topics(warehouse: Warehouse, words: CatalogWords | None = None) -> DataFrame:
     """Learn and save the stored catalog's topics, and write each title's mix of them."""
     catalog = warehouse.catalog.read()
-    return warehouse.title_topics.replace(train_topics(warehouse, catalog).mixes(catalog, TITLE_ID))
+    words = words or CatalogWords.of(catalog)
+    model = train_topics(warehouse, catalog, words=words)
+    return warehouse.title_topics.replace(model.mixes(catalog, TITLE_ID, words))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.features.catalog_words import CatalogWords
 from shelfcast.features.encoding import INTERCEPT, CodeIndicators, Encoding
 from shelfcast.functions.dates import month_start
 from shelfcast.jobs.feature_tables import refresh_catalog
@@ -83,9 +84,14 @@ def train_clusters(
     return save_artifact(warehouse.cluster_models, cluster_titles(catalog, clusters))
 
 
-def train_topics(warehouse: Warehouse, catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
+def train_topics(
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    topics: int = TOPICS,
+    words: CatalogWords | None = None,
+) -> TopicModel:
     """Learn a stored catalog's topics, and save them with their vocabulary."""
-    return save_artifact(warehouse.topic_models, learn_topics(catalog, topics))
+    return save_artifact(warehouse.topic_models, learn_topics(catalog, topics, words))
 
 
 def train_by_month(

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.features.catalog_words import CatalogWords
 from shelfcast.features.text import TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
 from shelfcast.models.clusters import Clustering, cluster_titles
@@ -51,7 +52,11 @@ def shortlist(titles: DataFrame, candidates: DataFrame, length: int = 20) -> Dat
 
 
 def acquisition_list(
-    catalog: DataFrame, proven: DataFrame, candidates: DataFrame, policy: LoanPolicy = LoanPolicy()
+    catalog: DataFrame,
+    proven: DataFrame,
+    candidates: DataFrame,
+    policy: LoanPolicy = LoanPolicy(),
+    words: CatalogWords | None = None,
 ) -> DataFrame:
     """Rank all candidates by a blend of three forecasts, with the evidence and the copies to buy.
 
@@ -59,11 +64,14 @@ def acquisition_list(
     towards that of the titles most like it. How far is learned from trial titles that the three
     were not shown; the candidates are then forecast from all ``proven`` titles, whose six months
     are complete. Demand counts in full, however high.
+
+    Pass the catalog's ``words`` if they are weighted already; proven titles must then be its rows.
     """
     known = stage(split_titles(labelled(proven), TRIAL_SHARE))
     trials = on_side(known, "test").select(known[TITLE_ID].alias(REQUEST_ID), *ATTRIBUTES, "label")
     asked = candidates.select(REQUEST_ID, *ATTRIBUTES)
-    tried, evidence = _evidence(catalog, [(on_side(known, "train"), trials), (known, asked)])
+    cases = [(on_side(known, "train"), trials), (known, asked)]
+    tried, evidence = _evidence(catalog, words, cases)
     blend = learn_blend(tried)
     listed = evidence.select(
         REQUEST_ID,
@@ -77,10 +85,13 @@ def acquisition_list(
     return ranked.select((ranked.position + 1).alias("list_rank"), *listed.columns)
 
 
-def _evidence(catalog: DataFrame, cases: list[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
+def _evidence(
+    catalog: DataFrame, words: CatalogWords | None, cases: list[tuple[DataFrame, DataFrame]]
+) -> list[DataFrame]:
     """For each pair of known titles and items, the items with their three forecasts."""
     clustering = cluster_titles(catalog)
-    forecasters = _by_model, partial(_by_cluster, clustering), partial(_by_neighbours, catalog)
+    by_neighbours = partial(_by_neighbours, catalog, words)
+    forecasters = _by_model, partial(_by_cluster, clustering), by_neighbours
 
     def forecast(known: DataFrame, items: DataFrame) -> DataFrame:
         parts = in_parallel(known.sparkSession, *(partial(by, known, items) for by in forecasters))
@@ -104,8 +115,10 @@ def _by_cluster(clustering: Clustering, known: DataFrame, items: DataFrame) -> D
     return placed.join(F.broadcast(one_row_per_cluster), "cluster", "left")
 
 
-def _by_neighbours(catalog: DataFrame, known: DataFrame, items: DataFrame) -> DataFrame:
-    estimates = neighbour_estimates(titles_like_requests(catalog, items, known), items)
+def _by_neighbours(
+    catalog: DataFrame, words: CatalogWords | None, known: DataFrame, items: DataFrame
+) -> DataFrame:
+    estimates = neighbour_estimates(titles_like_requests(catalog, items, known, words=words), items)
     return estimates.select(REQUEST_ID, "neighbours", F.col("estimate").alias("neighbour_estimate"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.features.catalog_words import CatalogWords
 from shelfcast.features.text import POOLED, TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
 from shelfcast.operators.similarity import Search
@@ -11,11 +12,18 @@ from shelfcast.schemas import REQUEST_ID, TITLE_ID
 from shelfcast.sources.scratch import stage
 
 
-def related_titles(catalog: DataFrame, search: Search = Search()) -> DataFrame:
-    """For each title of a stored catalog, the other titles most like it."""
-    encoding = TfIdfEncoding.fit(catalog, POOLED)
-    matches = search.within(_weights(encoding, catalog, TITLE_ID))
-    return matches.toDF(TITLE_ID, "match_rank", "similar_bibnum", "similarity")
+def related_titles(
+    catalog: DataFrame, search: Search = Search(), words: CatalogWords | None = None
+) -> DataFrame:
+    """For each title of a stored catalog, the other titles most like it.
+
+    Pass the catalog's ``words`` if they are weighted already.
+    """
+    if words:
+        held = words.weights()
+    else:
+        held = _weights(TfIdfEncoding.fit(catalog, POOLED), catalog, TITLE_ID)
+    return search.within(held).toDF(TITLE_ID, "match_rank", "similar_bibnum", "similarity")
 
 
 def titles_like_requests(
@@ -23,13 +31,18 @@ def titles_like_requests(
     requests: DataFrame,
     candidates: DataFrame | None = None,
     search: Search = Search(),
+    words: CatalogWords | None = None,
 ) -> DataFrame:
     """For each request, the held titles most like it, with their names and early demand.
 
     Words are weighted by the whole catalog, even if only some ``candidates`` may be matches.
+    Pass the catalog's ``words`` if they are weighted already; candidates must then be its rows.
     """
-    encoding = TfIdfEncoding.fit(catalog, POOLED)
-    held = _weights(encoding, catalog if candidates is None else candidates, TITLE_ID)
+    if words:
+        encoding, held = words.encoding, words.weights(candidates)
+    else:
+        encoding = TfIdfEncoding.fit(catalog, POOLED)
+        held = _weights(encoding, catalog if candidates is None else candidates, TITLE_ID)
     found = search.between(_weights(encoding, requests, REQUEST_ID), held)
     matches = stage(found.toDF(REQUEST_ID, "match_rank", TITLE_ID, "similarity"))
     facts = ("item_title", "first_6mo_checkouts")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.features.catalog_words import CatalogWords
 from shelfcast.features.text import POOLED, TfIdfEncoding
 from shelfcast.functions.rows import stable_sum
 from shelfcast.operators.bundles import Bundle, Bundles, as_lists, whole_sums
@@ -46,12 +47,13 @@ class TopicModel(Artifact):
     terms: DataFrame
     totals: Sequence[float]
 
-    def mixes(self, items: DataFrame, key: str) -> DataFrame:
+    def mixes(self, items: DataFrame, key: str, words: CatalogWords | None = None) -> DataFrame:
         """A row per item and topic: ``topic_terms``, the item's ``known_terms`` and its ``share``.
 
-        An item's shares add up to 1, or are null if the vocabulary has none of its terms.
+        An item's shares add up to 1, or are null if the vocabulary has none of its terms. If the
+        items are the catalog that the topics were learned from, its ``words`` may be passed too.
         """
-        explained = self.explain(self.encoding.entries(items, [key]), key)
+        explained = self.explain(self.encoding.entries(items, [key]), key, words)
         no_shares = F.array_repeat(F.lit(None), len(self.totals))
         rows = explained.join(items.select(key), key, "right").select(
             key,
@@ -70,12 +72,11 @@ class TopicModel(Artifact):
         topics = range(len(self.totals))
         return [" ".join(row.term for row in listed if row.topic == topic) for topic in topics]
 
-    def explain(self, entries: DataFrame, key: str) -> DataFrame:
+    def explain(self, entries: DataFrame, key: str, words: CatalogWords | None = None) -> DataFrame:
         """Per item: the number of its ``known_terms``, and its ``shares`` of the topics."""
-        bags = _bags(entries, key)
+        bags, bundles = _bags(entries, key, words)
         added = StructType.fromDDL("known_terms bigint, shares array<double>")
         schema = StructType([bags.schema[key], *added])
-        bundles = Bundles.of(bags, key)
         return bundles.apply(_explained, schema, bundles.deal(bags), self.odds(), len(self.totals))
 
     def odds(self) -> DataFrame:
@@ -84,10 +85,15 @@ class TopicModel(Artifact):
         return self.terms.select("feature", F.array(*odds).alias("numbers"))
 
 
-def learn_topics(catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
-    """Fit topics to every term of every title of a stored catalog, in full passes."""
-    encoding = TfIdfEncoding.fit(catalog, POOLED)
-    bags = _bags(encoding.entries(catalog, [TITLE_ID]), TITLE_ID)
+def learn_topics(
+    catalog: DataFrame, topics: int = TOPICS, words: CatalogWords | None = None
+) -> TopicModel:
+    """Fit topics to every term of every title of a stored catalog, in full passes.
+
+    Pass the catalog's ``words`` if they are weighted already.
+    """
+    encoding = words.encoding if words else TfIdfEncoding.fit(catalog, POOLED)
+    bags, bundles = _bags(encoding.entries(catalog, [TITLE_ID]), TITLE_ID, words)
     entries = bags.select(TITLE_ID, F.inline("vector"))
     # The last topic has no seed, and so gathers the titles that only have rarer words.
     seeds = F.lit(_seed_terms(entries, topics - 1)).cast("array<string>")
@@ -96,7 +102,6 @@ def learn_topics(catalog: DataFrame, topics: int = TOPICS) -> TopicModel:
     terms = encoding.vocabulary.select("feature", masses.alias("masses"))
     totals = [F.coalesce(stable_sum(F.col("masses")[n]), F.lit(1.0)) for n in range(topics)]
     model, fit = TopicModel(encoding, terms, list(terms.agg(*totals).first())), -math.inf
-    bundles = Bundles.of(bags, TITLE_ID)
     dealt = bundles.deal(bags).cache()
     try:
         while True:
@@ -126,9 +131,13 @@ def _seed_terms(entries: DataFrame, count: int) -> list[str]:
     return [row.feature for row in ranked.limit(count).collect()]
 
 
-def _bags(entries: DataFrame, key: str) -> DataFrame:
+def _bags(entries: DataFrame, key: str, words: CatalogWords | None) -> tuple[DataFrame, Bundles]:
+    """Store a row of entries per item and plan its bundles, unless ``words`` has both already."""
+    if words:
+        return words.bags.select(key, "vector"), words.bundles
     vector = F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("vector")
-    return stage(entries.groupBy(key).agg(vector))
+    bags = stage(entries.groupBy(key).agg(vector))
+    return bags, Bundles.of(bags, key)
 
 
 def _handed_out(model: TopicModel, dealt: DataFrame, bundles: Bundles) -> DataFrame:
