Find refused events in one scan in nightly_refresh

Symptom: To quarantine a few thousand rows, nightly_refresh scanned the daily store twice more and shuffled all of it, once the repeated ids outgrew a broadcast.
Evidence: The salted join first counted the offers of every id, which the accepted rows already record, and then moved 1.5 million whole rows; the step shuffled 227 MB.
Fix: refused_events takes the counts from offered_rows, and sieves the offers down to invalid rows and repeated ids before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 724 s, shuffle 3.99 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3338 -> 2616 s, shuffle 38.21 -> 24.38 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 27.48 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 692 -> 722 s, shuffle 3.96 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.58 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,6 +13,7 @@ from shelfcast import schemas
 from shelfcast.functions.rows import ordered_row
 from shelfcast.operators.sieve import sieve
 from shelfcast.operators.skew import lookup_join
+from shelfcast.runtime import fits_broadcast
 from shelfcast.sources.scratch import measured
 
 
@@ -51,14 +52,21 @@ def refused_events(offers: DataFrame, accepted: DataFrame) -> DataFrame:
     Offers of an id that was held before are not listed: repeating a load is no fault.
     """
     row = F.struct(*offers.columns)
-    contested = accepted.where(accepted.offered_rows > 1).select(
-        accepted.event_id.alias("valid_id"), row.alias("winner")
+    contested = measured(
+        accepted.where(accepted.offered_rows > 1).select(
+            accepted.event_id.alias("valid_id"), row.alias("winner"), "offered_rows"
+        )
     )
     screened = offers.withColumn("reason", refusal()).withColumn(
         "valid_id", F.when(F.isnull("reason"), F.col("event_id"))
     )
     matched = lookup_join(
-        screened, measured(contested), ["valid_id"], "left", spread_by=offers.columns
+        screened if fits_broadcast(contested) else _suspects(screened, contested),
+        contested,
+        ["valid_id"],
+        "left",
+        popularity="offered_rows",
+        spread_by=offers.columns,
     )
     reason = F.when(F.isnotnull("winner"), "repeated_event_id").otherwise(F.col("reason"))
     won = row.eqNullSafe(F.col("winner")).cast("int")
@@ -70,6 +78,15 @@ def refused_events(offers: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(screened: DataFrame, contested: DataFrame) -> DataFrame:
+    """The invalid offers, those of contested ids and a few others, picked out in one scan."""
+    # Invalid offers have a null valid_id. Unlike a null, its hash can be matched.
+    key = F.xxhash64("valid_id").alias("key")
+    no_id = screened.sparkSession.range(1, numPartitions=1).select(F.lit(None))
+    wanted = contested.select("valid_id").union(no_id).select(key)
+    return sieve(screened.select("*", key), wanted, "key").drop("key")
+
+
 def key_violations(offers: DataFrame, held: DataFrame) -> DataFrame:
     """The offered ids that are null, held already or repeated, with their rows and versions."""
     groups = (

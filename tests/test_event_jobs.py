@@ -6,8 +6,11 @@ import pytest
 
 from shelfcast import schemas
 from shelfcast.jobs import events, feature_tables, mirror, nightly
+from shelfcast.operators import events as rules
 from shelfcast.operators.events import key_violations, length_violations
 from shelfcast.operators.index import Calendar
+from shelfcast.sources.scratch import stage
+from tests import support
 from tests.support import Stop, body, column, data_files, event, frame, landing, stop, tuples
 
 CALENDAR = Calendar(today=date(2005, 4, 16))
@@ -51,6 +54,28 @@ def test_every_offer_is_added_refused_or_already_held(spark, warehouse, request,
     assert warehouse.refused_events.read().count() == 6
 
 
+@pytest.mark.parametrize("repeats", [0, 2])
+def test_refusals_take_one_scan_and_join_few_offers(spark, as_if_large, monkeypatch, repeats):
+    odd = [{}, {}, event("1", item_type="a" * 17), *[event("", None, None), event("2")] * repeats]
+    offers = stage(frame(spark, schemas.EVENT, [*(event(str(n)) for n in range(20_000)), *odd]))
+    accepted = stage(rules.accepted_events(offers, offers.limit(0)))
+    lookup_join, joined = rules.lookup_join, []
+
+    def watch(rows, *arguments, **options):
+        joined.append(rows.count())
+        return lookup_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(rules, "lookup_join", watch)
+    with support.settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        refused = rules.refused_events(offers, accepted)
+        plan = support.physical_plan(refused)
+    losers = [("", "repeated_event_id", 1), ("2", "repeated_event_id", 2)] if repeats else []
+    invalid = [("1", "long_item_type", 1), (None, "null_event_id", 2)]
+    assert set(tuples(refused, "event_id", "reason", "copies")) == {*losers, *invalid}
+    assert plan.count(offers.inputFiles()[0].split("/")[-3]) == 1
+    assert sum(joined) < 1_000
+
+
 def test_bulk_lines_are_parsed_by_position(spark, warehouse):
     def line(event_id, number="7", title="None", time="2007-06-12 15:01:00.5"):
         return "\t".join([event_id, number, "", "fic", ' "x\\', title, "None ", time])
