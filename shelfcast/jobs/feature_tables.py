@@ -83,10 +83,10 @@ def refresh_catalog(warehouse: Warehouse) -> None:
     elif seen != parts[-1]:
         catalog, events = warehouse.catalog, warehouse.events
         titles = stage(affected_titles(catalog.read(), events.read(after=seen)))
-        touched, windows = in_parallel(
-            warehouse.spark,
-            partial(_months, titles, F.col("first_checkout"), F.col("before")),
-            partial(_months, titles, *(F.add_months("first_checkout", n) for n in range(7))),
+        touched, windows = _months(
+            titles,
+            [F.col("first_checkout"), F.col("before")],
+            [F.add_months("first_checkout", n) for n in range(7)],
         )
         rows = upsert_titles(catalog.read(months=touched), events.read(months=windows), titles)
         catalog.replace_months(rows, touched, event_part=parts[-1])
@@ -126,6 +126,9 @@ def _reflected_part(warehouse: Warehouse, table: Table) -> int | None:
     return seen if seen > warehouse.events.versions.notes().get("merged_through", -1) else None
 
 
-def _months(titles: DataFrame, *times: Column) -> list[str]:
-    labels = titles.select(F.explode(F.array(*map(month_label, times))))
-    return [month for (month,) in labels.distinct().collect()]
+def _months(titles: DataFrame, *groups: list[Column]) -> list[list[str]]:
+    """For each group of times, the months that they fall in."""
+    labels = F.array(*(F.array(*map(month_label, times)) for times in groups))
+    grouped = titles.select(F.posexplode(labels).alias("group", "months"))
+    found = grouped.select("group", F.explode("months")).distinct().collect()
+    return [[month for group, month in found if group == n] for n in range(len(groups))]

@@ -29,9 +29,13 @@ def distinct_checkouts(events: DataFrame) -> DataFrame:
     return timed.groupBy(TITLE_ID, TIME, *ATTRIBUTES).agg(F.count("*").alias("events"))
 
 
-def title_catalog(events: DataFrame) -> DataFrame:
-    """One row per title: its checkouts before its horizon, and its first event's attributes."""
-    return _summarize_titles(events, _before_horizon()).select(*schemas.CATALOG.names)
+def title_catalog(events: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """One row per title: its checkouts before its horizon, and its first event's attributes.
+
+    ``starts`` may list the wanted titles with their known ``title_start``, if they fit a broadcast.
+    The events are then read only once.
+    """
+    return _summarize_titles(events, _before_horizon(), starts).select(*schemas.CATALOG.names)
 
 
 def variant_catalog(events: DataFrame) -> DataFrame:
@@ -99,7 +103,13 @@ def upsert_titles(catalog: DataFrame, events: DataFrame, titles: DataFrame) -> D
     Counts cannot simply be added to: a late event can move a title's six months, and lower them.
     ``events`` need only hold those six months of each title.
     """
-    fresh = _rows_of(titles, _events_of(titles, events))
+    starts = titles.select(TITLE_ID, F.col("first_checkout").alias("title_start"))
+    held = _events_of(titles, events)
+    if fits_broadcast(starts):
+        fresh = _rows_of(titles, held, starts)
+    else:
+        # A salted join goes over the events several times, so they are picked out first.
+        fresh = _rows_of(titles, measured(held))
     return catalog.join(titles, TITLE_ID, "left_anti").unionByName(fresh)
 
 
@@ -107,7 +117,7 @@ def catalog_changes(events: DataFrame, added: DataFrame) -> DataFrame:
     """The catalog rows that added events would insert or update, with their old values."""
     touched = measured(_dated(added).select(TITLE_ID).distinct())
     row = F.struct(*schemas.CATALOG.names)
-    held = _events_of(touched, events)
+    held = measured(_events_of(touched, events))
     old = _rows_of(touched, held).select(TITLE_ID, row.alias("old"))
     new = _rows_of(touched, held.unionByName(added.select(*held.columns)))
     return (
@@ -132,13 +142,13 @@ def in_id_ranges(catalog: DataFrame, ranges: int | None = None) -> DataFrame:
 
 
 def _events_of(titles: DataFrame, events: DataFrame) -> DataFrame:
-    """The events of these titles and of a few others, picked out of a large table only once."""
+    """The events of these titles and of a few others, picked out without shuffling the table."""
     needed = _dated(events).select("event_id", TITLE_ID, TIME, *ATTRIBUTES)
-    return measured(sieve(needed, titles, TITLE_ID))
+    return sieve(needed, titles, TITLE_ID)
 
 
-def _rows_of(titles: DataFrame, events: DataFrame) -> DataFrame:
-    return title_catalog(events).join(titles, TITLE_ID, "left_semi")
+def _rows_of(titles: DataFrame, events: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    return title_catalog(events, starts).join(titles, TITLE_ID, "left_semi")
 
 
 def _dated(events: DataFrame) -> DataFrame:
@@ -165,16 +175,18 @@ def _narrow_with_start(dated: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.select(TITLE_ID, "title_start", TIME, "variant")
 
 
-def _summarize_titles(events: DataFrame, counted: Column) -> DataFrame:
-    dated = _dated(events)
-    starts = _title_starts(dated)
+def _summarize_titles(
+    events: DataFrame, counted: Column, starts: DataFrame | None = None
+) -> DataFrame:
+    dated, known = _dated(events), starts is not None
+    starts = starts if known else _title_starts(dated)
     # As a grouping key, the start lets a caller's filter on first checkouts reach below the join.
     keys = [TITLE_ID, "title_start"]
     counts = (
         F.count_if(_before_horizon()).alias("first_6mo_checkouts"),
         F.count("*").alias("lifetime_checkouts"),
     )
-    if fits_broadcast(starts):
+    if known or fits_broadcast(starts):
         # The first events are then known where they are read, which saves a scan.
         first = F.when(F.col(TIME) == F.col("title_start"), ordered_row(ATTRIBUTES)).alias("first")
         marked = dated.join(F.broadcast(starts), TITLE_ID).where(counted)

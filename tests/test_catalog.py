@@ -11,7 +11,7 @@ from shelfcast.jobs import feature_tables
 from shelfcast.operators import catalog, cohorts
 from shelfcast.operators.copies import LoanPolicy, advise_copies, copies_against_stock, turnaround
 from shelfcast.sources.scratch import stage
-from tests.support import at, column, data_files, event, frame, spoil, tuples
+from tests.support import at, column, data_files, event, frame, physical_plan, spoil, tuples
 
 COUNTS = ("item_bibnum", "item_collection", "first_6mo_checkouts")
 
@@ -133,6 +133,23 @@ def test_a_late_event_can_lower_the_count(spark, events):
     ]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_an_upsert_equals_a_rebuild_and_scans_once_for_few_titles(spark, events, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows = [loan("2017-09-01", 1, None), loan("2018-08-31 12:00", 2, ""), loan("2020-01-01", 3, "")]
+    rows += [loan(None, 1, "fic"), loan(None, 4, "fic"), loan("2017-01-01", None, "fic"), {}]
+    added = stage(frame(spark, schemas.EVENT, rows * 2))
+    held, everything = stage(catalog.title_catalog(events)), stage(events.union(added))
+    titles = stage(catalog.affected_titles(held, added))
+    upserted = catalog.upsert_titles(held, everything, titles)
+    if not large:
+        assert len(re.findall(r"FileScan.*event_datetime", physical_plan(upserted))) == 1
+    assert tuples(upserted, *COUNTS) == [(1, None, 3), (2, "", 3), (3, "", 1)]
+    assert tuples(upserted) == tuples(catalog.title_catalog(everything))
+    assert tuples(catalog.upsert_titles(held, everything, titles.limit(0))) == tuples(held)
+
+
 def test_folding_batches_in_equals_a_rebuild(spark, warehouse, events):
     chance = random.Random(7)
 
